@@ -1,0 +1,65 @@
+"""Learn what sensitive columns look like from the feeds that already have rules.
+
+A column is described by how often its fields have each *shape* (``999-99-9999``, ``AA99999999``) and each pair
+of opening letters. The latter tells a licence from a policy number of the same shape that always starts alike.
+Traits are hashed into buckets, so neither the features nor the model hold a field value.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cloakroom.functions.cleaning import strip_whitespace
+from cloakroom.operators.feeds import Feeds
+
+NOT_SENSITIVE = "none"
+
+_BUCKETS = 4096
+_SMOOTHING = 0.0001
+
+
+def describe_columns(feeds: Feeds) -> DataFrame:
+    """Per ``file_id`` and ``col_position``: the ``label`` that its first rule gives it, and its ``features``."""
+    position = F.col("col_position")
+    fields = (
+        feeds.rows()
+        .select("file_id", F.posexplode(F.slice("fields", 1, F.col("width"))).alias("index", "field"))
+        .select("file_id", (F.col("index") + 1).alias("col_position"), strip_whitespace(F.col("field")).alias("field"))
+    )
+    traits = fields.select("file_id", position, F.explode(_trait_buckets(F.col("field"))).alias("bucket"))
+    histograms = (
+        traits.groupBy("file_id", position, "bucket")
+        .count()
+        .groupBy("file_id", position)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("counts"), F.sum("count").alias("total"))
+    )
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(_BUCKETS - 1)),
+        lambda bucket: F.coalesce(F.try_element_at("counts", bucket), F.lit(0)) / F.col("total"),
+    )
+    rules = feeds.layout.select("file_id", position.alias("ruled"), "tokengroup")
+    group = F.get("tokengroup", (F.array_position("ruled", position) - 1).cast("int"))
+    return histograms.join(rules, "file_id").select(
+        "file_id", position, F.coalesce(group, F.lit(NOT_SENSITIVE)).alias("label"), array_to_vector(shares).alias("features")
+    )
+
+
+def train_classifier(columns: DataFrame) -> PipelineModel:
+    """A model whose ``transform`` adds the ``predicted`` label to the result of :func:`describe_columns`."""
+    labels = StringIndexer(inputCol="label", outputCol="label_no").fit(columns)
+    classifier = NaiveBayes(labelCol="label_no", smoothing=_SMOOTHING)
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    return Pipeline(stages=[classifier, names]).fit(labels.transform(columns))
+
+
+def _trait_buckets(field: Column) -> Column:
+    masked = F.regexp_replace(field, r"\p{Nd}", "9")
+    # Words, which have no digits to count, are reduced further so that prose does not have a shape per sentence.
+    shape = F.regexp_replace(F.regexp_replace(masked, r"\p{L}{4,}+[\p{L} ]*+", "*"), r"\p{L}", "A")
+    opening = F.upper(F.substring(masked, 1, 2))
+    return F.array(*[F.pmod(F.hash(F.lit(kind), trait), F.lit(_BUCKETS)) for kind, trait in enumerate([shape, opening])])
