@@ -38,4 +38,4 @@ def decode_windows_1252(raw: Column) -> Column:
 
 def decode_line(raw: Column, use_fallback: Column) -> Column:
     """Decode as UTF-8, or as Windows-1252 where ``use_fallback`` holds."""
-    return F.when(use_fallback, decode_windows_1252(raw)).otherwise(raw.cast("string"))
+    return F.when(use_fallback & ~is_ascii(raw), decode_windows_1252(raw)).otherwise(raw.cast("string"))

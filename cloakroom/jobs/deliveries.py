@@ -13,7 +13,7 @@ from cloakroom.operators.tokenize import resolve_stacked
 from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import DETOKENIZE, Rule
 from cloakroom.session import concurrently, local_table
-from cloakroom.sinks.deliveries import PAIR_HEADER, pair_file_name, pair_line, write_trigger
+from cloakroom.sinks.deliveries import PAIR_HEADER, pair_file_name, pair_line, trigger_file_name, trigger_text
 from cloakroom.sinks.tables import publish_table
 from cloakroom.sinks.text_files import write_text_files
 from cloakroom.storage import AnyPath, Location, shared_folder
@@ -54,7 +54,7 @@ def rebuild_deliveries(
             lambda: publish_table(listed.where(F.col("outcome") != "new_pairs").drop("data"), output / "not_rebuilt"),
         )
     for run_id, run_ts in run_times.items():
-        write_trigger(output / f"run-{run_id}", run_ts, sizes[run_id].lines)
+        (output / f"run-{run_id}" / trigger_file_name(run_ts)).write_text(trigger_text(run_ts, sizes[run_id].lines))
     return stored
 
 

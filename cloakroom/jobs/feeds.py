@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,11 +26,11 @@ REPORT_SCHEMA = "file_id bigint, filename string, rows_in bigint, width int, sta
 
 @dataclass(frozen=True)
 class FeedRun:
-    """The ``report`` on every file, the status of those that ``failed``, and the ``lines`` this run published."""
+    """The ``report`` on every file, the status of those that ``failed`` and, if kept, the ``lines`` it published."""
 
     report: DataFrame
     failed: Mapping[int, str]
-    lines: DataFrame
+    lines: DataFrame | None
 
 
 class FeedsFailed(RuntimeError):
@@ -56,7 +57,7 @@ def tokenize_landed_files(
     return run
 
 
-def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider) -> FeedRun:
+def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider, *, keep_lines: bool = False) -> FeedRun:
     """Publish each good file as ``<output_dir>/<output_path>/<filename>``: UTF-8, U+0001-separated, in order.
 
     A bad file does not stop the others. The run's report, its quarantined rows and its counts of values without
@@ -65,38 +66,31 @@ def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider) -
     """
     spark = feeds.lines.sparkSession
     output = _Output(Location(spark, output_dir))
-    fingerprint = F.xxhash64("checksum", "delimiter", *RULE_LISTS).alias("fingerprint")
-    described = feeds.layout.select("file_id", "filename", "output_path", "rows_in", "width", "status", fingerprint)
-    files = {file.file_id: file for file in sorted(described.collect())}
-    statuses = {file_id: file.status for file_id, file in files.items()}
+    fingerprint = F.xxhash64("checksum", "delimiter", *RULE_LISTS)
+    files = {file.file_id: file for file in feeds.layout.withColumn("fingerprint", fingerprint).collect()}
+    failed = {file_id: file.status for file_id, file in sorted(files.items()) if file.status != "ok"}
+    pending, taken = output.assign([files[file_id] for file_id in sorted(files.keys() - failed.keys())])
+    failed.update(dict.fromkeys(taken, "output_taken"))
 
-    pending, taken = output.assign([file for file in files.values() if file.status == "ok"])
     with shared_folder(spark).staging() as scratch:
-        tokenized = feeds.only(F.col("file_id").isin(*pending)).tokenized(provider, scratch)
-        rows = work_folder(spark, "tokenized-lines").pin(tokenized)
-    sizes = _sizes_of_complete_files(rows, files)
-    statuses.update(dict.fromkeys(taken, "output_taken"))
-    statuses.update(dict.fromkeys(pending.keys() - sizes.keys(), "row_count_mismatch"))
-
-    lines = rows.where(F.col("writable") & F.col("file_id").isin(*sizes)).select("file_id", "line_no", "line")
-    unresolved = rows.select("file_id", F.explode("unresolved").alias("col_position"))
-    concurrently(
-        spark,
-        lambda: publish_table(rows.where(~F.col("writable")).select(*lines.columns), output.run / "quarantine"),
-        lambda: publish_table(unresolved.groupBy("file_id", "col_position").count(), output.run / "unresolved"),
-    )
-    names = {file_id: pending[file_id] for file_id in sizes}
-    output.announce({name: files[file_id].fingerprint for file_id, name in names.items()})
-    write_text_files(lines, output.root, names, key="file_id", order_by=["line_no"], sizes=sizes)
+        slots = max((len(files[file_id].rules) for file_id in pending), default=0)
+        tokenized = feeds.of(pending).tokenized(provider, slots, scratch)
+        rows = (work_folder(spark, "tokenized-lines") if keep_lines else scratch).pin(tokenized)
+        sizes, *_ = concurrently(spark, partial(_sizes_of_complete_files, rows, files), *output.exception_writes(rows))
+        failed.update(dict.fromkeys(pending.keys() - sizes.keys(), "row_count_mismatch"))
+
+        names = {file_id: pending[file_id] for file_id in sizes}
+        output.announce({name: files[file_id].fingerprint for file_id, name in names.items()})
+        lines = rows.where(F.col("writable") & F.col("file_id").isin(*names)).select("file_id", "line_no", "line")
+        write_text_files(lines, output.root, names, key="file_id", order_by=["line_no"], sizes=sizes)
 
     outcomes = [
-        {**files[file_id].asDict(), "status": status, "rows_out": files[file_id].rows_in if status == "ok" else 0}
-        for file_id, status in statuses.items()
+        {**file.asDict(), "status": failed.get(file_id, "ok"), "rows_out": 0 if file_id in failed else file.rows_in}
+        for file_id, file in files.items()
     ]
     report = publish_table(local_table(spark, outcomes, REPORT_SCHEMA), output.run / "report")
-    failed = {file_id: status for file_id, status in statuses.items() if status != "ok"}
     log.info("published %d of %d files under %s; not ok: %s", len(names), len(files), output.root, failed)
-    return FeedRun(report, failed, lines)
+    return FeedRun(report, failed, lines if keep_lines else None)
 
 
 class _Output:
@@ -127,6 +121,15 @@ class _Output:
         """Record what is about to be published, so that a restart recognizes its own outputs."""
         (self.run / "inputs.json").write_text(json.dumps(fingerprints, indent=1))
 
+    def exception_writes(self, rows: DataFrame) -> list[Callable[[], DataFrame]]:
+        """The writes that store the unwritable rows and, per file and position, the count of missing tokens."""
+        misses = rows.select("file_id", F.explode("unresolved").alias("col_position")).dropna()
+        tables = {
+            "quarantine": rows.where(~F.col("writable")).select("file_id", "line_no", "line"),
+            "unresolved": misses.groupBy("file_id", "col_position").count(),
+        }
+        return [partial(publish_table, table, self.run / name) for name, table in tables.items()]
+
 
 def _sizes_of_complete_files(rows: DataFrame, files: Mapping[int, Row]) -> dict[int, TextSize]:
     """The output size of each file whose rows read equal its rows to be written plus those quarantined."""
@@ -168,7 +171,8 @@ def load_landed_files(specs: DataFrame, input_dir: AnyPath, output_dir: AnyPath)
 def transcode_files(lines: DataFrame, output_dir: AnyPath) -> DataFrame:
     """Write each file as ``<output_dir>/<file_id>.txt`` in UTF-8 with LF line ends, and return the lines."""
     decoded = transcode(lines)
-    sizes = text_sizes(decoded, "file_id")
+    # Raw sizes are close enough for deciding which files to split, and need no decoding.
+    sizes = text_sizes(lines.withColumnRenamed("raw_line", "line"), "file_id")
     names = {file_id: f"{file_id}.txt" for file_id in sizes}
     output = Location(lines.sparkSession, output_dir)
     write_text_files(decoded, output, names, key="file_id", order_by=["line_no"], sizes=sizes)

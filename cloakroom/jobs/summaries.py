@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cloakroom.operators.sketches import bloom_filter, bloom_words, screen, token_overlap, token_sketches
-from cloakroom.sinks.tables import StoredTable, read_table
+from cloakroom.sinks.tables import StoredTable
 from cloakroom.storage import AnyPath, Location
 
 
@@ -35,5 +35,5 @@ class DeliveredFilter:
 
     def screen(self, tokens: DataFrame) -> DataFrame:
         """Add ``maybe_delivered`` to distinct ``domain`` and ``token`` rows; where it is false, the token is new."""
-        bloom = read_table(self.folder / "words", "word bigint, bits bigint")
+        bloom = (self.folder / "words").read_table("word bigint, bits bigint")
         return screen(tokens, bloom, int((self.folder / "word_count").read_text()), "maybe_delivered")

@@ -10,8 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.operators.audits import attach_missed_tokens
-from cloakroom.operators.tables import stack
+from cloakroom.functions.cleaning import token_text
+from cloakroom.operators.audits import stray_clear_values
+from cloakroom.operators.lookup import lookup
+from cloakroom.operators.tables import stack_tokens
 from cloakroom.operators.tokenize import (
     CLEAR_SUFFIX,
     TOKEN_SUFFIX,
@@ -24,8 +26,8 @@ from cloakroom.operators.tokenize import (
 from cloakroom.providers import TokenProvider, VaultProvider
 from cloakroom.rules import DETOKENIZE, TOKENIZE, Direction, Rule, check_rules
 from cloakroom.session import concurrently
-from cloakroom.sinks.tables import publish_table, read_table
-from cloakroom.storage import AnyPath, Location, checkpoint, observed
+from cloakroom.sinks.tables import publish_table
+from cloakroom.storage import AnyPath, Location, observed, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -85,17 +87,32 @@ def retokenize_into(
 def repair_untokenized(rows: DataFrame, rules: Sequence[Rule], vault: DataFrame, path: AnyPath) -> DataFrame:
     """Store a copy of a tokenized table in which values that were left clear are replaced by their vault tokens.
 
+    The copy is divided into subfolders by which fields were ``repaired``: one digit per rule, 1 for replaced.
     Returns one row per replaced field: its ``domain``, its new ``token`` and the table's columns without a rule.
     """
     check_rules(rules, rows.columns)
-    found = attach_missed_tokens(rows, rules, vault, TOKEN_SUFFIX)
-    tokens = {rule.column: F.col(rule.column + TOKEN_SUFFIX) for rule in rules}
-    fixed = {column: F.coalesce(token.cast(rows.schema[column].dataType), column) for column, token in tokens.items()}
-    repaired = checkpoint(found.withColumns(fixed))
-    publish_table(repaired.select(*rows.columns), Location(rows.sparkSession, path))
-    untouched = [column for column in rows.columns if column not in tokens]
-    replacements = stack(repaired, {column: [token.alias("token")] for column, token in tokens.items()}, *untouched)
-    return replacements.dropna(subset="token")
+    columns = [rule.column for rule in rules]
+    target = Location(rows.sparkSession, path)
+    with shared_folder(target.spark).staging() as scratch, target.publishing() as draft:
+        strays = scratch.pin(stray_clear_values(rows, rules, vault))
+        stray_count = strays.count()
+        repaired = rows.withColumn("repaired", F.lit(""))
+        for column in columns:
+            repaired = _replace_strays(repaired, column, strays, stray_count)
+        repaired.write.partitionBy("repaired").parquet(str(draft))
+
+    changed = target.read_table(repaired.schema).where(F.col("repaired").contains("1"))
+    was_replaced = {column: F.substring("repaired", place, 1) == "1" for place, column in enumerate(columns, 1)}
+    new_tokens = changed.withColumns({column: F.when(was_replaced[column], F.col(column)) for column in columns})
+    return stack_tokens(new_tokens, columns, *rows.drop(*columns).columns)
+
+
+def _replace_strays(rows: DataFrame, column: str, strays: DataFrame, stray_count: int) -> DataFrame:
+    tokens = strays.where(F.col("domain") == column).drop("domain").toDF("_held", "_token")
+    found = lookup(rows.withColumn("_held", token_text(F.col(column))), tokens, ["_held"], max_entries=stray_count)
+    token = F.col("_token").cast(rows.schema[column].dataType)
+    marks = F.concat("repaired", F.when(token.isNull(), "0").otherwise("1"))
+    return found.withColumns({column: F.coalesce(token, column), "repaired": marks}).drop("_held", "_token")
 
 
 def _translate_into(
@@ -127,4 +144,4 @@ def _translate_into(
             raise RowCountChanged(f"{rows_in} rows were read but {counts['_rows']} came out")
     covered = {rule.column: Coverage(*counts[rule.column]) for rule in rules}
     log.info("wrote %d rows to %s; %s", rows_in, target, covered)
-    return TableRun(read_table(target, result.schema), covered)
+    return TableRun(target.read_table(result.schema), covered)

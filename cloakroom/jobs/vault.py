@@ -45,7 +45,7 @@ def issue_tokens(
         audit = {"original_value": F.col("data"), "source": F.lit(source), "load_date": wall_time(run_ts)}
         entries = union_batches([before.limit(0), issued.withColumns(audit)])
         stored = vault.append(entries, f"issued-{second_stamp(run_ts)}-{uuid.uuid4().hex}")
-    reused = known.dropna(subset="known_token").select("tokengroup", F.col("data").alias("original_value"), "known_token")
+    reused = known.dropna(subset="known_token").drop("tokentemplate").withColumnRenamed("data", "original_value")
     return union_batches([reused, stored.select("tokengroup", "original_value", F.col("token").alias("new_token"))])
 
 

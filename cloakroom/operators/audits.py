@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import TEXT_WIDTH, clean, strip_whitespace, token_text
+from cloakroom.functions.evaluation import computed_once
 from cloakroom.operators.lookup import find_hot_keys, lookup, probe
-from cloakroom.operators.tables import stack, stack_values
-from cloakroom.operators.tokenize import resolve_stacked
+from cloakroom.operators.tables import stack, stack_tokens, stack_values
+from cloakroom.operators.tokenize import resolve_stacked, rule_setting, with_groups
 from cloakroom.operators.vault import TOKEN_KEY, VALUE_KEY
 from cloakroom.providers.base import TokenProvider
 from cloakroom.providers.vault import tokens_by_value, values_by_token, vault_entries
@@ -69,24 +70,15 @@ def survival_funnel(rows: DataFrame, rules: Sequence[Rule], vault: DataFrame, by
     )
 
 
-def attach_missed_tokens(rows: DataFrame, rules: Sequence[Rule], vault: DataFrame, suffix: str) -> DataFrame:
-    """Add ``<column><suffix>``: the right token where a token column holds a known clear value instead of a token.
-
-    Suspects are worked out on distinct values, so the table itself meets only the few that need repair.
-    """
-    held = [token_text(F.col(rule.column)) for rule in rules]
-    cleaned = [clean(value, rule.dtype) for value, rule in zip(held, rules)]
-    hot_keys = find_hot_keys(probe(rows), *[[key] for key in (*held, *cleaned)])
-    result = rows
-    for rule, value, hot_held, hot_cleaned in zip(rules, held, hot_keys, hot_keys[len(rules) :]):
-        group = vault.where(F.col("tokengroup") == rule.tokengroup)
-        tokens = group.select(F.col("token").alias("_held")).distinct()
-        suspects = rows.select(value.alias("_held")).distinct().join(tokens, "_held", "left_anti")
-        suspects = suspects.withColumn("data", clean(F.col("_held"), rule.dtype))
-        repairs = lookup(suspects, tokens_by_value(group), ["data"], "inner", hot_keys=hot_cleaned)
-        repairs = repairs.select("_held", F.col("token").alias(rule.column + suffix))
-        result = lookup(result.withColumn("_held", value), repairs, ["_held"], hot_keys=hot_held)
-    return result.select(*rows.columns, *[rule.column + suffix for rule in rules])
+def stray_clear_values(rows: DataFrame, rules: Sequence[Rule], vault: DataFrame) -> DataFrame:
+    """Each text ``held`` in a ``domain``'s token column that is really a clear value, with its ``token``."""
+    [hot_values] = find_hot_keys(stack_values(probe(rows), rules), VALUE_KEY)
+    held = stack_tokens(rows, [rule.column for rule in rules]).distinct()
+    suspects = with_groups(held, rules).join(vault.select(*TOKEN_KEY).distinct(), list(TOKEN_KEY), "left_anti")
+    data = clean(F.col("token"), rule_setting(rules, "dtype"))
+    cleaned = suspects.select("domain", "tokengroup", F.col("token").alias("held"), computed_once(data).alias("data"))
+    found = lookup(cleaned, tokens_by_value(vault), VALUE_KEY, "inner", hot_keys=hot_values)
+    return found.select("domain", "held", "token")
 
 
 def _rows_where(condition: Column) -> Column:

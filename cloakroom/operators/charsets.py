@@ -79,7 +79,8 @@ def detect_charsets(lines: DataFrame) -> DataFrame:
         .otherwise(guess(F.col("charset"), F.col("confidence")))
     )
     judged = files.join(_likeliest_code_pages(lines.where(~is_utf8(raw))), "file_id", "left")
-    return judged.select("file_id", best["charset"].alias("charset"), F.round(best["confidence"], 4).alias("confidence"))
+    guesses = judged.select("file_id", best.alias("best")).select("file_id", "best.*")
+    return guesses.withColumn("confidence", F.round("confidence", 4))
 
 
 def _utf16_byte_order(first_line: Column) -> Column:

@@ -9,57 +9,57 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakroom.functions.cleaning import strip_whitespace
 from cloakroom.operators.feeds import Feeds
+from cloakroom.session import local_table
 
 NOT_SENSITIVE = "none"
 
 _BUCKETS = 4096
-_SMOOTHING = 0.0001
+_SMOOTHING = 0.01
+# A column is summed up as this many traits, each bucket appearing in proportion to its share.
+_TRAITS_PER_COLUMN = 100
 
 
 def describe_columns(feeds: Feeds) -> DataFrame:
-    """Per ``file_id`` and ``col_position``: the ``label`` that its first rule gives it, and its ``features``."""
-    position = F.col("col_position")
-    fields = (
-        feeds.rows()
-        .select("file_id", F.posexplode(F.slice("fields", 1, F.col("width"))).alias("index", "field"))
-        .select("file_id", (F.col("index") + 1).alias("col_position"), strip_whitespace(F.col("field")).alias("field"))
-    )
-    traits = fields.select("file_id", position, F.explode(_trait_buckets(F.col("field"))).alias("bucket"))
-    histograms = (
-        traits.groupBy("file_id", position, "bucket")
+    """Per ``file_id`` and ``col_position``: the ``label`` that its first rule gives it, and its ``traits``."""
+    column = ("file_id", "col_position")
+    fields = feeds.rows().select("file_id", F.posexplode(F.slice("fields", 1, F.col("width"))).alias("index", "field"))
+    traits = fields.select("file_id", (F.col("index") + 1).alias("col_position"), F.explode(_traits()).alias("bucket"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(*column))
+    described = (
+        traits.groupBy(*column, "bucket")
         .count()
-        .groupBy("file_id", position)
-        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "count"))).alias("counts"), F.sum("count").alias("total"))
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(_BUCKETS - 1)),
-        lambda bucket: F.coalesce(F.try_element_at("counts", bucket), F.lit(0)) / F.col("total"),
-    )
-    rules = feeds.layout.select("file_id", position.alias("ruled"), "tokengroup")
-    group = F.get("tokengroup", (F.array_position("ruled", position) - 1).cast("int"))
-    return histograms.join(rules, "file_id").select(
-        "file_id", position, F.coalesce(group, F.lit(NOT_SENSITIVE)).alias("label"), array_to_vector(shares).alias("features")
+        .withColumn("traits", F.array_repeat("bucket", F.round(share * _TRAITS_PER_COLUMN).cast("int")))
+        .groupBy(*column)
+        .agg(F.flatten(F.collect_list("traits")).alias("traits"))
     )
+    rules = feeds.layout.select("file_id", F.col("col_position").alias("ruled"), "tokengroup")
+    group = F.get("tokengroup", (F.array_position("ruled", F.col("col_position")) - 1).cast("int"))
+    label = F.coalesce(group, F.lit(NOT_SENSITIVE))
+    return described.join(rules, "file_id").select(*column, label.alias("label"), "traits")
 
 
 def train_classifier(columns: DataFrame) -> PipelineModel:
     """A model whose ``transform`` adds the ``predicted`` label to the result of :func:`describe_columns`."""
+    # One column without traits makes "not sensitive" a possible answer whatever the training files hold.
+    anchor = [{"label": NOT_SENSITIVE, "traits": []}]
+    columns = columns.select("label", "traits")
+    columns = columns.unionByName(local_table(columns.sparkSession, anchor, "label string, traits array<int>"))
     labels = StringIndexer(inputCol="label", outputCol="label_no").fit(columns)
-    classifier = NaiveBayes(labelCol="label_no", smoothing=_SMOOTHING)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    return Pipeline(stages=[classifier, names]).fit(labels.transform(columns))
+    stages = [
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=_BUCKETS),
+        NaiveBayes(labelCol="label_no", smoothing=_SMOOTHING),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+    ]
+    return Pipeline(stages=stages).fit(labels.transform(columns))
 
 
-def _trait_buckets(field: Column) -> Column:
-    masked = F.regexp_replace(field, r"\p{Nd}", "9")
-    # Words, which have no digits to count, are reduced further so that prose does not have a shape per sentence.
-    shape = F.regexp_replace(F.regexp_replace(masked, r"\p{L}{4,}+[\p{L} ]*+", "*"), r"\p{L}", "A")
-    opening = F.upper(F.substring(masked, 1, 2))
-    return F.array(*[F.pmod(F.hash(F.lit(kind), trait), F.lit(_BUCKETS)) for kind, trait in enumerate([shape, opening])])
+def _traits() -> Column:
+    """The buckets of a ``field``'s shape and of its opening."""
+    masked = F.mask(F.trim("field"), F.lit(None).cast("string"), F.lit("a"), F.lit("9"))
+    shape, opening = F.mask(masked, F.lit("A"), F.lit("A"), F.lit("9")), F.substring(masked, 1, 2)
+    return F.array(F.pmod(F.hash(shape), _BUCKETS), F.pmod(F.hash(opening, F.lit("opening")), _BUCKETS))

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _components(edges: DataFrame, step: int) -> tuple[DataFrame, int]:
-    """Contract once, label the smaller graph in the same way, and hand its labels down to this one's nodes."""
+    """Shrink the graph once, label the smaller one in the same way, and hand its labels down to this one's nodes."""
     ranked = edges.select(*_ENDS, *[F.xxhash64(end, F.lit(step)) for end in _ENDS])
     candidates = ranked.mapInArrow(_local_leaders, "node bigint, leader bigint, rank bigint")
     leaders, nodes = checkpoint_counted(candidates.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import strip_whitespace
 from cloakroom.functions.delimited import field_count, is_unwritable
+from cloakroom.functions.evaluation import computed_once
 from cloakroom.operators.feeds import REQUEST_KEY, Feeds
 from cloakroom.operators.lookup import find_hot_keys, lookup, probe
 
@@ -27,12 +28,12 @@ def malformed_lines(feeds: Feeds) -> DataFrame:
     count, width = F.col("field_count"), F.col("width")
     problem = (
         F.when(count > width, "too_wide")
-        .when(is_unwritable(F.replace("line", "delimiter")), "control_character")
+        .when(is_unwritable(F.col("line")) & is_unwritable(F.replace("line", "delimiter")), "control_character")
         .when(count < width, "short")
     )
     return (
         feeds.rows()
-        .withColumn("field_count", field_count(F.col("line"), F.col("delimiter")))
+        .withColumn("field_count", computed_once(field_count(F.col("line"), F.col("delimiter"))))
         .select("file_id", "line_no", "field_count", "width", problem.alias("problem"), "raw_line")
         .where(F.col("problem").isNotNull())
     )

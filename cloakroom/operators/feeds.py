@@ -7,14 +7,16 @@ and the first row sets its width. Facts about a file are aggregated and joined b
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.cleaning import clean, empty_to_null
-from cloakroom.functions.delimited import SEPARATOR, delimiter_pattern, field_count, has_line_break, join_fields
+from cloakroom.functions.cleaning import clean
+from cloakroom.functions.delimited import SEPARATOR, delimiter_pattern, field_count, has_line_break
 from cloakroom.functions.encoding import decode_line, decode_windows_1252, is_ascii, is_utf8, line_content
+from cloakroom.functions.evaluation import computed_once
 from cloakroom.operators.lookup import lookup
 from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import TOKENIZE
@@ -86,6 +88,11 @@ class Feeds:
         """The files whose layout meets a condition."""
         return replace(self, layout=self.layout.where(condition))
 
+    def of(self, file_ids: Iterable[int]) -> Feeds:
+        """The given files; the lines of all others are not even read."""
+        chosen = F.col("file_id").isin(*file_ids)
+        return replace(self, lines=self.lines.where(chosen), layout=self.layout.where(chosen))
+
     def accepted(self) -> Feeds:
         return self.only(F.col("status") == "ok")
 
@@ -94,50 +101,70 @@ class Feeds:
         return (
             lookup(self.lines, self.layout, ["file_id"], "inner", max_entries=self.file_count)
             .where(F.octet_length(_content()) > 0)
-            .withColumn("line", _text())
+            .withColumn("line", computed_once(_text()))
             .withColumn("fields", F.split("line", F.col("pattern")))
         )
 
     def table(self) -> DataFrame:
         """The rows of files without an over-wide row, as exactly ``width`` fields; an empty field is null."""
-        fields = F.transform(_positions(), lambda position: empty_to_null(F.get("fields", position - 1)))
+        fields = F.transform(_padded_fields(), lambda field: F.when(field != "", field))
         return self.only(~F.col("too_wide")).rows().select("file_id", "line_no", fields.alias("fields"))
 
     def sensitive_values(self) -> DataFrame:
-        """The non-empty cleaned ``data`` of every field that a rule covers, with its place, group and template."""
-        ruled = self.rows().select("file_id", "line_no", "fields", F.inline("rules"))
-        data = clean(F.get("fields", F.col("col_position") - 1), F.col("dtype"))
-        return ruled.withColumn("data", data).select("file_id", "line_no", "col_position", *REQUEST_KEY).dropna()
+        """The non-empty cleaned ``data`` of every field that a rule covers, with its group and template.
+
+        ``slot`` numbers a file's rules from 0, from left to right.
+        """
+        ruled = self.rows().select("file_id", "line_no", "fields", F.posexplode("rules").alias("slot", "rule"))
+        data = computed_once(_cleaned_field(F.col("rule"))).alias("data")
+        return ruled.select("file_id", "line_no", "slot", "rule.tokengroup", "rule.tokentemplate", data).dropna()
 
-    def tokenized(self, provider: TokenProvider, scratch: Location) -> DataFrame:
+    def tokenized(self, provider: TokenProvider, slots: int, scratch: Location) -> DataFrame:
         """The output ``line`` of each row, whether it is ``writable``, and the positions left ``unresolved``.
 
-        Only the sensitive values, kept meanwhile in ``scratch``, travel to the provider and back. The lines
-        themselves are shuffled once, however many rules a file has.
+        ``slots`` is the most rules that any file has. Only the sensitive values, kept meanwhile in ``scratch``,
+        travel to the provider and back; the lines themselves are shuffled once however many slots there are.
         """
         values = scratch.pin(self.sensitive_values())
         dictionary = provider.resolve(values.select(*REQUEST_KEY).distinct(), TOKENIZE)
-        tokens = (
-            lookup(values, dictionary, REQUEST_KEY)
-            .groupBy("file_id", "line_no")
-            .agg(F.map_from_entries(F.collect_list(F.struct("col_position", "token"))).alias("tokens"))
-        )
-
-        def output_field(position: Column) -> Column:
-            is_ruled = F.array_contains("col_position", position)
-            return F.when(is_ruled, F.try_element_at("tokens", position)).otherwise(F.get("fields", position - 1))
-
+        by_slot = F.array(*[F.max(F.when(F.col("slot") == slot, F.col("token"))) for slot in range(slots)])
+        tokens = lookup(values, dictionary, REQUEST_KEY).groupBy("file_id", "line_no").agg(by_slot.alias("tokens"))
         rows = replace(self, lines=self.lines.join(tokens, ["file_id", "line_no"], "left")).rows()
         line = F.col("line")
-        return rows.withColumn("line", join_fields(F.transform(_positions(), output_field))).select(
-            "file_id",
-            "line_no",
-            "line",
-            ((field_count(line, SEPARATOR) == F.col("width")) & ~has_line_break(line)).alias("writable"),
-            F.map_keys(F.map_filter("tokens", lambda _, token: token.isNull())).alias("unresolved"),
+        return (
+            rows.withColumn("fields", _padded_fields())
+            .withColumn("line", _spliced_line(slots))
+            .select(
+                "file_id",
+                "line_no",
+                "line",
+                ((field_count(line, SEPARATOR) == F.col("width")) & ~has_line_break(line)).alias("writable"),
+                F.array(*map(_unresolved_position, range(slots))).cast("array<int>").alias("unresolved"),
+            )
         )
 
 
+def _spliced_line(slots: int) -> Column:
+    """The stretches of untouched ``fields`` with the ``tokens`` in between; a slot without a rule adds nothing."""
+    pieces, done = [], F.lit(0)
+    for slot in range(slots):
+        position = F.get("rules", slot)["col_position"]
+        token = F.when(position.isNotNull(), F.coalesce(F.get("tokens", slot), F.lit("")))
+        pieces += [F.slice("fields", done + 1, position - done - 1), token]
+        done = F.coalesce(position, done)
+    return F.concat_ws(SEPARATOR, *pieces, F.slice("fields", done + 1, F.col("width")))
+
+
+def _unresolved_position(slot: int) -> Column:
+    """The position of a slot's field if it has a value but no token."""
+    rule = F.get("rules", slot)
+    return F.when(F.get("tokens", slot).isNull() & _cleaned_field(rule).isNotNull(), rule["col_position"])
+
+
+def _cleaned_field(rule: Column) -> Column:
+    return clean(F.get("fields", rule["col_position"] - 1), rule["dtype"])
+
+
 def _content() -> Column:
     return line_content(F.col("raw_line"), F.col("line_no") == F.col("first_line_no"))
 
@@ -150,8 +177,8 @@ def _needs_fallback() -> Column:
     return F.bool_or(~is_utf8(F.col("raw_line"))).alias("used_fallback")
 
 
-def _positions() -> Column:
-    return F.sequence(F.lit(1), F.col("width"))
+def _padded_fields() -> Column:
+    return F.concat("fields", F.array_repeat(F.lit(""), F.col("width") - F.size("fields")))
 
 
 def _shapes(lines: DataFrame) -> DataFrame:
@@ -187,7 +214,7 @@ def _shapes(lines: DataFrame) -> DataFrame:
 
 
 def _bound_rules() -> Column:
-    """A spec's parallel lists as one array of rules, each with its ``rule_no`` and a ``verdict``."""
+    """A spec's parallel lists as one array of rules in field order, each with its ``rule_no`` and a ``verdict``."""
 
     def bind(rule: Column, index: Column) -> Column:
         position = rule["col_position"]
@@ -201,4 +228,4 @@ def _bound_rules() -> Column:
         )
         return rule.withField("rule_no", index + 1).withField("verdict", verdict)
 
-    return F.transform(F.arrays_zip(*RULE_LISTS), bind)
+    return F.sort_array(F.transform(F.arrays_zip(*RULE_LISTS), bind))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The standard demands a million possible values; up to 18 digits, a step needs only 8 bytes of its MAC.
@@ -10,49 +12,68 @@ LENGTHS = range(6, 19)
 
 _STEPS = 10
 _BLOCK = 16
+# Up to this length, all steps together have at most a million possible inputs.
+_TABULATED_LENGTH = 10
 
 
-def ff1(
-    rows: DataFrame, digits: Column, name: str, *, key: Column, tweak: bytes, length: int, decrypt: bool = False
-) -> DataFrame:
-    """Add ``name``: ``digits`` encrypted or decrypted, or null unless they are exactly ``length`` ASCII digits.
+@dataclass(frozen=True)
+class FF1:
+    """The cipher for strings of ``length`` digits.
 
-    Each Feistel step is a projection of its own. A step uses its input twice, so nesting them into a single
-    expression would double its size with every step.
+    Each of its ten Feistel steps derives a mask from one half of the digits. For short strings, every possible
+    mask is computed once and broadcast, so a row costs ten hash lookups instead of ten AES calls.
     """
-    if length not in LENGTHS:
-        raise ValueError(f"length must be between {LENGTHS[0]} and {LENGTHS[-1]}")
-    widths = (length // 2, length - length // 2)
-    half_bytes = ((10 ** widths[1] - 1).bit_length() + 7) // 8
-    prefix = (
-        bytes([1, 2, 1, 0, 0, 10, _STEPS, widths[0]])
-        + length.to_bytes(4, "big")
-        + len(tweak).to_bytes(4, "big")
-        + tweak
-        + bytes((-len(tweak) - half_bytes - 1) % _BLOCK)
-    )
-
-    left, right, valid = F.col("_left"), F.col("_right"), F.col(name)
-    rows = rows.withColumn(name, F.when(digits.rlike(rf"\A[0-9]{{{length}}}\z"), digits)).withColumns(
-        {
-            "_left": valid.substr(1, widths[0]).cast("bigint"),
-            "_right": valid.substr(widths[0] + 1, widths[1]).cast("bigint"),
-        }
-    )
-    for step in reversed(range(_STEPS)) if decrypt else range(_STEPS):
-        modulus = F.lit(10 ** widths[step % 2])
-        mask = (_mac(prefix + bytes([step]), left if decrypt else right, half_bytes, key) % modulus).cast("bigint")
-        if decrypt:
-            rows = rows.withColumns({"_left": F.pmod(right - mask, modulus), "_right": left})
-        else:
-            rows = rows.withColumns({"_left": right, "_right": F.pmod(left + mask, modulus)})
-    halves = [F.lpad(half.cast("string"), width, "0") for half, width in zip((left, right), widths)]
-    return rows.withColumn(name, F.concat(*halves)).drop("_left", "_right")
-
-
-def _mac(prefix: bytes, half: Column, half_bytes: int, key: Column) -> Column:
-    """The first eight bytes, as a number, of the CBC-MAC over ``prefix`` followed by ``half``."""
-    message = F.concat(F.lit(prefix), F.unhex(F.lpad(F.hex(half), 2 * half_bytes, "0")))
-    encrypted = F.aes_encrypt(message, key, F.lit("CBC"), F.lit("PKCS"), F.lit(bytes(_BLOCK)))
-    # Spark always appends a block of padding, so the MAC is the last block but one.
-    return F.conv(F.hex(F.substring(encrypted, -2 * _BLOCK, 8)), 16, 10).cast("decimal(20, 0)")
+
+    key: Column
+    tweak: bytes
+    length: int
+
+    def __post_init__(self) -> None:
+        if self.length not in LENGTHS:
+            raise ValueError(f"length must be between {LENGTHS[0]} and {LENGTHS[-1]}")
+
+    def apply(self, rows: DataFrame, digits: Column, name: str, *, decrypt: bool = False) -> DataFrame:
+        """Add ``name``: ``digits`` encrypted or decrypted, or null unless they are ``length`` ASCII digits."""
+        widths = self._widths
+        left, right, mask = F.col("_left"), F.col("_right"), F.col("_mask")
+        valid = F.when(digits.rlike(rf"\A[0-9]{{{self.length}}}\z"), digits.cast("bigint"))
+        rows = rows.withColumn("_right", valid).withColumns(
+            {"_left": F.expr(f"_right div {10 ** widths[1]}"), "_right": right % 10 ** widths[1]}
+        )
+        table = F.broadcast(self._masks(rows.sparkSession)) if self.length <= _TABULATED_LENGTH else None
+        for step in reversed(range(_STEPS)) if decrypt else range(_STEPS):
+            half, modulus = left if decrypt else right, F.lit(10 ** widths[step % 2])
+            if table is None:
+                rows = rows.withColumn("_mask", self._mask(F.lit(step), half))
+            else:
+                rows = rows.withColumn("_input", half * _STEPS + step).join(table, "_input", "left")
+            halves = (F.pmod(right - mask, modulus), left) if decrypt else (right, F.pmod(left + mask, modulus))
+            rows = rows.withColumns(dict(zip(("_left", "_right"), halves))).drop("_input", "_mask")
+        result = F.lpad((left * 10 ** widths[1] + right).cast("string"), self.length, "0")
+        return rows.withColumn(name, result).drop("_left", "_right")
+
+    @property
+    def _widths(self) -> tuple[int, int]:
+        return self.length // 2, self.length - self.length // 2
+
+    def _masks(self, spark: SparkSession) -> DataFrame:
+        step, half = F.col("id") % _STEPS, F.expr(f"id div {_STEPS}")
+        inputs = spark.range(_STEPS * 10 ** self._widths[1]).where((step % 2 == 0) | (half < 10 ** self._widths[0]))
+        return inputs.select(F.col("id").alias("_input"), self._mask(step, half).alias("_mask"))
+
+    def _mask(self, step: Column, half: Column) -> Column:
+        """What a step adds to the other half: the start of the CBC-MAC over parameters, tweak, step and ``half``."""
+        half_bytes = ((10 ** self._widths[1] - 1).bit_length() + 7) // 8
+        prefix = (
+            bytes([1, 2, 1, 0, 0, 10, _STEPS, self._widths[0]])
+            + self.length.to_bytes(4, "big")
+            + len(self.tweak).to_bytes(4, "big")
+            + self.tweak
+            + bytes((-len(self.tweak) - half_bytes - 1) % _BLOCK)
+        )
+        suffix = F.unhex(F.lpad(F.hex(half + step * 256**half_bytes), 2 * (half_bytes + 1), "0"))
+        encrypted = F.aes_encrypt(F.concat(F.lit(prefix), suffix), self.key, F.lit("CBC"), iv=F.lit(bytes(_BLOCK)))
+        # Spark always appends a block of padding, so the MAC is the last block but one.
+        mac = F.conv(F.hex(F.substring(encrypted, -2 * _BLOCK, 8)), 16, 10)
+        # Only its last digits can affect a sum that is cut to the width of a half.
+        return F.substring(mac, -self._widths[1], self._widths[1]).cast("int")

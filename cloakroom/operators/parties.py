@@ -30,9 +30,8 @@ def link_parties(history: DataFrame, columns: Sequence[str], party: str = "party
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     linked = lookup(members, clusters, ["component"]).withColumnRenamed("node", party)
     everyone = history.select(party).distinct().join(linked, party, "left")
-    return everyone.select(
-        party, F.coalesce("cluster_id", party).alias("cluster_id"), F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
-    )
+    cluster_id = F.coalesce("cluster_id", party).alias("cluster_id")
+    return everyone.select(party, cluster_id, "cluster_size").fillna(1, "cluster_size")
 
 
 def match_parties(records: DataFrame, history: DataFrame, columns: Sequence[str], party: str = "party_id") -> DataFrame:
@@ -47,4 +46,5 @@ def match_parties(records: DataFrame, history: DataFrame, columns: Sequence[str]
         result = lookup(result, known, [column], hot_keys=hot_keys)
     counts = [f"{column}_parties" for column in columns]
     sole_holders = [F.when(F.col(f"{column}_parties") == 1, F.col(f"{column}_party")) for column in columns]
-    return result.select(*records.columns, *counts, F.coalesce(*sole_holders).alias(f"matched_{party}")).fillna(0, counts)
+    match = F.coalesce(*sole_holders).alias(f"matched_{party}")
+    return result.select(*records.columns, *counts, match).fillna(0, counts)

@@ -92,7 +92,7 @@ def paired_items(calls: DataFrame) -> DataFrame:
 def answered_entries(calls: DataFrame) -> DataFrame:
     """The successful answers as vault entries, dated by their call."""
     answered = call_items(calls).where(F.col("status") == "ok")
-    return answered.select("tokengroup", "token", F.col("data").alias("original_value"), F.col("sent_at").alias("load_date"))
+    return answered.selectExpr("tokengroup", "token", "data AS original_value", "sent_at AS load_date")
 
 
 def unanswered_values(calls: DataFrame) -> DataFrame:
@@ -158,7 +158,8 @@ def latency_quantiles(calls: DataFrame) -> DataFrame:
         F.count("*").alias("call_count"),
         F.percentile_approx("latency_ms", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return months.withColumns({name: F.get("quantiles", index) for index, name in enumerate(_QUANTILES)}).drop("quantiles")
+    named = {name: F.get("quantiles", index) for index, name in enumerate(_QUANTILES)}
+    return months.withColumns(named).drop("quantiles")
 
 
 def _succeeded() -> Column:

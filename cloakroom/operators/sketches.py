@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.payloads import BATCH_ITEMS
@@ -21,9 +21,11 @@ _THETA_LOG_SIZE = 15
 _TOKENS_PER_WORD = 4
 _BITS_PER_TOKEN = 5
 
+_BUCKETS_PER_FREQUENT = 16
+
 
 def service_load(rows: DataFrame, rules: Sequence[Rule], period: Column) -> DataFrame:
-    """Per domain and ``period``, and for the period ``all``: the values, about how many differ, and the calls needed."""
+    """Per domain and ``period``, and for ``all``: the values, about how many differ, and the calls needed."""
     values = stack_values(rows, rules, period.alias("period")).dropna(subset="data")
     sketches = values.groupBy("domain", "period").agg(
         F.count("*").alias("value_rows"), F.hll_sketch_agg(F.xxhash64("data"), _HLL_LOG_SIZE).alias("sketch")
@@ -82,7 +84,8 @@ def bloom_filter(tokens: DataFrame, words: int) -> DataFrame:
 def screen(tokens: DataFrame, bloom: DataFrame, words: int, name: str) -> DataFrame:
     """Add ``name`` to distinct tokens: false if a token is certainly not in the filter, else true."""
     probed = lookup(tokens.withColumn("word", _word(words)), bloom, ["word"], hot_keys=(), max_entries=words)
-    return probed.select(*tokens.columns, F.col("bits").bitwiseOR(_token_bits()).eqNullSafe(F.coalesce("bits", F.lit(0))).alias(name))
+    unset = _token_bits().bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
+    return probed.select(*tokens.columns, (unset == 0).alias(name))
 
 
 def _word(words: int) -> Column:
@@ -90,14 +93,27 @@ def _word(words: int) -> Column:
 
 
 def _token_bits() -> Column:
-    source = F.xxhash64("token", "domain", F.lit("bits"))
+    """The bits that a token sets, each picked by another six bits of a second hash."""
+    source, one = F.xxhash64("token", "domain", F.lit("bits")), F.lit(1).cast("bigint")
     places = [F.shiftright(source, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_TOKEN)]
-    return reduce(lambda bits, bit: bits.bitwiseOR(bit), [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places])
+    return reduce(lambda bits, bit: bits.bitwiseOR(bit), [F.call_function("shiftleft", one, place) for place in places])
 
 
 def frequent_tokens(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
-    """The tokens that fill at least one in ``one_in`` non-null values of their column, with exact counts."""
-    counts = stack_tokens(rows, columns).groupBy("domain", "token").agg(F.count("*").alias("rows"))
-    totals = rows.agg(F.create_map(*[part for column in columns for part in (F.lit(column), F.count(column))]))
-    shares = counts.withColumn("domain_rows", totals.scalar()[F.col("domain")])
-    return shares.where(F.col("rows") * one_in >= F.col("domain_rows"))
+    """The tokens that fill at least one in ``one_in`` non-null values of their column, with exact counts.
+
+    A first pass counts hash buckets. Only a bucket that is frequent itself can hold a frequent token, and a
+    column has at most ``one_in`` of those, so the second pass counts few tokens and shuffles next to nothing.
+    """
+    tokens = stack_tokens(rows, columns).withColumn("bucket", F.pmod(F.hash("token"), _BUCKETS_PER_FREQUENT * one_in))
+    is_frequent = F.col("rows") * one_in >= F.col("domain_rows")
+    buckets = (
+        tokens.groupBy("domain", "bucket")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("domain_rows", F.sum("rows").over(Window.partitionBy("domain")))
+        .where(is_frequent)
+        .drop("rows")
+    )
+    candidates = lookup(tokens, buckets, ["domain", "bucket"], "inner", max_entries=one_in * len(columns))
+    counts = candidates.groupBy("domain", "token", "domain_rows").agg(F.count("*").alias("rows"))
+    return counts.where(is_frequent).select("domain", "token", "rows", "domain_rows")

@@ -93,19 +93,19 @@ def rule_setting(rules: Sequence[Rule], setting: str) -> Column:
     return F.create_map(*entries)[F.col("domain")]
 
 
+def with_groups(stacked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add the ``tokengroup`` and ``tokentemplate`` of each row's ``domain``."""
+    # When groups are named after their columns, saying so lets a vault join reuse the rows' partitioning.
+    named_alike = all(rule.tokengroup == rule.column for rule in rules)
+    group = F.col("domain") if named_alike else rule_setting(rules, "tokengroup")
+    return stacked.withColumns({"tokengroup": group, "tokentemplate": rule_setting(rules, "tokentemplate")})
+
+
 def resolve_stacked(
     stacked: DataFrame, rules: Sequence[Rule], provider: TokenProvider, direction: Direction
 ) -> DataFrame:
     """Add answers to rows that are distinct on ``domain`` and question."""
-    # When groups are named after their columns, saying so lets a vault join reuse the rows' partitioning.
-    named_alike = all(rule.tokengroup == rule.column for rule in rules)
-    requests = stacked.withColumns(
-        {
-            "tokengroup": F.col("domain") if named_alike else rule_setting(rules, "tokengroup"),
-            "tokentemplate": rule_setting(rules, "tokentemplate"),
-        }
-    )
-    return provider.resolve(requests, direction).select(*stacked.columns, direction.answer)
+    return provider.resolve(with_groups(stacked, rules), direction).select(*stacked.columns, direction.answer)
 
 
 def token_migration(rows: DataFrame, rules: Sequence[Rule], old: TokenProvider, new: TokenProvider) -> DataFrame:

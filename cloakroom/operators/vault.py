@@ -58,11 +58,10 @@ def unwind_chains(vault: DataFrame) -> DataFrame:
     [hot_values] = find_hot_keys(probe(vault_entries(vault)), VALUE_KEY)
     tokens_as_values = resolved.select("tokengroup", F.col("token").alias("data"))
     links = lookup(resolved, tokens_as_values, VALUE_KEY, "left_semi", hot_keys=hot_values)
-    paths, total, open_paths = _checkpoint_paths(
-        links.select(*TOKEN_KEY, F.col("data").alias("last"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
-    )
+    start = {"last": F.col("data"), "hops": F.lit(1).cast("bigint"), "ended": F.lit(False)}
+    paths, total, open_paths = _checkpoint_paths(links.withColumns(start).drop("data"))
     while open_paths:
-        onward = paths.select("tokengroup", F.col("token").alias("last"), F.struct("last", "hops", "ended").alias("next"))
+        onward = paths.select("tokengroup", F.col("token").alias("last"), F.struct(*start).alias("next"))
         doubled = lookup(paths, onward, ["tokengroup", "last"], max_entries=total).select(
             *TOKEN_KEY,
             F.coalesce("next.last", "last").alias("last"),
@@ -70,7 +69,9 @@ def unwind_chains(vault: DataFrame) -> DataFrame:
             F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
         paths, _, still_open = _checkpoint_paths(doubled)
-        open_paths = 0 if still_open == open_paths else still_open
+        if still_open == open_paths:
+            break
+        open_paths = still_open
 
     ended = F.col("ended")
     return lookup(paths, resolved.withColumnRenamed("token", "last"), ["tokengroup", "last"]).select(
@@ -95,8 +96,12 @@ def merge_answers(vault: DataFrame, answers: DataFrame) -> DataFrame:
     entries = union_batches([recorded, answered]).dropna(subset=list(ENTRY_KEY)).groupBy(*ENTRY_KEY)
     latest = entries.agg(*[F.max(column).alias(column) for column in ("recorded", "recorded_at", "answered_at")])
     load_date = F.greatest("recorded_at", "answered_at")
-    action = F.when(F.col("recorded").isNull(), "inserted").when(load_date.eqNullSafe(F.col("recorded_at")), "unchanged")
-    return latest.select(*ENTRY_KEY, load_date.alias("load_date"), action.otherwise("updated").alias("action"))
+    action = (
+        F.when(F.col("recorded").isNull(), "inserted")
+        .when(load_date.eqNullSafe(F.col("recorded_at")), "unchanged")
+        .otherwise("updated")
+    )
+    return latest.select(*ENTRY_KEY, load_date.alias("load_date"), action.alias("action"))
 
 
 def master_by_token(master: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cloakroom.providers import VaultProvider
 from cloakroom.rules import Rule
@@ -24,5 +24,10 @@ RUN_TS = datetime(2026, 1, 1, 2)
 TEST_KEY = bytes(range(16))
 
 
+def ledger_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ledger and the history of finished runs."""
+    return load_table(spark, data_dir, "token_ledger"), load_table(spark, data_dir, "export_runs")
+
+
 def vault_provider(spark: SparkSession, data_dir: str) -> VaultProvider:
     return VaultProvider(load_table(spark, data_dir, "token_vault"))

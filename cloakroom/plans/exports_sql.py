@@ -31,7 +31,8 @@ WITH {EXPORTABLE}, debuts AS (
 ), sizes AS (
     SELECT run_ts, (SELECT count(*) FROM debuts WHERE loaded_at <= run_ts) AS ledger_rows FROM runs
 )
-SELECT run_ts, strftime(run_ts, 'detoken_%Y%m%d.csv.tkn') AS filename, strftime(run_ts, 'trigger_%Y%m%d.end') AS trigger_name,
+SELECT run_ts, strftime(run_ts, 'detoken_%Y%m%d.csv.tkn') AS filename,
+       strftime(run_ts, 'trigger_%Y%m%d.end') AS trigger_name,
        ledger_rows - lag(ledger_rows, 1, 0) OVER (ORDER BY run_ts) AS records, ledger_rows
 FROM sizes
 """

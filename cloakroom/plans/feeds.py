@@ -11,7 +11,7 @@ from cloakroom.operators.charsets import detect_charsets
 from cloakroom.operators.column_classifier import describe_columns, train_classifier
 from cloakroom.operators.feeds import Feeds, profile_encodings
 from cloakroom.plans.common import SSN, vault_provider
-from cloakroom.providers import ServiceProvider, StandInService
+from cloakroom.providers import ServiceProvider, StandInService, TokenProvider
 from cloakroom.sinks.tables import publish_table
 from cloakroom.sources.tables import load_table
 from cloakroom.storage import checkpoint, work_folder
@@ -70,14 +70,16 @@ def learn_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize and publish all good files through the stand-in service; returns the published lines."""
-    provider = ServiceProvider(StandInService())
-    return tokenize_feeds(_feeds(spark, data_dir), work_folder(spark, "protected"), provider).lines
+    return _published_lines(spark, data_dir, ServiceProvider(StandInService()))
 
 
 def tokenize_feeds_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenize and publish all good files with the vault's tokens; a value it lacks leaves its field empty."""
-    provider = vault_provider(spark, data_dir)
-    return tokenize_feeds(_feeds(spark, data_dir), work_folder(spark, "protected"), provider).lines
+    return _published_lines(spark, data_dir, vault_provider(spark, data_dir))
+
+
+def _published_lines(spark: SparkSession, data_dir: str, provider: TokenProvider) -> DataFrame:
+    return tokenize_feeds(_feeds(spark, data_dir), work_folder(spark, "protected"), provider, keep_lines=True).lines
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> Feeds:

@@ -20,7 +20,8 @@ _DECODED = f"""unframed AS (
 )"""
 
 FEED_ROWS = f"""{_DECODED}, feed_rows AS (
-    SELECT *, len(fields)::INT AS field_count, first(len(fields)) OVER (PARTITION BY file_id ORDER BY line_no)::INT AS width
+    SELECT *, len(fields)::INT AS field_count,
+           first(len(fields)) OVER (PARTITION BY file_id ORDER BY line_no)::INT AS width
     FROM (SELECT file_id, line_no, string_split(line, delimiter) AS fields
           FROM decoded JOIN feed_specs USING (file_id) WHERE line <> '')
 ), shapes AS (
@@ -29,11 +30,12 @@ FEED_ROWS = f"""{_DECODED}, feed_rows AS (
 ), entries AS (
     SELECT file_id, rule_no::INT AS rule_no, col_position[rule_no] AS col_position, tokengroup[rule_no] AS tokengroup,
            tokentemplate[rule_no] AS tokentemplate, dtype[rule_no] AS dtype
-    FROM (SELECT *, unnest(generate_series(1, greatest(len(col_position), len(tokengroup), len(tokentemplate), len(dtype))))
-                    AS rule_no FROM feed_specs)
+    FROM (SELECT *, generate_subscripts(list_zip(col_position, tokengroup, tokentemplate, dtype), 1) AS rule_no
+          FROM feed_specs)
 ), rules AS (
     SELECT entries.*, width,
-           CASE WHEN col_position IS NULL OR tokengroup IS NULL OR tokentemplate IS NULL OR dtype IS NULL THEN 'incomplete'
+           CASE WHEN col_position IS NULL OR tokengroup IS NULL OR tokentemplate IS NULL OR dtype IS NULL
+                THEN 'incomplete'
                 WHEN row_number() OVER (PARTITION BY file_id, col_position ORDER BY rule_no) > 1 THEN 'repeated'
                 WHEN width IS NULL THEN 'no_rows'
                 WHEN col_position NOT BETWEEN 1 AND width THEN 'out_of_range'
@@ -44,11 +46,13 @@ FEED_ROWS = f"""{_DECODED}, feed_rows AS (
            if(dtype IS NOT NULL, {cleaned("fields[col_position]", "dtype")}, NULL) AS data
     FROM (SELECT *, unnest(generate_series(1, width)) AS col_position FROM feed_rows)
     LEFT JOIN rules USING (file_id, col_position)
-    WHERE file_id NOT IN (SELECT file_id FROM shapes WHERE too_wide UNION SELECT file_id FROM rules WHERE verdict <> 'ok')
+    WHERE file_id NOT IN (SELECT file_id FROM shapes WHERE too_wide
+                          UNION SELECT file_id FROM rules WHERE verdict <> 'ok')
 )"""
 
 FEED_ENCODINGS = """
-SELECT *, CASE WHEN invalid_lines > 0 THEN 'windows-1252' WHEN non_ascii_lines > 0 THEN 'utf-8' ELSE 'ascii' END AS encoding
+SELECT *, CASE WHEN invalid_lines > 0 THEN 'windows-1252'
+               WHEN non_ascii_lines > 0 THEN 'utf-8' ELSE 'ascii' END AS encoding
 FROM (SELECT file_id, count(*) AS line_count, sum(octet_length(raw_line))::BIGINT AS byte_count,
              count(*) FILTER (regexp_matches(hex(raw_line), '^(..)*[89A-F]')) AS non_ascii_lines,
              count(*) FILTER (try(decode(raw_line)) IS NULL) AS invalid_lines
@@ -92,7 +96,8 @@ WITH {FEED_ROWS}, uncovered AS (
     FROM (SELECT *, unnest(fields) AS field, generate_subscripts(fields, 1) AS position FROM feed_rows)
     JOIN feed_specs USING (file_id) WHERE NOT list_contains(col_position, position)
 ), numbers AS (
-    SELECT *, translate(unnest(regexp_extract_all(bracketed, '<\d{{9}}>|<\d{{3}}>-<\d{{2}}>-<\d{{4}}>')), '<->', '') AS number
+    SELECT *, translate(unnest(regexp_extract_all(bracketed, '<\d{{9}}>|<\d{{3}}>-<\d{{2}}>-<\d{{4}}>')), '<->', '')
+              AS number
     FROM uncovered
 )
 SELECT file_id, position::INT AS col_position, count(DISTINCT line_no) AS leaking_rows,

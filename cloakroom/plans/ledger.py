@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cloakroom.jobs.ledger import Ledger
 from cloakroom.jobs.summaries import DeliveredFilter
 from cloakroom.operators.ledger import audit_runs, delivered_tokens, missed_by_windows
 from cloakroom.operators.tables import stack_tokens, symmetric_difference
-from cloakroom.plans.common import DOMAINS, RUN_TS
-from cloakroom.plans.exports import ledger_copy
+from cloakroom.plans.common import DOMAINS, RUN_TS, ledger_tables
 from cloakroom.sources.tables import load_table
 from cloakroom.storage import work_folder
 
 
 def audit_ledger_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run history against the ledger: stopped runs, wrong counts, repeated deliveries and the last run."""
-    return audit_runs(load_table(spark, data_dir, "token_ledger"), load_table(spark, data_dir, "export_runs"))
+    return audit_runs(*ledger_tables(spark, data_dir))
 
 
 def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a working copy of the ledger to each token's first delivery, and return those."""
-    return ledger_copy(spark, data_dir, work_folder(spark, "ledger")).compact()
+    return Ledger.adopt(work_folder(spark, "ledger"), *ledger_tables(spark, data_dir)).compact()
 
 
 def ledger_symmetric_difference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,6 @@ def rows_missed_by_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_new_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the history's tokens that are certainly new, going only by a stored Bloom filter of the ledger."""
-    delivered = delivered_tokens(load_table(spark, data_dir, "token_ledger"), load_table(spark, data_dir, "export_runs"))
+    delivered = delivered_tokens(*ledger_tables(spark, data_dir))
     tokens = stack_tokens(load_table(spark, data_dir, "ident_history"), DOMAINS).distinct()
     return DeliveredFilter.build(delivered, work_folder(spark, "delivered-filter")).screen(tokens)

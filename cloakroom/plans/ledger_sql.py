@@ -16,7 +16,8 @@ WITH {_LISTINGS}, counted AS (
     LEFT JOIN (SELECT run_id, count(*) AS again FROM listings WHERE nth > 1 GROUP BY run_id) USING (run_id)
 )
 SELECT *,
-       CASE WHEN run_ts IS NULL THEN 'unfinished' WHEN records <> ledger_rows THEN 'count_mismatch' ELSE 'ok' END AS verdict,
+       CASE WHEN run_ts IS NULL THEN 'unfinished'
+            WHEN records <> ledger_rows THEN 'count_mismatch' ELSE 'ok' END AS verdict,
        run_id IN (SELECT run_id FROM export_runs ORDER BY run_ts DESC, run_id DESC LIMIT 1) AS is_last
 FROM counted
 """

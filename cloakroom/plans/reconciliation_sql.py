@@ -42,7 +42,8 @@ SELECT (SELECT count(*) FROM m) AS master_rows, (SELECT count(*) FROM v) AS vaul
 COMPARABILITY = f"""
 WITH {_PREPARED}
 SELECT (SELECT count(*) FROM master_tokens) AS master_raw_rows, (SELECT count(*) FROM token_vault) AS vault_raw_rows,
-       coalesce(sum(master_rows), 0)::BIGINT AS master_common_rows, coalesce(sum(vault_rows), 0)::BIGINT AS vault_common_rows,
+       coalesce(sum(master_rows), 0)::BIGINT AS master_common_rows,
+       coalesce(sum(vault_rows), 0)::BIGINT AS vault_common_rows,
        count(*) FILTER (master_rows > 1) AS master_repeated, count(*) FILTER (vault_rows > 1) AS vault_repeated,
        CASE WHEN master_common_rows <> vault_common_rows THEN 'row_count_mismatch'
             WHEN master_repeated + vault_repeated > 0 THEN 'repeated_keys' ELSE 'ok' END AS status
@@ -126,7 +127,8 @@ WITH {_PREPARED}, arrivals AS (
 )
 SELECT batch_month, count(*) FILTER (in_master = batch_month AND in_vault = batch_month) AS matched_at_once,
        count(*) FILTER (in_master <> in_vault AND greatest(in_master, in_vault) = batch_month) AS promoted,
-       count(*) FILTER (in_vault > batch_month) AS pending_master, count(*) FILTER (in_master > batch_month) AS pending_vault
+       count(*) FILTER (in_vault > batch_month) AS pending_master,
+       count(*) FILTER (in_master > batch_month) AS pending_vault
 FROM months JOIN arrivals ON least(in_master, in_vault) <= batch_month WHERE isfinite(batch_month) GROUP BY batch_month
 """
 

@@ -39,7 +39,8 @@ def issue_missing_tokens(spark: SparkSession, data_dir: str, key: bytes = TEST_K
     """Give a working copy of the vault a keyed digest token for each intake identifier that it lacks."""
     vault = StoredTable(spark, work_folder(spark, "vault"), SCHEMAS["token_vault"])
     vault.append(_vault(spark, data_dir), "copied")
-    return issue_tokens(load_table(spark, data_dir, "party_intake"), RULES, vault, DigestProvider(key), "intake", RUN_TS)
+    records = load_table(spark, data_dir, "party_intake")
+    return issue_tokens(records, RULES, vault, DigestProvider(key), source="intake", run_ts=RUN_TS)
 
 
 def merge_responses_into_vault(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,11 @@ QUALIFY row_number() OVER (PARTITION BY domain, token ORDER BY len(visited) DESC
 
 MERGED_DICTIONARY = f"""
 WITH {CALL_ITEMS}, recorded AS (
-    SELECT tokengroup, token, original_value, max(load_date) AS recorded_at, count(*) AS loads FROM token_vault GROUP BY ALL
+    SELECT tokengroup, token, original_value, max(load_date) AS recorded_at, count(*) AS loads
+    FROM token_vault GROUP BY ALL
 ), answered AS (
-    SELECT tokengroup, token, data AS original_value, max(sent_at) AS answered_at FROM items WHERE status = 'ok' GROUP BY ALL
+    SELECT tokengroup, token, data AS original_value, max(sent_at) AS answered_at
+    FROM items WHERE status = 'ok' GROUP BY ALL
 )
 SELECT tokengroup, token, original_value, greatest(recorded_at, answered_at) AS load_date,
        CASE WHEN loads IS NULL THEN 'inserted' WHEN answered_at > coalesce(recorded_at, '-infinity') THEN 'updated'
@@ -57,5 +59,6 @@ SELECT v.* REPLACE (coalesce(m.issuer, v.issuer) AS issuer, coalesce(m.status, v
           'unchanged', 'updated') AS action
 FROM token_vault v LEFT JOIN m ON m.token = v.token AND m.tokengroup = v.tokengroup
 UNION ALL
-SELECT *, TIMESTAMP '2026-01-01 02:00:00', 'reconcile', NULL, 'inserted' FROM m ANTI JOIN token_vault USING (token, tokengroup)
+SELECT *, TIMESTAMP '2026-01-01 02:00:00', 'reconcile', NULL, 'inserted'
+FROM m ANTI JOIN token_vault USING (token, tokengroup)
 """

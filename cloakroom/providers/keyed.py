@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.operators.ff1 import ff1
+from cloakroom.operators.ff1 import FF1
 from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import DETOKENIZE, Direction
 from cloakroom.session import local_table
@@ -37,15 +37,8 @@ class CipherProvider(TokenProvider):
             raise ValueError("an AES key has 16, 24 or 32 bytes")
 
     def resolve(self, requests: DataFrame, direction: Direction) -> DataFrame:
-        return ff1(
-            requests,
-            F.col(direction.question),
-            direction.answer,
-            key=_secret(requests.sparkSession, self.key),
-            tweak=self.tweak,
-            length=self.length,
-            decrypt=direction == DETOKENIZE,
-        )
+        cipher = FF1(_secret(requests.sparkSession, self.key), self.tweak, self.length)
+        return cipher.apply(requests, F.col(direction.question), direction.answer, decrypt=direction == DETOKENIZE)
 
 
 @dataclass(frozen=True)

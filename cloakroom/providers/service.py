@@ -20,12 +20,12 @@ class ServiceProvider(TokenProvider):
     """Asks a service from within Spark tasks, at most ``batch_items`` values per call.
 
     A 401 whose body contains ``expired_message`` is resent once with a new credential. Any other failure
-    fails the task, which Spark then retries. ``max_callers`` limits how many tasks call at once per column.
+    fails the task, which Spark then retries. ``callers`` fixes how many tasks share one set of requests.
     """
 
     service: TokenService
     batch_items: int = BATCH_ITEMS
-    max_callers: int | None = None
+    callers: int | None = None
     expired_message: str = "expired"
 
     def resolve(self, requests: DataFrame, direction: Direction) -> DataFrame:
@@ -41,6 +41,6 @@ class ServiceProvider(TokenProvider):
                     text_type = call.schema.field(direction.question).type
                     yield call.append_column(direction.answer, pa.array(answers, text_type))
 
-        if self.max_callers:
-            requests = requests.repartition(self.max_callers, *members)
+        if self.callers:
+            requests = requests.repartition(self.callers, *members)
         return requests.mapInArrow(answer, StructType([*requests.schema, StructField(direction.answer, StringType())]))

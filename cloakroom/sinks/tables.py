@@ -5,27 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cloakroom.session import local_table
-from cloakroom.storage import AnyPath, Location
-
-
-def strict_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
-    """A reader for which a damaged or vanished file is an error, not a gap, whatever the session says."""
-    return spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-
-
-def read_table(folder: Location, schema: StructType | str) -> DataFrame:
-    return strict_reader(folder.spark, schema).parquet(folder.literal)
+from cloakroom.storage import AnyPath, Location, strict_reader
 
 
 def publish_table(rows: DataFrame, folder: Location) -> DataFrame:
     """Write a new table and return it as stored."""
     with folder.publishing() as draft:
         rows.write.parquet(str(draft))
-    return read_table(folder, rows.schema)
+    return folder.read_table(rows.schema)
 
 
 class StoredTable:
@@ -54,7 +45,9 @@ class StoredTable:
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``rows`` to the current version and return them as stored."""
         folder = self._version() / name
-        return read_table(folder, self._schema) if folder.exists() else publish_table(rows.select(*self._columns), folder)
+        if folder.exists():
+            return folder.read_table(self._schema)
+        return publish_table(rows.select(*self._columns), folder)
 
     def replace(self, rows: DataFrame, name: str) -> None:
         """Make ``rows``, which may be derived from the current version, the next version."""
@@ -70,7 +63,7 @@ class StoredTable:
         if not self.has(name):
             with self._next_version(name) as folder:
                 rows.select(*self._columns, "action").write.partitionBy("action").parquet(str(folder))
-        return read_table(self._version() / name, f"{self._schema}, action string")
+        return (self._version() / name).read_table(f"{self._schema}, action string")
 
     def _version(self, ahead: int = 0) -> Location:
         latest = max((int(version.name[1:]) for version in self._root.children()), default=0)

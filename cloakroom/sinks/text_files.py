@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cloakroom.session import local_table, plain_file_bytes
 from cloakroom.storage import Location
 
+_PART_BYTES = 128 << 20
 # Spark numbers its part files with five digits, so only this many sort correctly by name.
 _MAX_PARTS = 100_000
 
@@ -64,14 +65,14 @@ def write_text_files(
         lines = lines.unionByName(header_rows, allowMissingColumns=True)
     lines = lines.select(key, F.struct("_is_data", *order_by).alias("_order"), "line")
 
+    total_bytes = sum(size.bytes for size in sizes.values())
+    tasks = min(max(math.ceil(total_bytes / _PART_BYTES), spark.sparkContext.defaultParallelism), _MAX_PARTS)
     limit = plain_file_bytes(spark)
-    tasks = math.ceil(sum(size.bytes for size in sizes.values()) / limit)
     if large := [value for value, size in sizes.items() if size.bytes > limit]:
         # The rows of a small file share one range key, so only large files are cut into parts.
-        tasks = min(max(tasks, spark.sparkContext.defaultParallelism), _MAX_PARTS)
         lines = lines.repartitionByRange(tasks, key, F.when(F.col(key).isin(large), F.col("_order")))
     else:
-        lines = lines.repartition(min(max(tasks, spark.sparkContext.defaultParallelism), len(names)), key)
+        lines = lines.repartition(min(tasks, len(names)), key)
 
     with folder.staging() as staging:
         lines.sortWithinPartitions(key, "_order").drop("_order").write.partitionBy(key).text(str(staging))

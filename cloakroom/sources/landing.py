@@ -11,7 +11,7 @@ from cloakroom.functions.encoding import line_content
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.ordering import CHUNK, POSITION, number_chunks
 from cloakroom.session import local_table
-from cloakroom.storage import Location
+from cloakroom.storage import Location, strict_reader
 
 
 def scan_lines(spark: SparkSession, files: Mapping[int, Location], *, skip_empty: bool = False) -> DataFrame:
@@ -23,8 +23,8 @@ def scan_lines(spark: SparkSession, files: Mapping[int, Location], *, skip_empty
     parts = [(file_id, part) for file_id, file in files.items() for part in file.parts()]
     paths = sorted({part.literal for _, part in parts})
     owners = [{"path": part.uri, "file_id": file_id} for file_id, part in parts]
-    text = spark.read.schema("value string").options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    lines = text.text(paths, lineSep="\n").select(
+    text = strict_reader(spark, "value string").text(paths, lineSep="\n")
+    lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").cast("binary").alias("raw_line"),

@@ -6,17 +6,18 @@ either absent or complete, and the only folders ever removed are those staging f
 
 from __future__ import annotations
 
+import copy
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import cached_property
+from contextlib import closing, contextmanager
 from os import PathLike
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -25,6 +26,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: AnyPath) -> None:
         self.spark = spark
         self._text = str(path).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
@@ -33,19 +36,17 @@ class Location:
         steps = [step for step in relative.split("/") if step not in ("", ".")]
         if ".." in steps:
             raise ValueError(f"{relative!r} leads out of {self}")
-        return Location(self.spark, "/".join([self._text, *steps]))
+        return self._at("/".join([self._text, *steps]))
 
-    @cached_property
-    def _path_class(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+    def _at(self, path: str) -> Location:
+        """Another path on the same file system."""
+        other = copy.copy(self)
+        other._text = path
+        return other
 
-    @cached_property
+    @property
     def _path(self) -> Any:
-        return self._path_class(self._text)
-
-    @cached_property
-    def _fs(self) -> Any:
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._path_class(self._text or "/")
 
     @property
     def name(self) -> str:
@@ -53,7 +54,8 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self.spark, self._text.rpartition("/")[0] or ".")
+        folder, slash, _ = self._text.rpartition("/")
+        return self._at(folder if slash else ".")
 
     @property
     def literal(self) -> str:
@@ -80,33 +82,31 @@ class Location:
         return [self] if self._fs.isFile(self._path) else self.children()
 
     def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        if not self.exists():
+            self._fs.mkdirs(self._path)
 
     def move_to(self, target: Location) -> None:
         if target.exists():
             raise FileExistsError(str(target))
-        self._fs.mkdirs(target._path.getParent())
+        target.parent.make_folder()
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+
     def read_text(self) -> str:
         """The content of a small control file."""
-        stream = self._fs.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self.read_bytes().decode()
 
     def write_text(self, text: str) -> None:
         """Create a small control file, which appears whole or not at all."""
         if self.exists():
             raise FileExistsError(str(self))
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path, False)
-        try:
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         draft.move_to(self)
 
     @contextmanager
@@ -128,16 +128,24 @@ class Location:
             yield draft
             draft.move_to(self)
 
+    def read_table(self, schema: StructType | str) -> DataFrame:
+        return strict_reader(self.spark, schema).parquet(self.literal)
+
     def pin(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a table inside this folder, where it outlives any executor."""
         table = self / f"pinned-{uuid.uuid4().hex}"
         rows.write.parquet(str(table))
-        return self.spark.read.schema(rows.schema).parquet(table.literal)
+        return table.read_table(rows.schema)
 
 
 AnyPath = str | PathLike | Location
 
 
+def strict_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    """A reader for which a damaged or vanished file is an error, not a gap, whatever the session says."""
+    return spark.read.schema(schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without the setting."""
     context = spark.sparkContext

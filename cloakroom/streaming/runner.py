@@ -9,12 +9,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cloakroom.session import session_settings
 from cloakroom.sinks.tables import StoredTable
 from cloakroom.sources.tables import SCHEMAS
 from cloakroom.storage import AnyPath, Location, shared_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the number of tokens, so unless the session says otherwise it is kept on disk, not on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def table_stream(spark: SparkSession, folder: AnyPath, table: str) -> DataFrame:
@@ -26,17 +32,18 @@ def table_stream(spark: SparkSession, folder: AnyPath, table: str) -> DataFrame:
 class Runner:
     """Where a stream keeps its progress, and how often it looks for input.
 
-    Without an ``interval`` such as ``"5 minutes"``, it handles what has arrived and stops.
+    Without an ``interval`` such as ``"5 minutes"``, it handles what has arrived and stops. The number of
+    ``state_partitions`` is fixed by a stream's first start and defaults to the session's shuffle partitions.
     """
 
     checkpoint_dir: AnyPath
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> StreamingQuery:
         """Call ``write`` with the new or changed rows of each increment and with the increment's name.
 
-        A replayed increment has the same name, and a stream that starts over has new ones. State grows with the
-        number of tokens, so it is kept in RocksDB rather than on the heap unless the session says otherwise.
+        A replayed increment has the same name, and a stream that starts over has new ones.
         """
         spark = stream.sparkSession
         identity = Location(spark, self.checkpoint_dir) / "stream_id"
@@ -50,13 +57,12 @@ class Runner:
             .option("checkpointLocation", str(identity.parent / "progress"))
             .trigger(**{"processingTime": self.interval} if self.interval else {"availableNow": True})
         )
-        if spark.conf.get(_STATE_STORE, None):
+        settings = {name: spark.conf.get(name, None) or default for name, default in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream takes its own copy of the settings when it starts.
+        with session_settings(spark, settings):
             return writer.start()
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE)
 
     def upsert(
         self, totals: DataFrame, table: StoredTable, keys: Sequence[str], keep: Column | None = None
