@@ -8,7 +8,7 @@ Traits are hashed into buckets, so neither the features nor the model hold a fie
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,21 +19,21 @@ from cloakroom.session import local_table
 NOT_SENSITIVE = "none"
 
 _BUCKETS = 4096
-_SMOOTHING = 0.01
-# A column is summed up as this many traits, each bucket appearing in proportion to its share.
-_TRAITS_PER_COLUMN = 100
+# A trait is listed this often times the square root of its share, so that minority spellings still count.
+_RESOLUTION = 4
 
 
 def describe_columns(feeds: Feeds) -> DataFrame:
     """Per ``file_id`` and ``col_position``: the ``label`` that its first rule gives it, and its ``traits``."""
     column = ("file_id", "col_position")
     fields = feeds.rows().select("file_id", F.posexplode(F.slice("fields", 1, F.col("width"))).alias("index", "field"))
-    traits = fields.select("file_id", (F.col("index") + 1).alias("col_position"), F.explode(_traits()).alias("bucket"))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*column))
+    buckets = F.explode_outer(_trait_buckets(F.trim("field")))
+    share = F.try_divide("fields", F.sum("fields").over(Window.partitionBy(*column)))
     described = (
-        traits.groupBy(*column, "bucket")
-        .count()
-        .withColumn("traits", F.array_repeat("bucket", F.round(share * _TRAITS_PER_COLUMN).cast("int")))
+        fields.select("file_id", (F.col("index") + 1).alias("col_position"), buckets.alias("bucket"))
+        .groupBy(*column, "bucket")
+        .agg(F.count("bucket").alias("fields"))
+        .withColumn("traits", F.array_repeat("bucket", F.rint(F.sqrt(share) * _RESOLUTION).cast("int")))
         .groupBy(*column)
         .agg(F.flatten(F.collect_list("traits")).alias("traits"))
     )
@@ -47,19 +47,20 @@ def train_classifier(columns: DataFrame) -> PipelineModel:
     """A model whose ``transform`` adds the ``predicted`` label to the result of :func:`describe_columns`."""
     # One column without traits makes "not sensitive" a possible answer whatever the training files hold.
     anchor = [{"label": NOT_SENSITIVE, "traits": []}]
-    columns = columns.select("label", "traits")
-    columns = columns.unionByName(local_table(columns.sparkSession, anchor, "label string, traits array<int>"))
-    labels = StringIndexer(inputCol="label", outputCol="label_no").fit(columns)
+    examples = columns.where(F.size("traits") > 0).select("label", "traits")
+    examples = examples.unionByName(local_table(columns.sparkSession, anchor, "label string, traits array<int>"))
+    labels = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
     stages = [
         HashingTF(inputCol="traits", outputCol="features", numFeatures=_BUCKETS),
-        NaiveBayes(labelCol="label_no", smoothing=_SMOOTHING),
+        LogisticRegression(labelCol="label_no", regParam=0.001, maxIter=15),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(columns))
+    return Pipeline(stages=stages).fit(labels.transform(examples))
 
 
-def _traits() -> Column:
-    """The buckets of a ``field``'s shape and of its opening."""
-    masked = F.mask(F.trim("field"), F.lit(None).cast("string"), F.lit("a"), F.lit("9"))
-    shape, opening = F.mask(masked, F.lit("A"), F.lit("A"), F.lit("9")), F.substring(masked, 1, 2)
-    return F.array(F.pmod(F.hash(shape), _BUCKETS), F.pmod(F.hash(opening, F.lit("opening")), _BUCKETS))
+def _trait_buckets(field: Column) -> Column:
+    """The buckets of a field's shape and of its opening; an empty field has none."""
+    shape = F.mask(field, F.lit("A"), F.lit("A"), F.lit("9"))
+    opening = F.mask(F.substring(field, 1, 2), F.lit(None).cast("string"), F.lit("a"), F.lit("9"))
+    traits = [F.hash(shape), F.hash(opening, F.lit("opening"))]
+    return F.when(field != "", F.array(*[F.pmod(trait, _BUCKETS) for trait in traits]))

@@ -24,14 +24,16 @@ def add_chunk_offsets(rows: DataFrame, within: Sequence[str], **amounts: Column)
     ``rows`` must be stored, not recomputed, and carry ``CHUNK`` and ``POSITION`` columns. A chunk is a stretch
     of a group that one task saw, so the window below holds one row per task rather than one per input row.
     """
-    earlier = Window.partitionBy(*within).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*within).orderBy(CHUNK)
+    # Inside a struct, a null group joins like any other.
+    chunk_key = F.struct(*within, CHUNK).alias("_chunk_key")
     chunks, chunk_count = checkpoint_counted(
         rows.groupBy(*within, CHUNK)
         .agg(F.min(POSITION).alias("_chunk_start"), *[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts})
+        .select(chunk_key, "_chunk_start", *[(F.sum(name).over(so_far) - F.col(name)).alias(name) for name in amounts])
     )
-    offsets = lookup(rows, chunks, [*within, CHUNK], "inner", hot_keys=(), max_entries=chunk_count)
-    return offsets.withColumn(POSITION, F.col(POSITION) - F.col("_chunk_start")).drop("_chunk_start")
+    offsets = lookup(rows.select("*", chunk_key), chunks, ["_chunk_key"], hot_keys=(), max_entries=chunk_count)
+    return offsets.withColumn(POSITION, F.col(POSITION) - F.col("_chunk_start")).drop("_chunk_key", "_chunk_start")
 
 
 def number_chunks(rows: DataFrame, within: Sequence[str], name: str) -> DataFrame:

@@ -76,7 +76,7 @@ def write_text_files(
 
     with folder.staging() as staging:
         lines.sortWithinPartitions(key, "_order").drop("_order").write.partitionBy(key).text(str(staging))
-        for value, name in names.items():
+        for value, name in sorted(names.items()):
             _publish(staging / f"{key}={value}", folder / name)
     return sizes
 

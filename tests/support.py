@@ -6,7 +6,7 @@ import json
 import sys
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -68,6 +68,18 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return local_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
+def feed_specs(spark: SparkSession, filenames: Iterable[str]) -> DataFrame:
+    """Specs, numbered from 0, for pipe-delimited files with an ssn in their second field."""
+    specs = [(file_id, name, "", "", "|", [2], ["ssn"], ["digits"], ["int"]) for file_id, name in enumerate(filenames)]
+    return table(spark, SCHEMAS["feed_specs"], specs)
+
+
+def land(folder: Path, files: Mapping[str, bytes]) -> None:
+    folder.mkdir(exist_ok=True)
+    for name, data in files.items():
+        (folder / name).write_bytes(data)
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows in a form that compares equal whatever their order."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

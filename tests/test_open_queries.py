@@ -122,7 +122,7 @@ def test_issued_tokens_fill_exactly_the_gaps_of_the_vault(spark, tables):
     assert not issued.keys() & set(tables.sql("SELECT tokengroup, token FROM token_vault"))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_sensitive_columns_of_held_out_files_are_recognized(spark, data_root, scale):
     tables = Tables(data_root / scale)
     columns = tables.sql(
