@@ -109,8 +109,9 @@ def read_rules(job: Settings) -> list[Rule]:
 
 def read_feed_specs(spark: SparkSession, job: Settings) -> DataFrame:
     """The ``files`` of a job as a table of specs, numbered in the order in which they are listed."""
+    defaults = {"input_path": "", "output_path": "", "encoding": None}
     specs = [
-        Settings({"file_id": file_id, "input_path": "", "output_path": "", **file}, f"files[{file_id}].")
+        Settings({**defaults, **file, "file_id": file_id}, f"files[{file_id}].")
         for file_id, file in enumerate(job["files"], 1)
     ]
-    return local_table(spark, specs, SCHEMAS["feed_specs"])
+    return local_table(spark, specs, f"{SCHEMAS['feed_specs']}, encoding string")

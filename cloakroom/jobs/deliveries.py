@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.keys import DOMAIN_TOKEN
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.pairs import as_pairs, classify_tokens, pair_outcome, seen_tokens
 from cloakroom.operators.tokenize import resolve_stacked
@@ -35,11 +36,12 @@ def rebuild_deliveries(
 
     # A token's runs ride along as a set, at most one entry per run, so each token is resolved only once.
     finished = lookup(ledger, named, ["run_id"], "left_semi", max_entries=len(filenames))
-    tokens = finished.groupBy("domain", "token").agg(F.collect_set("run_id").alias("run_id"))
+    tokens = finished.groupBy(DOMAIN_TOKEN).agg(F.collect_set("run_id").alias("run_id"))
     resolved = resolve_stacked(tokens, rules, provider, DETOKENIZE).withColumn("outcome", pair_outcome())
     with shared_folder(spark).staging() as scratch:
         listed = scratch.pin(resolved.withColumn("run_id", F.explode("run_id")))
         pairs = lookup(as_pairs(listed), named, ["run_id"], max_entries=len(filenames))
+        lost = listed.where(F.col("outcome") != "new_pairs").select("domain", "token", "run_id", "outcome")
         sizes, stored, _ = concurrently(
             spark,
             lambda: write_text_files(
@@ -51,7 +53,7 @@ def rebuild_deliveries(
                 header=PAIR_HEADER,
             ),
             lambda: publish_table(pairs, output / "pairs"),
-            lambda: publish_table(listed.where(F.col("outcome") != "new_pairs").drop("data"), output / "not_rebuilt"),
+            lambda: publish_table(lost, output / "not_rebuilt"),
         )
     for run_id, run_ts in run_times.items():
         (output / f"run-{run_id}" / trigger_file_name(run_ts)).write_text(trigger_text(run_ts, sizes[run_id].lines))

@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cloakroom.operators.feeds import RULE_LISTS, Feeds, transcode
+from cloakroom.operators.charsets import detect_charsets
+from cloakroom.operators.feeds import RULE_LISTS, Feeds, is_malformed, transcode
 from cloakroom.providers.base import TokenProvider
 from cloakroom.session import concurrently, local_table
 from cloakroom.sinks.tables import publish_table
@@ -48,10 +49,8 @@ def tokenize_landed_files(
 
     With ``check``, :class:`FeedsFailed` is raised at the end unless every file is ``ok``.
     """
-    spark = specs.sparkSession
-    with shared_folder(spark).staging() as scratch:
-        lines = read_lines(landed_files(specs, input_dir), scratch)
-        run = tokenize_feeds(Feeds.measure(specs, lines, marks_removed=True), output_dir, provider)
+    with shared_folder(specs.sparkSession).staging() as scratch:
+        run = tokenize_feeds(open_landed_files(specs, input_dir, scratch), output_dir, provider)
     if check and run.failed:
         raise FeedsFailed(run)
     return run
@@ -69,7 +68,7 @@ def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider, *
     fingerprint = F.xxhash64("checksum", "delimiter", *RULE_LISTS)
     files = {file.file_id: file for file in feeds.layout.withColumn("fingerprint", fingerprint).collect()}
     failed = {file_id: file.status for file_id, file in sorted(files.items()) if file.status != "ok"}
-    pending, taken = output.assign([files[file_id] for file_id in sorted(files.keys() - failed.keys())])
+    pending, taken = output.assign(files)
     failed.update(dict.fromkeys(taken, "output_taken"))
 
     with shared_folder(spark).staging() as scratch:
@@ -105,16 +104,23 @@ class _Output:
             if record.exists():
                 self._fingerprints.update(json.loads(record.read_text()))
 
-    def assign(self, files: list[Row]) -> tuple[dict[int, str], list[int]]:
-        """The output name of each file still to be written, and the files whose name holds other content."""
-        pending, taken, planned = {}, [], {}
-        for file in files:
-            target = self.root / file.output_path / file.filename
-            name = str(target).removeprefix(f"{self.root}/")
-            if name not in planned and not target.exists():
-                pending[file.file_id], planned[name] = name, file.fingerprint
-            elif planned.get(name, self._fingerprints.get(name)) != file.fingerprint:
-                taken.append(file.file_id)
+    def assign(self, files: Mapping[int, Row]) -> tuple[dict[int, str], list[int]]:
+        """The output name of each good file still to be written, and the files whose name holds other content.
+
+        Where several specs name the same output, all but the first get their ``file_id`` appended.
+        """
+        pending, taken, names = {}, [], set()
+        for file_id, file in sorted(files.items()):
+            name = str(self.root / file.output_path / file.filename).removeprefix(f"{self.root}/")
+            while name in names:
+                name = f"{name}.{file_id}"
+            names.add(name)
+            if file.status != "ok":
+                continue
+            if not (self.root / name).exists():
+                pending[file_id] = name
+            elif self._fingerprints.get(name) != file.fingerprint:
+                taken.append(file_id)
         return pending, taken
 
     def announce(self, fingerprints: Mapping[str, int]) -> None:
@@ -149,17 +155,30 @@ def landed_files(specs: DataFrame, input_dir: AnyPath) -> dict[int, Location]:
     return {spec.file_id: root / spec.input_path / spec.filename for spec in named}
 
 
+def open_landed_files(specs: DataFrame, input_dir: AnyPath, scratch: Location, *, skip_empty: bool = False) -> Feeds:
+    """The files that ``specs`` name, by way of a snapshot in ``scratch``.
+
+    A file that is neither UTF-8 nor Windows-1252 needs an ``encoding`` in its spec: a name, or ``detect``.
+    """
+    files = landed_files(specs, input_dir)
+    encodings = dict(specs.select("file_id", "encoding").dropna().collect()) if "encoding" in specs.columns else {}
+    if unknown := {file_id: files[file_id] for file_id, encoding in encodings.items() if encoding == "detect"}:
+        guesses = dict(detect_charsets(read_lines(unknown, scratch)).select("file_id", "charset").collect())
+        encodings.update({file_id: guesses.get(file_id) for file_id in unknown})
+    lines = read_lines(files, scratch, encodings=encodings, skip_empty=skip_empty)
+    return Feeds.measure(specs, lines, marks_removed=True)
+
+
 def load_landed_files(specs: DataFrame, input_dir: AnyPath, output_dir: AnyPath) -> DataFrame:
     """Store the landed files as the table ``<output_dir>/rows`` of ``file_id``, ``row_no`` and text ``fields``.
 
-    Missing and empty files are skipped. Files with an over-wide row are listed in ``<output_dir>/rejected``.
+    Missing and empty files are skipped. Malformed ones are listed in ``<output_dir>/rejected``.
     """
     spark = specs.sparkSession
     output = Location(spark, output_dir)
     with shared_folder(spark).staging() as scratch:
-        lines = read_lines(landed_files(specs, input_dir), scratch, skip_empty=True)
-        feeds = Feeds.measure(specs, lines, marks_removed=True)
-        rejected = feeds.layout.where("too_wide").select("file_id", "filename", "rows_in", "width")
+        feeds = open_landed_files(specs, input_dir, scratch, skip_empty=True)
+        rejected = feeds.layout.where(is_malformed()).select("file_id", "filename", "rows_in", "width", "status")
         rows, _ = concurrently(
             spark,
             lambda: publish_table(feeds.table().withColumnRenamed("line_no", "row_no"), output / "rows"),

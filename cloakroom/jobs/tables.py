@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -45,7 +46,7 @@ class Coverage(NamedTuple):
 
 @dataclass(frozen=True)
 class TableRun:
-    """The ``table`` as stored, and the ``coverage`` of each rule's column."""
+    """The ``table`` as stored, and the ``coverage`` of each rule's column, also kept in its ``_coverage.json``."""
 
     table: DataFrame
     coverage: Mapping[str, Coverage]
@@ -142,6 +143,7 @@ def _translate_into(
         counts = totals.get
         if counts["_rows"] != rows_in:
             raise RowCountChanged(f"{rows_in} rows were read but {counts['_rows']} came out")
-    covered = {rule.column: Coverage(*counts[rule.column]) for rule in rules}
+        covered = {rule.column: Coverage(*counts[rule.column]) for rule in rules}
+        (draft / "_coverage.json").write_text(json.dumps({column: one._asdict() for column, one in covered.items()}))
     log.info("wrote %d rows to %s; %s", rows_in, target, covered)
     return TableRun(target.read_table(result.schema), covered)

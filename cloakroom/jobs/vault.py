@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.times import second_stamp, wall_time
+from cloakroom.keys import TOKEN_KEY, VALUE_KEY
 from cloakroom.operators.tables import stack_values, union_batches
-from cloakroom.operators.vault import TOKEN_KEY, VALUE_KEY, master_by_token, repair
+from cloakroom.operators.vault import master_by_token, repair
 from cloakroom.providers.base import TokenProvider
 from cloakroom.providers.vault import tokens_by_value
 from cloakroom.rules import TOKENIZE, Rule, check_rules
@@ -36,7 +37,7 @@ def issue_tokens(
     before = vault.read()
     values = stack_values(rows, rules).dropna(subset="data").groupBy(*VALUE_KEY)
     known = values.agg(F.min("tokentemplate").alias("tokentemplate")).join(
-        tokens_by_value(before).withColumnRenamed("token", "known_token"), list(VALUE_KEY), "left"
+        tokens_by_value(before).withColumnRenamed("token", "known_token"), VALUE_KEY, "left"
     )
     with shared_folder(rows.sparkSession).staging() as scratch:
         answers = scratch.pin(provider.resolve(known.where(F.col("known_token").isNull()), TOKENIZE))
@@ -45,7 +46,7 @@ def issue_tokens(
         audit = {"original_value": F.col("data"), "source": F.lit(source), "load_date": wall_time(run_ts)}
         entries = union_batches([before.limit(0), issued.withColumns(audit)])
         stored = vault.append(entries, f"issued-{second_stamp(run_ts)}-{uuid.uuid4().hex}")
-    reused = known.dropna(subset="known_token").drop("tokentemplate").withColumnRenamed("data", "original_value")
+    reused = known.dropna(subset="known_token").selectExpr("tokengroup", "data AS original_value", "known_token")
     return union_batches([reused, stored.select("tokengroup", "original_value", F.col("token").alias("new_token"))])
 
 
@@ -74,9 +75,10 @@ def repair_vault(
     spark = master.sparkSession
     by_token = checkpoint(master_by_token(master))
     merged = repair(vault, by_token, attributes, {"load_date": wall_time(run_ts), "source": F.lit("reconcile")})
+    skipped = by_token.where(F.col("master").isNull()).select("tokengroup", "token")
     stored, _ = concurrently(
         spark,
         lambda: target.merge(merged, f"repaired-{second_stamp(run_ts)}"),
-        lambda: publish_table(by_token.where(F.col("master").isNull()).drop("master"), Location(spark, skipped_path)),
+        lambda: publish_table(skipped, Location(spark, skipped_path)),
     )
     return stored

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import TEXT_WIDTH, clean, strip_whitespace, token_text
 from cloakroom.functions.evaluation import computed_once
+from cloakroom.keys import DOMAIN_TOKEN, TOKEN_KEY, VALUE_KEY
 from cloakroom.operators.lookup import find_hot_keys, lookup, probe
-from cloakroom.operators.tables import stack, stack_tokens, stack_values
+from cloakroom.operators.tables import distinct_tokens, stack, stack_values
 from cloakroom.operators.tokenize import resolve_stacked, rule_setting, with_groups
-from cloakroom.operators.vault import TOKEN_KEY, VALUE_KEY
 from cloakroom.providers.base import TokenProvider
 from cloakroom.providers.vault import tokens_by_value, values_by_token, vault_entries
 from cloakroom.rules import DETOKENIZE, Rule
@@ -36,10 +36,10 @@ def detokenize_coverage(rows: DataFrame, rules: Sequence[Rule], provider: TokenP
     """Per domain and value of ``by``: the rows, those with a token, and those whose token has a clear value."""
     domains = {rule.column: [token_text(F.col(rule.column)).alias("token")] for rule in rules}
     stacked = stack(rows, domains, by)
-    [hot_keys] = find_hot_keys(stack(probe(rows), domains), ["domain", "token"])
-    answers = resolve_stacked(stacked.drop(by).dropna().distinct(), rules, provider, DETOKENIZE)
+    [hot_keys] = find_hot_keys(stack(probe(rows), domains), DOMAIN_TOKEN)
+    answers = resolve_stacked(distinct_tokens(rows, list(domains)), rules, provider, DETOKENIZE)
     failures = answers.where(F.col("data").isNull()).select("domain", "token", F.lit(True).alias("failed"))
-    uses = lookup(stacked.groupBy("domain", by, "token").count(), failures, ["domain", "token"], hot_keys=hot_keys)
+    uses = lookup(stacked.groupBy("domain", by, "token").count(), failures, DOMAIN_TOKEN, hot_keys=hot_keys)
 
     has_token = F.col("token").isNotNull()
     counts = uses.groupBy("domain", by).agg(
@@ -73,8 +73,8 @@ def survival_funnel(rows: DataFrame, rules: Sequence[Rule], vault: DataFrame, by
 def stray_clear_values(rows: DataFrame, rules: Sequence[Rule], vault: DataFrame) -> DataFrame:
     """Each text ``held`` in a ``domain``'s token column that is really a clear value, with its ``token``."""
     [hot_values] = find_hot_keys(stack_values(probe(rows), rules), VALUE_KEY)
-    held = stack_tokens(rows, [rule.column for rule in rules]).distinct()
-    suspects = with_groups(held, rules).join(vault.select(*TOKEN_KEY).distinct(), list(TOKEN_KEY), "left_anti")
+    held = distinct_tokens(rows, [rule.column for rule in rules])
+    suspects = with_groups(held, rules).join(vault.select(*TOKEN_KEY).distinct(), TOKEN_KEY, "left_anti")
     data = clean(F.col("token"), rule_setting(rules, "dtype"))
     cleaned = suspects.select("domain", "tokengroup", F.col("token").alias("held"), computed_once(data).alias("data"))
     found = lookup(cleaned, tokens_by_value(vault), VALUE_KEY, "inner", hot_keys=hot_values)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cloakroom.functions.cleaning import strip_whitespace
 from cloakroom.functions.delimited import field_count, is_unwritable
 from cloakroom.functions.evaluation import computed_once
-from cloakroom.operators.feeds import REQUEST_KEY, Feeds
+from cloakroom.keys import REQUEST_KEY
+from cloakroom.operators.feeds import Feeds
 from cloakroom.operators.lookup import find_hot_keys, lookup, probe
 
 # Nine digits, unbroken or grouped 3-2-4, that are not part of a longer number.
@@ -59,7 +60,8 @@ def blank_columns(feeds: Feeds) -> DataFrame:
 def distinct_requests(feeds: Feeds) -> DataFrame:
     """What a run would ask the provider, with the number of fields and of files behind each value."""
     per_file = feeds.accepted().sensitive_values().groupBy(*REQUEST_KEY, "file_id").count()
-    return per_file.groupBy(*REQUEST_KEY).agg(F.sum("count").alias("occurrences"), F.count("*").alias("file_count"))
+    requests = per_file.groupBy("tokengroup", "tokentemplate", "data")
+    return requests.agg(F.sum("count").alias("occurrences"), F.count("*").alias("file_count"))
 
 
 def leaks(feeds: Feeds, known_numbers: DataFrame) -> DataFrame:

@@ -17,13 +17,13 @@ from cloakroom.functions.cleaning import clean
 from cloakroom.functions.delimited import SEPARATOR, delimiter_pattern, field_count, has_line_break
 from cloakroom.functions.encoding import decode_line, decode_windows_1252, is_ascii, is_utf8, line_content
 from cloakroom.functions.evaluation import computed_once
+from cloakroom.keys import LINE_KEY, REQUEST_KEY
 from cloakroom.operators.lookup import lookup
 from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import TOKENIZE
 from cloakroom.storage import Location, checkpoint, checkpoint_counted
 
 RULE_LISTS = ("col_position", "tokengroup", "tokentemplate", "dtype")
-REQUEST_KEY = ("tokengroup", "tokentemplate", "data")
 
 
 def profile_encodings(lines: DataFrame) -> DataFrame:
@@ -72,6 +72,7 @@ class Feeds:
         shapes = _shapes(lookup(lines, known, ["file_id"], "inner", max_entries=file_count))
         status = (
             F.when(F.col("rows_in").isNull(), "missing")
+            .when(F.col("undecodable"), "undecodable")
             .when(F.col("rows_in") == 0, "empty")
             .when(F.col("too_wide"), "too_wide")
             .when(F.exists("rules", lambda rule: rule["verdict"] != "ok"), "bad_rule")
@@ -106,18 +107,19 @@ class Feeds:
         )
 
     def table(self) -> DataFrame:
-        """The rows of files without an over-wide row, as exactly ``width`` fields; an empty field is null."""
+        """The rows of files that are not malformed, as exactly ``width`` fields; an empty field is null."""
         fields = F.transform(_padded_fields(), lambda field: F.when(field != "", field))
-        return self.only(~F.col("too_wide")).rows().select("file_id", "line_no", fields.alias("fields"))
+        return self.only(~is_malformed()).rows().select("file_id", "line_no", fields.alias("fields"))
 
     def sensitive_values(self) -> DataFrame:
         """The non-empty cleaned ``data`` of every field that a rule covers, with its group and template.
 
         ``slot`` numbers a file's rules from 0, from left to right.
         """
-        ruled = self.rows().select("file_id", "line_no", "fields", F.posexplode("rules").alias("slot", "rule"))
-        data = computed_once(_cleaned_field(F.col("rule"))).alias("data")
-        return ruled.select("file_id", "line_no", "slot", "rule.tokengroup", "rule.tokentemplate", data).dropna()
+        ruled = self.rows().select(*LINE_KEY, "fields", F.posexplode("rules").alias("slot", "rule"))
+        data = clean(F.get("fields", F.col("rule.col_position") - 1), F.col("rule.dtype"))
+        rule = ["slot", "rule.col_position", "rule.tokengroup", "rule.tokentemplate"]
+        return ruled.select(*LINE_KEY, *rule, computed_once(data).alias("data")).dropna(subset="data")
 
     def tokenized(self, provider: TokenProvider, slots: int, scratch: Location) -> DataFrame:
         """The output ``line`` of each row, whether it is ``writable``, and the positions left ``unresolved``.
@@ -127,21 +129,24 @@ class Feeds:
         """
         values = scratch.pin(self.sensitive_values())
         dictionary = provider.resolve(values.select(*REQUEST_KEY).distinct(), TOKENIZE)
-        by_slot = F.array(*[F.max(F.when(F.col("slot") == slot, F.col("token"))) for slot in range(slots)])
-        tokens = lookup(values, dictionary, REQUEST_KEY).groupBy("file_id", "line_no").agg(by_slot.alias("tokens"))
-        rows = replace(self, lines=self.lines.join(tokens, ["file_id", "line_no"], "left")).rows()
-        line = F.col("line")
-        return (
-            rows.withColumn("fields", _padded_fields())
-            .withColumn("line", _spliced_line(slots))
-            .select(
-                "file_id",
-                "line_no",
-                "line",
-                ((field_count(line, SEPARATOR) == F.col("width")) & ~has_line_break(line)).alias("writable"),
-                F.array(*map(_unresolved_position, range(slots))).cast("array<int>").alias("unresolved"),
-            )
+
+        def by_slot(value: Column) -> Column:
+            return F.array(*[F.max(F.when(F.col("slot") == slot, value)) for slot in range(max(slots, 1))])
+
+        tokens = lookup(values, dictionary, REQUEST_KEY).groupBy(LINE_KEY).agg(
+            by_slot(F.col("token")).alias("tokens"),
+            by_slot(F.when(F.col("token").isNull(), F.col("col_position"))).alias("unresolved"),
         )
+        rows = replace(self, lines=self.lines.join(tokens, LINE_KEY, "left")).rows()
+        line = F.col("line")
+        writable = (field_count(line, SEPARATOR) == F.col("width")) & ~has_line_break(line)
+        spliced = rows.withColumn("fields", _padded_fields()).withColumn("line", _spliced_line(slots))
+        return spliced.select("file_id", "line_no", "line", writable.alias("writable"), "unresolved")
+
+
+def is_malformed() -> Column:
+    """Whether a file of the layout cannot be read as a table, whatever its rules."""
+    return F.col("status").isin("undecodable", "too_wide")
 
 
 def _spliced_line(slots: int) -> Column:
@@ -155,16 +160,6 @@ def _spliced_line(slots: int) -> Column:
     return F.concat_ws(SEPARATOR, *pieces, F.slice("fields", done + 1, F.col("width")))
 
 
-def _unresolved_position(slot: int) -> Column:
-    """The position of a slot's field if it has a value but no token."""
-    rule = F.get("rules", slot)
-    return F.when(F.get("tokens", slot).isNull() & _cleaned_field(rule).isNotNull(), rule["col_position"])
-
-
-def _cleaned_field(rule: Column) -> Column:
-    return clean(F.get("fields", rule["col_position"] - 1), rule["dtype"])
-
-
 def _content() -> Column:
     return line_content(F.col("raw_line"), F.col("line_no") == F.col("first_line_no"))
 
@@ -201,6 +196,7 @@ def _shapes(lines: DataFrame) -> DataFrame:
     row_no = F.when(F.col("as_utf8").isNotNull(), F.col("line_no"))
     shapes = counted.groupBy("file_id", "first_line_no").agg(
         _needs_fallback(),
+        F.bool_or(F.col("raw_line").isNull()).alias("undecodable"),
         F.count("as_utf8").alias("rows_in"),
         F.bit_xor(F.xxhash64("line_no", "raw_line")).alias("checksum"),
         *[

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.functions.evaluation import computed_once
+from cloakroom.session import local_table
+
 # The standard demands a million possible values; up to 18 digits, a step needs only 8 bytes of its MAC.
 LENGTHS = range(6, 19)
 
@@ -14,6 +18,7 @@ _STEPS = 10
 _BLOCK = 16
 # Up to this length, all steps together have at most a million possible inputs.
 _TABULATED_LENGTH = 10
+_RUN = 1000
 
 
 @dataclass(frozen=True)
@@ -34,46 +39,75 @@ class FF1:
 
     def apply(self, rows: DataFrame, digits: Column, name: str, *, decrypt: bool = False) -> DataFrame:
         """Add ``name``: ``digits`` encrypted or decrypted, or null unless they are ``length`` ASCII digits."""
-        widths = self._widths
+        moduli = [10**width for width in self._widths]
         left, right, mask = F.col("_left"), F.col("_right"), F.col("_mask")
-        valid = F.when(digits.rlike(rf"\A[0-9]{{{self.length}}}\z"), digits.cast("bigint"))
-        rows = rows.withColumn("_right", valid).withColumns(
-            {"_left": F.expr(f"_right div {10 ** widths[1]}"), "_right": right % 10 ** widths[1]}
-        )
-        table = F.broadcast(self._masks(rows.sparkSession)) if self.length <= _TABULATED_LENGTH else None
+        number = F.when(digits.rlike(rf"\A[0-9]{{{self.length}}}\z"), digits.cast("bigint"))
+        rows = rows.withColumn("_right", number)
+        rows = rows.withColumns({"_left": F.expr(f"_right div {moduli[1]}"), "_right": right % moduli[1]})
+
+        table = F.broadcast(self._all_masks(rows.sparkSession)) if self.length <= _TABULATED_LENGTH else None
         for step in reversed(range(_STEPS)) if decrypt else range(_STEPS):
-            half, modulus = left if decrypt else right, F.lit(10 ** widths[step % 2])
+            rows = rows.withColumn("_input", (left if decrypt else right) + (step << self._half_bits))
             if table is None:
-                rows = rows.withColumn("_mask", self._mask(F.lit(step), half))
+                rows = rows.withColumn("_mask", self._mask(F.hex(self._mac(F.col("_input"))).substr(1, 16)))
             else:
-                rows = rows.withColumn("_input", half * _STEPS + step).join(table, "_input", "left")
+                rows = rows.join(table, "_input", "left")
+            modulus = F.lit(moduli[step % 2])
             halves = (F.pmod(right - mask, modulus), left) if decrypt else (right, F.pmod(left + mask, modulus))
             rows = rows.withColumns(dict(zip(("_left", "_right"), halves))).drop("_input", "_mask")
-        result = F.lpad((left * 10 ** widths[1] + right).cast("string"), self.length, "0")
+        result = F.lpad((left * moduli[1] + right).cast("string"), self.length, "0")
         return rows.withColumn(name, result).drop("_left", "_right")
 
     @property
     def _widths(self) -> tuple[int, int]:
         return self.length // 2, self.length - self.length // 2
 
-    def _masks(self, spark: SparkSession) -> DataFrame:
-        step, half = F.col("id") % _STEPS, F.expr(f"id div {_STEPS}")
-        inputs = spark.range(_STEPS * 10 ** self._widths[1]).where((step % 2 == 0) | (half < 10 ** self._widths[0]))
-        return inputs.select(F.col("id").alias("_input"), self._mask(step, half).alias("_mask"))
+    @property
+    def _half_bits(self) -> int:
+        """A step's input is one number: the step in one byte, followed by a half in this many bits."""
+        return 8 * math.ceil((10 ** self._widths[1] - 1).bit_length() / 8)
 
-    def _mask(self, step: Column, half: Column) -> Column:
-        """What a step adds to the other half: the start of the CBC-MAC over parameters, tweak, step and ``half``."""
-        half_bytes = ((10 ** self._widths[1] - 1).bit_length() + 7) // 8
+    def _mac(self, step_input: Column) -> Column:
+        """The CBC-MAC over the cipher's parameters, the tweak and a step's input."""
+        input_bytes = self._half_bits // 8 + 1
         prefix = (
             bytes([1, 2, 1, 0, 0, 10, _STEPS, self._widths[0]])
             + self.length.to_bytes(4, "big")
             + len(self.tweak).to_bytes(4, "big")
             + self.tweak
-            + bytes((-len(self.tweak) - half_bytes - 1) % _BLOCK)
+            + bytes(-(len(self.tweak) + input_bytes) % _BLOCK)
         )
-        suffix = F.unhex(F.lpad(F.hex(half + step * 256**half_bytes), 2 * (half_bytes + 1), "0"))
-        encrypted = F.aes_encrypt(F.concat(F.lit(prefix), suffix), self.key, F.lit("CBC"), iv=F.lit(bytes(_BLOCK)))
+        message = F.concat(F.lit(prefix), F.unhex(F.lpad(F.hex(step_input), 2 * input_bytes, "0")))
         # Spark always appends a block of padding, so the MAC is the last block but one.
-        mac = F.conv(F.hex(F.substring(encrypted, -2 * _BLOCK, 8)), 16, 10)
-        # Only its last digits can affect a sum that is cut to the width of a half.
-        return F.substring(mac, -self._widths[1], self._widths[1]).cast("int")
+        return F.substring(F.aes_encrypt(message, self.key, F.lit("CBC"), iv=F.lit(bytes(_BLOCK))), -2 * _BLOCK, _BLOCK)
+
+    def _mask(self, mac_start: Column) -> Column:
+        """The first eight bytes of a MAC, given in hex, cut to the last digits, as only those can affect a half."""
+        return F.substring(F.conv(mac_start, 16, 10), -self._widths[1], self._widths[1]).cast("int")
+
+    def _all_masks(self, spark: SparkSession) -> DataFrame:
+        """The ``_mask`` of every possible ``_input``.
+
+        All MACs are the encryption of one same block with the input XORed into its end. Decrypting the MAC of
+        zero yields that block, after which a single ECB call computes a whole run of MACs.
+        """
+        ecb = F.lit("ECB")
+        padded_mac = F.concat(self._mac(F.lit(0)), F.aes_encrypt(F.lit(b""), self.key, ecb))
+        starts = [
+            {"start": (step << self._half_bits) + half}
+            for step in range(_STEPS)
+            for half in range(0, 10 ** self._widths[1 - step % 2], _RUN)
+        ]
+        runs = local_table(spark, starts, "start bigint").withColumn(
+            "block", computed_once(F.hex(F.aes_decrypt(padded_mac, self.key, ecb)))
+        )
+
+        def block_of(step_input: Column) -> Column:
+            end = F.conv(F.substring("block", 25, 8), 16, 10).cast("bigint").bitwiseXOR(step_input)
+            return F.concat(F.substring("block", 1, 24), F.lpad(F.hex(end), 8, "0"))
+
+        start = F.col("start")
+        blocks = F.unhex(F.array_join(F.transform(F.sequence(start, start + _RUN - 1), block_of), ""))
+        mac_starts = F.regexp_extract_all(F.hex(F.aes_encrypt(blocks, self.key, ecb)), F.lit("(.{16}).{16}"), 1)
+        macs = runs.select(start, F.posexplode_outer(F.slice(mac_starts, 1, _RUN)).alias("index", "mac_start"))
+        return macs.select((start + F.col("index")).alias("_input"), self._mask(F.col("mac_start")).alias("_mask"))

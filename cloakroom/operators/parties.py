@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.keys import DOMAIN_TOKEN
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.lookup import find_hot_keys, lookup, probe
 from cloakroom.operators.tables import stack_tokens
 
-_TOKEN = ("domain", "token")
-
 
 def link_parties(history: DataFrame, columns: Sequence[str], party: str = "party_id") -> DataFrame:
     """Each party with the smallest party and the size of the cluster that shared tokens tie it into.
@@ -20,11 +19,11 @@ def link_parties(history: DataFrame, columns: Sequence[str], party: str = "party
     Blank tokens tie nothing. A token's holders are linked to its smallest holder rather than to each other,
     which connects the same parties with one edge each.
     """
-    [hot_tokens] = find_hot_keys(stack_tokens(probe(history), columns), _TOKEN)
+    [hot_tokens] = find_hot_keys(stack_tokens(probe(history), columns), DOMAIN_TOKEN)
     holders = stack_tokens(history, columns, party).where(F.trim("token") != "")
-    hubs = holders.groupBy(*_TOKEN).agg(F.min(party).alias("hub"), F.max(party).alias("other"))
+    hubs = holders.groupBy(DOMAIN_TOKEN).agg(F.min(party).alias("hub"), F.max(party).alias("other"))
     shared = hubs.where(F.col("hub") != F.col("other")).drop("other")
-    edges = lookup(holders, shared, _TOKEN, "inner", hot_keys=hot_tokens).where(F.col(party) != F.col("hub"))
+    edges = lookup(holders, shared, DOMAIN_TOKEN, "inner", hot_keys=hot_tokens).where(F.col(party) != F.col("hub"))
 
     members = connected_components(edges.select("hub", party).distinct())
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))

@@ -146,7 +146,7 @@ class Comparison:
         return counts.withColumn("status", status.otherwise("ok"))
 
     def _by_presence(self, side: str, how: str) -> DataFrame:
-        rows, other = (self.master, self.vault) if side == "master" else (self.rows(side), self.master)
+        rows, other = (self.master, self.vault) if side == "master" else (self.vault, self.master)
         return lookup(rows, other.select(self.key).distinct(), [self.key], how).select(*rows.columns).distinct()
 
     def _differing(self) -> Column:
@@ -166,7 +166,7 @@ def is_compared() -> Column:
 
 def batch_column_stats(master: DataFrame, batches: DataFrame, batch: str, key: str = "token") -> DataFrame:
     """Column statistics of each vault batch against the whole master, with their running totals over batches."""
-    loaded = sole_rows(batches, [batch, key], "vault")
+    loaded = sole_rows(batches, [key, batch], "vault")
     stats = (
         loaded.join(sole_rows(master, [key], "master"), key)
         .groupBy(batch)

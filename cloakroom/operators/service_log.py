@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.payloads import BATCH_ITEMS, decode_items, encode_items
 from cloakroom.functions.times import month_start
-from cloakroom.operators.feeds import REQUEST_KEY
+from cloakroom.keys import REQUEST_KEY
 from cloakroom.operators.ordering import number_rows
 from cloakroom.operators.tables import stack_values
 from cloakroom.rules import TOKENIZE, Rule

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import clean, token_text
 from cloakroom.functions.times import wall_time
+from cloakroom.keys import DOMAIN_TOKEN
 from cloakroom.rules import Rule
 
 
@@ -31,6 +32,11 @@ def stack_tokens(rows: DataFrame, columns: Sequence[str], *keep: Column | str) -
     return stack(rows, domains, *keep).where(F.col("token").isNotNull())
 
 
+def distinct_tokens(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``domain`` and ``token`` of a table once."""
+    return stack_tokens(rows, columns).select(DOMAIN_TOKEN).distinct().select("domain", "token")
+
+
 def stack_values(rows: DataFrame, rules: Sequence[Rule], *keep: Column | str) -> DataFrame:
     """One row per input row and rule: ``domain``, ``tokengroup``, the ``raw`` value and its cleaned ``data``."""
     domains = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import clean, token_text
 from cloakroom.operators.lookup import find_hot_keys, lookup, probe
-from cloakroom.operators.tables import stack_tokens
+from cloakroom.operators.tables import distinct_tokens
 from cloakroom.providers.base import TokenProvider, under_rule
 from cloakroom.rules import DETOKENIZE, TOKENIZE, Direction, Rule, check_rules
 
@@ -114,7 +114,7 @@ def token_migration(rows: DataFrame, rules: Sequence[Rule], old: TokenProvider,
     Clear values pass from one provider to the other inside the plan and are not part of the result.
     """
     check_rules(rules, rows.columns)
-    tokens = stack_tokens(rows, [rule.column for rule in rules]).distinct()
+    tokens = distinct_tokens(rows, [rule.column for rule in rules])
     values = resolve_stacked(tokens, rules, old, DETOKENIZE).select(
         "domain", F.col("token").alias("old_token"), clean(F.col("data"), rule_setting(rules, "dtype")).alias("data")
     )

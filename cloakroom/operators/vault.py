@@ -7,14 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.keys import TOKEN_KEY, VALUE_KEY
 from cloakroom.operators.lookup import find_hot_keys, lookup, probe
 from cloakroom.operators.tables import sole_per_key, union_batches
 from cloakroom.providers.vault import values_by_token, vault_entries
 from cloakroom.storage import checkpoint, observed
 
-TOKEN_KEY = ("tokengroup", "token")
-VALUE_KEY = ("tokengroup", "data")
-ENTRY_KEY = ("tokengroup", "token", "original_value")
+_ENTRY = ["tokengroup", "token", "original_value"]
 
 
 def search_tokens(vault: DataFrame, pattern: str) -> DataFrame:
@@ -40,7 +39,7 @@ def conflicts(vault: DataFrame) -> DataFrame:
     conflict = F.when(many_values & many_tokens, "both").when(many_values, "many_values").otherwise("many_tokens")
     return (
         lookup(entries, shared_values, VALUE_KEY, hot_keys=hot_values)
-        .groupBy(*TOKEN_KEY)
+        .groupBy("tokengroup", "token")
         .agg(F.count("*").alias("value_count"), F.coalesce(F.max("count"), F.lit(1)).alias("max_tokens_per_value"))
         .where(many_values | many_tokens)
         .withColumn("conflict", conflict)
@@ -62,7 +61,7 @@ def unwind_chains(vault: DataFrame) -> DataFrame:
     paths, total, open_paths = _checkpoint_paths(links.withColumns(start).drop("data"))
     while open_paths:
         onward = paths.select("tokengroup", F.col("token").alias("last"), F.struct(*start).alias("next"))
-        doubled = lookup(paths, onward, ["tokengroup", "last"], max_entries=total).select(
+        doubled = lookup(paths, onward, ["last", "tokengroup"], max_entries=total).select(
             *TOKEN_KEY,
             F.coalesce("next.last", "last").alias("last"),
             (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
@@ -74,8 +73,9 @@ def unwind_chains(vault: DataFrame) -> DataFrame:
         open_paths = still_open
 
     ended = F.col("ended")
-    return lookup(paths, resolved.withColumnRenamed("token", "last"), ["tokengroup", "last"]).select(
-        *TOKEN_KEY,
+    return lookup(paths, resolved.withColumnRenamed("token", "last"), ["last", "tokengroup"]).select(
+        "tokengroup",
+        "token",
         (~ended).alias("in_loop"),
         F.when(ended, F.col("data")).alias("final_value"),
         F.when(ended, F.col("hops") + 1).cast("int").alias("depth"),
@@ -91,9 +91,9 @@ def _checkpoint_paths(paths: DataFrame) -> tuple[DataFrame, int, int]:
 
 def merge_answers(vault: DataFrame, answers: DataFrame) -> DataFrame:
     """Each distinct entry of either table with its latest ``load_date``, and the ``action`` that ``answers`` cause."""
-    recorded = vault.select(*ENTRY_KEY, F.col("load_date").alias("recorded_at"), F.lit(True).alias("recorded"))
-    answered = answers.select(*ENTRY_KEY, F.col("load_date").alias("answered_at"))
-    entries = union_batches([recorded, answered]).dropna(subset=list(ENTRY_KEY)).groupBy(*ENTRY_KEY)
+    recorded = vault.select(*_ENTRY, F.col("load_date").alias("recorded_at"), F.lit(True).alias("recorded"))
+    answered = answers.select(*_ENTRY, F.col("load_date").alias("answered_at"))
+    entries = union_batches([recorded, answered]).dropna(subset=_ENTRY).groupBy(*_ENTRY)
     latest = entries.agg(*[F.max(column).alias(column) for column in ("recorded", "recorded_at", "answered_at")])
     load_date = F.greatest("recorded_at", "answered_at")
     action = (
@@ -101,7 +101,7 @@ def merge_answers(vault: DataFrame, answers: DataFrame) -> DataFrame:
         .when(load_date.eqNullSafe(F.col("recorded_at")), "unchanged")
         .otherwise("updated")
     )
-    return latest.select(*ENTRY_KEY, load_date.alias("load_date"), action.alias("action"))
+    return latest.select(*_ENTRY, load_date.alias("load_date"), action.alias("action"))
 
 
 def master_by_token(master: DataFrame) -> DataFrame:
@@ -123,6 +123,6 @@ def repair(vault: DataFrame, master: DataFrame, attributes: Sequence[str], audit
             "action": F.when(differs, "updated").otherwise("unchanged"),
         }
     )
-    missing = usable.join(vault.select(*TOKEN_KEY).distinct(), list(TOKEN_KEY), "left_anti")
+    missing = usable.join(vault.select(*TOKEN_KEY).distinct(), TOKEN_KEY, "left_anti")
     inserted = missing.select("master.*").withColumns({**audit, "action": F.lit("inserted")})
     return union_batches([existing.select(*vault.columns, "action"), inserted])

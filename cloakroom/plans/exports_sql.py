@@ -1,15 +1,25 @@
 """The results of :mod:`cloakroom.plans.exports` in DuckDB's SQL."""
 
-from cloakroom.plans.common_sql import EXPORTABLE, INTAKE_VALUES, RESOLVED, stand_in_token, unwritable
+from cloakroom.plans.common_sql import EXPORTABLE, INTAKE_VALUES, RESOLVED, stand_in_token, stand_in_value, unwritable
 
-NEW_PAIRS = f"""
+
+def _taking_turns(rows: str) -> str:
+    return f"""
 WITH {EXPORTABLE}, ranked AS (
     SELECT domain, tokenised_data, actual_data, row_number() OVER (PARTITION BY domain ORDER BY min(hist_id)) AS turn
-    FROM undelivered GROUP BY domain, tokenised_data, actual_data
+    FROM {rows} GROUP BY domain, tokenised_data, actual_data
 )
 SELECT domain, tokenised_data, actual_data, row_number() OVER (ORDER BY turn, domain) AS line_no FROM ranked
 """
 
+
+NEW_PAIRS = _taking_turns("undelivered")
+
+NEW_PAIRS_FROM_STAND_IN = _taking_turns(rf"""(
+    SELECT *, token AS tokenised_data, {stand_in_value("token", "domain")} AS actual_data
+    FROM history_tokens ANTI JOIN delivered USING (domain, token) WHERE regexp_full_match(token, '[^\x00-\x1F]+')
+)""")
+
 PAIRS_SINCE_LAST_RUN = f"""
 WITH {EXPORTABLE}
 SELECT domain, tokenised_data, actual_data, min(updated_at) AS first_updated_at

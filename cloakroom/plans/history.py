@@ -13,8 +13,8 @@ from cloakroom.operators.ordering import page
 from cloakroom.operators.parties import link_parties
 from cloakroom.operators.tables import first_per_key
 from cloakroom.operators.tokenize import detokenize
-from cloakroom.plans.common import ACCOUNT, DOMAINS, RULES, vault_provider
-from cloakroom.providers import ServiceProvider, StandInService
+from cloakroom.plans.common import ACCOUNT, DOMAINS, RULES, SSN, TEST_KEY, vault_provider
+from cloakroom.providers import CipherProvider, ServiceProvider, StandInService
 from cloakroom.sources.tables import load_table
 from cloakroom.storage import work_folder
 
@@ -26,7 +26,7 @@ def detokenize_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detokenize_via_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear values from a stand-in service that rejects some tokens; the run logs each column's coverage."""
+    """Clear values from a stand-in service that rejects some tokens; the run reports each column's coverage."""
     tokens = _history(spark, data_dir).select("hist_id", *DOMAINS)
     provider = ServiceProvider(StandInService(strict=True))
     return detokenize_into(tokens, RULES, provider, work_folder(spark, "detokenized")).table
@@ -45,6 +45,15 @@ def retokenize_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.table.select("hist_id", "party_id", *DOMAINS, "lost")
 
 
+def rotate_cipher_key(
+    spark: SparkSession, data_dir: str, old_key: bytes = TEST_KEY, new_key: bytes = TEST_KEY[::-1]
+) -> DataFrame:
+    """Re-encrypt the history's ssn tokens under a new FF1 key; ``lost`` marks those that are not nine digits."""
+    old, new = (CipherProvider(key, SSN.tokengroup.encode()) for key in (old_key, new_key))
+    moved = retokenize_into(_history(spark, data_dir), [SSN], old, new, work_folder(spark, "rotated"))
+    return moved.table.select("hist_id", "party_id", "ssn", "lost")
+
+
 def find_untokenized_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the history with stray clear identifiers tokenized, and return those replacements."""
     vault = load_table(spark, data_dir, "token_vault")

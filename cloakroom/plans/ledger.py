@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cloakroom.jobs.ledger import Ledger
 from cloakroom.jobs.summaries import DeliveredFilter
 from cloakroom.operators.ledger import audit_runs, delivered_tokens, missed_by_windows
-from cloakroom.operators.tables import stack_tokens, symmetric_difference
+from cloakroom.operators.tables import distinct_tokens, stack_tokens, symmetric_difference
 from cloakroom.plans.common import DOMAINS, RUN_TS, ledger_tables
 from cloakroom.sources.tables import load_table
 from cloakroom.storage import work_folder
@@ -41,5 +41,5 @@ def rows_missed_by_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_new_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the history's tokens that are certainly new, going only by a stored Bloom filter of the ledger."""
     delivered = delivered_tokens(*ledger_tables(spark, data_dir))
-    tokens = stack_tokens(load_table(spark, data_dir, "ident_history"), DOMAINS).distinct()
+    tokens = distinct_tokens(load_table(spark, data_dir, "ident_history"), DOMAINS)
     return DeliveredFilter.build(delivered, work_folder(spark, "delivered-filter")).screen(tokens)

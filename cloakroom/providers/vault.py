@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.keys import TOKEN_KEY, VALUE_KEY
 from cloakroom.operators.tables import sole_per_key
 from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import TOKENIZE, Direction, Rule
@@ -19,12 +20,12 @@ def vault_entries(vault: DataFrame) -> DataFrame:
 
 def tokens_by_value(vault: DataFrame) -> DataFrame:
     """One token per group and clear value. Of several, the bytewise smallest is taken, so runs agree."""
-    return vault_entries(vault).groupBy("tokengroup", "data").agg(F.min("token").alias("token"))
+    return vault_entries(vault).groupBy(VALUE_KEY).agg(F.min("token").alias("token"))
 
 
 def values_by_token(vault: DataFrame) -> DataFrame:
     """The tokens that resolve, with their clear value. One with several values does not: either could be wrong."""
-    return sole_per_key(vault_entries(vault), ["tokengroup", "token"], F.col("data"), "data").dropna()
+    return sole_per_key(vault_entries(vault), TOKEN_KEY, F.col("data"), "data").dropna()
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class VaultProvider(TokenProvider):
     vault: DataFrame
 
     def resolve(self, requests: DataFrame, direction: Direction) -> DataFrame:
-        return requests.join(self._answers(direction), ["tokengroup", direction.question], "left")
+        return requests.join(self._answers(direction), VALUE_KEY if direction == TOKENIZE else TOKEN_KEY, "left")
 
     def dictionary(self, values: DataFrame, rule: Rule, direction: Direction) -> DataFrame:
         group = self._answers(direction).where(F.col("tokengroup") == rule.tokengroup)

@@ -55,15 +55,15 @@ class StoredTable:
             with self._next_version(name) as folder:
                 rows.select(*self._columns).write.parquet(str(folder))
 
-    def merge(self, rows: DataFrame, name: str) -> DataFrame:
-        """Like :meth:`replace` for rows labelled with an ``action``; returns them as stored, with their labels.
+    def merge(self, rows: DataFrame, name: str, label: str = "action") -> DataFrame:
+        """Like :meth:`replace` for rows that carry a ``label`` column; returns them as stored, with their labels.
 
         The label only names a subfolder, so it is no part of the table and a merge is not computed twice.
         """
         if not self.has(name):
             with self._next_version(name) as folder:
-                rows.select(*self._columns, "action").write.partitionBy("action").parquet(str(folder))
-        return (self._version() / name).read_table(f"{self._schema}, action string")
+                rows.select(*self._columns, label).write.partitionBy(label).parquet(str(folder))
+        return (self._version() / name).read_table(f"{self._schema}, {label} string")
 
     def _version(self, ahead: int = 0) -> Location:
         latest = max((int(version.name[1:]) for version in self._root.children()), default=0)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.delimited import SEPARATOR, field_count
-from cloakroom.session import local_table
 from cloakroom.sinks.deliveries import PAIR_COLUMNS, PAIR_HEADER, TRIGGER_HEADER
-from cloakroom.storage import Location
+from cloakroom.storage import Location, strict_reader
 
 
 class BadDelivery(RuntimeError):
@@ -37,7 +36,7 @@ def read_delivery(trigger: Location) -> DataFrame:
     """
     announced = read_trigger(trigger)
     pair_file = trigger.parent / announced.filename
-    lines = trigger.spark.read.schema("line string").text(pair_file.literal, lineSep="\n")
+    lines = strict_reader(trigger.spark, "line string").text(pair_file.literal, lineSep="\n")
     is_header = F.col("line") == PAIR_HEADER
     total, headers, broken = lines.agg(
         F.count("*"), F.count_if(is_header), F.count_if(field_count(F.col("line"), SEPARATOR) != len(PAIR_COLUMNS))
@@ -48,7 +47,7 @@ def read_delivery(trigger: Location) -> DataFrame:
         raise BadDelivery(f"{pair_file} has {total - 1} data lines, but {announced.records} were announced")
 
     # A pair can happen to read like the header; only one such line is the header.
-    lookalikes = local_table(trigger.spark, [{"line": PAIR_HEADER}] * (headers - 1), "line string")
+    lookalikes = trigger.spark.range(headers - 1).select(F.lit(PAIR_HEADER).alias("line"))
     fields = F.split("line", SEPARATOR)
     data = lines.where(~is_header).unionByName(lookalikes)
     return data.select(*[F.get(fields, index).alias(name) for index, name in enumerate(PAIR_COLUMNS)])

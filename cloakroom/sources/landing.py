@@ -2,45 +2,80 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.functions.encoding import line_content
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.ordering import CHUNK, POSITION, number_chunks
+from cloakroom.operators.tables import union_batches
 from cloakroom.session import local_table
 from cloakroom.storage import Location, strict_reader
 
 
-def scan_lines(spark: SparkSession, files: Mapping[int, Location], *, skip_empty: bool = False) -> DataFrame:
+def read_lines(
+    files: Mapping[int, Location],
+    scratch: Location,
+    *,
+    encodings: Mapping[int, str] | None = None,
+    skip_empty: bool = False,
+) -> DataFrame:
+    """``file_id``, ``line_no`` and ``raw_line`` of the given files, from a snapshot kept in ``scratch``.
+
+    The snapshot fixes the line numbers and protects a run from a sender who replaces a file halfway. Files with
+    an entry in ``encodings`` are converted to UTF-8. With ``skip_empty``, empty lines are neither kept nor counted.
+    """
+    by_encoding: dict[str | None, dict[int, Location]] = defaultdict(dict, {None: {}})
+    for file_id, file in files.items():
+        by_encoding[(encodings or {}).get(file_id)][file_id] = file
+    scans = [scan_lines(scratch.spark, alike, encoding, skip_empty) for encoding, alike in by_encoding.items()]
+    snapshot = scratch.pin(union_batches(scans))
+    return number_chunks(snapshot, ["file_id"], "line_no").select("file_id", "line_no", "raw_line")
+
+
+def scan_lines(
+    spark: SparkSession, files: Mapping[int, Location], encoding: str | None = None, skip_empty: bool = False
+) -> DataFrame:
     """``file_id`` and ``raw_line`` of each line, with the ``CHUNK`` and ``POSITION`` that give its place.
 
     Only LF ends a line, and Spark's reader drops a UTF-8 byte-order mark that opens a file. An absent file has
     no lines. Splits may differ between evaluations, so store the result before relying on places.
     """
     parts = [(file_id, part) for file_id, file in files.items() for part in file.parts()]
-    paths = sorted({part.literal for _, part in parts})
-    owners = [{"path": part.uri, "file_id": file_id} for file_id, part in parts]
-    text = strict_reader(spark, "value string").text(paths, lineSep="\n")
+    # Spark uses its encoding option only to turn lineSep into bytes, and Latin-1 can spell any bytes.
+    reader = strict_reader(spark, "value string").option("encoding", "ISO-8859-1")
+    text = reader.text(sorted({part.literal for _, part in parts}), lineSep=_line_feed(encoding).decode("latin-1"))
+    raw = F.col("value").cast("binary")
     lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
-        F.col("value").cast("binary").alias("raw_line"),
+        (_as_utf8(raw, encoding) if encoding else raw).alias("raw_line"),
     )
     if skip_empty:
-        lines = lines.where(F.octet_length(line_content(F.col("raw_line"), F.lit(False))) > 0)
+        lines = lines.where(F.col("raw_line").isNull() | ~F.col("raw_line").isin(b"", b"\r"))
     placed = lines.withColumn(POSITION, F.monotonically_increasing_id())
+
+    owners = [{"path": part.uri, "file_id": file_id} for file_id, part in parts]
     owned = lookup(placed, local_table(spark, owners, "path string, file_id bigint"), ["path"], max_entries=len(owners))
     return owned.select("file_id", "raw_line", F.struct("path", "start").alias(CHUNK), POSITION)
 
 
-def read_lines(files: Mapping[int, Location], scratch: Location, *, skip_empty: bool = False) -> DataFrame:
-    """``file_id``, ``line_no`` and ``raw_line`` of the given files, from a snapshot kept in ``scratch``.
+def _line_feed(encoding: str | None) -> bytes:
+    if encoding and "".encode(encoding):
+        raise ValueError(f"name the encoding {encoding!r} without its byte-order mark, as in 'utf-16le'")
+    return "\n".encode(encoding or "utf-8")
 
-    The snapshot fixes the line numbers and protects a run from a sender who replaces a file halfway. With
-    ``skip_empty``, empty lines are left out and not counted.
-    """
-    snapshot = scratch.pin(scan_lines(scratch.spark, files, skip_empty=skip_empty))
-    return number_chunks(snapshot, ["file_id"], "line_no").select("file_id", "line_no", "raw_line")
+
+def _as_utf8(raw: Column, encoding: str) -> Column:
+    """Convert from any encoding that Python knows, dropping a byte-order mark; an invalid line becomes null."""
+
+    def convert(line: bytes) -> bytes | None:
+        try:
+            return line.decode(encoding).removeprefix("\N{BYTE ORDER MARK}").encode()
+        except UnicodeError:
+            return None
+
+    return F.arrow_udf(lambda lines: pa.array(map(convert, lines.to_pylist()), lines.type), "binary")(raw)

@@ -41,7 +41,9 @@ def watch_landing(
     def write(paths: DataFrame, name: str) -> None:
         if statuses.has(name):
             return
-        arrived, count = checkpoint_counted(located.join(paths, "path", "left_semi").drop("path"))
+        # A large file may land as a folder of parts.
+        files = paths.select(F.explode(F.array("path", F.regexp_replace("path", "/[^/]*$", ""))).alias("path"))
+        arrived, count = checkpoint_counted(located.join(files, "path", "left_semi").drop("path"))
         if count:
             statuses.append(tokenize_landed_files(arrived, input_dir, output_dir, provider, check=False).report, name)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.jobs.export import Export
+from cloakroom.keys import DOMAIN_TOKEN
 from cloakroom.operators.tables import stack_tokens
 from cloakroom.sinks.tables import StoredTable
 from cloakroom.streaming.runner import Runner
@@ -24,7 +25,7 @@ def emit_new_tokens(rows: DataFrame, columns: Sequence[str], output: StoredTable
     them before the shuffle: a token is new while the first and the last increment that saw it are the same.
     """
     sightings = stack_tokens(rows, columns).withColumn("increment", F.current_timestamp())
-    tokens = sightings.groupBy("domain", "token").agg((F.min("increment") == F.max("increment")).alias("is_new"))
+    tokens = sightings.groupBy(DOMAIN_TOKEN).agg((F.min("increment") == F.max("increment")).alias("is_new"))
 
     def write(changed: DataFrame, name: str) -> None:
         if output.has(name):

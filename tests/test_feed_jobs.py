@@ -82,6 +82,24 @@ def test_a_value_without_a_token_is_emptied_and_counted(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/_runs/000001/unresolved")).collect() == [(0, 2, 2)]
 
 
+def test_other_encodings_are_named_or_detected(spark, tmp_path):
+    text = "Анна Смирнова, заявление принято|1\r\n\nждёт проверки|2\n"
+    files = {"wide": text.encode("utf-16"), "guessed": text.encode("koi8-r"), "broken": b"a\0\n\0b", "plain": b"a|1"}
+    land(tmp_path / "in", files)
+    encodings = table(spark, "file_id bigint, encoding string", enumerate(["utf-16le", "detect", "utf-16le", None]))
+    specs = feed_specs(spark, files).join(encodings, "file_id")
+    run = tokenize_landed_files(specs, tmp_path / "in", tmp_path / "out", STAND_IN, check=False)
+    assert run.failed == {2: "undecodable"}
+    expected = "Анна Смирнова, заявление принято\x013\nждёт проверки\x019\n"
+    assert content(tmp_path / "out/wide") == content(tmp_path / "out/guessed") == expected
+
+
+def test_specs_that_name_the_same_output_are_both_published(spark, tmp_path):
+    land(tmp_path / "in", {"a": b"a|1\n"})
+    tokenize_landed_files(feed_specs(spark, "aa"), tmp_path / "in", tmp_path / "out", STAND_IN)
+    assert content(tmp_path / "out/a") == content(tmp_path / "out/a.1") == "a\x013\n"
+
+
 def test_lines_are_numbered_exactly_when_a_file_is_split_across_tasks(spark, tmp_path):
     lines = [b"\xff\r" * (number % 5) for number in range(300)]
     land(tmp_path, {"odd [name] %20*": b"".join(line + b"\n" for line in lines)})
@@ -95,7 +113,7 @@ def test_loading_keeps_values_verbatim_and_lists_rejected_files(spark, tmp_path)
     land(tmp_path / "in", {"a": b'\n NA |\\"|\r\n\n007\n', "b": b"x\nx|y\n", "c": b""})
     rows = load_landed_files(feed_specs(spark, "abcd"), tmp_path / "in", tmp_path / "out")
     assert sorted(rows.collect()) == [(0, 1, [" NA ", '\\"', None]), (0, 2, ["007", None, None])]
-    assert spark.read.parquet(str(tmp_path / "out/rejected")).collect() == [(1, "b", 2, 1)]
+    assert spark.read.parquet(str(tmp_path / "out/rejected")).collect() == [(1, "b", 2, 1, "too_wide")]
 
 
 def test_transcoded_files_are_utf8_in_line_order(spark, tmp_path):

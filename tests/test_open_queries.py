@@ -9,11 +9,12 @@ import pytest
 
 from cloakroom.operators.tokenize import detokenize
 from cloakroom.plans import feeds, history, intake, ledger, reconciliation, service, vault
-from cloakroom.plans.common import TEST_KEY
+from cloakroom.plans.common import SSN, TEST_KEY
 from cloakroom.plans.common_sql import CLEAN_SSN, DELIVERED, HISTORY_TOKENS, INTAKE_VALUES, KNOWN
 from cloakroom.plans.feeds_sql import FEED_ENCODINGS, FEED_ROWS
 from cloakroom.providers import CipherProvider
 from cloakroom.rules import Rule
+from cloakroom.sources.tables import load_table
 from tests.support import Tables, bag
 
 
@@ -30,6 +31,17 @@ def test_format_preserving_tokens_decrypt_to_the_cleaned_values(spark, tables):
     assert not any(row.ssn_token == row.ssn_token_detoken for row in rows if row.status == "ok")
 
 
+def test_rotated_tokens_stand_for_the_same_values(spark, tables):
+    def values(rows, key):
+        return detokenize(rows, [SSN], CipherProvider(key, b"ssn")).select("hist_id", "ssn_detoken")
+
+    before = load_table(spark, tables.folder, "ident_history")
+    after = history.rotate_cipher_key(spark, tables.folder, new_key=bytes(16))
+    assert bag(values(after, bytes(16))) == bag(values(before, TEST_KEY))
+    misfits = tables.sql("SELECT hist_id FROM ident_history WHERE NOT regexp_full_match(ssn, '[0-9]{9}')")
+    assert bag(after.where("lost = 1").select("hist_id")) == bag(misfits)
+
+
 def test_request_bodies_hold_each_value_once_in_first_seen_order(spark, tables):
     batches = intake.encode_request_batches(spark, tables.folder).collect()
     expected = {}

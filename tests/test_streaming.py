@@ -117,8 +117,8 @@ def test_each_landed_file_is_tokenized_once_and_a_bad_one_stops_nothing(spark, t
     job = feed_specs(spark, ["a", "bad", "b 2"]), tmp_path / "in", tmp_path / "out", ServiceProvider(service), statuses
     land(tmp_path / "in", {"a": b"x|1\nx|1\n", "bad": b"x\n", "unlisted": b"x|5\n"})
     run(lambda runner: watch_landing(*job, runner), crash=True)
-    land(tmp_path / "in", {"b 2": b"y|2\n"})
+    land(tmp_path / "in/b 2", {"part-0": b"y|2\n", "part-1": b"z|2\n"})
     run(lambda runner: watch_landing(*job, runner))
     assert bag(statuses.read().select("filename", "status")) == bag([("a", "ok"), ("bad", "bad_rule"), ("b 2", "ok")])
-    assert (content(tmp_path / "out/a"), content(tmp_path / "out/b 2")) == ("x\x013\n" * 2, "y\x019\n")
+    assert (content(tmp_path / "out/a"), content(tmp_path / "out/b 2")) == ("x\x013\n" * 2, "y\x019\nz\x019\n")
     assert service.asked("data") == ["1", "2"]
