@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -75,7 +74,7 @@ def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider, *
         slots = max((len(files[file_id].rules) for file_id in pending), default=0)
         tokenized = feeds.of(pending).tokenized(provider, slots, scratch)
         rows = (work_folder(spark, "tokenized-lines") if keep_lines else scratch).pin(tokenized)
-        sizes, *_ = concurrently(spark, partial(_sizes_of_complete_files, rows, files), *output.exception_writes(rows))
+        sizes, _ = concurrently(spark, lambda: _sizes_if_complete(rows, files), lambda: output.store_exceptions(rows))
         failed.update(dict.fromkeys(pending.keys() - sizes.keys(), "row_count_mismatch"))
 
         names = {file_id: pending[file_id] for file_id in sizes}
@@ -127,17 +126,18 @@ class _Output:
         """Record what is about to be published, so that a restart recognizes its own outputs."""
         (self.run / "inputs.json").write_text(json.dumps(fingerprints, indent=1))
 
-    def exception_writes(self, rows: DataFrame) -> list[Callable[[], DataFrame]]:
-        """The writes that store the unwritable rows and, per file and position, the count of missing tokens."""
+    def store_exceptions(self, rows: DataFrame) -> None:
+        """Keep the unwritable rows and, per file and position, the count of values that found no token."""
+        unwritable = rows.where(~F.col("writable")).select("file_id", "line_no", "line")
         misses = rows.select("file_id", F.explode("unresolved").alias("col_position")).dropna()
-        tables = {
-            "quarantine": rows.where(~F.col("writable")).select("file_id", "line_no", "line"),
-            "unresolved": misses.groupBy("file_id", "col_position").count(),
-        }
-        return [partial(publish_table, table, self.run / name) for name, table in tables.items()]
+        concurrently(
+            self.root.spark,
+            lambda: publish_table(unwritable, self.run / "quarantine"),
+            lambda: publish_table(misses.groupBy("file_id", "col_position").count(), self.run / "unresolved"),
+        )
 
 
-def _sizes_of_complete_files(rows: DataFrame, files: Mapping[int, Row]) -> dict[int, TextSize]:
+def _sizes_if_complete(rows: DataFrame, files: Mapping[int, Row]) -> dict[int, TextSize]:
     """The output size of each file whose rows read equal its rows to be written plus those quarantined."""
     writable = F.col("writable")
     totals = rows.groupBy("file_id").agg(text_size(F.when(writable, F.col("line"))), F.count_if(~writable))

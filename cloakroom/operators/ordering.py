@@ -71,7 +71,7 @@ def page(rows: DataFrame, order_by: Sequence[str], offset: int, size: int) -> Da
     """The ``size`` rows after the first ``offset`` in ascending order, nulls first, each with its ``row_no``.
 
     ``ORDER BY … OFFSET`` would merge the leading rows of every partition in one task. Here only the key range
-    around the page is sorted, so the last page of a table costs about as little as the first.
+    around the page is sorted, which for any offset adds at most a few percent of the table.
     """
     if not order_by:
         raise ValueError("a page needs an order")

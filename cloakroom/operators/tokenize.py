@@ -35,9 +35,7 @@ def attach_answers(
         raise ValueError(f"the table already has columns named {taken}")
     if provider.answers_in_place:
         for rule in rules:
-            asked = rows.select(F.struct("*").alias("row"), question(rule, direction).alias(direction.question))
-            answered = provider.resolve(under_rule(asked, rule), direction)
-            rows = answered.select("row.*", F.col(direction.answer).alias(rule.column + suffix))
+            rows = _answer_in_place(rows, rule, provider, direction).toDF(*rows.columns, rule.column + suffix)
         return rows
 
     questions = [question(rule, direction) for rule in rules]
@@ -50,6 +48,13 @@ def attach_answers(
     return result.select(*rows.columns, *[rule.column + suffix for rule in rules])
 
 
+def _answer_in_place(rows: DataFrame, rule: Rule, provider: TokenProvider, direction: Direction) -> DataFrame:
+    """Let every row be its own request, under column names that cannot clash with a request's."""
+    carried = [F.col(column).alias(f"_{place}") for place, column in enumerate(rows.columns)]
+    requests = under_rule(rows.select(*carried, question(rule, direction).alias(direction.question)), rule)
+    return provider.resolve(requests, direction).select(*requests.columns[: len(carried)], direction.answer)
+
+
 def replace_in_place(answered: DataFrame, rules: Sequence[Rule], suffix: str = TOKEN_SUFFIX) -> DataFrame:
     """Move each answer into the name and place of the column it answers."""
     answers = {rule.column: rule.column + suffix for rule in rules}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,5 +43,14 @@ class VaultProvider(TokenProvider):
         group = self._answers(direction).where(F.col("tokengroup") == rule.tokengroup)
         return group.select(direction.question, direction.answer)
 
+    @contextmanager
+    def cached(self, direction: Direction) -> Iterator[None]:
+        """Within the block the vault is reduced to its answers only once, not once per run or stream increment."""
+        answers = self._answers(direction).persist()
+        try:
+            yield
+        finally:
+            answers.unpersist()
+
     def _answers(self, direction: Direction) -> DataFrame:
         return tokens_by_value(self.vault) if direction == TOKENIZE else values_by_token(self.vault)

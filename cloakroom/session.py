@@ -18,7 +18,7 @@ PLAIN_FILE_BYTES = "spark.cloakroom.plainFileBytes"
 
 def get_session(app_name: str = "cloakroom") -> SparkSession:
     """The session for command-line runs; master, memory and shuffle width come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -56,7 +56,7 @@ def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
-    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(with_job_properties(action)) for action in actions]
+        # Each thread needs its own copy of the job group and other local properties, hence a wrapper per action.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -17,7 +17,8 @@ from tests.support import Tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.ui.enabled", "false")

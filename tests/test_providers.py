@@ -7,6 +7,7 @@ import json
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cloakroom.jobs.tables import RowCountChanged, detokenize_into, repair_untokenized, retokenize_into, tokenize_into
@@ -108,6 +109,18 @@ def test_each_distinct_value_is_sent_once_in_calls_of_at_most_a_thousand(spark,
     assert set(service.asked("tokentemplate")) == {"digits"}
 
 
+def test_a_task_that_dies_halfway_is_redone_without_miscounting(spark, tmp_path):
+    class DiesAtThirdCall(StandInService):
+        def call(self, direction, body, credential):
+            status, reply = super().call(direction, body, credential)
+            return (503, "") if status != 200 and TaskContext.get().attemptNumber() == 0 else (status, reply)
+
+    rows = spark.range(100).selectExpr("id", "id AS ssn")
+    provider = ServiceProvider(DiesAtThirdCall(calls_per_credential=2), batch_items=10, callers=2)
+    run = tokenize_into(rows, [SSN], provider, tmp_path / "out")
+    assert bag(run.table) == bag(tokenize(rows, [SSN], STAND_IN)) and run.coverage == {"ssn": (100, 100)}
+
+
 @pytest.mark.parametrize("rules", [[], [LICENCE], [SSN, SSN]])
 def test_rules_that_do_not_fit_the_table_are_refused(spark, rules):
     with pytest.raises(ValueError):
@@ -131,6 +144,14 @@ def test_a_rejected_token_shows_in_the_coverage_and_shifts_nothing(spark, tmp_pa
     assert run.coverage == {"ssn": (4, 2)}
 
 
+def test_a_cached_vault_is_reused_and_released(spark):
+    provider = VaultProvider(table(spark, VAULT_SCHEMA, [("ssn", "t", "1")]))
+    rows = table(spark, "ssn string", [("1",)])
+    with provider.cached(TOKENIZE):
+        assert "InMemoryTableScan" in plan(tokenize(rows, [SSN], provider))
+    assert "InMemoryTableScan" not in plan(tokenize(rows, [SSN], provider))
+
+
 def test_retokenizing_stores_no_clear_value(spark, tmp_path):
     old = VaultProvider(table(spark, VAULT_SCHEMA, [("people", "old", "12-3"), ("people", "blank", " ")]))
     rows = table(spark, "id int, holder string", [(1, "old"), (2, "blank"), (3, "unknown"), (4, None)])
