@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The field separator of tokenized files and pair files.
 SEPARATOR = "\x01"
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most items that a token service takes in one call.
 BATCH_ITEMS = 1000
 
 _JSON_OPTIONS = {

@@ -57,15 +57,16 @@ def survival_funnel(rows: DataFrame, rules: Sequence[Rule], vault: DataFrame, by
     [hot_values] = find_hot_keys(stack_values(probe(rows), rules), VALUE_KEY)
     reversible = values_by_token(vault).select(*TOKEN_KEY, F.lit(True).alias("reversible"))
     dictionary = lookup(tokens_by_value(vault), reversible, TOKEN_KEY, hot_keys=hot_tokens)
+    values = stack_values(rows, rules, by).groupBy(*VALUE_KEY, by, "domain", F.isnotnull("raw").alias("given")).count()
     return (
-        lookup(stack_values(rows, rules, by), dictionary, VALUE_KEY, hot_keys=hot_values)
+        lookup(values, dictionary, VALUE_KEY, hot_keys=hot_values)
         .groupBy(by, "domain")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count("raw").alias("raw_values"),
-            F.count("data").alias("cleaned_values"),
-            F.count("token").alias("tokenized"),
-            F.count("reversible").alias("came_back"),
+            F.sum("count").alias("row_count"),
+            _rows_where(F.col("given")).alias("raw_values"),
+            _rows_where(F.isnotnull("data")).alias("cleaned_values"),
+            _rows_where(F.isnotnull("token")).alias("tokenized"),
+            _rows_where(F.col("reversible")).alias("came_back"),
         )
     )
 

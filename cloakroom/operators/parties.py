@@ -20,7 +20,7 @@ def link_parties(history: DataFrame, columns: Sequence[str], party: str = "party
     which connects the same parties with one edge each.
     """
     [hot_tokens] = find_hot_keys(stack_tokens(probe(history), columns), DOMAIN_TOKEN)
-    holders = stack_tokens(history, columns, party).where(F.trim("token") != "")
+    holders = stack_tokens(history, columns, party).where(F.trim("token") != "").distinct()
     hubs = holders.groupBy(DOMAIN_TOKEN).agg(F.min(party).alias("hub"), F.max(party).alias("other"))
     shared = hubs.where(F.col("hub") != F.col("other")).drop("other")
     edges = lookup(holders, shared, DOMAIN_TOKEN, "inner", hot_keys=hot_tokens).where(F.col(party) != F.col("hub"))

@@ -77,5 +77,6 @@ def test_the_example_settings_are_valid_and_take_secrets_from_the_environment(sp
     monkeypatch.delenv("TOKEN_SERVICE_KEY", raising=False)
     with pytest.raises(ConfigError, match="TOKEN_SERVICE_KEY"):
         open_provider(spark, settings["provider"])
+    # The key is made up for the test.
     monkeypatch.setenv("TOKEN_SERVICE_KEY", "hush")
     assert open_provider(spark, settings["provider"]).service.auth_headers["X-Api-Key"] == "hush"

@@ -89,6 +89,7 @@ def test_https_transport_presents_a_bearer_credential(monkeypatch):
 
     monkeypatch.setattr(https, "urlopen", urlopen)
     urls = [f"https://tokens.invalid/{path}" for path in ("auth", "in", "out")]
+    # The key and the access tokens are made up for the test.
     service = HttpsTokenService(*urls, {"Key": "hush"})
     assert ServiceClient(service, TOKENIZE, "expired").ask(ITEMS) == ["a\x01", None]
     assert [request.full_url for request in requests] == urls[:2] * 2
