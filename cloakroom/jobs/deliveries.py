@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import DETOKENIZE, Rule
 from cloakroom.session import concurrently, local_table
 from cloakroom.sinks.deliveries import PAIR_HEADER, pair_file_name, pair_line, trigger_file_name, trigger_text
-from cloakroom.sinks.tables import publish_table
+from cloakroom.sinks.tables import write_tables
 from cloakroom.sinks.text_files import write_text_files
 from cloakroom.storage import AnyPath, Location, shared_folder
 
@@ -38,42 +39,38 @@ def rebuild_deliveries(
     finished = lookup(ledger, named, ["run_id"], "left_semi", max_entries=len(filenames))
     tokens = finished.groupBy(DOMAIN_TOKEN).agg(F.collect_set("run_id").alias("run_id"))
     resolved = resolve_stacked(tokens, rules, provider, DETOKENIZE).withColumn("outcome", pair_outcome())
-    with shared_folder(spark).staging() as scratch:
+    with shared_folder(spark).staging() as scratch, output.publishing() as draft:
         listed = scratch.pin(resolved.withColumn("run_id", F.explode("run_id")))
         pairs = lookup(as_pairs(listed), named, ["run_id"], max_entries=len(filenames))
         lost = listed.where(F.col("outcome") != "new_pairs").select("domain", "token", "run_id", "outcome")
-        sizes, stored, _ = concurrently(
+        concurrently(
             spark,
-            lambda: write_text_files(
-                pairs.withColumn("line", pair_line()),
-                output,
-                {run["run_id"]: "run-{run_id}/{filename}".format(**run) for run in filenames},
-                key="run_id",
-                order_by=["domain", "tokenised_data"],
-                header=PAIR_HEADER,
-            ),
-            lambda: publish_table(pairs, output / "pairs"),
-            lambda: publish_table(lost, output / "not_rebuilt"),
+            lambda: _write_run_files(pairs, run_times, draft),
+            lambda: write_tables(draft, pairs=pairs, not_rebuilt=lost),
         )
+    return (output / "pairs").read_table(pairs.schema)
+
+
+def _write_run_files(pairs: DataFrame, run_times: Mapping[int, datetime], folder: Location) -> None:
+    names = {run_id: f"run-{run_id}/{pair_file_name(run_ts)}" for run_id, run_ts in run_times.items()}
+    lines, order = pairs.withColumn("line", pair_line()), ["tokenised_data", "domain"]
+    sizes = write_text_files(lines, folder, names, key="run_id", order_by=order, header=PAIR_HEADER)
     for run_id, run_ts in run_times.items():
-        (output / f"run-{run_id}" / trigger_file_name(run_ts)).write_text(trigger_text(run_ts, sizes[run_id].lines))
-    return stored
+        (folder / f"run-{run_id}" / trigger_file_name(run_ts)).write_text(trigger_text(run_ts, sizes[run_id].lines))
 
 
 def split_writable_pairs(
     source: DataFrame, rules: Sequence[Rule], provider: TokenProvider, output_dir: AnyPath
 ) -> DataFrame:
-    """Write a table's pairs as text under ``writable``, except those that would break a line.
+    """Write a table's pairs as text under ``<output_dir>/writable``, except those that would break a line.
 
     Those go to the Parquet table ``quarantine``, which keeps every character and is returned.
     """
     spark = source.sparkSession
     output = Location(spark, output_dir)
-    with shared_folder(spark).staging() as scratch, (output / "writable").publishing() as draft:
+    with shared_folder(spark).staging() as scratch, output.publishing() as draft:
         classified = scratch.pin(classify_tokens(seen_tokens(source, rules), rules, provider))
-        quarantine, _ = concurrently(
-            spark,
-            lambda: publish_table(as_pairs(classified, "unwritable"), output / "quarantine"),
-            lambda: as_pairs(classified).select(pair_line()).write.text(str(draft)),
-        )
-    return quarantine
+        unwritable = as_pairs(classified, "unwritable")
+        unwritable.write.parquet(str(draft / "quarantine"))
+        as_pairs(classified).select(pair_line()).write.text(str(draft / "writable"))
+    return (output / "quarantine").read_table(unwritable.schema)

@@ -14,7 +14,7 @@ from cloakroom.operators.charsets import detect_charsets
 from cloakroom.operators.feeds import RULE_LISTS, Feeds, is_malformed, transcode
 from cloakroom.providers.base import TokenProvider
 from cloakroom.session import concurrently, local_table
-from cloakroom.sinks.tables import publish_table
+from cloakroom.sinks.tables import publish_table, write_tables
 from cloakroom.sinks.text_files import TextSize, text_size, text_sizes, write_text_files
 from cloakroom.sources.landing import read_lines
 from cloakroom.storage import AnyPath, Location, shared_folder, work_folder
@@ -130,11 +130,7 @@ class _Output:
         """Keep the unwritable rows and, per file and position, the count of values that found no token."""
         unwritable = rows.where(~F.col("writable")).select("file_id", "line_no", "line")
         misses = rows.select("file_id", F.explode("unresolved").alias("col_position")).dropna()
-        concurrently(
-            self.root.spark,
-            lambda: publish_table(unwritable, self.run / "quarantine"),
-            lambda: publish_table(misses.groupBy("file_id", "col_position").count(), self.run / "unresolved"),
-        )
+        write_tables(self.run, quarantine=unwritable, unresolved=misses.groupBy("file_id", "col_position").count())
 
 
 def _sizes_if_complete(rows: DataFrame, files: Mapping[int, Row]) -> dict[int, TextSize]:
@@ -176,15 +172,12 @@ def load_landed_files(specs: DataFrame, input_dir: AnyPath, output_dir: AnyPath)
     """
     spark = specs.sparkSession
     output = Location(spark, output_dir)
-    with shared_folder(spark).staging() as scratch:
+    with shared_folder(spark).staging() as scratch, output.publishing() as draft:
         feeds = open_landed_files(specs, input_dir, scratch, skip_empty=True)
+        rows = feeds.table().withColumnRenamed("line_no", "row_no")
         rejected = feeds.layout.where(is_malformed()).select("file_id", "filename", "rows_in", "width", "status")
-        rows, _ = concurrently(
-            spark,
-            lambda: publish_table(feeds.table().withColumnRenamed("line_no", "row_no"), output / "rows"),
-            lambda: publish_table(rejected, output / "rejected"),
-        )
-    return rows
+        write_tables(draft, rows=rows, rejected=rejected)
+    return (output / "rows").read_table(rows.schema)
 
 
 def transcode_files(lines: DataFrame, output_dir: AnyPath) -> DataFrame:
@@ -193,6 +186,7 @@ def transcode_files(lines: DataFrame, output_dir: AnyPath) -> DataFrame:
     # Raw sizes are close enough for deciding which files to split, and need no decoding.
     sizes = text_sizes(lines.withColumnRenamed("raw_line", "line"), "file_id")
     names = {file_id: f"{file_id}.txt" for file_id in sizes}
-    output = Location(lines.sparkSession, output_dir)
-    write_text_files(decoded, output, names, key="file_id", order_by=["line_no"], sizes=sizes)
+    with Location(lines.sparkSession, output_dir).publishing() as draft:
+        draft.make_folder()
+        write_text_files(decoded, draft, names, key="file_id", order_by=["line_no"], sizes=sizes)
     return decoded

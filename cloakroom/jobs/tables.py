@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -69,20 +69,18 @@ def retokenize_into(
 ) -> TableRun:
     """Move a table from one provider's tokens to another's without storing a clear value.
 
-    ``output_dir`` gets the ``token_map``, the ``unmoved`` tokens and the new ``table``, whose ``lost`` column
-    counts each row's tokens that became null.
+    The new folder ``output_dir`` gets the ``token_map``, the ``unmoved`` tokens and the ``table``, whose ``lost``
+    column counts each row's tokens that became null.
     """
     output = Location(rows.sparkSession, output_dir)
-    token_map = publish_table(token_migration(rows, rules, old, new), output / "token_map")
-    # Read as a vault in which each old token stands for its successor, the map rewrites the table.
-    successors = VaultProvider(token_map.toDF("tokengroup", "token", "original_value"))
-    by_column = [Rule(rule.column, rule.column, rule.tokentemplate) for rule in rules]
-    _, run = concurrently(
-        rows.sparkSession,
-        lambda: publish_table(token_map.where(F.col("new_token").isNull()).drop("new_token"), output / "unmoved"),
-        lambda: _translate_into(rows, by_column, successors, DETOKENIZE, output / "table", True, misses_as="lost"),
-    )
-    return run
+    with output.publishing() as draft:
+        token_map = publish_table(token_migration(rows, rules, old, new), draft / "token_map")
+        publish_table(token_map.where(F.col("new_token").isNull()).drop("new_token"), draft / "unmoved")
+        # Read as a vault in which each old token stands for its successor, the map rewrites the table.
+        successors = VaultProvider(token_map.toDF("tokengroup", "token", "original_value"))
+        by_column = [replace(rule, tokengroup=rule.column) for rule in rules]
+        run = _translate_into(rows, by_column, successors, DETOKENIZE, draft / "table", in_place=True, misses_as="lost")
+    return replace(run, table=(output / "table").read_table(run.table.schema))
 
 
 def repair_untokenized(rows: DataFrame, rules: Sequence[Rule], vault: DataFrame, path: AnyPath) -> DataFrame:
@@ -122,6 +120,7 @@ def _translate_into(
     provider: TokenProvider,
     direction: Direction,
     path: AnyPath,
+    *,
     in_place: bool,
     misses_as: str | None = None,
 ) -> TableRun:

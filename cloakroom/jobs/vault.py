@@ -16,7 +16,6 @@ from cloakroom.operators.vault import master_by_token, repair
 from cloakroom.providers.base import TokenProvider
 from cloakroom.providers.vault import tokens_by_value
 from cloakroom.rules import TOKENIZE, Rule, check_rules
-from cloakroom.session import concurrently
 from cloakroom.sinks.tables import StoredTable, publish_table
 from cloakroom.storage import AnyPath, Location, checkpoint, shared_folder
 
@@ -63,22 +62,18 @@ def repair_vault(
     master: DataFrame,
     vault: DataFrame,
     target: StoredTable,
-    skipped_path: AnyPath,
+    report_dir: AnyPath,
     attributes: Sequence[str],
     run_ts: datetime,
 ) -> DataFrame:
     """Store ``vault``, merged with the master, as the next version of ``target``, which it may have been read from.
 
-    Tokens whose master rows conflict are left alone and listed at ``skipped_path``. Returns every stored row with
+    Tokens whose master rows conflict are left alone and listed in ``report_dir``. Returns every stored row with
     its ``action``.
     """
-    spark = master.sparkSession
     by_token = checkpoint(master_by_token(master))
+    skipped = Location(master.sparkSession, report_dir) / f"skipped_{second_stamp(run_ts)}"
+    if not skipped.exists():
+        publish_table(by_token.where(F.col("master").isNull()).select("tokengroup", "token"), skipped)
     merged = repair(vault, by_token, attributes, {"load_date": wall_time(run_ts), "source": F.lit("reconcile")})
-    skipped = by_token.where(F.col("master").isNull()).select("tokengroup", "token")
-    stored, _ = concurrently(
-        spark,
-        lambda: target.merge(merged, f"repaired-{second_stamp(run_ts)}"),
-        lambda: publish_table(skipped, Location(spark, skipped_path)),
-    )
-    return stored
+    return target.merge(merged, f"repaired-{second_stamp(run_ts)}")

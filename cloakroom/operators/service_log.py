@@ -43,12 +43,9 @@ def parse_calls(calls: DataFrame) -> DataFrame:
 
     Position is all that ties a reply to its question, so both must be complete and equally long.
     """
-    parsed = calls.withColumns(
-        {
-            "asked": decode_items(F.col("request_body"), "tokengroup", "data", "token"),
-            "replies": F.when(_succeeded(), decode_items(F.col("response_body"), "status", "data", "token")),
-        }
-    )
+    asked = decode_items(F.col("request_body"), "tokengroup", "data", "token")
+    replies = F.when(_succeeded(), decode_items(F.col("response_body"), "status", "data", "token"))
+    parsed = calls.withColumn("asked", computed_once(asked)).withColumn("replies", computed_once(replies))
     return parsed.withColumn("usable", F.coalesce(F.array_size("asked") == F.array_size("replies"), F.lit(False)))
 
 
@@ -62,16 +59,11 @@ def call_items(calls: DataFrame) -> DataFrame:
 
     The items of a call that is not ``usable`` have neither an answer nor a ``status``.
     """
-    items = parse_calls(calls).select(
-        "call_id",
-        "direction",
-        "sent_at",
-        "usable",
-        F.when(F.col("usable"), F.col("replies")).alias("replies"),
-        F.posexplode_outer("asked").alias("index", "item"),
-    )
-    item, reply = F.col("item"), F.get("replies", "index")
-    return items.where(F.col("index").isNotNull()).select(
+    replies = F.when(F.col("usable"), F.col("replies")).otherwise(F.array()).alias("replies")
+    exchanges = F.posexplode(F.arrays_zip("asked", replies)).alias("index", "exchange")
+    item, reply = F.col("exchange.asked"), F.col("exchange.replies")
+    items = parse_calls(calls).select("call_id", "direction", "sent_at", "usable", exchanges)
+    return items.select(
         "call_id",
         (F.col("index") + 1).alias("item_no"),
         "direction",

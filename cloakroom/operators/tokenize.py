@@ -55,9 +55,9 @@ def _answer_in_place(rows: DataFrame, rule: Rule, provider: TokenProvider, direc
     return provider.resolve(requests, direction).select(*requests.columns[: len(carried)], direction.answer)
 
 
-def replace_in_place(answered: DataFrame, rules: Sequence[Rule], suffix: str = TOKEN_SUFFIX) -> DataFrame:
-    """Move each answer into the name and place of the column it answers."""
-    answers = {rule.column: rule.column + suffix for rule in rules}
+def replace_in_place(answered: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Move each ``<column>_token`` into the name and place of its column."""
+    answers = {rule.column: rule.column + TOKEN_SUFFIX for rule in rules}
     return answered.withColumns({column: F.col(answer) for column, answer in answers.items()}).drop(*answers.values())
 
 
@@ -77,14 +77,9 @@ def coverage(rules: Sequence[Rule], direction: Direction, suffix: str) -> list[C
     ]
 
 
-def tokenize(
-    rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider, *, count_unresolved_as: str | None = None
-) -> DataFrame:
+def tokenize(rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider) -> DataFrame:
     """Replace each rule's column with tokens. A value that gets no token becomes null; it never stays clear."""
-    answered = attach_answers(rows, rules, provider, TOKENIZE, TOKEN_SUFFIX)
-    if count_unresolved_as:
-        answered = answered.withColumn(count_unresolved_as, unanswered(rules, TOKENIZE, TOKEN_SUFFIX))
-    return replace_in_place(answered, rules)
+    return replace_in_place(attach_answers(rows, rules, provider, TOKENIZE, TOKEN_SUFFIX), rules)
 
 
 def detokenize(rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider) -> DataFrame:

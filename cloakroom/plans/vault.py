@@ -56,7 +56,7 @@ def repair_vault_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "master_tokens"),
         _vault(spark, data_dir),
         target=StoredTable(spark, folder / "vault", SCHEMAS["token_vault"]),
-        skipped_path=folder / "skipped",
+        report_dir=folder,
         attributes=["issuer", "status", "created_on"],
         run_ts=RUN_TS,
     )

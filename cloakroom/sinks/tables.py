@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cloakroom.session import local_table
+from cloakroom.session import concurrently, local_table
 from cloakroom.storage import AnyPath, Location, strict_reader
 
 
@@ -19,6 +20,11 @@ def publish_table(rows: DataFrame, folder: Location) -> DataFrame:
     return folder.read_table(rows.schema)
 
 
+def write_tables(folder: Location, **tables: DataFrame) -> None:
+    """Write several new tables at the same time, each under its name in ``folder``."""
+    concurrently(folder.spark, *[partial(rows.write.parquet, str(folder / name)) for name, rows in tables.items()])
+
+
 class StoredTable:
     """A table that is appended to or replaced as a whole, laid out as ``<path>/v<version>/<name>/``.
 

@@ -165,7 +165,7 @@ def work_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Clear values belong in a staging folder instead."""
+    """Compute ``rows`` once and cut their lineage. The copy outlives the job, unlike one in a staging folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -31,7 +31,7 @@ def vault(spark, entries):
 
 
 def run_until(export, rows, run_ts, last_step):
-    for step in export.steps(rows, run_ts):
+    for step, _ in export.steps(rows, run_ts):
         if step is last_step:
             return
 
@@ -142,18 +142,20 @@ def test_a_pair_that_reads_like_the_header_is_kept(spark, tmp_path):
 def test_rebuilt_deliveries_count_what_they_hold(spark, tmp_path):
     listed = [("ssn", "z", 1), ("ssn", "z", 1), ("ssn", "bad", 1), ("ssn", "gone", 1), ("ssn", "y", 3)]
     runs = table(spark, SCHEMAS["export_runs"], [(1, MONDAY, 4), (2, TUESDAY, 9)])
-    rebuild_deliveries(table(spark, SCHEMAS["token_ledger"], listed), runs, RULES, vault(spark, ENTRIES), tmp_path)
-    assert {str(path.relative_to(tmp_path)): content(path) for path in tmp_path.glob("run-*/[a-z]*")} == {
+    out = tmp_path / "out"
+    rebuild_deliveries(table(spark, SCHEMAS["token_ledger"], listed), runs, RULES, vault(spark, ENTRIES), out)
+    assert {str(path.relative_to(out)): content(path) for path in out.glob("run-*/[a-z]*")} == {
         "run-1/detoken_20260105.csv.tkn": HEADER + "1\x01z\n",
         "run-1/trigger_20260105.end": "filename,records\ndetoken_20260105.csv.tkn,1\n",
         "run-2/detoken_20260106.csv.tkn": HEADER,
         "run-2/trigger_20260106.end": "filename,records\ndetoken_20260106.csv.tkn,0\n",
     }
-    not_rebuilt = spark.read.parquet(str(tmp_path / "not_rebuilt"))
+    not_rebuilt = spark.read.parquet(str(out / "not_rebuilt"))
     assert bag(not_rebuilt) == bag([("ssn", "bad", 1, "unwritable"), ("ssn", "gone", 1, "unresolved")])
 
 
 def test_a_pair_is_either_written_or_quarantined(spark, tmp_path):
-    quarantine = split_writable_pairs(source(spark, ("y", None), ("bad", None)), RULES, vault(spark, ENTRIES), tmp_path)
-    assert content(tmp_path / "writable") == " 2 \x01y\n"
+    rows = source(spark, ("y", None), ("bad", None))
+    quarantine = split_writable_pairs(rows, RULES, vault(spark, ENTRIES), tmp_path / "out")
+    assert content(tmp_path / "out/writable") == " 2 \x01y\n"
     assert quarantine.select("tokenised_data", "actual_data").collect() == [("bad", "a\nb")]

@@ -118,5 +118,6 @@ def test_loading_keeps_values_verbatim_and_lists_rejected_files(spark, tmp_path)
 
 def test_transcoded_files_are_utf8_in_line_order(spark, tmp_path):
     lines = [(1, 90, b"\xe9\x80"), (1, 3, b"\xef\xbb\xbfa\r"), (1, 20, b""), (2, 1, b"\xc3\xa9")]
-    transcode_files(table(spark, SCHEMAS["feed_lines"], lines), tmp_path)
-    assert (content(tmp_path / "1.txt"), content(tmp_path / "2.txt")) == ("a\n\n\xe9\N{EURO SIGN}\n", "\xe9\n")
+    transcode_files(table(spark, SCHEMAS["feed_lines"], lines), tmp_path / "out")
+    assert content(tmp_path / "out/1.txt") == "a\n\n\xe9\N{EURO SIGN}\n"
+    assert content(tmp_path / "out/2.txt") == "\xe9\n"

@@ -156,11 +156,11 @@ def test_a_cached_vault_is_reused_and_released(spark):
 def test_retokenizing_stores_no_clear_value(spark, tmp_path):
     old = VaultProvider(table(spark, VAULT_SCHEMA, [("people", "old", "12-3"), ("people", "blank", " ")]))
     rows = table(spark, "id int, holder string", [(1, "old"), (2, "blank"), (3, "unknown"), (4, None)])
-    run = retokenize_into(rows, [Rule("holder", "people", "digits", "int")], old, STAND_IN, tmp_path)
+    run = retokenize_into(rows, [Rule("holder", "people", "digits", "int")], old, STAND_IN, tmp_path / "out")
     assert bag(run.table) == bag([(1, "028", 0), (2, None, 1), (3, None, 1), (4, None, 0)])
-    token_map = spark.read.parquet(str(tmp_path / "token_map")).drop("domain")
+    token_map = spark.read.parquet(str(tmp_path / "out/token_map")).drop("domain")
     assert dict(token_map.collect()) == {"old": "028", "blank": None, "unknown": None}
-    assert bag(spark.read.parquet(str(tmp_path / "unmoved"))) == bag([("holder", "blank"), ("holder", "unknown")])
+    assert bag(spark.read.parquet(str(tmp_path / "out/unmoved"))) == bag([("holder", "blank"), ("holder", "unknown")])
 
 
 def test_a_repaired_table_needs_no_further_repair(spark, tmp_path):

@@ -43,15 +43,15 @@ def test_an_ambiguous_token_stops_the_whole_insert(spark, vault, value):
 def test_a_second_repair_changes_nothing(spark, awkward, tmp_path):
     master, vault = (load_table(spark, awkward.folder, name) for name in ("master_tokens", "token_vault"))
     target, attributes = StoredTable(spark, tmp_path / "vault", SCHEMAS["token_vault"]), ["issuer", "created_on"]
-    first = repair_vault(master, vault, target, tmp_path / "skipped", attributes, RUN_TS)
-    second = repair_vault(master, target.read(), target, tmp_path / "again", attributes, RUN_TS.replace(day=2))
+    first = repair_vault(master, vault, target, tmp_path, attributes, RUN_TS)
+    second = repair_vault(master, target.read(), target, tmp_path, attributes, RUN_TS.replace(day=2))
     assert {row.action for row in first.collect()} == {"inserted", "updated", "unchanged"}
     assert bag(second) == bag((*row[:-1], "unchanged") for row in first.collect())
     conflicting = awkward.sql(
         "SELECT tokengroup, token FROM (SELECT DISTINCT * FROM master_tokens WHERE COLUMNS(*) IS NOT NULL) "
         "GROUP BY ALL HAVING count(*) > 1"
     )
-    assert bag(spark.read.parquet(str(tmp_path / "skipped"))) == bag(conflicting)
+    assert bag(spark.read.parquet(str(tmp_path / "skipped_20260101020000"))) == bag(conflicting)
 
 
 def test_merging_the_same_calls_again_changes_no_entry(spark, awkward, tmp_path):
