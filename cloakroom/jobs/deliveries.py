@@ -31,6 +31,7 @@ def rebuild_deliveries(
     """
     spark = ledger.sparkSession
     output = Location(spark, output_dir)
+    # One row per run, which is needed to name the outputs.
     run_times = dict(runs.select("run_id", "run_ts").collect())
     filenames = [{"run_id": run_id, "filename": pair_file_name(run_ts)} for run_id, run_ts in run_times.items()]
     named = local_table(spark, filenames, "run_id bigint, filename string")

@@ -65,6 +65,7 @@ def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider, *
     spark = feeds.lines.sparkSession
     output = _Output(Location(spark, output_dir))
     fingerprint = F.xxhash64("checksum", "delimiter", *RULE_LISTS)
+    # One row per configured file, which is needed to name the outputs; no line ever leaves the executors.
     files = {file.file_id: file for file in feeds.layout.withColumn("fingerprint", fingerprint).collect()}
     failed = {file_id: file.status for file_id, file in sorted(files.items()) if file.status != "ok"}
     pending, taken = output.assign(files)

@@ -43,7 +43,8 @@ def issue_tokens(
         issued = answers.dropna(subset="token")
         _check_unambiguous(issued, before)
         audit = {"original_value": F.col("data"), "source": F.lit(source), "load_date": wall_time(run_ts)}
-        entries = union_batches([before.limit(0), issued.withColumns(audit)])
+        unknown = {field.name: F.lit(None).cast(field.dataType) for field in before.drop(*issued.columns).schema}
+        entries = issued.withColumns({**unknown, **audit})
         stored = vault.append(entries, f"issued-{second_stamp(run_ts)}-{uuid.uuid4().hex}")
     reused = known.dropna(subset="known_token").selectExpr("tokengroup", "data AS original_value", "known_token")
     return union_batches([reused, stored.select("tokengroup", "original_value", F.col("token").alias("new_token"))])

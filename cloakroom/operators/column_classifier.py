@@ -28,6 +28,7 @@ def describe_columns(feeds: Feeds) -> DataFrame:
     column = ("file_id", "col_position")
     fields = feeds.rows().select("file_id", F.posexplode(F.slice("fields", 1, F.col("width"))).alias("index", "field"))
     buckets = F.explode_outer(_trait_buckets(F.trim("field")))
+    # After counting, a column has at most one row per bucket, however long its file is.
     share = F.try_divide("fields", F.sum("fields").over(Window.partitionBy(*column)))
     described = (
         fields.select("file_id", (F.col("index") + 1).alias("col_position"), buckets.alias("bucket"))

@@ -32,6 +32,7 @@ def ledger_symmetric_difference(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rows_missed_by_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and undated history rows that exports of only the changes would never have seen."""
+    # The schedule has one row per run, however much the runs exported.
     run_times = [run.run_ts for run in load_table(spark, data_dir, "export_runs").select("run_ts").collect()]
     history = load_table(spark, data_dir, "ident_history")
     missed = missed_by_windows(history, [*run_times, RUN_TS], changed="updated_at", loaded="loaded_at")

@@ -34,7 +34,7 @@ def text_size(line: Column) -> Column:
 
 
 def text_sizes(lines: DataFrame, key: str) -> dict[int, TextSize]:
-    """The size of each output file, by the value of ``key``."""
+    """The size of each output file, by the value of ``key``; only one row per file is collected."""
     return {value: TextSize(*size) for value, size in lines.groupBy(key).agg(text_size(F.col("line"))).collect()}
 
 
@@ -82,15 +82,10 @@ def write_text_files(
 
 
 def write_text_file(
-    lines: DataFrame,
-    target: Location,
-    order_by: Sequence[Column | str],
-    *,
-    header: str | None = None,
-    size: TextSize | None = None,
-) -> TextSize:
-    """Write the ``line`` column to a single output and return its size, not counting the header."""
-    sizes = write_text_files(
+    lines: DataFrame, target: Location, order_by: Sequence[Column | str], *, header: str, size: TextSize | None = None
+) -> None:
+    """Write a ``header`` and the ``line`` column to a single output."""
+    write_text_files(
         lines.withColumn("output", F.lit(0).cast("bigint")),
         target.parent,
         {0: target.name},
@@ -99,7 +94,6 @@ def write_text_file(
         header=header,
         sizes=None if size is None else {0: size},
     )
-    return sizes[0]
 
 
 def _publish(written: Location, target: Location) -> None:

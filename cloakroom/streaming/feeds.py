@@ -10,12 +10,10 @@ from cloakroom.jobs.feeds import landed_files, tokenize_landed_files
 from cloakroom.providers.base import TokenProvider
 from cloakroom.session import local_table
 from cloakroom.sinks.tables import StoredTable
-from cloakroom.storage import AnyPath, Location, checkpoint_counted
-from cloakroom.streaming.runner import Runner
+from cloakroom.storage import AnyPath, checkpoint_counted
+from cloakroom.streaming.runner import Runner, file_stream
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# By default Spark overlooks a file that is a week older than the newest, as one moved in from an archive is.
-_ANY_AGE = "36500d"
 
 
 def watch_landing(
@@ -34,9 +32,7 @@ def watch_landing(
     spark = specs.sparkSession
     expected = [{"file_id": file_id, "path": file.uri} for file_id, file in landed_files(specs, input_dir).items()]
     located = specs.join(local_table(spark, expected, "file_id bigint, path string"), "file_id")
-    listing = spark.readStream.load(
-        Location(spark, input_dir).literal, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True, maxFileAge=_ANY_AGE
-    )
+    listing = file_stream(spark, input_dir, "binaryFile", _LISTING_SCHEMA)
 
     def write(paths: DataFrame, name: str) -> None:
         if statuses.has(name):

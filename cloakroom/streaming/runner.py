@@ -22,10 +22,19 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark overlooks a file that is a week older than the newest, as one moved in from an archive is.
+_ANY_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, folder: AnyPath, file_format: str, schema: str) -> DataFrame:
+    """The files that arrive anywhere under ``folder``, whatever their age."""
+    path = Location(spark, folder).literal
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+
 
 def table_stream(spark: SparkSession, folder: AnyPath, table: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, read with a standard table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(Location(spark, folder).literal, recursiveFileLookup=True)
+    """The Parquet files that arrive under ``folder``, read with a standard table's declared schema."""
+    return file_stream(spark, folder, "parquet", SCHEMAS[table])
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from cloakroom.session import session_settings
 from cloakroom.sources.deliveries import BadDelivery, read_delivery
 from cloakroom.sources.tables import SCHEMAS
 from cloakroom.storage import Location
-from tests.support import RecordingService, bag, content, land, table
+from tests.support import STAND_IN, RecordingService, bag, content, land, table
 
 MONDAY, TUESDAY = datetime(2026, 1, 5, 2), datetime(2026, 1, 6, 2)
 HEADER = "actual_data\x01tokenised_data\n"
@@ -56,6 +56,15 @@ def test_delivery_is_exact_and_only_what_failed_is_tried_again(spark, export):
     assert sorted(export.ledger.runs().collect()) == [(1, MONDAY, 4), (2, TUESDAY, 1)]
 
 
+def test_a_large_delivery_is_written_in_parts_that_keep_the_order(spark, crowded, export):
+    rows = spark.range(300).selectExpr("-id AS id", "string(id) AS ssn", "string(id % 100) AS licence_no")
+    delivery = replace(export, provider=STAND_IN).run(rows, MONDAY)
+    taking_turns = [token for turn in range(300) for token in (99 - turn, 299 - turn) if token >= 0]
+    assert len(delivery.pair_file.parts()) > 1
+    assert [int(line.split("\x01")[1]) for line in content(delivery.pair_file).splitlines()[1:]] == taking_turns
+    assert read_delivery(delivery.trigger).count() == 400
+
+
 def test_an_empty_source_gives_a_header_and_a_count_of_zero(spark, export):
     delivery = export.run(source(spark), MONDAY)
     assert content(delivery.pair_file) == HEADER and content(delivery.trigger).endswith(",0\n")

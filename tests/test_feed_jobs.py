@@ -43,6 +43,14 @@ def test_a_run_publishes_good_files_and_reports_on_all(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/_runs/000001/quarantine")).collect() == [(0, 5, "x\x01y\x015")]
 
 
+def test_one_large_file_is_shared_among_tasks_and_keeps_its_order(spark, crowded, tmp_path):
+    land(tmp_path / "in", {"a": b"".join(b"%d|%d\n" % (row, row % 2) for row in range(500))})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        tokenize_landed_files(feed_specs(spark, "a"), tmp_path / "in", tmp_path / "out", STAND_IN)
+    assert len(list(tmp_path.glob("out/a/part-*"))) > 1
+    assert content(tmp_path / "out/a") == "".join(f"{row}\x01{'73'[row % 2]}\n" for row in range(500))
+
+
 def test_a_restart_finishes_the_rest_and_notices_changed_input(spark, tmp_path, monkeypatch):
     land(tmp_path / "in", {"a": b"a|1\n", "b": b"b|2\n", "c": b"c|3\n"})
     folders, specs = (tmp_path / "in", tmp_path / "out"), feed_specs(spark, "abc")

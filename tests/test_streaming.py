@@ -1,5 +1,6 @@
 """Streams across crashes and restarts. All identifiers and tokens are made up for the tests."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -118,6 +119,8 @@ def test_each_landed_file_is_tokenized_once_and_a_bad_one_stops_nothing(spark, t
     land(tmp_path / "in", {"a": b"x|1\nx|1\n", "bad": b"x\n", "unlisted": b"x|5\n"})
     run(lambda runner: watch_landing(*job, runner), crash=True)
     land(tmp_path / "in/b 2", {"part-0": b"y|2\n", "part-1": b"z|2\n"})
+    for part in (tmp_path / "in/b 2").iterdir():
+        os.utime(part, (0, datetime(2001, 1, 1).timestamp()))
     run(lambda runner: watch_landing(*job, runner))
     assert bag(statuses.read().select("filename", "status")) == bag([("a", "ok"), ("bad", "bad_rule"), ("b 2", "ok")])
     assert (content(tmp_path / "out/a"), content(tmp_path / "out/b 2")) == ("x\x013\n" * 2, "y\x019\nz\x019\n")
