@@ -1,8 +1,8 @@
 """Guess the character set of files from the statistics of their bytes.
 
-Unicode encodings give themselves away by their structure. Single-byte code pages do not, so each pair of code
-page and language is scored as a naive Bayes model of a file's non-ASCII bytes: how common the character would
-be in that language, and how plausible it would be after the character before it.
+Unicode encodings give themselves away by their structure. Legacy code pages do not, so each pair of code page
+and language is scored as a naive Bayes model of a file's non-ASCII bytes: how common the byte would be in that
+language, and how plausible it would be after the one before it.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ import codecs
 import math
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.delimited import occurrences
@@ -43,6 +44,16 @@ _ALPHABETS = {
     ("windows-1257",): ("ėšųžąįūčę", "āīēšūņļžķģč", "äõüöšž"),
 }
 
+# Double-byte code pages: the first bytes of their everyday characters, in about equally common ranges (kana and
+# kanji for Japanese), and the range of their second bytes.
+_DOUBLE_BYTE = {
+    "shift_jis": ([range(0x81, 0x84), range(0x88, 0x99)], range(0x40, 0xFD)),
+    "euc-jp": ([range(0xA4, 0xA6), range(0xB0, 0xD0)], range(0xA1, 0xFF)),
+    "euc-kr": ([range(0xB0, 0xC9)], range(0xA1, 0xFF)),
+    "gbk": ([range(0xB0, 0xD8)], range(0xA1, 0xFF)),
+    "big5": ([range(0xA4, 0xC7)], [*range(0x40, 0x7F), *range(0xA1, 0xFF)]),
+}
+
 # The kind of a character: lower-case, capital or caseless letter, in Latin ("a", "A") or another script, or none.
 _LATIN, _OTHER_SCRIPT, _NO_LETTER = "aA", "xX", "."
 _COMMON_SIGNS = "\xa0€£§°«»‘’“”„–—…©®™¿¡№"
@@ -61,6 +72,7 @@ def detect_charsets(lines: DataFrame) -> DataFrame:
         F.min_by(raw, "line_no").alias("first_line"),
         F.sum(F.octet_length(raw)).alias("bytes"),
         F.sum(occurrences(raw.cast("string"), "\0")).alias("zeros"),
+        F.avg(raw.cast("string").contains("\0").cast("int")).alias("lines_with_zeros"),
         F.count_if(~is_ascii(raw)).alias("non_ascii"),
         F.count_if(~is_utf8(raw)).alias("invalid"),
     )
@@ -70,10 +82,12 @@ def detect_charsets(lines: DataFrame) -> DataFrame:
 
     marked = F.coalesce(*[F.when(F.startswith("first_line", F.lit(mark)), name) for name, mark in _MARKS.items()])
     zero_share = F.try_divide("zeros", "bytes")
+    # In UTF-16, half of every ASCII character is a zero byte, and so is half of every line end.
+    is_utf16 = (zero_share > 0.05) | ((F.col("lines_with_zeros") > 0.6) & (F.col("zeros") > 2))
     valid_share = 1 - F.try_divide("invalid", "non_ascii")
     best = (
         F.when(marked.isNotNull(), guess(marked, 1.0))
-        .when(zero_share > 0.05, guess(_utf16_byte_order(F.col("first_line")), F.least(0.5 + zero_share, F.lit(0.99))))
+        .when(is_utf16, guess(_utf16_byte_order(F.col("first_line")), F.least(0.5 + zero_share, F.lit(0.99))))
         .when(F.col("non_ascii") == 0, guess("ascii", 1.0))
         .when(valid_share > 0.5, guess("utf-8", valid_share * (1 - F.pow(0.1, "non_ascii"))))
         .otherwise(guess(F.col("charset"), F.col("confidence")))
@@ -91,10 +105,8 @@ def _utf16_byte_order(first_line: Column) -> Column:
 
 
 def _likeliest_code_pages(lines: DataFrame) -> DataFrame:
-    """Per file, the best single-byte ``charset`` and its posterior probability as ``confidence``."""
-    models = local_table(
-        lines.sparkSession, _byte_models(), "byte int, model int, charset string, kind string, weight double"
-    )
+    """Per file, the best legacy ``charset`` and its posterior probability as ``confidence``."""
+    models = _byte_models(lines.sparkSession)
     # Every two neighbouring bytes of which one is not ASCII; a file has at most 256 squared such pairs.
     text = F.concat(F.lit(" "), F.decode("raw_line", "ISO-8859-1"))
     pairs = F.regexp_extract_all(text, F.lit(r"(?s)(?=(.[\x80-\xFF]|[\x80-\xFF].))"), 1)
@@ -130,24 +142,46 @@ def _sequence_weight() -> Column:
     both_letters = (before != _NO_LETTER) & (kind != _NO_LETTER)
     both_accented = (F.least("byte", "byte_before") >= 0x80) & kind.isin(*_LATIN)
     return (
-        F.when(both_letters & (F.lower(before) != F.lower(kind)), -5.0)
+        F.when(both_letters & (F.lower(before) != F.lower(kind)), F.col("mixed_scripts"))
         .when(both_letters & (before == F.lower(before)) & (kind != F.lower(kind)), -4.0)
         .when(both_letters & both_accented, -2.0)
         .otherwise(0.0)
     )
 
 
-def _byte_models() -> list[dict]:
-    """What each byte means under each code page and language, and its log-probability among non-ASCII bytes."""
-    models = [(page, letters) for pages, alphabets in _ALPHABETS.items() for page in pages for letters in alphabets]
-    rows = []
-    for model, (page, letters) in enumerate(models):
-        shares = _letter_shares(letters)
-        for byte, character in enumerate(bytes(range(256)).decode(page, "replace")):
-            rare = 0.005 if character in _COMMON_SIGNS else 0.0005 if character.isalpha() else 0.00005
-            weight = 0.0 if byte < 0x80 else math.log(shares[character] + rare)
-            rows.append({"byte": byte, "model": model, "charset": page, "kind": _kind(character), "weight": weight})
-    return rows
+def _byte_models(spark: SparkSession) -> DataFrame:
+    """Per ``model`` and ``byte``: its ``kind``, and as ``weight`` its log-probability among non-ASCII bytes."""
+    models = [
+        _single_byte_model(page, letters)
+        for pages, alphabets in _ALPHABETS.items()
+        for page in pages
+        for letters in alphabets
+    ]
+    models += [_double_byte_model(page, *ranges) for page, ranges in _DOUBLE_BYTE.items()]
+    rows = [
+        {**meaning, "model": number, "byte": byte, "weight": math.log(meaning["share"]) if byte >= 0x80 else 0.0}
+        for number, model in enumerate(models)
+        for byte, meaning in enumerate(model)
+    ]
+    schema = "byte int, model int, charset string, kind string, weight double, mixed_scripts double"
+    return local_table(spark, rows, schema)
+
+
+def _single_byte_model(page: str, letters: str) -> Iterator[dict]:
+    shares = _letter_shares(letters)
+    for character in bytes(range(256)).decode(page, "replace"):
+        rare = 0.005 if character in _COMMON_SIGNS else 0.0005 if character.isalpha() else 0.00005
+        yield {"charset": page, "kind": _kind(character), "share": shares[character] + rare, "mixed_scripts": -5.0}
+
+
+def _double_byte_model(page: str, first_bytes: Sequence[range], second_bytes: Sequence[int]) -> Iterator[dict]:
+    # Where a second byte can be an ASCII letter, what looks like a change of script is normal.
+    mixed_scripts = -1.5 if ord("a") in second_bytes else -5.0
+    for byte in range(256):
+        as_first = sum((byte in common) / len(common) for common in first_bytes) / len(first_bytes)
+        share = (as_first + (byte in second_bytes) / len(second_bytes)) / 2 + 0.00005
+        kind = _kind(chr(byte)) if byte < 0x80 else _OTHER_SCRIPT[0]
+        yield {"charset": page, "kind": kind, "share": share, "mixed_scripts": mixed_scripts}
 
 
 def _letter_shares(letters: str) -> Counter[str]:

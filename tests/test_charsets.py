@@ -15,6 +15,11 @@ TEXTS = {
     ("windows-1255",): "שרה לוי|הבקשה התקבלה וממתינה לבדיקה של המשרד",
     ("windows-1256",): "ليلى حسن|تم استلام الطلب وهو في انتظار المراجعة",
     ("windows-1257",): "Jānis Bērziņš|pieteikums saņemts un gaida pārbaudi Rīgā",
+    ("shift_jis", "euc-jp"): "山田花子|申請を受け付けました。ただいま確認しています",
+    ("utf-16le", "utf-16be"): "申請を受け付けました。" * 9,
+    ("euc-kr",): "김민지|신청서가 접수되었으며 검토를 기다리고 있습니다",
+    ("gbk",): "王小明|申请已经收到，正在等待工作人员审核",
+    ("big5",): "王小明|申請已經收到，正在等待工作人員審核",
     ("ascii", "utf-16le", "utf-16be"): "Ann Smith|claim received",
 }
 

@@ -150,7 +150,9 @@ def test_sensitive_columns_of_held_out_files_are_recognized(spark, data_root, sc
         assert sum(hits) / len(hits) >= required
 
 
-def test_guessed_charsets_agree_with_the_validity_counts(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_guessed_charsets_agree_with_the_validity_counts(spark, data_root, scale):
+    sample = Tables(data_root / scale)
     guesses = {row.file_id: row for row in feeds.detect_feed_charset(spark, sample.folder).collect()}
     for file_id, _, _, non_ascii, invalid, encoding in sample.sql(FEED_ENCODINGS):
         mostly_valid = 0 < invalid < non_ascii / 2

@@ -4,10 +4,14 @@ import hashlib
 import hmac
 import io
 import json
+import subprocess
+import sys
 from urllib.error import HTTPError
 
 import pytest
-from pyspark import TaskContext
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
 from cloakroom.jobs.tables import RowCountChanged, detokenize_into, repair_untokenized, retokenize_into, tokenize_into
@@ -99,6 +103,12 @@ def test_https_transport_presents_a_bearer_credential(monkeypatch):
         HttpsTokenService("http://tokens.invalid", *urls[1:], {})
 
 
+def test_the_client_runs_where_the_package_is_not_installed():
+    client = ServiceClient(HttpsTokenService(*["https://tokens.invalid"] * 3, {}), TOKENIZE, "expired")
+    script = "import pickle, sys; sys.modules['cloakroom'] = None; pickle.load(sys.stdin.buffer).ask([{'data': None}])"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(client), check=True)
+
+
 def test_each_distinct_value_is_sent_once_in_calls_of_at_most_a_thousand(spark, tmp_path):
     service = RecordingService(tmp_path / "calls")
     spellings = F.array(F.col("id").cast("string"), F.concat(F.lit(" "), "id", F.lit(".0")), F.lit(" "), F.lit(None))
@@ -110,6 +120,15 @@ def test_each_distinct_value_is_sent_once_in_calls_of_at_most_a_thousand(spark,
     assert set(service.asked("tokentemplate")) == {"digits"}
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.none() | st.text(), min_size=10), st.integers(1, 5))
+def test_detokenizing_gives_back_the_cleaned_value_however_rows_are_divided(spark, values, partitions):
+    rows = table(spark, "id int, licence_no string", enumerate(values)).repartition(partitions)
+    restored = detokenize(tokenize(rows, [LICENCE], STAND_IN), [LICENCE], STAND_IN).drop("licence_no")
+    cleaned = [value.strip()[:20].ljust(20) if value and value.strip() else None for value in values]
+    assert bag(restored) == bag(enumerate(cleaned))
+
+
 def test_a_task_that_dies_halfway_is_redone_without_miscounting(spark, tmp_path):
     class DiesAtThirdCall(StandInService):
         def call(self, direction, body, credential):
