@@ -12,17 +12,36 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cloakroom.config import ConfigError, Settings, open_provider, open_source, read_feed_specs, read_rules
+from cloakroom.jobs.deliveries import rebuild_deliveries
 from cloakroom.jobs.export import Export
-from cloakroom.jobs.feeds import tokenize_landed_files
+from cloakroom.jobs.feeds import REPORT_SCHEMA, open_landed_files, tokenize_landed_files
 from cloakroom.jobs.ledger import Ledger
 from cloakroom.jobs.reconcile import reconcile
 from cloakroom.jobs.tables import tokenize_into
+from cloakroom.operators.feed_audits import malformed_lines
 from cloakroom.operators.reconcile import Comparison
 from cloakroom.session import get_session
-from cloakroom.storage import shared_folder
+from cloakroom.sinks.tables import StoredTable
+from cloakroom.storage import Location, shared_folder
+from cloakroom.streaming.feeds import watch_landing
+from cloakroom.streaming.runner import Runner
+
+
+def _check_files(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
+    """Tell what tokenizing would make of the configured files, without asking a provider or publishing."""
+    job = settings["tokenize_files"]
+    with shared_folder(spark).staging() as scratch:
+        feeds = open_landed_files(read_feed_specs(spark, job), job["input_dir"].format(run=run_ts), scratch)
+        files = sorted(feeds.layout.select("file_id", "filename", "status", "rows_in", "rules").collect())
+        problems = sorted(malformed_lines(feeds).groupBy("file_id", "problem").count().collect())
+    for file in files:
+        findings = [f"{lines} {problem}" for file_id, problem, lines in problems if file_id == file.file_id]
+        findings += [f"rule {rule.rule_no} {rule.verdict}" for rule in file.rules if rule.verdict != "ok"]
+        print(", ".join([f"{file.filename}: {file.status}", f"{file.rows_in} rows", *findings]))
+    return 0 if all(file.status == "ok" for file in files) else 1
 
 
 def _tokenize_files(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
@@ -30,10 +49,26 @@ def _tokenize_files(spark: SparkSession, settings: Settings, run_ts: datetime) -
     job = settings["tokenize_files"]
     specs, provider = read_feed_specs(spark, job), open_provider(spark, settings["provider"])
     input_dir, output_dir = (job[folder].format(run=run_ts) for folder in ("input_dir", "output_dir"))
-    run = tokenize_landed_files(specs, input_dir, output_dir, provider, check=False)
-    for file in sorted(run.report.collect()):
+    return _print_statuses(tokenize_landed_files(specs, input_dir, output_dir, provider, check=False).report)
+
+
+def _watch_files(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
+    """Tokenize the configured files as they land; without an interval, those that are new since the last call."""
+    job = settings["tokenize_files"]
+    specs, provider = read_feed_specs(spark, job), open_provider(spark, settings["provider"])
+    input_dir, output_dir = (job[folder].format(run=run_ts) for folder in ("input_dir", "output_dir"))
+    state = Location(spark, output_dir) / "_watch"
+    statuses = StoredTable(spark, state / "statuses", REPORT_SCHEMA)
+    runner = Runner(state / "checkpoint", job.get("interval"))
+    watch_landing(specs, input_dir, output_dir, provider, statuses, runner).awaitTermination()
+    return _print_statuses(statuses.read())
+
+
+def _print_statuses(report: DataFrame) -> int:
+    files = sorted(report.collect())
+    for file in files:
         print(f"{file.filename}: {file.status}, {file.rows_in} rows in, {file.rows_out} rows out")
-    return 1 if run.failed else 0
+    return 0 if all(file.status == "ok" for file in files) else 1
 
 
 def _tokenize_table(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
@@ -75,6 +110,15 @@ def _compact_ledger(spark: SparkSession, settings: Settings, run_ts: datetime) -
     return 0
 
 
+def _rebuild_deliveries(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
+    """Write the pair and trigger files of all finished exports again."""
+    job, provider = settings["export"], open_provider(spark, settings["provider"])
+    ledger, folder = Ledger(spark, job["ledger"]), job["rebuild_dir"].format(run=run_ts)
+    pairs = rebuild_deliveries(ledger.tokens(), ledger.runs(), read_rules(job), provider, folder)
+    print(f"{pairs.count()} pairs rebuilt in {folder}")
+    return 0
+
+
 def _reconcile(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
     """Compare the master's tokens with the vault's and write the reports."""
     job = settings["reconcile"]
@@ -90,11 +134,14 @@ def _reconcile(spark: SparkSession, settings: Settings, run_ts: datetime) -> int
 
 
 _COMMANDS = {
+    "check-files": _check_files,
     "tokenize-files": _tokenize_files,
+    "watch-files": _watch_files,
     "tokenize-table": _tokenize_table,
     "export": _export,
     "import-ledger": _import_ledger,
     "compact-ledger": _compact_ledger,
+    "rebuild-deliveries": _rebuild_deliveries,
     "reconcile": _reconcile,
 }
 

@@ -16,7 +16,9 @@ TEXT_WIDTH = 20
 
 def strip_whitespace(value: Column) -> Column:
     """Remove white space from both ends; Spark's ``trim`` would remove only plain spaces."""
-    return F.btrim(value, F.lit(WHITESPACE))
+    # btrim is slow with so many characters, and most values begin and end in visible ASCII.
+    is_bare = value.between("!", "~") & F.substring(value, -1, 1).between("!", "~")
+    return F.when(is_bare, value).otherwise(F.btrim(value, F.lit(WHITESPACE)))
 
 
 def empty_to_null(value: Column) -> Column:
@@ -45,12 +47,14 @@ def fixed_width(value: Column, width: int = TEXT_WIDTH) -> Column:
 def clean(value: Column, dtype: str | Column) -> Column:
     """The value as it is sent for tokenizing, or null if there is nothing to send.
 
-    ``dtype`` is a column where rows follow different rules; a constant leaves only its own branch in the plan.
+    ``dtype`` is a column where rows follow different rules.
     """
-    text, mode = value.cast("string"), F.lit(dtype)
+    text = value.cast("string")
+    if isinstance(dtype, str):
+        return {"int": clean_numeric_id, "str": fixed_width}.get(dtype, blank_to_null)(text)
     return (
-        F.when(mode == "int", clean_numeric_id(text))
-        .when(mode == "str", fixed_width(text))
+        F.when(dtype == "int", clean_numeric_id(text))
+        .when(dtype == "str", fixed_width(text))
         .otherwise(blank_to_null(text))
     )
 

@@ -116,10 +116,14 @@ class Feeds:
 
         ``slot`` numbers a file's rules from 0, from left to right.
         """
-        ruled = self.rows().select(*LINE_KEY, "fields", F.posexplode("rules").alias("slot", "rule"))
-        data = clean(F.get("fields", F.col("rule.col_position") - 1), F.col("rule.dtype"))
         rule = ["slot", "rule.col_position", "rule.tokengroup", "rule.tokentemplate"]
-        return ruled.select(*LINE_KEY, *rule, computed_once(data).alias("data")).dropna(subset="data")
+        return (
+            self.rows()
+            .select(*LINE_KEY, "fields", F.posexplode("rules").alias("slot", "rule"))
+            .withColumn("field", F.get("fields", F.col("rule.col_position") - 1))
+            .select(*LINE_KEY, *rule, computed_once(clean(F.col("field"), F.col("rule.dtype"))).alias("data"))
+            .dropna(subset="data")
+        )
 
     def tokenized(self, provider: TokenProvider, slots: int, scratch: Location) -> DataFrame:
         """The output ``line`` of each row, whether it is ``writable``, and the positions left ``unresolved``.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import clean, token_text
+from cloakroom.functions.evaluation import computed_once
 from cloakroom.operators.lookup import find_hot_keys, lookup, probe
 from cloakroom.operators.tables import distinct_tokens
 from cloakroom.providers.base import TokenProvider, under_rule
@@ -42,7 +43,7 @@ def attach_answers(
     hot_keys = find_hot_keys(probe(rows), *[[asked] for asked in questions])
     result = rows
     for rule, asked, hot in zip(rules, questions, hot_keys):
-        dictionary = provider.dictionary(rows.select(asked.alias(direction.question)), rule, direction)
+        dictionary = provider.dictionary(rows.select(computed_once(asked).alias(direction.question)), rule, direction)
         keyed = result.withColumn("_question", asked)
         result = lookup(keyed, dictionary.toDF("_question", rule.column + suffix), ["_question"], hot_keys=hot)
     return result.select(*rows.columns, *[rule.column + suffix for rule in rules])

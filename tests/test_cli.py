@@ -35,6 +35,7 @@ ledger = "HERE/ledger"
 outbox = "HERE/outbox"
 order_by = ["id"]
 rules = [{ column = "number", tokengroup = "ssn", tokentemplate = "digits" }]
+rebuild_dir = "HERE/rebuilt"
 csv_ledgers.number = "HERE/old.csv"
 
 [reconcile]
@@ -60,13 +61,28 @@ def test_a_missing_file_fails_the_command_until_it_arrives(command, tmp_path, ca
     assert content(tmp_path / "out/20260105/a") == "93\x01x\n"
 
 
+def test_checking_tells_what_is_wrong_and_writes_nothing(command, tmp_path, capsys):
+    land(tmp_path / "in", {"a": b"1;x\n2\n3;x;y\n"})
+    assert command("check-files") == 1
+    assert capsys.readouterr().out == "a: too_wide, 3 rows, 1 short, 1 too_wide\n"
+    assert not (tmp_path / "out").exists()
+
+
+def test_watching_handles_what_has_landed(command, tmp_path, capsys):
+    land(tmp_path / "in", {"a": b"1-2;x\n"})
+    assert command("watch-files") == 0
+    assert capsys.readouterr().out == "a: ok, 1 rows in, 1 rows out\n"
+    assert content(tmp_path / "out/20260105/a") == "93\x01x\n"
+
+
 def test_tokenize_then_export_then_reconcile(spark, command, tmp_path, capsys):
     table(spark, "id int, number string", [(1, "1-2"), (2, "34")]).write.parquet(str(tmp_path / "people"))
     (tmp_path / "old.csv").write_text('number\n"93"\n')
-    for name in ("tokenize-table", "import-ledger", "export", "compact-ledger", "reconcile"):
+    for name in ("tokenize-table", "import-ledger", "export", "compact-ledger", "rebuild-deliveries", "reconcile"):
         assert command(name) == 0
     assert content(tmp_path / "outbox/20260105020000/detoken_20260105.csv.tkn").split("\n")[1:] == ["34\x0151", ""]
     assert content(tmp_path / "reports/20260105020000/master_only_20260105020000.csv") == "id,number\n2,51\n"
+    assert content(tmp_path / "rebuilt/run-1/detoken_20260105.csv.tkn").endswith("\n12\x0193\n")
     assert "master_only: 1" in capsys.readouterr().out
 
 
