@@ -1,24 +1,20 @@
-"""Learn what sensitive columns look like from the feeds that already have rules.
+"""What the columns of a feed look like, as input for a classifier.
 
 A column is described by how often its fields have each *shape* (``999-99-9999``, ``AA99999999``) and each pair
 of opening letters. The latter tells a licence from a policy number of the same shape that always starts alike.
-Traits are hashed into buckets, so neither the features nor the model hold a field value.
+Traits are hashed into buckets, so neither they nor a model made from them hold a field value.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.operators.feeds import Feeds
-from cloakroom.session import local_table
 
 NOT_SENSITIVE = "none"
 
-_BUCKETS = 4096
+TRAIT_BUCKETS = 4096
 # A trait is listed this often times the square root of its share, so that minority spellings still count.
 _RESOLUTION = 4
 
@@ -44,24 +40,9 @@ def describe_columns(feeds: Feeds) -> DataFrame:
     return described.join(rules, "file_id").select(*column, label.alias("label"), "traits")
 
 
-def train_classifier(columns: DataFrame) -> PipelineModel:
-    """A model whose ``transform`` adds the ``predicted`` label to the result of :func:`describe_columns`."""
-    # One column without traits makes "not sensitive" a possible answer whatever the training files hold.
-    anchor = [{"label": NOT_SENSITIVE, "traits": []}]
-    examples = columns.where(F.size("traits") > 0).select("label", "traits")
-    examples = examples.unionByName(local_table(columns.sparkSession, anchor, "label string, traits array<int>"))
-    labels = StringIndexer(inputCol="label", outputCol="label_no").fit(examples)
-    stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=_BUCKETS),
-        LogisticRegression(labelCol="label_no", regParam=0.001, maxIter=15),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(examples))
-
-
 def _trait_buckets(field: Column) -> Column:
     """The buckets of a field's shape and of its opening; an empty field has none."""
     shape = F.mask(field, F.lit("A"), F.lit("A"), F.lit("9"))
     opening = F.mask(F.substring(field, 1, 2), F.lit(None).cast("string"), F.lit("a"), F.lit("9"))
     traits = [F.hash(shape), F.hash(opening, F.lit("opening"))]
-    return F.when(field != "", F.array(*[F.pmod(trait, _BUCKETS) for trait in traits]))
+    return F.when(field != "", F.array(*[F.pmod(trait, TRAIT_BUCKETS) for trait in traits]))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.jobs.classifier import train_column_classifier
 from cloakroom.jobs.feeds import tokenize_feeds, transcode_files
 from cloakroom.operators import feed_audits
 from cloakroom.operators.charsets import detect_charsets
-from cloakroom.operators.column_classifier import describe_columns, train_classifier
+from cloakroom.operators.column_traits import describe_columns
 from cloakroom.operators.feeds import Feeds, profile_encodings
 from cloakroom.plans.common import SSN, vault_provider
 from cloakroom.providers import ServiceProvider, StandInService, TokenProvider
@@ -63,8 +64,7 @@ def learn_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out every third file, learn from the rules of the others, and propose a group for each held-out column."""
     columns = checkpoint(describe_columns(_feeds(spark, data_dir)))
     held_out = F.col("file_id") % 3 == 0
-    model = train_classifier(columns.where(~held_out))
-    model.save(str(work_folder(spark, "column-model")))
+    model = train_column_classifier(columns.where(~held_out), work_folder(spark, "column-model"))
     return model.transform(columns.where(held_out)).select("file_id", "col_position", "label", "predicted")
 
 

@@ -2,14 +2,16 @@
 
 import pytest
 
+from cloakroom.jobs.classifier import train_column_classifier
 from cloakroom.jobs.feeds import FeedsFailed, load_landed_files, tokenize_landed_files, transcode_files
+from cloakroom.operators.column_traits import describe_columns
 from cloakroom.operators.feeds import Feeds
 from cloakroom.providers import ServiceProvider, VaultProvider
 from cloakroom.session import session_settings
 from cloakroom.sinks import text_files
 from cloakroom.sources.landing import read_lines
 from cloakroom.sources.tables import SCHEMAS
-from cloakroom.storage import Location
+from cloakroom.storage import Location, checkpoint_counted
 from tests.support import STAND_IN, RecordingService, bag, content, feed_specs, land, table
 
 
@@ -124,6 +126,15 @@ def test_loading_keeps_values_verbatim_and_lists_rejected_files(spark, tmp_path)
     assert spark.read.parquet(str(tmp_path / "out/rejected")).collect() == [(1, "b", 2, 1, "too_wide")]
 
 
+def test_a_single_kind_of_identifier_can_be_learned(spark, tmp_path):
+    lines = [(file_id, row, b"note %d|%09d" % (row, 7**row)) for file_id in range(3) for row in range(10)]
+    feeds = Feeds.measure(feed_specs(spark, "abc"), table(spark, SCHEMAS["feed_lines"], lines))
+    columns, _ = checkpoint_counted(describe_columns(feeds))
+    model = train_column_classifier(columns.where("file_id > 0"), tmp_path / "model")
+    predictions = model.transform(columns.where("file_id = 0")).select("col_position", "predicted")
+    assert dict(predictions.collect()) == {1: "none", 2: "ssn"}
+
+
 def test_transcoded_files_are_utf8_in_line_order(spark, tmp_path):
     lines = [(1, 90, b"\xe9\x80"), (1, 3, b"\xef\xbb\xbfa\r"), (1, 20, b""), (2, 1, b"\xc3\xa9")]
     transcode_files(table(spark, SCHEMAS["feed_lines"], lines), tmp_path / "out")
