@@ -30,7 +30,7 @@ def issue_tokens(
     """Insert a token for every cleaned value that the vault has none for; a value the provider rejects gets none.
 
     All new rows appear at once, so a stopped run leaves nothing that a second one could contradict. Returns each
-    distinct ``tokengroup`` and ``original_value`` with its ``known_token`` or its ``new_token``.
+    ``tokengroup`` and ``original_value`` that now has a token, with that as ``known_token`` or as ``new_token``.
     """
     check_rules(rules, rows.columns)
     before = vault.read()

@@ -54,7 +54,7 @@ def number_rows(
     """``row_number()`` for groups of any size.
 
     The rows are sorted across the cluster and kept by ``store``, because range boundaries differ from one
-    evaluation to the next. A caller that has counted the rows passes ``max_rows`` to spare few rows all that.
+    evaluation to the next. A caller that has counted the rows passes ``max_rows``; few rows then use a window.
     """
     if max_rows is not None and max_rows <= task_rows(rows.sparkSession):
         window = Window.partitionBy(*within).orderBy(*order_by)
