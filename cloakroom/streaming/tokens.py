@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -45,4 +46,8 @@ def export_continuously(
     The ledger is the only state. It alone knows which tokens were really delivered, so one that did not resolve
     is tried again when it is next seen.
     """
-    return runner.start(rows, lambda increment, name: export.run(increment, clock(), name))
+
+    def write(increment: DataFrame, name: str) -> None:
+        replace(export, max_source_rows=increment.count()).run(increment, clock(), name)
+
+    return runner.start(rows, write)
