@@ -160,8 +160,9 @@ def open_landed_files(specs: DataFrame, input_dir: AnyPath, scratch: Location, *
     files = landed_files(specs, input_dir)
     encodings = dict(specs.select("file_id", "encoding").dropna().collect()) if "encoding" in specs.columns else {}
     if unknown := {file_id: files[file_id] for file_id, encoding in encodings.items() if encoding == "detect"}:
-        guesses = dict(detect_charsets(read_lines(unknown, scratch)).select("file_id", "charset").collect())
-        encodings.update({file_id: guesses.get(file_id) for file_id in unknown})
+        guesses = detect_charsets(read_lines(unknown, scratch)).select("file_id", "charset")
+        foreign = dict(guesses.where(~F.col("charset").isin("ascii", "utf-8", "windows-1252")).collect())
+        encodings.update({file_id: foreign.get(file_id) for file_id in unknown})
     lines = read_lines(files, scratch, encodings=encodings, skip_empty=skip_empty)
     return Feeds.measure(specs, lines, marks_removed=True)
 

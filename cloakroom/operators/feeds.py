@@ -155,13 +155,14 @@ def is_malformed() -> Column:
 
 def _spliced_line(slots: int) -> Column:
     """The stretches of untouched ``fields`` with the ``tokens`` in between; a slot without a rule adds nothing."""
-    pieces, done = [], F.lit(0)
+    pieces, previous = [], F.lit(0)
     for slot in range(slots):
         position = F.get("rules", slot)["col_position"]
         token = F.when(position.isNotNull(), F.coalesce(F.get("tokens", slot), F.lit("")))
-        pieces += [F.slice("fields", done + 1, position - done - 1), token]
-        done = F.coalesce(position, done)
-    return F.concat_ws(SEPARATOR, *pieces, F.slice("fields", done + 1, F.col("width")))
+        pieces += [F.slice("fields", previous + 1, position - previous - 1), token]
+        previous = position
+    last = F.coalesce(F.array_max("col_position"), F.lit(0))
+    return F.concat_ws(SEPARATOR, *pieces, F.slice("fields", last + 1, F.col("width")))
 
 
 def _content() -> Column:

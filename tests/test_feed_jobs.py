@@ -53,6 +53,16 @@ def test_one_large_file_is_shared_among_tasks_and_keeps_its_order(spark, crowded
     assert content(tmp_path / "out/a") == "".join(f"{row}\x01{'73'[row % 2]}\n" for row in range(500))
 
 
+def test_every_field_of_a_wide_file_can_have_a_rule(spark, tmp_path):
+    width = 36
+    rules = list(range(width, 0, -1)), ["ssn"] * width, ["digits"] * width, ["int"] * width
+    specs = table(spark, SCHEMAS["feed_specs"], [(0, "a", "", "", "|", *rules)])
+    land(tmp_path / "in", {"a": b"|".join([b"1", b"2"] * (width // 2)) + b"\n3\n"})
+    tokenize_landed_files(specs, tmp_path / "in", tmp_path / "out", STAND_IN)
+    rows = [line.split("\x01") for line in content(tmp_path / "out/a").splitlines()]
+    assert rows == [["3", "9"] * (width // 2), ["1"] + [""] * (width - 1)]
+
+
 def test_a_restart_finishes_the_rest_and_notices_changed_input(spark, tmp_path, monkeypatch):
     land(tmp_path / "in", {"a": b"a|1\n", "b": b"b|2\n", "c": b"c|3\n"})
     folders, specs = (tmp_path / "in", tmp_path / "out"), feed_specs(spark, "abc")
@@ -94,9 +104,10 @@ def test_a_value_without_a_token_is_emptied_and_counted(spark, tmp_path):
 
 def test_other_encodings_are_named_or_detected(spark, tmp_path):
     text = "Анна Смирнова, заявление принято|1\r\n\nждёт проверки|2\n"
-    files = {"wide": text.encode("utf-16"), "guessed": text.encode("koi8-r"), "broken": b"a\0\n\0b", "plain": b"a|1"}
+    files = {"wide": text.encode("utf-16"), "guessed": text.encode("koi8-r")}
+    files |= {"broken": b"a\0\n\0b", "usual": b"H\xe9l\xe8ne re\xe7ue \xe0 Besan\xe7on \x81|1"}
     land(tmp_path / "in", files)
-    encodings = table(spark, "file_id bigint, encoding string", enumerate(["utf-16le", "detect", "utf-16le", None]))
+    encodings = table(spark, "file_id bigint, encoding string", enumerate(["utf-16le", "detect"] * 2))
     specs = feed_specs(spark, files).join(encodings, "file_id")
     run = tokenize_landed_files(specs, tmp_path / "in", tmp_path / "out", STAND_IN, check=False)
     assert run.failed == {2: "undecodable"}

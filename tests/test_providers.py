@@ -129,6 +129,13 @@ def test_detokenizing_gives_back_the_cleaned_value_however_rows_are_divided(spar
     assert bag(restored) == bag(enumerate(cleaned))
 
 
+def test_a_table_can_have_many_rules(spark, tmp_path):
+    rules = [Rule(f"c{place}", "ssn", "digits", "int") for place in range(12)]
+    rows = spark.range(1, 3).select(*[F.col("id").alias(rule.column) for rule in rules])
+    run = tokenize_into(rows, rules, STAND_IN, tmp_path / "out", misses_as="misses")
+    assert bag(run.table) == bag([("3",) * 12 + (0,), ("9",) * 12 + (0,)])
+
+
 def test_a_task_that_dies_halfway_is_redone_without_miscounting(spark, tmp_path):
     class DiesAtThirdCall(StandInService):
         def call(self, direction, body, credential):
