@@ -11,6 +11,7 @@ from cloakroom.jobs.export import Export, Step
 from cloakroom.jobs.ledger import Ledger, RunSuperseded
 from cloakroom.plans.common import RULES
 from cloakroom.providers import ServiceProvider, VaultProvider
+from cloakroom.rules import Rule
 from cloakroom.session import session_settings
 from cloakroom.sources.deliveries import BadDelivery, read_delivery
 from cloakroom.sources.tables import SCHEMAS
@@ -65,6 +66,13 @@ def test_a_large_delivery_is_written_in_parts_that_keep_the_order(spark, crowded
     assert read_delivery(delivery.trigger).count() == 400
 
 
+def test_any_number_of_domains_take_turns(spark, export):
+    rows = table(spark, "id int, c string, a string, b string", [(1, "c", "a", "b"), (2, "C", "a", "B")])
+    rules = [Rule(column, "letters", "text") for column in "cab"]
+    delivery = replace(export, provider=STAND_IN, rules=rules).run(rows, MONDAY)
+    assert [pair.tokenised_data for pair in delivery.pairs().orderBy("line_no").collect()] == list("abcBC")
+
+
 def test_an_empty_source_gives_a_header_and_a_count_of_zero(spark, export):
     delivery = export.run(source(spark), MONDAY)
     assert content(delivery.pair_file) == HEADER and content(delivery.trigger).endswith(",0\n")
