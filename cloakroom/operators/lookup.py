@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.session import task_rows
 
-# A key that ranks below these holds under 0.1% of the rows and is joined in the ordinary way.
-_MAX_HOT_KEYS = 1000
 # How often a key that just fills a task is expected to show up in the probe.
 _EXPECTED_HITS = 200
 _SALT = "_salt"
@@ -31,17 +29,23 @@ def find_hot_keys(probed: DataFrame, *keys: Sequence[Column | str]) -> list[list
 
     One pass serves all keys, and only hashes leave the executors, so no clear value ends up in a plan.
     """
+    hashes = probed.select(F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("key_no", "hash"))
     min_hits = min(_EXPECTED_HITS, task_rows(probed.sparkSession)) // 2
-    heaviest = (
-        probed.select(F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("key_no", "hash"))
-        .groupBy("key_no", "hash")
-        .count()
-        .where(F.col("count") > min_hits)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS * len(keys))
-        .collect()
-    )
-    return [[row.hash for row in heaviest if row.key_no == key_no] for key_no in range(len(keys))]
+    return heavy_hashes(hashes.groupBy("key_no", "hash").count(), len(keys), min_hits)
+
+
+def heavy_hashes(counts: DataFrame, keys: int, min_count: int) -> list[list[int]]:
+    """For each ``key_no``, every ``hash`` whose ``count`` exceeds both ``min_count`` and one slice of all rows.
+
+    No key that is left out can unbalance a shuffle, and there cannot be more of the others than there are slices.
+    """
+    one_slice = counts.agg(F.sum("count")).scalar() / (keys * _slices(counts.sparkSession))
+    heavy = counts.where(F.col("count") > F.greatest(F.lit(min_count), one_slice)).select("key_no", "hash").collect()
+    return [[row.hash for row in heavy if row.key_no == key_no] for key_no in range(keys)]
+
+
+def _slices(spark: SparkSession) -> int:
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(
@@ -67,7 +71,7 @@ def lookup(
         return rows.join(dictionary, list(on), how)
 
     # Salting by input partition spreads even exact copies of a row, and repeats itself when a task is retried.
-    slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = _slices(spark)
     is_hot = F.xxhash64(*on).isin(*hot_keys)
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % slices).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0))
