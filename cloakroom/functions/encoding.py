@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import codecs
+import importlib
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cloakroom.functions.evaluation import batched
+
 # Windows-1252 differs from Latin-1 only in these bytes; its five unassigned ones keep their Latin-1 meaning.
 _DIFFERING = range(0x80, 0xA0)
 _AS_LATIN_1 = "".join(map(chr, _DIFFERING))
 _AS_WINDOWS_1252 = "".join(bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in _DIFFERING)
+# Whole code units in which every surrogate has its partner, over the bytes read as Latin-1.
+_WELL_FORMED = {
+    "utf-16-le": r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z",
+    "utf-16-be": r"(?s)\A(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+\z",
+}
+_UNASSIGNED = "\ufffe"
 
 
 def is_utf8(raw: Column) -> Column:
@@ -21,6 +31,12 @@ def is_ascii(raw: Column) -> Column:
     return is_utf8(raw) & (F.length(raw.cast("string")) == F.octet_length(raw))
 
 
+def without_mark(raw: Column, opens_file: Column) -> Column:
+    """The bytes of a line without the UTF-8 byte-order mark that may open a file."""
+    is_marked = opens_file & F.startswith(raw, F.lit(codecs.BOM_UTF8))
+    return F.when(is_marked, F.substr(raw, F.lit(len(codecs.BOM_UTF8) + 1), F.octet_length(raw))).otherwise(raw)
+
+
 def line_content(raw: Column, opens_file: Column) -> Column:
     """The bytes of a line without one closing CR and, on a file's first line, without a byte-order mark."""
     mark = len(codecs.BOM_UTF8)
@@ -39,3 +55,44 @@ def decode_windows_1252(raw: Column) -> Column:
 def decode_line(raw: Column, use_fallback: Column) -> Column:
     """Decode as UTF-8, or as Windows-1252 where ``use_fallback`` holds."""
     return F.when(use_fallback & ~is_ascii(raw), decode_windows_1252(raw)).otherwise(raw.cast("string"))
+
+
+def as_utf8(raw: Column, encoding: Column, encodings: Collection[str]) -> Column:
+    """Convert a line whose ``encoding`` is among ``encodings``, to null if it is invalid; others stay as they are.
+
+    UTF-8, UTF-16 and single-byte code pages are decoded in the JVM, and only the remaining lines go to Python.
+    """
+    converted, foreign = raw, []
+    for name in sorted(encodings):
+        text = _decoded_natively(raw, codecs.lookup(name))
+        if text is None:
+            foreign.append(name)
+        else:
+            converted = F.when(encoding == name, text.cast("binary")).otherwise(converted)
+    if not foreign:
+        return converted
+    is_foreign = encoding.isin(foreign)
+    return F.when(is_foreign, batched(_convert, "binary")(F.when(is_foreign, raw), encoding)).otherwise(converted)
+
+
+def _decoded_natively(raw: Column, codec: codecs.CodecInfo) -> Column | None:
+    latin_1 = F.decode(raw, "ISO-8859-1")
+    if codec.name in ("ascii", "utf-8"):
+        return F.when(is_ascii(raw) if codec.name == "ascii" else is_utf8(raw), raw.cast("string"))
+    if codec.name == "cp1252":
+        return decode_windows_1252(raw)
+    if codec.name in _WELL_FORMED:
+        return F.when(latin_1.rlike(_WELL_FORMED[codec.name]), F.decode(raw, f"UTF-16{codec.name[-2:].upper()}"))
+    table = getattr(importlib.import_module(codec.incrementaldecoder.__module__), "decoding_table", None)
+    if table is None:
+        return latin_1 if codec.name == "iso8859-1" else None
+    changed = {chr(byte): character for byte, character in enumerate(table) if character != chr(byte)}
+    text = F.translate(latin_1, "".join(changed), "".join(changed.values()))
+    return F.when(~text.contains(_UNASSIGNED), text) if _UNASSIGNED in table else text
+
+
+def _convert(line: bytes | None, encoding: str) -> bytes | None:
+    try:
+        return line and line.decode(encoding).encode()
+    except UnicodeError:
+        return None

@@ -1,9 +1,14 @@
-"""Control over how often an expression is evaluated."""
+"""Control over where and how often an expression is evaluated."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 
 def computed_once(value: Column) -> Column:
@@ -13,3 +18,14 @@ def computed_once(value: Column) -> Column:
     inside a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def batched(function: Callable[..., object], returns: str) -> Callable[..., Column]:
+    """A column function that sends Arrow batches to Python and calls ``function`` on each of their rows."""
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array([function(*[value.as_py() for value in row]) for row in zip(*columns)], arrow_type)
+
+    return F.arrow_udf(over_batch, spark_type)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.keys import DOMAIN_TOKEN
@@ -14,10 +13,10 @@ from cloakroom.operators.pairs import as_pairs, classify_tokens, pair_outcome, s
 from cloakroom.operators.tokenize import resolve_stacked
 from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import DETOKENIZE, Rule
-from cloakroom.session import concurrently, local_table
-from cloakroom.sinks.deliveries import PAIR_HEADER, pair_file_name, pair_line, trigger_file_name, trigger_text
+from cloakroom.session import concurrently
+from cloakroom.sinks.deliveries import PAIR_HEADER, TRIGGER_TEXT, pair_file_name, pair_line, trigger_file_name
 from cloakroom.sinks.tables import write_tables
-from cloakroom.sinks.text_files import write_text_files
+from cloakroom.sinks.text_files import write_small_files, write_text_files
 from cloakroom.storage import AnyPath, Location, shared_folder
 
 
@@ -31,33 +30,34 @@ def rebuild_deliveries(
     """
     spark = ledger.sparkSession
     output = Location(spark, output_dir)
-    # One row per run, which is needed to name the outputs.
-    run_times = dict(runs.select("run_id", "run_ts").collect())
-    filenames = [{"run_id": run_id, "filename": pair_file_name(run_ts)} for run_id, run_ts in run_times.items()]
-    named = local_table(spark, filenames, "run_id bigint, filename string")
+    named, run_count = runs.select("run_id", "run_ts", pair_file_name(F.col("run_ts")).alias("filename")), runs.count()
 
     # A token's runs ride along as a set, at most one entry per run, so each token is resolved only once.
-    finished = lookup(ledger, named, ["run_id"], "left_semi", max_entries=len(filenames))
+    finished = lookup(ledger, named, ["run_id"], "left_semi", max_entries=run_count)
     tokens = finished.groupBy(DOMAIN_TOKEN).agg(F.collect_set("run_id").alias("run_id"))
     resolved = resolve_stacked(tokens, rules, provider, DETOKENIZE).withColumn("outcome", pair_outcome())
     with shared_folder(spark).staging() as scratch, output.publishing() as draft:
         listed = scratch.pin(resolved.withColumn("run_id", F.explode("run_id")))
-        pairs = lookup(as_pairs(listed), named, ["run_id"], max_entries=len(filenames))
+        pairs = lookup(as_pairs(listed), named.drop("run_ts"), ["run_id"], max_entries=run_count)
         lost = listed.where(F.col("outcome") != "new_pairs").select("domain", "token", "run_id", "outcome")
         concurrently(
             spark,
-            lambda: _write_run_files(pairs, run_times, draft),
+            lambda: _write_run_files(pairs, named, draft),
             lambda: write_tables(draft, pairs=pairs, not_rebuilt=lost),
         )
     return (output / "pairs").read_table(pairs.schema)
 
 
-def _write_run_files(pairs: DataFrame, run_times: Mapping[int, datetime], folder: Location) -> None:
-    names = {run_id: f"run-{run_id}/{pair_file_name(run_ts)}" for run_id, run_ts in run_times.items()}
+def _write_run_files(pairs: DataFrame, runs: DataFrame, folder: Location) -> None:
+    def in_run_folder(name: Column) -> Column:
+        return F.concat(F.lit("run-"), "run_id", F.lit("/"), name)
+
+    names = runs.withColumn("name", in_run_folder(F.col("filename")))
     lines, order = pairs.withColumn("line", pair_line()), ["tokenised_data", "domain"]
-    sizes = write_text_files(lines, folder, names, key="run_id", order_by=order, header=PAIR_HEADER)
-    for run_id, run_ts in run_times.items():
-        (folder / f"run-{run_id}" / trigger_file_name(run_ts)).write_text(trigger_text(run_ts, sizes[run_id].lines))
+    write_text_files(lines, folder, names, key="run_id", order_by=order, header=PAIR_HEADER)
+    counted = runs.join(pairs.groupBy("run_id").count(), "run_id", "left").fillna(0, "count")
+    text = F.format_string(TRIGGER_TEXT, "filename", "count")
+    write_small_files(counted, folder, in_run_folder(trigger_file_name(F.col("run_ts"))), text)
 
 
 def split_writable_pairs(

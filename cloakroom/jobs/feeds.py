@@ -1,43 +1,55 @@
-"""Tokenize, load and transcode delimited files."""
+"""Tokenize, load and transcode delimited files. The list of files is a table throughout, so it may be long."""
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cloakroom.operators.charsets import detect_charsets
+from cloakroom.operators.charsets import USUAL_CODE_PAGE
 from cloakroom.operators.feeds import RULE_LISTS, Feeds, is_malformed, transcode
+from cloakroom.operators.lookup import lookup
 from cloakroom.providers.base import TokenProvider
-from cloakroom.session import concurrently, local_table
+from cloakroom.session import concurrently
 from cloakroom.sinks.tables import publish_table, write_tables
-from cloakroom.sinks.text_files import TextSize, text_size, text_sizes, write_text_files
-from cloakroom.sources.landing import read_lines
-from cloakroom.storage import AnyPath, Location, shared_folder, work_folder
+from cloakroom.sinks.text_files import TextSize, output_note, publish_parts, stage_parts, text_size, write_text_files
+from cloakroom.sources.landing import Landing
+from cloakroom.sources.lines import ListedFiles
+from cloakroom.storage import AnyPath, Location, cached, observed, shared_folder, work_folder
+from cloakroom.task_files import relative_path, spread
 
 log = logging.getLogger(__name__)
 
-REPORT_SCHEMA = "file_id bigint, filename string, rows_in bigint, width int, status string, rows_out bigint"
+REPORT_SCHEMA = (
+    "file_id bigint, filename string, rows_in bigint, width int, status string, rows_out bigint, "
+    "emptied bigint, charset string, confidence double"
+)
+# What an output remembers: a hash of the input and rules it was made from, and its fields emptied for want of a token.
+_NOTE_SCHEMA = "fingerprint bigint, emptied bigint"
 
 
 @dataclass(frozen=True)
 class FeedRun:
-    """The ``report`` on every file, the status of those that ``failed`` and, if kept, the ``lines`` it published."""
+    """The ``report`` on every file and, if kept, the ``lines`` that were published.
+
+    ``failed`` counts the files of each status but ``ok``, and ``emptied`` the fields for which there was no token.
+    """
 
     report: DataFrame
-    failed: Mapping[int, str]
+    failed: Mapping[str, int]
+    emptied: int
     lines: DataFrame | None
 
 
 class FeedsFailed(RuntimeError):
-    """Some files were not published. All others were, and ``run`` reports on each."""
+    """Some files were not published, or lost values. All others were published, and ``run`` reports on each."""
 
     def __init__(self, run: FeedRun) -> None:
-        super().__init__(f"{len(run.failed)} files were not tokenized; status by file_id: {dict(run.failed)}")
+        super().__init__(f"files not tokenized, by status: {dict(run.failed)}; fields without a token: {run.emptied}")
         self.run = run
 
 
@@ -46,11 +58,11 @@ def tokenize_landed_files(
 ) -> FeedRun:
     """Tokenize the files that ``specs`` name under ``input_dir``, as :func:`tokenize_feeds` describes.
 
-    With ``check``, :class:`FeedsFailed` is raised at the end unless every file is ``ok``.
+    With ``check``, :class:`FeedsFailed` is raised at the end unless every file is ``ok`` and every value got a token.
     """
     with shared_folder(specs.sparkSession).staging() as scratch:
         run = tokenize_feeds(open_landed_files(specs, input_dir, scratch), output_dir, provider)
-    if check and run.failed:
+    if check and (run.failed or run.emptied):
         raise FeedsFailed(run)
     return run
 
@@ -63,114 +75,115 @@ def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider, *
     An output that was made from other input is never replaced; its file gets the status ``output_taken``.
     """
     spark = feeds.lines.sparkSession
-    output = _Output(Location(spark, output_dir))
-    fingerprint = F.xxhash64("checksum", "delimiter", *RULE_LISTS)
-    # One row per configured file, which is needed to name the outputs; no line ever leaves the executors.
-    files = {file.file_id: file for file in feeds.layout.withColumn("fingerprint", fingerprint).collect()}
-    failed = {file_id: file.status for file_id, file in sorted(files.items()) if file.status != "ok"}
-    pending, taken = output.assign(files)
-    failed.update(dict.fromkeys(taken, "output_taken"))
-
-    with shared_folder(spark).staging() as scratch:
-        slots = max((len(files[file_id].rules) for file_id in pending), default=0)
-        tokenized = feeds.of(pending).tokenized(provider, slots, scratch)
-        rows = (work_folder(spark, "tokenized-lines") if keep_lines else scratch).pin(tokenized)
-        sizes, _ = concurrently(spark, lambda: _sizes_if_complete(rows, files), lambda: output.store_exceptions(rows))
-        failed.update(dict.fromkeys(pending.keys() - sizes.keys(), "row_count_mismatch"))
-
-        names = {file_id: pending[file_id] for file_id in sizes}
-        output.announce({name: files[file_id].fingerprint for file_id, name in names.items()})
-        lines = rows.where(F.col("writable") & F.col("file_id").isin(*names)).select("file_id", "line_no", "line")
-        write_text_files(lines, output.root, names, key="file_id", order_by=["line_no"], sizes=sizes)
-
-    outcomes = [
-        {**file.asDict(), "status": failed.get(file_id, "ok"), "rows_out": 0 if file_id in failed else file.rows_in}
-        for file_id, file in files.items()
-    ]
-    report = publish_table(local_table(spark, outcomes, REPORT_SCHEMA), output.run / "report")
-    log.info("published %d of %d files under %s; not ok: %s", len(names), len(files), output.root, failed)
-    return FeedRun(report, failed, lines if keep_lines else None)
-
-
-class _Output:
-    """An output folder, which remembers the input that each of its files was made from."""
-
-    def __init__(self, root: Location) -> None:
-        self.root = root
-        earlier = (root / "_runs").children()
-        self.run = root / "_runs" / f"{max((int(run.name) for run in earlier), default=0) + 1:06d}"
-        self._fingerprints: dict[str, int] = {}
-        for record in (run / "inputs.json" for run in earlier):
-            if record.exists():
-                self._fingerprints.update(json.loads(record.read_text()))
-
-    def assign(self, files: Mapping[int, Row]) -> tuple[dict[int, str], list[int]]:
-        """The output name of each good file still to be written, and the files whose name holds other content.
-
-        Where several specs name the same output, all but the first get their ``file_id`` appended.
-        """
-        pending, taken, names = {}, [], set()
-        for file_id, file in sorted(files.items()):
-            name = str(self.root / file.output_path / file.filename).removeprefix(f"{self.root}/")
-            while name in names:
-                name = f"{name}.{file_id}"
-            names.add(name)
-            if file.status != "ok":
-                continue
-            if not (self.root / name).exists():
-                pending[file_id] = name
-            elif self._fingerprints.get(name) != file.fingerprint:
-                taken.append(file_id)
-        return pending, taken
-
-    def announce(self, fingerprints: Mapping[str, int]) -> None:
-        """Record what is about to be published, so that a restart recognizes its own outputs."""
-        (self.run / "inputs.json").write_text(json.dumps(fingerprints, indent=1))
-
-    def store_exceptions(self, rows: DataFrame) -> None:
-        """Keep the unwritable rows and, per file and position, the count of values that found no token."""
-        unwritable = rows.where(~F.col("writable")).select("file_id", "line_no", "line")
-        misses = rows.select("file_id", F.explode("unresolved").alias("col_position")).dropna()
-        write_tables(self.run, quarantine=unwritable, unresolved=misses.groupBy("file_id", "col_position").count())
-
-
-def _sizes_if_complete(rows: DataFrame, files: Mapping[int, Row]) -> dict[int, TextSize]:
-    """The output size of each file whose rows read equal its rows to be written plus those quarantined."""
-    writable = F.col("writable")
-    totals = rows.groupBy("file_id").agg(text_size(F.when(writable, F.col("line"))), F.count_if(~writable))
-    return {
-        file_id: TextSize(*size)
-        for file_id, size, quarantined in totals.collect()
-        if size.lines + quarantined == files[file_id].rows_in
-    }
-
-
-def landed_files(specs: DataFrame, input_dir: AnyPath) -> dict[int, Location]:
-    """Where each configured file is expected: ``<input_dir>/<input_path>/<filename>``."""
-    root = Location(specs.sparkSession, input_dir)
-    named = specs.select("file_id", "input_path", "filename").collect()
-    return {spec.file_id: root / spec.input_path / spec.filename for spec in named}
-
-
-def open_landed_files(specs: DataFrame, input_dir: AnyPath, scratch: Location, *, skip_empty: bool = False) -> Feeds:
-    """The files that ``specs`` name, by way of a snapshot in ``scratch``.
+    output = Location(spark, output_dir)
+    run_number = max((int(run.name) for run in (output / "_runs").children()), default=0) + 1
+    run_folder = output / "_runs" / f"{run_number:06d}"
+
+    with shared_folder(spark).staging() as scratch, output.staging() as staging:
+        files, slots, size = _plan_outputs(feeds.layout, output, scratch)
+        with cached(replace(feeds, layout=files.where("pending")).tokenized(provider, slots, size, scratch)) as rows:
+            lines = rows.where("writable").select("file_id", "line_no", "line")
+            kept, *_ = concurrently(
+                spark,
+                lambda: work_folder(spark, "tokenized-lines").pin(lines) if keep_lines else None,
+                lambda: stage_parts(lines, staging, "file_id", ["line_no"]),
+                lambda: _store_exceptions(rows, run_folder),
+            )
+            report = publish_table(_publish_complete(files, rows, staging), run_folder / "report")
+
+    statuses = report.groupBy("status").agg(F.count("*"), F.sum("emptied")).collect()
+    failed = {status: count for status, count, _ in statuses if status != "ok"}
+    emptied = sum(fields for _, _, fields in statuses)
+    if keep_lines and failed.keys() & {"row_count_mismatch", "not_published"}:
+        published = report.where(F.col("status") == "ok").select("file_id")
+        kept = lookup(kept, published, ["file_id"], "left_semi", max_entries=feeds.file_count)
+    log.info("tokenized %d files under %s; not ok: %s; emptied fields: %d", feeds.file_count, output, failed, emptied)
+    return FeedRun(report, failed, emptied, kept)
+
+
+def _plan_outputs(layout: DataFrame, output: Location, scratch: Location) -> tuple[DataFrame, int, TextSize]:
+    """Add each file's output ``name`` and whether it is ``pending``; also the most rules and the size of those.
+
+    Where several specs name the same output, all but the first get their ``file_id`` appended.
+    """
+    name, status, pending = F.col("name"), F.col("status"), F.col("pending")
+    is_first = F.col("file_id") == F.min("file_id").over(Window.partitionBy("name"))
+    is_own = F.from_json("note", _NOTE_SCHEMA)["fingerprint"].eqNullSafe(F.col("fingerprint"))
+    objection = F.when(name.isNull(), "bad_path").when(F.col("note").isNotNull() & ~is_own, "output_taken")
+    files = (
+        spread(layout.withColumn("name", relative_path("output_path", "filename")), "name")
+        .withColumn("name", F.when(is_first, name).otherwise(F.concat(name, F.lit("."), "file_id")))
+        .withColumn("note", output_note(output, name))
+        .withColumn("fingerprint", F.xxhash64("checksum", "delimiter", *RULE_LISTS))
+        .withColumn("status", F.coalesce(F.when(status == "ok", objection), status))
+        .withColumn("pending", (status == "ok") & F.col("note").isNull())
+    )
+    figures = [(F.max, F.size("rules")), (F.sum, F.col("rows_in")), (F.sum, F.col("byte_count"))]
+    work = F.array(*[total(F.when(pending, amount)) for total, amount in figures])
+    files, totals = observed(files, work.alias("work"))
+    stored = scratch.pin(files)
+    slots, *size = (figure or 0 for figure in totals.get["work"])
+    return stored, slots, TextSize(*size)
+
+
+def _store_exceptions(rows: DataFrame, folder: Location) -> None:
+    """Keep the unwritable rows and, per file and position, the count of values that found no token."""
+    unwritable = rows.where(~F.col("writable")).select("file_id", "line_no", "line")
+    misses = rows.select("file_id", F.explode("unresolved").alias("col_position"))
+    write_tables(folder, quarantine=unwritable, unresolved=misses.groupBy("file_id", "col_position").count())
+
+
+def _publish_complete(files: DataFrame, rows: DataFrame, staging: Location) -> DataFrame:
+    """The report. Computing it publishes each pending file whose rows read equal those written or quarantined."""
+    counts = rows.groupBy("file_id").agg(F.count("*").alias("rows_done"), F.sum(F.size("unresolved")).alias("emptied"))
+    pending, is_complete = F.col("pending"), F.col("rows_done").eqNullSafe(F.col("rows_in"))
+    note = F.to_json(F.struct("fingerprint", "emptied"))
+    is_published = publish_parts(staging, "file_id", F.when(pending & is_complete, F.col("name")), note)
+    status = F.when(pending & ~is_complete, "row_count_mismatch").when(pending & ~is_published, "not_published")
+    emptied = F.coalesce("emptied", F.from_json("note", _NOTE_SCHEMA)["emptied"])
+    is_ok = F.col("status") == "ok"
+    return (
+        spread(files.join(counts, "file_id", "left"), "name")
+        .withColumn("status", status.otherwise(F.col("status")))
+        .withColumns(
+            {
+                "rows_out": F.when(is_ok, F.col("rows_in")).otherwise(0),
+                "emptied": F.when(is_ok, emptied).otherwise(0),
+                "charset": F.when(F.col("used_fallback"), USUAL_CODE_PAGE).otherwise(F.col("charset")),
+            }
+        )
+        .select(*StructType.fromDDL(REPORT_SCHEMA).names)
+    )
+
+
+def landed_files(specs: DataFrame, input_dir: AnyPath, scratch: Location) -> ListedFiles:
+    """Look for each configured file at ``<input_dir>/<input_path>/<filename>``."""
+    encoding = F.col("encoding") if "encoding" in specs.columns else F.lit(None).cast("string")
+    files = specs.select("file_id", relative_path("input_path", "filename").alias("path"), encoding.alias("encoding"))
+    return ListedFiles.look_up(files, Location(specs.sparkSession, input_dir), scratch)
+
+
+def open_landed_files(
+    specs: DataFrame,
+    input_dir: AnyPath,
+    scratch: Location,
+    *,
+    skip_empty: bool = False,
+    code_pages: Collection[str] | None = None,
+) -> Feeds:
+    """The files that ``specs`` name, by way of a snapshot in ``scratch``; the options are those of :class:`Landing`.
 
     A file that is neither UTF-8 nor Windows-1252 needs an ``encoding`` in its spec: a name, or ``detect``.
     """
-    files = landed_files(specs, input_dir)
-    encodings = dict(specs.select("file_id", "encoding").dropna().collect()) if "encoding" in specs.columns else {}
-    if unknown := {file_id: files[file_id] for file_id, encoding in encodings.items() if encoding == "detect"}:
-        guesses = detect_charsets(read_lines(unknown, scratch)).select("file_id", "charset")
-        foreign = dict(guesses.where(~F.col("charset").isin("ascii", "utf-8", "windows-1252")).collect())
-        encodings.update({file_id: foreign.get(file_id) for file_id in unknown})
-    lines = read_lines(files, scratch, encodings=encodings, skip_empty=skip_empty)
-    return Feeds.measure(specs, lines, marks_removed=True)
+    listed = landed_files(specs, input_dir, scratch)
+    landing = Landing.read(listed, scratch, skip_empty=skip_empty, code_pages=code_pages)
+    return Feeds.measure(specs, landing.lines, as_read=landing.files)
 
 
 def load_landed_files(specs: DataFrame, input_dir: AnyPath, output_dir: AnyPath) -> DataFrame:
     """Store the landed files as the table ``<output_dir>/rows`` of ``file_id``, ``row_no`` and text ``fields``.
 
-    Missing and empty files are skipped. Malformed ones are listed in ``<output_dir>/rejected``.
+    Missing and empty files are skipped. Malformed and unreadable ones are listed in ``<output_dir>/rejected``.
     """
     spark = specs.sparkSession
     output = Location(spark, output_dir)
@@ -185,10 +198,9 @@ def load_landed_files(specs: DataFrame, input_dir: AnyPath, output_dir: AnyPath)
 def transcode_files(lines: DataFrame, output_dir: AnyPath) -> DataFrame:
     """Write each file as ``<output_dir>/<file_id>.txt`` in UTF-8 with LF line ends, and return the lines."""
     decoded = transcode(lines)
-    # Raw sizes are close enough for deciding which files to split, and need no decoding.
-    sizes = text_sizes(lines.withColumnRenamed("raw_line", "line"), "file_id")
-    names = {file_id: f"{file_id}.txt" for file_id in sizes}
+    # The raw size is close enough for choosing the number of parts, and needs no decoding.
+    size = TextSize(*lines.agg(text_size(F.col("raw_line"))).first()[0])
+    names = lines.select("file_id").distinct().withColumn("name", F.concat("file_id", F.lit(".txt")))
     with Location(lines.sparkSession, output_dir).publishing() as draft:
-        draft.make_folder()
-        write_text_files(decoded, draft, names, key="file_id", order_by=["line_no"], sizes=sizes)
+        write_text_files(decoded, draft, names, key="file_id", order_by=["line_no"], size=size)
     return decoded

@@ -11,14 +11,19 @@ import codecs
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.delimited import occurrences
 from cloakroom.functions.encoding import is_ascii, is_utf8
+from cloakroom.operators.lookup import lookup
+from cloakroom.operators.ordering import running_totals
 from cloakroom.session import local_table
+from cloakroom.storage import checkpoint_counted
+
+USUAL_CODE_PAGE = "windows-1252"
 
 # Byte-order marks; those of UTF-32 come first, since one of them begins like that of UTF-16.
 _MARKS = {
@@ -57,56 +62,70 @@ _DOUBLE_BYTE = {
 # The kind of a character: lower-case, capital or caseless letter, in Latin ("a", "A") or another script, or none.
 _LATIN, _OTHER_SCRIPT, _NO_LETTER = "aA", "xX", "."
 _COMMON_SIGNS = "\xa0€£§°«»‘’“”„–—…©®™¿¡№"
-_USUAL_CODE_PAGE, _USUAL_ADVANTAGE = "windows-1252", 2.0
+_USUAL_ADVANTAGE = 2.0
 # Bytes are not independent, so beyond this many they add no more certainty.
 _MAX_EVIDENCE = 50
 
 
-def detect_charsets(lines: DataFrame) -> DataFrame:
+def detect_charsets(lines: DataFrame, code_pages: Collection[str] | None = None) -> DataFrame:
     """Per ``file_id`` the likeliest ``charset``, under a name Python knows, and a ``confidence`` from 0 to 1.
 
     A file that is mostly valid UTF-8 counts as UTF-8, with the valid share of its non-ASCII lines as confidence.
+    Naming the legacy ``code_pages`` that senders use rules out the others, which helps where there is little to go by.
     """
     raw = F.col("raw_line")
-    files = lines.groupBy("file_id").agg(
-        F.min_by(raw, "line_no").alias("first_line"),
+    figures = lines.groupBy("file_id").agg(
+        F.min_by(F.substring(raw, 1, len(codecs.BOM_UTF32)), "line_no").alias("opening"),
         F.sum(F.octet_length(raw)).alias("bytes"),
         F.sum(occurrences(raw.cast("string"), "\0")).alias("zeros"),
         F.avg(raw.cast("string").contains("\0").cast("int")).alias("lines_with_zeros"),
         F.count_if(~is_ascii(raw)).alias("non_ascii"),
         F.count_if(~is_utf8(raw)).alias("invalid"),
     )
+    files, file_count = checkpoint_counted(figures)
 
     def guess(charset: Column | str, confidence: Column | float) -> Column:
         return F.struct(F.lit(charset).alias("charset"), F.lit(confidence).alias("confidence"))
 
-    marked = F.coalesce(*[F.when(F.startswith("first_line", F.lit(mark)), name) for name, mark in _MARKS.items()])
+    marked = F.coalesce(*[F.when(F.startswith("opening", F.lit(mark)), name) for name, mark in _MARKS.items()])
     zero_share = F.try_divide("zeros", "bytes")
     # In UTF-16, half of every ASCII character is a zero byte, and so is half of every line end.
     is_utf16 = (zero_share > 0.05) | ((F.col("lines_with_zeros") > 0.6) & (F.col("zeros") > 2))
     valid_share = 1 - F.try_divide("invalid", "non_ascii")
     best = (
         F.when(marked.isNotNull(), guess(marked, 1.0))
-        .when(is_utf16, guess(_utf16_byte_order(F.col("first_line")), F.least(0.5 + zero_share, F.lit(0.99))))
+        .when(is_utf16, guess(F.col("byte_order"), F.least(0.5 + zero_share, F.lit(0.99))))
         .when(F.col("non_ascii") == 0, guess("ascii", 1.0))
         .when(valid_share > 0.5, guess("utf-8", valid_share * (1 - F.pow(0.1, "non_ascii"))))
         .otherwise(guess(F.col("charset"), F.col("confidence")))
     )
-    judged = files.join(_likeliest_code_pages(lines.where(~is_utf8(raw))), "file_id", "left")
+
+    def lines_of(chosen: Column) -> DataFrame:
+        return lookup(lines, files.where(chosen).select("file_id"), ["file_id"], "left_semi", max_entries=file_count)
+
+    byte_orders = _utf16_byte_orders(lines_of(marked.isNull() & is_utf16))
+    legacy = _likeliest_code_pages(lines_of(marked.isNull() & ~is_utf16).where(~is_utf8(raw)), code_pages)
+    judged = files.join(byte_orders, "file_id", "left").join(legacy, "file_id", "left")
     guesses = judged.select("file_id", best.alias("best")).select("file_id", "best.*")
     return guesses.withColumn("confidence", F.round("confidence", 4))
 
 
-def _utf16_byte_order(first_line: Column) -> Column:
-    """Only a file's first line is sure to start on a character, so its zero bytes tell the order."""
-    text = F.decode(first_line, "ISO-8859-1")
-    zeros_in_front = occurrences(F.regexp_replace(text, "(?s)(.).?", "$1"), "\0")
-    return F.when(2 * zeros_in_front > occurrences(text, "\0"), "utf-16be").otherwise("utf-16le")
+def _utf16_byte_orders(lines: DataFrame) -> DataFrame:
+    """Per file the ``byte_order``: big-endian if most of its zero bytes lie at even offsets."""
+    text = F.decode("raw_line", "ISO-8859-1")
+    at_even_places = occurrences(F.regexp_replace(text, "(?s)(.).?", "$1"), "\0")
+    lead = 2 * at_even_places - occurrences(text, "\0")
+    counted = lines.select("file_id", "line_no", lead.alias("lead"), (F.octet_length("raw_line") + 1).alias("length"))
+    placed = running_totals(counted, ["file_id"], ["line_no"], offset=F.col("length"))
+    even_lead = F.sum(F.col("lead") * (1 - 2 * (F.col("offset") % 2)))
+    return placed.groupBy("file_id").agg(F.when(even_lead > 0, "utf-16be").otherwise("utf-16le").alias("byte_order"))
 
 
-def _likeliest_code_pages(lines: DataFrame) -> DataFrame:
+def _likeliest_code_pages(lines: DataFrame, code_pages: Collection[str] | None) -> DataFrame:
     """Per file, the best legacy ``charset`` and its posterior probability as ``confidence``."""
     models = _byte_models(lines.sparkSession)
+    if code_pages is not None:
+        models = models.where(F.col("charset").isin(USUAL_CODE_PAGE, *code_pages))
     # Every two neighbouring bytes of which one is not ASCII; a file has at most 256 squared such pairs.
     text = F.concat(F.lit(" "), F.decode("raw_line", "ISO-8859-1"))
     pairs = F.regexp_extract_all(text, F.lit(r"(?s)(?=(.[\x80-\xFF]|[\x80-\xFF].))"), 1)
@@ -122,7 +141,7 @@ def _likeliest_code_pages(lines: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("byte") >= 0x80, F.col("count"))).alias("evidence"),
     )
 
-    advantage = F.when(F.col("charset") == _USUAL_CODE_PAGE, _USUAL_ADVANTAGE).otherwise(0)
+    advantage = F.when(F.col("charset") == USUAL_CODE_PAGE, _USUAL_ADVANTAGE).otherwise(0)
     score = F.col("score") * F.least(F.lit(1), _MAX_EVIDENCE / F.col("evidence")) + advantage
     best_language = scores.groupBy("file_id", "charset").agg(F.max(score).alias("score"), F.min("model").alias("model"))
     odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("file_id")))

@@ -7,8 +7,8 @@ and the first row sets its width. Facts about a file are aggregated and joined b
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,17 @@ from cloakroom.functions.encoding import decode_line, decode_windows_1252, is_as
 from cloakroom.functions.evaluation import computed_once
 from cloakroom.keys import LINE_KEY, REQUEST_KEY
 from cloakroom.operators.lookup import lookup
+from cloakroom.operators.tables import union_batches
 from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import TOKENIZE
+from cloakroom.session import local_table
+from cloakroom.sinks.text_files import TextSize, in_parts
 from cloakroom.storage import Location, checkpoint, checkpoint_counted
 
 RULE_LISTS = ("col_position", "tokengroup", "tokentemplate", "dtype")
 
+_AS_READ = "file_id bigint, problem string, charset string, confidence double"
+
 
 def profile_encodings(lines: DataFrame) -> DataFrame:
     """Per file, its size, its non-ASCII and invalid lines, and the ``encoding`` that follows from them."""
@@ -61,13 +66,18 @@ class Feeds:
     file_count: int
 
     @classmethod
-    def measure(cls, specs: DataFrame, lines: DataFrame, *, marks_removed: bool = False) -> Feeds:
-        """Work out the layout in one pass over the bytes; ``marks_removed`` if the reader dropped byte-order marks."""
+    def measure(cls, specs: DataFrame, lines: DataFrame, *, as_read: DataFrame | None = None) -> Feeds:
+        """Work out the layout in one pass over the bytes.
+
+        ``as_read`` is what a reader, which also dropped byte-order marks, says of each file: its ``problem``, its
+        ``charset`` and the ``confidence`` in that.
+        """
         file_count = specs.count()
-        if marks_removed:
-            files = specs.withColumn("first_line_no", F.lit(None).cast("bigint"))
-        else:
+        if as_read is None:
             files = specs.join(lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no")), "file_id", "left")
+            as_read = local_table(specs.sparkSession, [], _AS_READ)
+        else:
+            files = specs.withColumn("first_line_no", F.lit(None).cast("bigint"))
         known = files.select("file_id", "delimiter", "first_line_no")
         shapes = _shapes(lookup(lines, known, ["file_id"], "inner", max_entries=file_count))
         status = (
@@ -80,20 +90,16 @@ class Feeds:
         )
         layout = (
             specs.join(shapes, "file_id", "left")
+            .join(as_read, "file_id", "left")
             .withColumns({"rules": _bound_rules(), "pattern": delimiter_pattern(F.col("delimiter"))})
-            .withColumns({"status": status, "rows_in": F.coalesce("rows_in", F.lit(0))})
+            .withColumns({"status": F.coalesce("problem", status), "rows_in": F.coalesce("rows_in", F.lit(0))})
         )
-        return cls(lines, checkpoint(layout), file_count)
+        return cls(lines, checkpoint(layout.drop("problem")), file_count)
 
     def only(self, condition: Column) -> Feeds:
         """The files whose layout meets a condition."""
         return replace(self, layout=self.layout.where(condition))
 
-    def of(self, file_ids: Iterable[int]) -> Feeds:
-        """The given files; the lines of all others are not even read."""
-        chosen = F.col("file_id").isin(*file_ids)
-        return replace(self, lines=self.lines.where(chosen), layout=self.layout.where(chosen))
-
     def accepted(self) -> Feeds:
         return self.only(F.col("status") == "ok")
 
@@ -125,44 +131,60 @@ class Feeds:
             .dropna(subset="data")
         )
 
-    def tokenized(self, provider: TokenProvider, slots: int, scratch: Location) -> DataFrame:
+    def tokenized(self, provider: TokenProvider, slots: int, size: TextSize, scratch: Location) -> DataFrame:
         """The output ``line`` of each row, whether it is ``writable``, and the positions left ``unresolved``.
 
-        ``slots`` is the most rules that any file has. Only the sensitive values, kept meanwhile in ``scratch``,
-        travel to the provider and back; the lines themselves are shuffled once however many slots there are.
+        ``slots`` is the most rules that any file has, and ``size`` that of all files. Lines are taken apart once,
+        into ``scratch``, and only their sensitive values travel to the provider. The one shuffle of the lines
+        both brings them their tokens and cuts the result into the ordered parts of the outputs.
         """
-        values = scratch.pin(self.sensitive_values())
-        dictionary = provider.resolve(values.select(*REQUEST_KEY).distinct(), TOKENIZE)
+        rows = self.rows().withColumn("fields", computed_once(_padded_fields()))
+        apart = scratch.pin(rows.select(*LINE_KEY, "width", _stretches(slots).alias("stretches"), _requests()))
+        values = apart.select(*LINE_KEY, F.inline("requests")).dropna(subset="data")
+        dictionary, entries = scratch.pin_counted(provider.resolve(values.select(*REQUEST_KEY).distinct(), TOKENIZE))
+        tokens = lookup(values, dictionary, REQUEST_KEY, max_entries=entries).drop(*REQUEST_KEY)
 
         def by_slot(value: Column) -> Column:
             return F.array(*[F.max(F.when(F.col("slot") == slot, value)) for slot in range(max(slots, 1))])
 
-        tokens = lookup(values, dictionary, REQUEST_KEY).groupBy(LINE_KEY).agg(
+        pieces = in_parts(union_batches([apart.drop("requests"), tokens]), ["file_id", "line_no"], size)
+        whole = pieces.groupBy("file_id", "line_no").agg(
+            F.max("width").alias("width"),
+            F.max("stretches").alias("stretches"),
             by_slot(F.col("token")).alias("tokens"),
-            by_slot(F.when(F.col("token").isNull(), F.col("col_position"))).alias("unresolved"),
+            F.array_compact(by_slot(F.when(F.col("token").isNull(), F.col("col_position")))).alias("unresolved"),
         )
-        rows = replace(self, lines=self.lines.join(tokens, LINE_KEY, "left")).rows()
+        in_turn = [F.get(name, slot) for slot in range(slots + 1) for name in ("stretches", "tokens")]
         line = F.col("line")
         writable = (field_count(line, SEPARATOR) == F.col("width")) & ~has_line_break(line)
-        spliced = rows.withColumn("fields", _padded_fields()).withColumn("line", _spliced_line(slots))
+        spliced = whole.withColumn("line", F.concat_ws("", *in_turn))
         return spliced.select("file_id", "line_no", "line", writable.alias("writable"), "unresolved")
 
 
 def is_malformed() -> Column:
     """Whether a file of the layout cannot be read as a table, whatever its rules."""
-    return F.col("status").isin("undecodable", "too_wide")
+    return F.col("status").isin("bad_path", "bad_encoding", "unreadable", "undecodable", "too_wide")
+
+
+def _stretches(slots: int) -> Column:
+    """The output text before, between and after the ``fields`` that have a rule, separators included."""
+    positions = [F.lit(0), *[F.get("rules", slot)["col_position"] for slot in range(slots + 1)]]
+    stretches = []
+    for after, before in pairwise(positions):
+        untouched = F.slice("fields", after + 1, F.coalesce(before - 1, "width") - after)
+        joined = F.concat_ws(SEPARATOR, F.when(after > 0, ""), untouched, F.when(before.isNotNull(), ""))
+        stretches.append(F.when(after.isNotNull(), joined))
+    return F.array(*stretches)
+
+
+def _requests() -> Column:
+    """Each rule with its ``slot`` and the cleaned ``data`` of its field."""
 
+    def request(rule: Column, slot: Column) -> Column:
+        data = clean(F.get("fields", rule["col_position"] - 1), rule["dtype"])
+        return rule.dropFields("dtype", "rule_no", "verdict").withField("slot", slot).withField("data", data)
 
-def _spliced_line(slots: int) -> Column:
-    """The stretches of untouched ``fields`` with the ``tokens`` in between; a slot without a rule adds nothing."""
-    pieces, previous = [], F.lit(0)
-    for slot in range(slots):
-        position = F.get("rules", slot)["col_position"]
-        token = F.when(position.isNotNull(), F.coalesce(F.get("tokens", slot), F.lit("")))
-        pieces += [F.slice("fields", previous + 1, position - previous - 1), token]
-        previous = position
-    last = F.coalesce(F.array_max("col_position"), F.lit(0))
-    return F.concat_ws(SEPARATOR, *pieces, F.slice("fields", last + 1, F.col("width")))
+    return F.transform("rules", request).alias("requests")
 
 
 def _content() -> Column:
@@ -203,6 +225,7 @@ def _shapes(lines: DataFrame) -> DataFrame:
         _needs_fallback(),
         F.bool_or(F.col("raw_line").isNull()).alias("undecodable"),
         F.count("as_utf8").alias("rows_in"),
+        F.sum(F.octet_length("raw_line")).alias("byte_count"),
         F.bit_xor(F.xxhash64("line_no", "raw_line")).alias("checksum"),
         *[
             F.struct(F.min_by(count, row_no).alias("first"), F.max(count).alias("widest")).alias(count)

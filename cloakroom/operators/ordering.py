@@ -59,12 +59,20 @@ def number_rows(
     if max_rows is not None and max_rows <= task_rows(rows.sparkSession):
         window = Window.partitionBy(*within).orderBy(*order_by)
         return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
-    ordered = (
-        rows.repartitionByRange(*within, *order_by)
-        .sortWithinPartitions(*within, *order_by)
-        .withColumns({CHUNK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
-    )
-    return number_chunks(store(ordered), within, name).select(*rows.columns, name)
+    return number_chunks(store(_in_chunks(rows, [*within, *order_by])), within, name).select(*rows.columns, name)
+
+
+def running_totals(rows: DataFrame, within: Sequence[str], order_by: Sequence[str], **amounts: Column) -> DataFrame:
+    """Add each amount's total over the earlier rows of the row's group, for groups of any size."""
+    offsets = add_chunk_offsets(checkpoint(_in_chunks(rows, [*within, *order_by])), within, **amounts)
+    so_far = Window.partitionBy(*within, CHUNK).orderBy(POSITION)
+    totals = {name: F.col(name) + F.sum(amount).over(so_far) - amount for name, amount in amounts.items()}
+    return offsets.withColumns(totals).drop(CHUNK, POSITION)
+
+
+def _in_chunks(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return ordered.withColumns({CHUNK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
 
 
 def page(rows: DataFrame, order_by: Sequence[str], offset: int, size: int) -> DataFrame:

@@ -76,6 +76,16 @@ def symmetric_difference(left: DataFrame, right: DataFrame, left_only: str, righ
     return sides.withColumn("side", F.when(F.col("side") == 1, left_only).otherwise(right_only))
 
 
+def is_any_of(column: str, texts: Sequence[str]) -> Column:
+    """Like ``isin``, but as single comparisons: of a long list, Parquet's page indexes would use only the two ends."""
+
+    def either(tests: Sequence[str]) -> str:
+        half = len(tests) // 2
+        return f"({either(tests[:half])} OR {either(tests[half:])})" if half else tests[0]
+
+    return F.expr(either([f"`{column}` = CAST(X'{text.encode().hex()}' AS STRING)" for text in texts] or ["false"]))
+
+
 def changed_between(rows: DataFrame, column: str, start: datetime | None, end: datetime) -> DataFrame:
     """The rows dated from ``start``, if there is one, to ``end``, both included; undated rows are outside."""
     rows = rows.where(F.col(column) <= wall_time(end))

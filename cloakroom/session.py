@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 TASK_ROWS = "spark.cloakroom.taskRows"
-PLAIN_FILE_BYTES = "spark.cloakroom.plainFileBytes"
+SPLIT_BYTES = "spark.cloakroom.splitBytes"
 
 
 def get_session(app_name: str = "cloakroom") -> SparkSession:
@@ -26,9 +26,9 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
-def plain_file_bytes(spark: SparkSession) -> int:
-    """The largest text output that is written as one plain file rather than as a folder of parts."""
-    return int(spark.conf.get(PLAIN_FILE_BYTES, str(8 << 20)))
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a landed file one task reads."""
+    return int(spark.conf.get(SPLIT_BYTES, str(64 << 20)))
 
 
 @contextmanager
@@ -47,6 +47,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def without_constraints(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep Spark from inferring constraints, whose number can explode with the number of columns."""
+    return session_settings(spark, {"spark.sql.constraintPropagation.enabled": "false"})
+
+
 def local_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """Turn a few rows of configuration or totals into a table, without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cloakroom.session import concurrently, local_table
@@ -48,6 +49,9 @@ class StoredTable:
     def has(self, name: str) -> bool:
         return (self._version() / name).exists()
 
+    def write_count(self) -> int:
+        return len(self._version().children())
+
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``rows`` to the current version and return them as stored."""
         folder = self._version() / name
@@ -55,11 +59,12 @@ class StoredTable:
             return folder.read_table(self._schema)
         return publish_table(rows.select(*self._columns), folder)
 
-    def replace(self, rows: DataFrame, name: str) -> None:
-        """Make ``rows``, which may be derived from the current version, the next version."""
+    def replace(self, rows: DataFrame, name: str, check: Callable[[], object] = lambda: None) -> None:
+        """Make ``rows``, which may be derived from the current version, the next version, unless ``check`` raises."""
         if not self.has(name):
             with self._next_version(name) as folder:
                 rows.select(*self._columns).write.parquet(str(folder))
+                check()
 
     def merge(self, rows: DataFrame, name: str, label: str = "action") -> DataFrame:
         """Like :meth:`replace` for rows that carry a ``label`` column; returns them as stored, with their labels.
@@ -79,3 +84,35 @@ class StoredTable:
     def _next_version(self, name: str) -> Iterator[Location]:
         with self._version(ahead=1).publishing() as draft:
             yield draft / name
+
+
+class KeyedTable:
+    """A table with one row per key, whose changes are appended, so that each costs only its own size.
+
+    Readers take each key's latest change. After ``compact_after`` changes, those are folded into a new version.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: AnyPath, schema: str, keys: Sequence[str], compact_after: int = 200
+    ) -> None:
+        self._log = StoredTable(spark, path, f"{schema}, _present boolean, _turn int")
+        self._keys = keys
+        self._compact_after = compact_after
+
+    def read(self) -> DataFrame:
+        return self._latest().drop("_present", "_turn")
+
+    def has(self, name: str) -> bool:
+        return self._log.has(name)
+
+    def apply(self, changes: DataFrame, name: str, present: Column | None = None) -> None:
+        """Set the row of each key in ``changes``, or remove it unless ``present`` holds. A repeated name is ignored."""
+        turn = self._log.write_count()
+        marks = {"_present": F.lit(True if present is None else present), "_turn": F.lit(turn)}
+        self._log.append(changes.withColumns(marks), name)
+        if turn >= self._compact_after:
+            self._log.replace(self._latest().withColumn("_turn", F.lit(0)), f"up-to-{name}")
+
+    def _latest(self) -> DataFrame:
+        latest = self._log.read().groupBy(*self._keys).agg(F.max_by(F.struct("*"), "_turn").alias("_latest"))
+        return latest.select("_latest.*").where("_present")

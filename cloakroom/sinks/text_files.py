@@ -1,25 +1,30 @@
-"""Ordered text files under exact names.
+"""Ordered text outputs under exact names.
 
-An output of up to ``spark.cloakroom.plainFileBytes`` is a plain file. A larger one is a folder of that name,
-written by many tasks, whose parts in name order add up to the same bytes; a header is in the first part only.
+Whatever its size, an output is a folder of that name. Its ``part-*`` files in name order add up to the text, so many
+tasks can write it at once; a header is in the first part only, and an empty output has one empty part.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from contextlib import suppress
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.session import local_table, plain_file_bytes
+from cloakroom.functions.evaluation import batched
+from cloakroom.session import local_table
 from cloakroom.storage import Location
+from cloakroom.task_files import TaskFolder, spread
 
-_PART_BYTES = 128 << 20
+_MAX_PART_BYTES = 128 << 20
+_MIN_PART_LINES = 100
 # Spark numbers its part files with five digits, so only this many sort correctly by name.
 _MAX_PARTS = 100_000
+_NOTE = "_note"
 
 
 class TextSize(NamedTuple):
@@ -33,72 +38,98 @@ def text_size(line: Column) -> Column:
     return F.struct(F.count(line).alias("lines"), total.alias("bytes"))
 
 
-def text_sizes(lines: DataFrame, key: str) -> dict[int, TextSize]:
-    """The size of each output file, by the value of ``key``; only one row per file is collected."""
-    return {value: TextSize(*size) for value, size in lines.groupBy(key).agg(text_size(F.col("line"))).collect()}
+def in_parts(rows: DataFrame, order_by: Sequence[Column | str], size: TextSize | None = None) -> DataFrame:
+    """``rows`` in consecutive ranges of a part's size. Unless given, the ``size`` costs a pass over ``line``."""
+    size = size or TextSize(*rows.agg(text_size(F.col("line"))).first()[0])
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, size.lines // _MIN_PART_LINES + 1)
+    return rows.repartitionByRange(min(max(math.ceil(size.bytes / _MAX_PART_BYTES), busy), _MAX_PARTS), *order_by)
+
+
+def write_text_file(
+    lines: DataFrame,
+    target: Location,
+    order_by: Sequence[Column | str],
+    *,
+    header: str | None = None,
+    size: TextSize | None = None,
+) -> None:
+    """Write the ``line`` column, after a ``header`` if there is one, to a single output."""
+    headers = local_table(lines.sparkSession, [] if header is None else [{"line": header}], "line string")
+    order = ["_is_data", *order_by]
+    with target.publishing() as draft:
+        parts = in_parts(_headed(lines, headers), order, size)
+        parts.sortWithinPartitions(*order).select("line").write.text(str(draft))
 
 
 def write_text_files(
     lines: DataFrame,
     folder: Location,
-    names: Mapping[int, str],
+    names: DataFrame,
     *,
     key: str,
     order_by: Sequence[Column | str],
     header: str | None = None,
-    sizes: Mapping[int, TextSize] | None = None,
-) -> Mapping[int, TextSize]:
-    """Write the ``line`` column to one file per value of ``key``, all in one job, and return their sizes.
+    size: TextSize | None = None,
+) -> None:
+    """Write the ``line`` column to one output per value of ``key``, all in one job.
 
-    ``names`` maps each key to a path inside ``folder``; a key without lines still gets its file. Unless the
-    caller knows the ``sizes``, they cost an extra pass over ``lines``.
+    ``names`` gives each ``key`` its ``name``, a path inside ``folder``; one without lines still gets its output.
     """
-    if not names:
-        return {}
-    spark = lines.sparkSession
-    sizes = defaultdict(TextSize, text_sizes(lines, key) if sizes is None else sizes)
-
-    lines = lines.withColumn("_is_data", F.lit(True))
-    if header is not None:
-        headers = [{key: value, "line": header, "_is_data": False} for value in names]
-        header_rows = local_table(spark, headers, f"{key} bigint, line string, _is_data boolean")
-        lines = lines.unionByName(header_rows, allowMissingColumns=True)
-    lines = lines.select(key, F.struct("_is_data", *order_by).alias("_order"), "line")
-
-    total_bytes = sum(size.bytes for size in sizes.values())
-    tasks = min(max(math.ceil(total_bytes / _PART_BYTES), spark.sparkContext.defaultParallelism), _MAX_PARTS)
-    limit = plain_file_bytes(spark)
-    if large := [value for value, size in sizes.items() if size.bytes > limit]:
-        # The rows of a small file share one range key, so only large files are cut into parts.
-        lines = lines.repartitionByRange(tasks, key, F.when(F.col(key).isin(large), F.col("_order")))
-    else:
-        lines = lines.repartition(min(tasks, len(names)), key)
-
+    headers = names.select(key, F.lit(header).cast("string").alias("line")).dropna()
+    order = ["_is_data", *order_by]
     with folder.staging() as staging:
-        lines.sortWithinPartitions(key, "_order").drop("_order").write.partitionBy(key).text(str(staging))
-        for value, name in sorted(names.items()):
-            _publish(staging / f"{key}={value}", folder / name)
-    return sizes
+        stage_parts(in_parts(_headed(lines, headers), [key, *order], size), staging, key, order)
+        is_published = publish_parts(staging, key, F.col("name"), F.lit(staging.name))
+        if failures := spread(names, "name").where(~is_published).count():
+            raise FileExistsError(f"{failures} outputs could not be put in place under {folder}")
 
 
-def write_text_file(
-    lines: DataFrame, target: Location, order_by: Sequence[Column | str], *, header: str, size: TextSize | None = None
-) -> None:
-    """Write a ``header`` and the ``line`` column to a single output."""
-    write_text_files(
-        lines.withColumn("output", F.lit(0).cast("bigint")),
-        target.parent,
-        {0: target.name},
-        key="output",
-        order_by=order_by,
-        header=header,
-        sizes=None if size is None else {0: size},
-    )
-
-
-def _publish(written: Location, target: Location) -> None:
-    parts = written.children()
-    if not parts:
-        target.write_text("")
-    else:
-        (parts[0] if len(parts) == 1 else written).move_to(target)
+def write_small_files(rows: DataFrame, folder: Location, name: Column, text: Column) -> None:
+    """Write a plain control file per row, such as a trigger, into a folder that is not yet published."""
+    destination = TaskFolder(folder.uri)
+    files = spread(rows.select(name.alias("name"), text.alias("text")), "name")
+    files.foreach(lambda file: destination.write(file.name, [file.text.encode()]))
+
+
+def stage_parts(parts: DataFrame, staging: Location, key: str, order_by: Sequence[Column | str]) -> None:
+    """Write the ``line`` column of the result of :func:`in_parts`, without another shuffle, for later publishing."""
+    writer = parts.sortWithinPartitions(key, *order_by).select(key, "line").write.partitionBy(key)
+    # Nobody reads the staging folder meanwhile, so tasks may commit their own files, which they do in parallel.
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).text(str(staging / "parts"))
+
+
+def publish_parts(staging: Location, key: str, name: Column, note: Column) -> Column:
+    """When evaluated, renames the staged parts of a row's ``key`` to ``name``, beside ``staging``, with a ``note``.
+
+    Tells whether an output with this note is now there, so a retried task agrees with its first attempt. Nothing is
+    replaced, and a null name publishes nothing.
+    """
+    staged = F.concat(F.lit(f"{staging.name}/parts/{key}="), F.col(key).cast("string"))
+    return batched(partial(_publish, TaskFolder(staging.parent.uri)), "boolean")(staged, name, note)
+
+
+def output_note(folder: Location, name: Column) -> Column:
+    """The note of the output ``name``: null if nothing is there, and empty if something else is."""
+    return batched(partial(_note, TaskFolder(folder.uri)), "string")(name)
+
+
+def _headed(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Headers have a null ``_is_data``, which sorts first."""
+    return lines.withColumn("_is_data", F.lit(True)).unionByName(headers, allowMissingColumns=True)
+
+
+def _publish(folder: TaskFolder, staged: str, name: str | None, note: str) -> bool:
+    with suppress(OSError, ValueError):
+        if name and not folder.exists(name):
+            if not folder.parts(staged):
+                folder.write(f"{staged}/part-00000.txt", [])
+            folder.write(f"{staged}/{_NOTE}", [note.encode()])
+            folder.move(staged, name)
+    return _note(folder, name) == note
+
+
+def _note(folder: TaskFolder, name: str | None) -> str | None:
+    with suppress(OSError, ValueError):
+        if name and folder.exists(name):
+            return b"".join(folder.blocks(folder.parts(f"{name}/{_NOTE}"))).decode()
+    return None

@@ -1,81 +1,85 @@
-"""Landed text files as numbered raw lines, with every file split across tasks."""
+"""Landed text files as numbered lines, converted to UTF-8 where their character set is named or detected."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.functions.encoding import as_utf8, without_mark
+from cloakroom.operators.charsets import USUAL_CODE_PAGE, detect_charsets
 from cloakroom.operators.lookup import lookup
-from cloakroom.operators.ordering import CHUNK, POSITION, number_chunks
-from cloakroom.operators.tables import union_batches
-from cloakroom.session import local_table
-from cloakroom.storage import Location, strict_reader
-
-
-def read_lines(
-    files: Mapping[int, Location],
-    scratch: Location,
-    *,
-    encodings: Mapping[int, str] | None = None,
-    skip_empty: bool = False,
-) -> DataFrame:
-    """``file_id``, ``line_no`` and ``raw_line`` of the given files, from a snapshot kept in ``scratch``.
-
-    The snapshot fixes the line numbers and protects a run from a sender who replaces a file halfway. Files with
-    an entry in ``encodings`` are converted to UTF-8. With ``skip_empty``, empty lines are neither kept nor counted.
-    """
-    by_encoding: dict[str | None, dict[int, Location]] = defaultdict(dict, {None: {}})
-    for file_id, file in files.items():
-        by_encoding[(encodings or {}).get(file_id)][file_id] = file
-    scans = [scan_lines(scratch.spark, alike, encoding, skip_empty) for encoding, alike in by_encoding.items()]
-    snapshot = scratch.pin(union_batches(scans))
-    return number_chunks(snapshot, ["file_id"], "line_no").select("file_id", "line_no", "raw_line")
-
-
-def scan_lines(
-    spark: SparkSession, files: Mapping[int, Location], encoding: str | None = None, skip_empty: bool = False
-) -> DataFrame:
-    """``file_id`` and ``raw_line`` of each line, with the ``CHUNK`` and ``POSITION`` that give its place.
-
-    Only LF ends a line, and Spark's reader drops a UTF-8 byte-order mark that opens a file. An absent file has
-    no lines. Splits may differ between evaluations, so store the result before relying on places.
-    """
-    parts = [(file_id, part) for file_id, file in files.items() for part in file.parts()]
-    # Spark uses its encoding option only to turn lineSep into bytes, and Latin-1 can spell any bytes.
-    reader = strict_reader(spark, "value string").option("encoding", "ISO-8859-1")
-    text = reader.text(sorted({part.literal for _, part in parts}), lineSep=_line_feed(encoding).decode("latin-1"))
-    raw = F.col("value").cast("binary")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        (_as_utf8(raw, encoding) if encoding else raw).alias("raw_line"),
-    )
-    if skip_empty:
-        lines = lines.where(F.col("raw_line").isNull() | ~F.col("raw_line").isin(b"", b"\r"))
-    placed = lines.withColumn(POSITION, F.monotonically_increasing_id())
-
-    owners = [{"path": part.uri, "file_id": file_id} for file_id, part in parts]
-    owned = lookup(placed, local_table(spark, owners, "path string, file_id bigint"), ["path"], max_entries=len(owners))
-    return owned.select("file_id", "raw_line", F.struct("path", "start").alias(CHUNK), POSITION)
-
+from cloakroom.operators.ordering import POSITION, number_chunks
+from cloakroom.sources.lines import DETECT, ListedFiles
+from cloakroom.storage import Location
 
-def _line_feed(encoding: str | None) -> bytes:
-    if encoding and "".encode(encoding):
-        raise ValueError(f"name the encoding {encoding!r} without its byte-order mark, as in 'utf-16le'")
-    return "\n".encode(encoding or "utf-8")
+# Files in these need no conversion: they are read as UTF-8, or wholly as Windows-1252 if any line is not valid.
+_READ_AS_THEY_ARE = ("ascii", "utf-8", USUAL_CODE_PAGE)
 
 
-def _as_utf8(raw: Column, encoding: str) -> Column:
-    """Convert from any encoding that Python knows, dropping a byte-order mark; an invalid line becomes null."""
+@dataclass(frozen=True)
+class Landing:
+    """A snapshot of files, which fixes their line numbers and is safe from a sender who replaces one.
 
-    def convert(line: bytes) -> bytes | None:
-        try:
-            return line.decode(encoding).removeprefix("\N{BYTE ORDER MARK}").encode()
-        except UnicodeError:
-            return None
+    ``lines`` has ``file_id``, ``line_no`` and ``raw_line``, which is null if it is not valid in the file's encoding.
+    ``files`` has each ``file_id`` with any ``problem`` in reading it, its ``charset`` and the ``confidence`` in that.
+    """
 
-    return F.arrow_udf(lambda lines: pa.array(map(convert, lines.to_pylist()), lines.type), "binary")(raw)
+    lines: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def read(
+        cls,
+        listed: ListedFiles,
+        scratch: Location,
+        *,
+        skip_empty: bool = False,
+        code_pages: Collection[str] | None = None,
+    ) -> Landing:
+        """With ``skip_empty``, empty lines are neither kept nor counted. Detection considers only ``code_pages``."""
+        declared = {"charset": F.nullif("encoding", F.lit(DETECT)), "confidence": F.lit(None).cast("double")}
+        listed = replace(listed, files=listed.files.withColumns(declared))
+        if DETECT in listed.encodings:
+            listed = _with_detected(listed, scratch, code_pages)
+
+        raw, offset = F.col("raw_line"), F.col("offset")
+        lines = _converted(listed.scan(), listed).withColumn("raw_line", without_mark(raw, offset == 0))
+        if skip_empty:
+            lines = lines.where(raw.isNull() | ~raw.isin(b"", b"\r"))
+        snapshot = scratch.pin(lines.withColumn(POSITION, F.monotonically_increasing_id()))
+
+        failed = snapshot.where(offset.isNull()).select("file_id", F.lit("unreadable").alias("failure")).distinct()
+        problem = F.coalesce("problem", "failure").alias("problem")
+        files = listed.files.join(failed, "file_id", "left").select("file_id", problem, "charset", "confidence")
+        return cls(number_chunks(snapshot, ["file_id"], "line_no").select("file_id", "line_no", "raw_line"), files)
+
+
+def _converted(lines: DataFrame, listed: ListedFiles) -> DataFrame:
+    if not listed.encodings:
+        return lines
+    described = lookup(lines, listed.files.select("file_id", "encoding"), ["file_id"], max_entries=listed.count)
+    return described.withColumn("raw_line", as_utf8(F.col("raw_line"), F.col("encoding"), listed.encodings))
+
+
+def _with_detected(listed: ListedFiles, scratch: Location, code_pages: Collection[str] | None) -> ListedFiles:
+    """Replace the encoding ``detect`` by a guess, or by Windows-1252 if an 8-bit guess cannot decode every line."""
+    charset, is_unknown = F.col("charset"), F.col("encoding").eqNullSafe(DETECT)
+    unknown = listed.files.where(is_unknown).drop("charset", "confidence")
+    raw = scratch.pin(replace(listed, files=unknown).scan().dropna().withColumnRenamed("offset", "line_no"))
+    guesses = unknown.join(detect_charsets(raw, code_pages), "file_id", "left").withColumn("encoding", charset)
+    guessed = ListedFiles.store(listed.folder, guesses, scratch)
+
+    eight_bit = frozenset(name for name in guessed.encodings if len("\n".encode(name)) == 1)
+    trial = _converted(raw, replace(guessed, encodings=eight_bit - {"ascii", USUAL_CODE_PAGE}))
+    refuted = trial.where(F.col("raw_line").isNull()).select("file_id", F.lit(True).alias("refuted")).distinct()
+    settled = guessed.files.join(refuted, "file_id", "left").withColumns(
+        {
+            "charset": F.when(F.col("refuted"), USUAL_CODE_PAGE).otherwise(charset),
+            "confidence": F.when(F.col("refuted"), 0.0).otherwise(F.col("confidence")),
+        }
+    )
+    detected = settled.withColumn("encoding", F.when(~charset.isin(*_READ_AS_THEY_ARE), charset)).drop("refuted")
+    return ListedFiles.store(listed.folder, listed.files.where(~is_unknown).unionByName(detected), scratch)

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cloakroom.storage import AnyPath, Location
 
 _TOKEN_ATTRIBUTES = "token string, tokengroup string, issuer string, status string, created_on date, revision int"
+_FILE_SPEC = (
+    "file_id bigint, filename string, input_path string, output_path string, delimiter string, "
+    "col_position array<int>, tokengroup array<string>, tokentemplate array<string>, dtype array<string>"
+)
 
 SCHEMAS = {
-    "feed_specs": (
-        "file_id bigint, filename string, input_path string, output_path string, delimiter string, "
-        "col_position array<int>, tokengroup array<string>, tokentemplate array<string>, dtype array<string>"
-    ),
+    "feed_specs": _FILE_SPEC,
     "feed_lines": "file_id bigint, line_no bigint, raw_line binary",
+    "branch_specs": _FILE_SPEC,
+    "branch_blocks": "file_id bigint, block_no bigint, raw_bytes binary",
     "party_intake": (
         "record_id bigint, party_id bigint, source string, sent_at timestamp_ntz, full_name string, "
         "ssn string, licence_no string, remarks string"

@@ -64,7 +64,7 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The path as Spark spells it in ``_metadata.file_path``."""
+        """The absolute, escaped form of the path, with its file system."""
         return self._path_class(self._fs.makeQualified(self._path).toString()).toUri().toString()
 
     def exists(self) -> bool:
@@ -77,10 +77,6 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
-    def parts(self) -> list[Location]:
-        """The physical files behind a text file: itself, or the ordered parts of a folder of that name."""
-        return [self] if self._fs.isFile(self._path) else self.children()
-
     def make_folder(self) -> None:
         if not self.exists():
             self._fs.mkdirs(self._path)
@@ -92,13 +88,10 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def read_bytes(self, limit: int | None = None) -> bytes:
-        with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-
     def read_text(self) -> str:
         """The content of a small control file."""
-        return self.read_bytes().decode()
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         """Create a small control file, which appears whole or not at all."""
@@ -111,12 +104,18 @@ class Location:
 
     @contextmanager
     def staging(self) -> Iterator[Location]:
-        """A new hidden folder inside this one; whatever is still in it at the end is removed."""
+        """A new hidden folder inside this one; whatever is still in it at the end is removed.
+
+        It may hold clear values, so the JVM also removes it on its way out, as when this process is killed.
+        """
         folder = self / f"_staging-{uuid.uuid4().hex}"
+        folder.make_folder()
+        self._fs.deleteOnExit(folder._path)
         try:
             yield folder
         finally:
-            folder._fs.delete(folder._path, True)
+            self._fs.delete(folder._path, True)
+            self._fs.cancelDeleteOnExit(folder._path)
 
     @contextmanager
     def publishing(self) -> Iterator[Location]:
@@ -137,6 +136,11 @@ class Location:
         rows.write.parquet(str(table))
         return table.read_table(rows.schema)
 
+    def pin_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """:meth:`pin`, along with the number of rows."""
+        counted, totals = observed(rows, F.count("*").alias("rows"))
+        return self.pin(counted), totals.get["rows"]
+
 
 AnyPath = str | PathLike | Location
 
@@ -170,6 +174,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block ``rows`` are computed once, and keep their partitions; a lost one is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def observed(rows: DataFrame, *totals: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned rows also compute ``totals``, which saves a second pass."""
     observation = Observation()

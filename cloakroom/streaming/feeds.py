@@ -8,12 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.jobs.feeds import landed_files, tokenize_landed_files
 from cloakroom.providers.base import TokenProvider
-from cloakroom.session import local_table
 from cloakroom.sinks.tables import StoredTable
-from cloakroom.storage import AnyPath, checkpoint_counted
-from cloakroom.streaming.runner import Runner, file_stream
-
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from cloakroom.storage import AnyPath, shared_folder
+from cloakroom.streaming.runner import Runner
 
 
 def watch_landing(
@@ -26,21 +23,21 @@ def watch_landing(
 ) -> StreamingQuery:
     """Tokenize each configured file once it appears under ``input_dir``, and append its report to ``statuses``.
 
-    Files must appear whole, by a rename. The stream carries only their paths; the batch job reads the content,
-    so a large file is still split across tasks. A failed file gets its status and the stream goes on.
+    Files must appear whole, by a rename. In each increment, tasks look for the files that have no status yet; Spark's
+    file source would list the whole folder instead, and overlook a name that starts with ``_`` or ``.``. A large
+    file is still split across tasks. A failed file gets its status and the stream goes on.
     """
     spark = specs.sparkSession
-    expected = [{"file_id": file_id, "path": file.uri} for file_id, file in landed_files(specs, input_dir).items()]
-    located = specs.join(local_table(spark, expected, "file_id bigint, path string"), "file_id")
-    listing = file_stream(spark, input_dir, "binaryFile", _LISTING_SCHEMA)
 
-    def write(paths: DataFrame, name: str) -> None:
+    def write(_: DataFrame, name: str) -> None:
         if statuses.has(name):
             return
-        # A large file may land as a folder of parts.
-        files = paths.select(F.explode(F.array("path", F.regexp_replace("path", "/[^/]*$", ""))).alias("path"))
-        arrived, count = checkpoint_counted(located.join(files, "path", "left_semi").drop("path"))
-        if count:
-            statuses.append(tokenize_landed_files(arrived, input_dir, output_dir, provider, check=False).report, name)
-
-    return runner.start(listing.select(F.col("_metadata.file_path").alias("path")), write)
+        awaited = specs.join(statuses.read(), "file_id", "left_anti")
+        with shared_folder(spark).staging() as scratch:
+            present = landed_files(awaited, input_dir, scratch).files.where(~F.col("problem").eqNullSafe("missing"))
+            if not present.isEmpty():
+                arrived = specs.join(present, "file_id", "left_semi")
+                run = tokenize_landed_files(arrived, input_dir, output_dir, provider, check=False)
+                statuses.append(run.report, name)
+
+    return runner.start(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1), write)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cloakroom.session import PLAIN_FILE_BYTES, TASK_ROWS, session_settings
+from cloakroom.session import SPLIT_BYTES, TASK_ROWS, session_settings
 from tests.awkward import write_awkward_tables
 from tests.support import Tables
 
@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,7 +62,7 @@ def crowded(spark: SparkSession) -> Iterator[None]:
     """Limits so low that a handful of rows takes the paths meant for very large data."""
     limits = {
         TASK_ROWS: "4",
-        PLAIN_FILE_BYTES: "64",
+        SPLIT_BYTES: "97",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -10,10 +10,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark import cloudpickle
+from pyspark import Accumulator, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cloakroom.jobs.feeds import FeedRun
 from cloakroom.providers import ServiceProvider, StandInService
 from cloakroom.session import local_table
 from cloakroom.sources.tables import SCHEMAS
@@ -29,8 +30,8 @@ class Tables:
     def __init__(self, folder: Path) -> None:
         self.folder = str(folder)
         self._duckdb = duckdb.connect()
-        for name in SCHEMAS:
-            self._duckdb.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        for path in folder.glob("*.parquet"):
+            self._duckdb.read_parquet(str(path)).create_view(path.stem)
 
     def sql(self, statement: str) -> list[tuple]:
         return self._duckdb.sql(statement).fetchall()
@@ -87,12 +88,30 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 
 def content(path: object) -> str:
-    """The text of an output, whether it is a plain file or a folder of parts."""
+    """The text of an output's parts, or of a plain control file."""
     path = Path(str(path))
     parts = sorted(path.glob("part-*")) if path.is_dir() else [path]
     return b"".join(part.read_bytes() for part in parts).decode()
 
 
+def failures(run: FeedRun) -> dict[int, str]:
+    """The status of each file that is not ``ok``."""
+    return dict(run.report.where("status != 'ok'").select("file_id", "status").collect())
+
+
+def counting_scans(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many of them have been read so far."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    plain = rows.toDF(*[f"c{place}" for place in range(len(rows.columns))])
+    return plain.mapInArrow(count, plain.schema).toDF(*rows.columns), read
+
+
 def plan(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,6 +9,7 @@ import pytest
 from cloakroom.jobs.deliveries import rebuild_deliveries, split_writable_pairs
 from cloakroom.jobs.export import Export, Step
 from cloakroom.jobs.ledger import Ledger, RunSuperseded
+from cloakroom.operators.tables import is_any_of
 from cloakroom.plans.common import RULES
 from cloakroom.providers import ServiceProvider, VaultProvider
 from cloakroom.rules import Rule
@@ -176,3 +177,50 @@ def test_a_pair_is_either_written_or_quarantined(spark, tmp_path):
     quarantine = split_writable_pairs(rows, RULES, vault(spark, ENTRIES), tmp_path / "out")
     assert content(tmp_path / "out/writable") == " 2 \x01y\n"
     assert quarantine.select("tokenised_data", "actual_data").collect() == [("bad", "a\nb")]
+
+
+def changes(spark, **days):
+    rows = [(row, token, None, datetime(2026, 1, day)) for row, (token, day) in enumerate(days.items())]
+    return table(spark, "id int, ssn string, licence_no string, changed timestamp_ntz", rows)
+
+
+def test_importing_a_ledger_hides_no_earlier_change(spark, export, tmp_path):
+    (tmp_path / "old.csv").write_text('ssn\n"y"\n')
+    export.ledger.import_csv({"ssn": tmp_path / "old.csv"}, MONDAY)
+    assert export.run_changes(changes(spark, z=4, y=4), TUESDAY, "changed").tokens().collect() == [("ssn", "z")]
+
+
+def test_exports_go_on_from_the_imported_history_and_not_from_a_backfill(spark, export, tmp_path):
+    (tmp_path / "runs.csv").write_text("2025-12-01 02:00:00,5\r\n2026-01-03 00:00:00,0\r\n")
+    for _ in range(2):
+        export.ledger.import_history(tmp_path / "runs.csv")
+    rows, first, third = changes(spark, x=1, y=2, z=4), datetime(2026, 1, 1), datetime(2026, 1, 3)
+    assert export.run_changes(rows, MONDAY, "changed", first, first).tokens().collect() == [("ssn", "x")]
+    assert export.run_changes(rows, TUESDAY, "changed").tokens().collect() == [("ssn", "z")]
+    assert sorted(export.ledger.history().collect()) == [
+        (1, "imported", datetime(2025, 12, 1, 2), 5, None),
+        (2, "imported", third, 0, None),
+        (3, "backfill", MONDAY, 1, first),
+        (4, "regular", TUESDAY, 1, third),
+    ]
+
+
+def test_a_damaged_history_is_not_imported(export, tmp_path):
+    (tmp_path / "runs.csv").write_text("2025-12-01 02:00:00,5\n2025-13-01 02:00:00,5\n")
+    with pytest.raises(Exception, match="malformed run history in line 2"):
+        export.ledger.import_history(tmp_path / "runs.csv")
+    assert export.ledger.covered_until() is None
+
+
+def test_a_small_increment_reads_a_small_part_of_the_ledger(spark, export):
+    tokens = spark.range(1_000_000, numPartitions=1).selectExpr("'ssn' AS domain", "string(xxhash64(id)) AS token")
+    export.ledger.import_tokens(tokens, MONDAY)
+    ends = tokens.selectExpr("min(token)", "max(token)").first()
+    arrived = table(spark, "token string", zip([*ends, *[f"new {number}" for number in range(200)]]))
+    delivered = replace(export, max_source_rows=101)._delivered_among(arrived)
+    assert sorted(row.token for row in delivered.collect()) == list(ends)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        probed = export.ledger.tokens().where(is_any_of("token", [row.token for row in arrived.collect()]))
+        probed.collect()
+    scan = probed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000

@@ -1,18 +1,25 @@
 """Jobs over real landed files. Their content, the broken parts included, is made up for the tests."""
 
+import gzip
+
 import pytest
+from pyspark.sql import functions as F
 
+from cloakroom.jobs import feeds as feed_jobs
 from cloakroom.jobs.classifier import train_column_classifier
-from cloakroom.jobs.feeds import FeedsFailed, load_landed_files, tokenize_landed_files, transcode_files
+from cloakroom.jobs.feeds import (
+    FeedsFailed,
+    load_landed_files,
+    open_landed_files,
+    tokenize_landed_files,
+    transcode_files,
+)
 from cloakroom.operators.column_traits import describe_columns
 from cloakroom.operators.feeds import Feeds
 from cloakroom.providers import ServiceProvider, VaultProvider
-from cloakroom.session import session_settings
-from cloakroom.sinks import text_files
-from cloakroom.sources.landing import read_lines
 from cloakroom.sources.tables import SCHEMAS
 from cloakroom.storage import Location, checkpoint_counted
-from tests.support import STAND_IN, RecordingService, bag, content, feed_specs, land, table
+from tests.support import STAND_IN, RecordingService, bag, content, failures, feed_specs, land, table
 
 
 def test_a_run_publishes_good_files_and_reports_on_all(spark, tmp_path):
@@ -28,7 +35,7 @@ def test_a_run_publishes_good_files_and_reports_on_all(spark, tmp_path):
     with pytest.raises(FeedsFailed) as failure:
         tokenize_landed_files(feed_specs(spark, [*files, "absent"]), tmp_path / "in", tmp_path / "out", STAND_IN)
 
-    assert sorted(failure.value.run.report.collect()) == [
+    assert sorted(file[:6] for file in failure.value.run.report.collect()) == [
         (0, "utf8", 5, 2, "ok", 5),
         (1, "legacy", 2, 2, "ok", 2),
         (2, "blank", 2, 2, "ok", 2),
@@ -47,8 +54,7 @@ def test_a_run_publishes_good_files_and_reports_on_all(spark, tmp_path):
 
 def test_one_large_file_is_shared_among_tasks_and_keeps_its_order(spark, crowded, tmp_path):
     land(tmp_path / "in", {"a": b"".join(b"%d|%d\n" % (row, row % 2) for row in range(500))})
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        tokenize_landed_files(feed_specs(spark, "a"), tmp_path / "in", tmp_path / "out", STAND_IN)
+    tokenize_landed_files(feed_specs(spark, "a"), tmp_path / "in", tmp_path / "out", STAND_IN)
     assert len(list(tmp_path.glob("out/a/part-*"))) > 1
     assert content(tmp_path / "out/a") == "".join(f"{row}\x01{'73'[row % 2]}\n" for row in range(500))
 
@@ -66,15 +72,14 @@ def test_every_field_of_a_wide_file_can_have_a_rule(spark, tmp_path):
 def test_a_restart_finishes_the_rest_and_notices_changed_input(spark, tmp_path, monkeypatch):
     land(tmp_path / "in", {"a": b"a|1\n", "b": b"b|2\n", "c": b"c|3\n"})
     folders, specs = (tmp_path / "in", tmp_path / "out"), feed_specs(spark, "abc")
-    publish = text_files._publish
+    publish = feed_jobs._publish_complete
 
-    def stop_at_the_third(written, target):
-        if target.name == "c":
-            raise InterruptedError
-        publish(written, target)
+    def stop_before_the_third(files, *arguments):
+        publish(files.where("filename != 'c'"), *arguments).collect()
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(text_files, "_publish", stop_at_the_third)
+        patch.setattr(feed_jobs, "_publish_complete", stop_before_the_third)
         tokenize_landed_files(specs, *folders, STAND_IN)
 
     land(tmp_path / "in", {"b": b"b|4\n"})
@@ -90,14 +95,16 @@ def test_a_file_that_lost_a_row_is_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Feeds, "tokenized", lambda *arguments: tokenized(*arguments).where("line_no = 1"))
     land(tmp_path / "in", {"a": b"a|1\n", "b": b"b|2\nb|3\n"})
     run = tokenize_landed_files(feed_specs(spark, "ab"), tmp_path / "in", tmp_path / "out", STAND_IN, check=False)
-    assert run.failed == {1: "row_count_mismatch"}
+    assert failures(run) == {1: "row_count_mismatch"}
     assert (tmp_path / "out/a").exists() and not (tmp_path / "out/b").exists()
 
 
 def test_a_value_without_a_token_is_emptied_and_counted(spark, tmp_path):
     vault = table(spark, "tokengroup string, token string, original_value string", [("ssn", " t ", "1")])
     land(tmp_path / "in", {"a": b"a|1\nb|2\nc|2\nd|-\n"})
-    tokenize_landed_files(feed_specs(spark, "a"), tmp_path / "in", tmp_path / "out", VaultProvider(vault))
+    for _ in ("first run", "restart"):
+        with pytest.raises(FeedsFailed, match="without a token: 2"):
+            tokenize_landed_files(feed_specs(spark, "a"), tmp_path / "in", tmp_path / "out", VaultProvider(vault))
     assert content(tmp_path / "out/a") == "a\x01 t \nb\x01\nc\x01\nd\x01\n"
     assert spark.read.parquet(str(tmp_path / "out/_runs/000001/unresolved")).collect() == [(0, 2, 2)]
 
@@ -110,7 +117,7 @@ def test_other_encodings_are_named_or_detected(spark, tmp_path):
     encodings = table(spark, "file_id bigint, encoding string", enumerate(["utf-16le", "detect"] * 2))
     specs = feed_specs(spark, files).join(encodings, "file_id")
     run = tokenize_landed_files(specs, tmp_path / "in", tmp_path / "out", STAND_IN, check=False)
-    assert run.failed == {2: "undecodable"}
+    assert failures(run) == {2: "undecodable"}
     expected = "Анна Смирнова, заявление принято\x013\nждёт проверки\x019\n"
     assert content(tmp_path / "out/wide") == content(tmp_path / "out/guessed") == expected
 
@@ -121,13 +128,32 @@ def test_specs_that_name_the_same_output_are_both_published(spark, tmp_path):
     assert content(tmp_path / "out/a") == content(tmp_path / "out/a.1") == "a\x013\n"
 
 
-def test_lines_are_numbered_exactly_when_a_file_is_split_across_tasks(spark, tmp_path):
-    lines = [b"\xff\r" * (number % 5) for number in range(300)]
-    land(tmp_path, {"odd [name] %20*": b"".join(line + b"\n" for line in lines)})
-    folder = Location(spark, tmp_path)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
-        numbered = read_lines({7: folder / "odd [name] %20*"}, folder / "scratch")
-    assert bag(numbered) == bag((7, line_no, line) for line_no, line in enumerate(lines, 1))
+@pytest.mark.parametrize("encoding", [None, "utf-16-le", "utf-16-be", "utf-16", "utf-32-be", "cp1253", "shift_jis"])
+def test_lines_are_exact_wherever_parts_and_splits_end(spark, crowded, tmp_path, encoding):
+    # The wide forms of these characters hold the byte of a line feed, even across two neighbours.
+    word = {"cp1253": "λέξη", "shift_jis": "ソ表ポ"}.get(encoding, "\u0a05\u0100\u0a05\ufeff😊")
+    lines = [f"{word}\r" * (number % 5) for number in range(300)]
+    data = "".join(f"{line}\n" for line in lines).encode(encoding or "utf-8")
+    land(tmp_path / "odd [name] %20*", {f"part-{at:06}": data[at : at + 333] for at in range(0, len(data), 333)})
+    specs = feed_specs(spark, ["odd [name] %20*"]).withColumn("encoding", F.lit(encoding).cast("string"))
+    numbered = open_landed_files(specs, tmp_path, Location(spark, tmp_path / "scratch")).lines
+    assert bag(numbered) == bag((0, line_no, line.encode()) for line_no, line in enumerate(lines, 1))
+
+
+def test_no_name_encoding_or_damage_of_one_file_touches_another(spark, tmp_path):
+    packed = gzip.compress(b"x|1\n")
+    good = dict.fromkeys(["_x.dat", ".hidden", "a:b", "plain.gz"], b"x|1\n") | {"packed.gz": packed}
+    land(tmp_path / "in", good | {"cut.gz": packed[:-9], "odd_encoding": b"x|1\n", "odd_output": b"x|1\n"})
+    specs = feed_specs(spark, [*good, "cut.gz", "odd_encoding", "odd_output", "../in/a:b"]).withColumns(
+        {
+            "encoding": F.when(F.col("filename") == "odd_encoding", "no-such-encoding"),
+            "output_path": F.when(F.col("filename") == "odd_output", "../protected/").otherwise(""),
+        }
+    )
+    run = tokenize_landed_files(specs, tmp_path / "in", tmp_path / "out", STAND_IN, check=False)
+    assert failures(run) == {5: "unreadable", 6: "bad_encoding", 7: "bad_path", 8: "bad_path"}
+    assert {content(tmp_path / "out" / name) for name in good} == {"x\x013\n"}
+    assert not (tmp_path / "protected").exists()
 
 
 def test_loading_keeps_values_verbatim_and_lists_rejected_files(spark, tmp_path):

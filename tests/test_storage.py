@@ -1,14 +1,17 @@
 """Publishing, stored tables and ordered text files."""
 
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cloakroom.sinks.tables import StoredTable
-from cloakroom.sinks.text_files import write_text_files
+from cloakroom.sinks.text_files import write_text_file, write_text_files
 from cloakroom.storage import Location, shared_folder
-from tests.support import bag, content
+from tests.support import bag, content, table
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
@@ -62,12 +65,33 @@ def test_a_failed_replacement_leaves_the_old_version_current(spark, tmp_path):
     assert stored.read().collect() == [(1,)]
 
 
-def test_small_outputs_are_plain_files_and_large_ones_ordered_parts(spark, crowded, tmp_path):
+@pytest.mark.parametrize("count", [0, 1, 9000])
+def test_an_output_has_the_same_layout_at_every_size(spark, tmp_path, count):
+    lines = spark.range(count).repartition(5).selectExpr("id", "rpad(id, 1000, ' ') AS line")
+    write_text_file(lines, Location(spark, tmp_path / "out.txt"), ["id"])
+    parts = list((tmp_path / "out.txt").glob("part-*"))
+    assert parts and (len(parts) > 1) == (count > 1)
+    assert content(tmp_path / "out.txt") == "".join(f"{number:<1000}\n" for number in range(count))
+
+
+def test_many_outputs_are_written_in_one_job_and_never_replaced(spark, tmp_path):
     lines = spark.range(403).repartition(5).selectExpr("id", "id div 400 AS file", "concat(' ', id, '\"') AS line")
-    names = {0: "large.txt", 1: "deep/small.txt", 2: "empty.txt"}
-    sizes = write_text_files(lines, Location(spark, tmp_path), names, key="file", order_by=["id"], header="head")
-    assert [sizes[file].lines for file in names] == [400, 3, 0]
+    names = table(spark, "file bigint, name string", enumerate(["large.txt", "deep/small.txt", "empty.txt"]))
+    write_text_files(lines, Location(spark, tmp_path), names, key="file", order_by=["id"], header="head")
     assert len(list((tmp_path / "large.txt").glob("part-*"))) > 1
+    with pytest.raises(FileExistsError):
+        write_text_files(lines, Location(spark, tmp_path), names, key="file", order_by=["id"])
     assert content(tmp_path / "large.txt") == "head\n" + "".join(f' {number}"\n' for number in range(400))
-    assert (tmp_path / "deep/small.txt").read_text() == 'head\n 400"\n 401"\n 402"\n'
-    assert (tmp_path / "empty.txt").read_text() == "head\n"
+    assert content(tmp_path / "deep/small.txt") == 'head\n 400"\n 401"\n 402"\n'
+    assert content(tmp_path / "empty.txt") == "head\n"
+
+
+def test_a_killed_job_leaves_no_staged_values_behind(tmp_path):
+    job = (
+        "import os, sys; from cloakroom.session import get_session; from cloakroom.storage import Location\n"
+        "with Location(get_session(), sys.argv[1]).staging() as scratch:\n"
+        "    (scratch / 'values').write_text('clear'); print('staged', flush=True); os.kill(os.getpid(), 9)"
+    )
+    # The output is read to its end, which comes when the job's JVM has exited too.
+    ended = subprocess.run([sys.executable, "-c", job, tmp_path], capture_output=True, cwd=Path(__file__).parents[1])
+    assert b"staged" in ended.stdout and list(tmp_path.iterdir()) == []
