@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.operators.service_log import daily_health
-from cloakroom.sinks.tables import StoredTable
+from cloakroom.sinks.tables import KeyedTable
+from cloakroom.storage import AnyPath
 from cloakroom.streaming.runner import Runner
 
-ORPHAN_SCHEMA = "token string, side string, arrivals bigint"
-HEALTH_SCHEMA = (
+_ORPHAN_SCHEMA = "token string, side string, arrivals bigint"
+_HEALTH_SCHEMA = (
     "call_day date, direction string, call_count bigint, retries bigint, unauthorized bigint, "
     "other_failures bigint, mean_latency_ms double, max_latency_ms int"
 )
 
 
-def track_orphans(master: DataFrame, vault: DataFrame, orphans: StoredTable, runner: Runner) -> StreamingQuery:
+def orphan_table(spark: SparkSession, path: AnyPath) -> KeyedTable:
+    return KeyedTable(spark, path, _ORPHAN_SCHEMA, ["token"])
+
+
+def health_table(spark: SparkSession, path: AnyPath) -> KeyedTable:
+    return KeyedTable(spark, path, _HEALTH_SCHEMA, ["call_day", "direction"])
+
+
+def track_orphans(master: DataFrame, vault: DataFrame, orphans: KeyedTable, runner: Runner) -> StreamingQuery:
     """Keep in ``orphans`` the tokens that only one of two streams has brought; a matched token leaves for good."""
     arrivals = master.dropna().select("token", F.lit(True).alias("in_master"))
     arrivals = arrivals.unionByName(vault.select("token", F.lit(False).alias("in_master")).dropna())
     side = F.when(F.bool_and("in_master"), "master_only").when(~F.bool_or("in_master"), "vault_only")
     tokens = arrivals.groupBy("token").agg(side.alias("side"), F.count("*").alias("arrivals"))
-    return runner.upsert(tokens, orphans, ["token"], keep=F.col("side").isNotNull())
+    return runner.upsert(tokens, orphans, keep=F.col("side").isNotNull())
 
 
-def track_service_health(calls: DataFrame, health: StoredTable, runner: Runner) -> StreamingQuery:
+def track_service_health(calls: DataFrame, health: KeyedTable, runner: Runner) -> StreamingQuery:
     """Keep the daily figures in ``health`` current; a late call corrects its own day."""
-    return runner.upsert(daily_health(calls), health, ["call_day", "direction"])
+    return runner.upsert(daily_health(calls), health)

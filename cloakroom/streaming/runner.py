@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.session import session_settings
-from cloakroom.sinks.tables import StoredTable
+from cloakroom.sinks.tables import KeyedTable
 from cloakroom.sources.tables import SCHEMAS
-from cloakroom.storage import AnyPath, Location, shared_folder
+from cloakroom.storage import AnyPath, Location
 
 # State grows with the number of tokens, so unless the session says otherwise it is kept on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -73,16 +73,18 @@ class Runner:
         with session_settings(spark, settings):
             return writer.start()
 
-    def upsert(
-        self, totals: DataFrame, table: StoredTable, keys: Sequence[str], keep: Column | None = None
-    ) -> StreamingQuery:
+    def upsert(self, totals: DataFrame, table: KeyedTable, keep: Column | None = None) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate, or to those of its rows for which ``keep`` holds."""
 
         def write(changes: DataFrame, name: str) -> None:
-            # Even a replayed increment is computed in full, since that is what advances the stream's state.
-            with shared_folder(totals.sparkSession).staging() as scratch:
-                changes = scratch.pin(changes)
-                untouched = table.read().join(changes, list(keys), "left_anti")
-                table.replace(untouched.unionByName(changes if keep is None else changes.where(keep)), name)
+            if table.has(name):
+                advance_state(changes)
+            else:
+                table.apply(changes, name, keep)
 
         return self.start(totals, write)
+
+
+def advance_state(replayed: DataFrame) -> None:
+    """An increment that was already written must still be computed, since that is what updates the stream's state."""
+    replayed.write.format("noop").mode("append").save()

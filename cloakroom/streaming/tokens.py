@@ -14,7 +14,7 @@ from cloakroom.jobs.export import Export
 from cloakroom.keys import DOMAIN_TOKEN
 from cloakroom.operators.tables import stack_tokens
 from cloakroom.sinks.tables import StoredTable
-from cloakroom.streaming.runner import Runner
+from cloakroom.streaming.runner import Runner, advance_state
 
 TOKEN_SCHEMA = "domain string, token string"
 
@@ -30,8 +30,7 @@ def emit_new_tokens(rows: DataFrame, columns: Sequence[str], output: StoredTable
 
     def write(changed: DataFrame, name: str) -> None:
         if output.has(name):
-            # The rows are there, but the replay must still run to bring the stream's state up to date.
-            changed.write.format("noop").mode("append").save()
+            advance_state(changed)
         else:
             output.append(changed.where("is_new"), name)
 

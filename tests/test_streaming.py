@@ -5,16 +5,17 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cloakroom.jobs.export import Export
 from cloakroom.jobs.feeds import REPORT_SCHEMA
 from cloakroom.jobs.ledger import Ledger
 from cloakroom.plans.common import DOMAINS, RULES, SSN
 from cloakroom.providers import ServiceProvider, VaultProvider
-from cloakroom.sinks.tables import StoredTable
+from cloakroom.sinks.tables import KeyedTable, StoredTable
 from cloakroom.streaming.feeds import watch_landing
 from cloakroom.streaming.intake import tokenize_arrivals
-from cloakroom.streaming.monitors import HEALTH_SCHEMA, ORPHAN_SCHEMA, track_orphans, track_service_health
+from cloakroom.streaming.monitors import health_table, orphan_table, track_orphans, track_service_health
 from cloakroom.streaming.runner import Runner, table_stream
 from cloakroom.streaming.tokens import TOKEN_SCHEMA, emit_new_tokens, export_continuously
 from tests.support import STAND_IN, RecordingService, bag, content, feed_specs, land, table
@@ -87,7 +88,7 @@ def test_resent_records_are_dropped_and_misses_listed(spark, tmp_path, arrive, r
 
 
 def test_a_matched_token_leaves_the_orphans_for_good(spark, tmp_path, arrive, run):
-    orphans = StoredTable(spark, tmp_path / "out", ORPHAN_SCHEMA)
+    orphans = orphan_table(spark, tmp_path / "out")
 
     def after(in_master, in_vault, crash):
         master = arrive("master_tokens", "token string", zip(in_master)).select("token")
@@ -100,7 +101,7 @@ def test_a_matched_token_leaves_the_orphans_for_good(spark, tmp_path, arrive, ru
 
 
 def test_a_late_call_corrects_its_own_day(spark, tmp_path, arrive, run):
-    health = StoredTable(spark, tmp_path / "out", HEALTH_SCHEMA)
+    health = health_table(spark, tmp_path / "out")
     schema = "sent_at timestamp_ntz, direction string, attempt int, http_status int, latency_ms int"
     old, new = datetime(2020, 1, 1, 23, 59), datetime(2025, 1, 1)
     for rows in ([(old, "in", 1, 401, 10), (new, "in", 1, None, None)], [(old, "in", 2, 200, 15)]):
@@ -125,3 +126,26 @@ def test_each_landed_file_is_tokenized_once_and_a_bad_one_stops_nothing(spark, t
     assert bag(statuses.read().select("filename", "status")) == bag([("a", "ok"), ("bad", "bad_rule"), ("b 2", "ok")])
     assert (content(tmp_path / "out/a"), content(tmp_path / "out/b 2")) == ("x\x013\n" * 2, "y\x019\nz\x019\n")
     assert service.asked("data") == ["1", "2"]
+
+
+def test_a_stream_reads_files_of_any_name_and_goes_past_bad_specs(spark, tmp_path, run):
+    names = ["_x.dat", "a:b", "plain.gz", "../outside"]
+    land(tmp_path / "in", dict.fromkeys(names, b"x|1\n"))
+    statuses = StoredTable(spark, tmp_path / "statuses", REPORT_SCHEMA)
+    job = feed_specs(spark, names), tmp_path / "in", tmp_path / "out", STAND_IN, statuses
+    run(lambda runner: watch_landing(*job, runner))
+    assert [file.status for file in sorted(statuses.read().collect())] == ["ok", "ok", "ok", "bad_path"]
+    assert {content(tmp_path / "out" / name) for name in names[:3]} == {"x\x013\n"}
+
+
+def test_a_change_writes_only_itself_until_the_table_is_compacted(spark, tmp_path):
+    squares = KeyedTable(spark, tmp_path, "id bigint, value bigint", ["id"], compact_after=3)
+    squares.apply(spark.range(1000).selectExpr("id", "id * id AS value"), "all")
+    for value in (1, 2):
+        squares.apply(table(spark, "id bigint, value bigint", [(7, value)]), f"set-{value}")
+    assert spark.read.parquet(str(tmp_path / "v*/*")).count() == 1002
+
+    squares.apply(table(spark, "id bigint, value bigint", [(8, None)]), "drop", present=F.col("value").isNotNull())
+    assert spark.read.parquet(str(tmp_path / "v000001/*")).count() == 999
+    squares.apply(table(spark, "id bigint, value bigint", [(9, 0)]), "later")
+    assert sorted(squares.read().where("id BETWEEN 6 AND 9").collect()) == [(6, 36), (7, 2), (9, 0)]
