@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import token_text
 from cloakroom.operators.audits import stray_clear_values
+from cloakroom.operators.free_text import SSN_MENTION, replace_mentions
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.tables import stack_tokens
 from cloakroom.operators.tokenize import (
     CLEAR_SUFFIX,
     TOKEN_SUFFIX,
+    Answers,
     attach_answers,
     coverage,
     replace_in_place,
@@ -26,7 +28,6 @@ from cloakroom.operators.tokenize import (
 )
 from cloakroom.providers import TokenProvider, VaultProvider
 from cloakroom.rules import DETOKENIZE, TOKENIZE, Direction, Rule, check_rules
-from cloakroom.session import concurrently
 from cloakroom.sinks.tables import publish_table
 from cloakroom.storage import AnyPath, Location, observed, shared_folder
 
@@ -64,6 +65,23 @@ def detokenize_into(rows: DataFrame, rules: Sequence[Rule], provider: TokenProvi
     return _translate_into(rows, rules, provider, DETOKENIZE, path, in_place=False)
 
 
+def tokenize_mentions_into(
+    rows: DataFrame, rule: Rule, provider: TokenProvider, path: AnyPath, pattern: str = SSN_MENTION
+) -> DataFrame:
+    """Store ``rows`` with a token for each match of ``pattern`` in the rule's free text, counted in ``replaced``.
+
+    Nothing is published if a mention gets no token or the number of rows changes.
+    """
+    check_rules([rule], rows.columns)
+    target = Location(rows.sparkSession, path)
+    with shared_folder(target.spark).staging() as scratch, target.publishing() as draft:
+        result, totals = observed(replace_mentions(rows, rule, provider, pattern, scratch), F.count("*").alias("rows"))
+        result.write.parquet(str(draft))
+        if totals.get["rows"] != (rows_in := rows.count()):
+            raise RowCountChanged(f"{rows_in} rows were read but {totals.get['rows']} came out")
+    return target.read_table(result.schema)
+
+
 def retokenize_into(
     rows: DataFrame, rules: Sequence[Rule], old: TokenProvider, new: TokenProvider, output_dir: AnyPath
 ) -> TableRun:
@@ -124,21 +142,22 @@ def _translate_into(
     in_place: bool,
     misses_as: str | None = None,
 ) -> TableRun:
-    """Counts are taken during the write, so the provider is asked only once, and checked before publishing."""
+    """The table is scanned twice. Counts are taken during the write, and checked before publishing."""
     suffix = TOKEN_SUFFIX if in_place else CLEAR_SUFFIX
-    result, totals = observed(
-        attach_answers(rows, rules, provider, direction, suffix),
-        F.count("*").alias("_rows"),
-        *coverage(rules, direction, suffix),
-    )
-    if misses_as:
-        result = result.withColumn(misses_as, unanswered(rules, direction, suffix))
-    if in_place:
-        result = replace_in_place(result, rules)
-
     target = Location(rows.sparkSession, path)
-    with target.publishing() as draft:
-        rows_in, _ = concurrently(rows.sparkSession, rows.count, lambda: result.write.parquet(str(draft)))
+    with shared_folder(target.spark).staging() as scratch, target.publishing() as draft:
+        if provider.answers_in_place:
+            answered, rows_in = attach_answers(rows, rules, provider, direction, suffix), rows.count()
+        else:
+            answers = Answers.gather(rows, rules, provider, direction, scratch)
+            answered, rows_in = answers.attach(rows, rules, direction, suffix), answers.table_rows
+        result, totals = observed(answered, F.count("*").alias("_rows"), *coverage(rules, direction, suffix))
+        if misses_as:
+            result = result.withColumn(misses_as, unanswered(rules, direction, suffix))
+        if in_place:
+            result = replace_in_place(result, rules)
+        result.write.parquet(str(draft))
+
         counts = totals.get
         if counts["_rows"] != rows_in:
             raise RowCountChanged(f"{rows_in} rows were read but {counts['_rows']} came out")

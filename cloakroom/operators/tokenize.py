@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import clean, token_text
 from cloakroom.functions.evaluation import computed_once
-from cloakroom.operators.lookup import find_hot_keys, lookup, probe
+from cloakroom.functions.names import columns_of, named
+from cloakroom.operators.lookup import find_hot_keys, heavy_hashes, lookup, probe
 from cloakroom.operators.tables import distinct_tokens
 from cloakroom.providers.base import TokenProvider, under_rule
 from cloakroom.rules import DETOKENIZE, TOKENIZE, Direction, Rule, check_rules
+from cloakroom.session import task_rows
+from cloakroom.storage import Location, observed
 
 TOKEN_SUFFIX = "_token"
 CLEAR_SUFFIX = "_detoken"
@@ -20,10 +24,61 @@ CLEAR_SUFFIX = "_detoken"
 
 def question(rule: Rule, direction: Direction) -> Column:
     """What a provider is asked about a row: its cleaned value, or its token untouched."""
-    value = F.col(rule.column)
+    value = named(rule.column)
     return clean(value, rule.dtype) if direction == TOKENIZE else token_text(value)
 
 
+@dataclass(frozen=True)
+class Answers:
+    """A provider's answers for a table: per rule a dictionary, its number of entries and its heavy keys."""
+
+    dictionaries: Sequence[DataFrame]
+    entries: Sequence[int | None]
+    hot_keys: Sequence[Sequence[int]]
+    table_rows: int | None = None
+
+    @classmethod
+    def gather(
+        cls, rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider, direction: Direction, scratch: Location
+    ) -> Answers:
+        """Ask about all columns after one scan, which also counts the rows and finds the heavy keys exactly."""
+        check_rules(rules, rows.columns)
+        asked, key_no = F.col(direction.question), F.col("key_no")
+        questions = F.posexplode(F.array(*[question(rule, direction) for rule in rules]))
+        counts = rows.select(questions.alias("key_no", direction.question)).groupBy(asked, key_no).count()
+        stacked = counts.withColumn("domain", F.get(F.lit([rule.column for rule in rules]), key_no))
+        answered, totals = observed(
+            resolve_stacked(stacked, rules, provider, direction),
+            F.array(*[F.count_if(key_no == number) for number in range(len(rules))]).alias("entries"),
+            F.sum("count").alias("values"),
+        )
+        stored = scratch.pin(answered)
+        table_rows, limit = (totals.get["values"] or 0) // len(rules), task_rows(rows.sparkSession)
+        hashed = stored.withColumn("hash", F.xxhash64(asked))
+        hot_keys = heavy_hashes(hashed, len(rules), limit // 2) if table_rows > limit else [()] * len(rules)
+        dictionaries = [stored.where(key_no == number).select(asked, direction.answer) for number in range(len(rules))]
+        return cls(dictionaries, totals.get["entries"], hot_keys, table_rows)
+
+    @classmethod
+    def planned(cls, rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider, direction: Direction) -> Answers:
+        """Dictionaries that are part of the plan, so that no clear value is stored; a service costs a scan per rule."""
+        questions = [question(rule, direction) for rule in rules]
+        dictionaries = [
+            provider.dictionary(rows.select(computed_once(asked).alias(direction.question)), rule, direction)
+            for rule, asked in zip(rules, questions)
+        ]
+        return cls(dictionaries, [None] * len(rules), find_hot_keys(probe(rows), *[[asked] for asked in questions]))
+
+    def attach(self, rows: DataFrame, rules: Sequence[Rule], direction: Direction, suffix: str) -> DataFrame:
+        _check_names_free(rows, rules, suffix)
+        result = rows
+        for rule, dictionary, entries, hot in zip(rules, self.dictionaries, self.entries, self.hot_keys):
+            keyed = result.withColumn("_question", question(rule, direction))
+            dictionary = dictionary.toDF("_question", rule.column + suffix)
+            result = lookup(keyed, dictionary, ["_question"], hot_keys=hot, max_entries=entries)
+        return result.select(*columns_of(rows), *[named(rule.column + suffix) for rule in rules])
+
+
 def attach_answers(
     rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider, direction: Direction, suffix: str
 ) -> DataFrame:
@@ -32,26 +87,22 @@ def attach_answers(
     The provider hears of each distinct value of a column once, and never of a null.
     """
     check_rules(rules, rows.columns)
+    if not provider.answers_in_place:
+        return Answers.planned(rows, rules, provider, direction).attach(rows, rules, direction, suffix)
+    _check_names_free(rows, rules, suffix)
+    for rule in rules:
+        rows = _answer_in_place(rows, rule, provider, direction).toDF(*rows.columns, rule.column + suffix)
+    return rows
+
+
+def _check_names_free(rows: DataFrame, rules: Sequence[Rule], suffix: str) -> None:
     if taken := [rule.column + suffix for rule in rules if rule.column + suffix in rows.columns]:
         raise ValueError(f"the table already has columns named {taken}")
-    if provider.answers_in_place:
-        for rule in rules:
-            rows = _answer_in_place(rows, rule, provider, direction).toDF(*rows.columns, rule.column + suffix)
-        return rows
-
-    questions = [question(rule, direction) for rule in rules]
-    hot_keys = find_hot_keys(probe(rows), *[[asked] for asked in questions])
-    result = rows
-    for rule, asked, hot in zip(rules, questions, hot_keys):
-        dictionary = provider.dictionary(rows.select(computed_once(asked).alias(direction.question)), rule, direction)
-        keyed = result.withColumn("_question", asked)
-        result = lookup(keyed, dictionary.toDF("_question", rule.column + suffix), ["_question"], hot_keys=hot)
-    return result.select(*rows.columns, *[rule.column + suffix for rule in rules])
 
 
 def _answer_in_place(rows: DataFrame, rule: Rule, provider: TokenProvider, direction: Direction) -> DataFrame:
     """Let every row be its own request, under column names that cannot clash with a request's."""
-    carried = [F.col(column).alias(f"_{place}") for place, column in enumerate(rows.columns)]
+    carried = [column.alias(f"_{place}") for place, column in enumerate(columns_of(rows))]
     requests = under_rule(rows.select(*carried, question(rule, direction).alias(direction.question)), rule)
     return provider.resolve(requests, direction).select(*requests.columns[: len(carried)], direction.answer)
 
@@ -59,12 +110,12 @@ def _answer_in_place(rows: DataFrame, rule: Rule, provider: TokenProvider, direc
 def replace_in_place(answered: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Move each ``<column>_token`` into the name and place of its column."""
     answers = {rule.column: rule.column + TOKEN_SUFFIX for rule in rules}
-    return answered.withColumns({column: F.col(answer) for column, answer in answers.items()}).drop(*answers.values())
+    return answered.withColumns({column: named(answer) for column, answer in answers.items()}).drop(*answers.values())
 
 
 def unanswered(rules: Sequence[Rule], direction: Direction, suffix: str) -> Column:
     """How many of a row's values were asked about and got no answer."""
-    misses = [question(rule, direction).isNotNull() & F.col(rule.column + suffix).isNull() for rule in rules]
+    misses = [question(rule, direction).isNotNull() & named(rule.column + suffix).isNull() for rule in rules]
     return sum((miss.cast("int") for miss in misses), F.lit(0))
 
 
@@ -72,7 +123,7 @@ def coverage(rules: Sequence[Rule], direction: Direction, suffix: str) -> list[C
     """Aggregates, named after each rule's column, of its values ``asked`` about and those ``answered``."""
     return [
         F.struct(
-            F.count(question(rule, direction)).alias("asked"), F.count(rule.column + suffix).alias("answered")
+            F.count(question(rule, direction)).alias("asked"), F.count(named(rule.column + suffix)).alias("answered")
         ).alias(rule.column)
         for rule in rules
     ]
@@ -119,5 +170,7 @@ def token_migration(rows: DataFrame, rules: Sequence[Rule], old: TokenProvider,
     values = resolve_stacked(tokens, rules, old, DETOKENIZE).select(
         "domain", F.col("token").alias("old_token"), clean(F.col("data"), rule_setting(rules, "dtype")).alias("data")
     )
-    moved = resolve_stacked(values, rules, new, TOKENIZE)
+    # Tokens without a value would all be the same request and meet in one task, so each gets a group of its own.
+    group = F.when(F.col("data").isNull(), F.col("old_token")).otherwise(F.col("tokengroup"))
+    moved = new.resolve(with_groups(values, rules).withColumn("tokengroup", group), TOKENIZE)
     return moved.select("domain", "old_token", F.col("token").alias("new_token"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import clean
-from cloakroom.jobs.tables import tokenize_into
+from cloakroom.jobs.tables import tokenize_into, tokenize_mentions_into
 from cloakroom.operators import audits
 from cloakroom.operators.parties import match_parties
 from cloakroom.operators.service_log import request_batches
@@ -44,6 +46,13 @@ def tokenize_table_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize_into(_intake(spark, data_dir), RULES, provider, target, misses_as="unresolved").table
 
 
+def tokenize_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remarks with a token in place of every ssn that they quote, and the number replaced."""
+    remarks = _intake(spark, data_dir).select("record_id", "remarks")
+    provider, target = ServiceProvider(StandInService()), work_folder(spark, "remarks")
+    return tokenize_mentions_into(remarks, replace(SSN, column="remarks"), provider, target)
+
+
 def tokenize_format_preserving(
     spark: SparkSession, data_dir: str, key: bytes = TEST_KEY, tweak: bytes = b"ssn"
 ) -> DataFrame:

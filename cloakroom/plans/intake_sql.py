@@ -55,3 +55,19 @@ SELECT record_id, coalesce(len(s.holders), 0) AS ssn_parties, coalesce(len(l.hol
        matched_party_id = party_id AS agrees
 FROM records LEFT JOIN by_ssn s USING (ssn) LEFT JOIN by_licence l USING (licence_no)
 """
+
+# DuckDB has no look-behind, so each step takes the text up to a mention and goes on after it.
+_NEXT_MENTION = "(?s)^(|.*?[^0-9])([0-9]{9}|[0-9]{3}-[0-9]{2}-[0-9]{4})(|[^0-9].*)$"
+
+REMARKS_WITH_STAND_IN_TOKENS = f"""
+WITH RECURSIVE steps AS (
+    SELECT record_id, '' AS done, remarks AS rest, 0 AS replaced FROM party_intake
+    UNION ALL
+    SELECT record_id, done || found.before || {stand_in_token("replace(found.mention, '-', '')", "'ssn'")},
+           found.after, replaced + 1
+    FROM (SELECT *, regexp_extract(rest, '{_NEXT_MENTION}', ['before', 'mention', 'after']) AS found FROM steps)
+    WHERE found.mention <> ''
+)
+SELECT record_id, done || rest AS remarks, replaced FROM steps
+WHERE rest IS NULL OR NOT regexp_matches(rest, '{_NEXT_MENTION}')
+"""

@@ -4,6 +4,7 @@ from cloakroom.providers.base import TokenProvider
 from cloakroom.providers.client import ServiceError, TokenService
 from cloakroom.providers.https import HttpsTokenService
 from cloakroom.providers.keyed import CipherProvider, DigestProvider
+from cloakroom.providers.remembering import RememberingProvider
 from cloakroom.providers.service import ServiceProvider
 from cloakroom.providers.standin import StandInService
 from cloakroom.providers.vault import VaultProvider
@@ -12,6 +13,7 @@ __all__ = [
     "CipherProvider",
     "DigestProvider",
     "HttpsTokenService",
+    "RememberingProvider",
     "ServiceError",
     "ServiceProvider",
     "StandInService",

@@ -26,10 +26,13 @@ class TokenService(Protocol):
 class ServiceClient:
     """Keeps one credential for as long as the service accepts it, and pairs answers with questions."""
 
-    def __init__(self, service: TokenService, direction: Direction, expired_message: str) -> None:
+    def __init__(
+        self, service: TokenService, direction: Direction, expired_message: str, ok_status: str = "ok"
+    ) -> None:
         self._service = service
         self._direction = direction
         self._expired_message = expired_message
+        self._ok_status = ok_status
         self._credential: str | None = None
 
     def ask(self, items: list[dict[str, str | None]]) -> list[str | None]:
@@ -46,7 +49,8 @@ class ServiceClient:
         # Position is all that ties an answer to its question, so a gap would misassign every later token.
         if len(replies) != len(items):
             raise ServiceError(f"the token service answered {len(replies)} of {len(items)} items")
-        answers = (None if reply.get("status") == "error" else reply.get(self._direction.answer) for reply in replies)
+        member = self._direction.answer
+        answers = (reply.get(member) if reply.get("status") == self._ok_status else None for reply in replies)
         return [None if answer is None else str(answer) for answer in answers]
 
     def _send(self, body: str) -> str:

@@ -20,16 +20,18 @@ class ServiceProvider(TokenProvider):
     """Asks a service from within Spark tasks, at most ``batch_items`` values per call.
 
     A 401 whose body contains ``expired_message`` is resent once with a new credential. Any other failure
-    fails the task, which Spark then retries. ``callers`` fixes how many tasks share one set of requests.
+    fails the task, which Spark then retries. ``callers`` fixes how many tasks share one set of requests. An item
+    counts as answered only if its status is ``ok_status``.
     """
 
     service: TokenService
     batch_items: int = BATCH_ITEMS
     callers: int | None = None
     expired_message: str = "expired"
+    ok_status: str = "ok"
 
     def resolve(self, requests: DataFrame, direction: Direction) -> DataFrame:
-        client = ServiceClient(self.service, direction, self.expired_message)
+        client = ServiceClient(self.service, direction, self.expired_message, self.ok_status)
         members = [direction.question, "tokengroup", "tokentemplate"]
         batch_items = self.batch_items
 

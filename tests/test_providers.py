@@ -6,6 +6,8 @@ import io
 import json
 import subprocess
 import sys
+from dataclasses import replace
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
@@ -14,13 +16,22 @@ from hypothesis import strategies as st
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import functions as F
 
-from cloakroom.jobs.tables import RowCountChanged, detokenize_into, repair_untokenized, retokenize_into, tokenize_into
+from cloakroom.jobs.tables import (
+    RowCountChanged,
+    detokenize_into,
+    repair_untokenized,
+    retokenize_into,
+    tokenize_into,
+    tokenize_mentions_into,
+)
+from cloakroom.operators.free_text import MentionsWithoutToken
 from cloakroom.operators.tokenize import detokenize, tokenize
 from cloakroom.plans.common import LICENCE, SSN
 from cloakroom.providers import (
     CipherProvider,
     DigestProvider,
     HttpsTokenService,
+    RememberingProvider,
     ServiceError,
     ServiceProvider,
     StandInService,
@@ -29,8 +40,8 @@ from cloakroom.providers import (
     https,
 )
 from cloakroom.providers.client import ServiceClient
-from cloakroom.rules import TOKENIZE, Rule
-from tests.support import STAND_IN, RecordingService, bag, plan, table
+from cloakroom.rules import DETOKENIZE, TOKENIZE, Rule
+from tests.support import STAND_IN, RecordingService, bag, counting_scans, plan, table
 
 VAULT_SCHEMA = "tokengroup string, token string, original_value string"
 EXPIRED = (401, '{"message": "credential expired"}')
@@ -245,3 +256,39 @@ def test_keyed_providers_need_no_shuffle_and_keep_the_key_out_of_the_plan(spark)
 def test_digest_tokens_are_hmacs(spark, key):
     tokenized = tokenize(table(spark, "ssn string", [("\xe9",), (None,)]), [SSN], DigestProvider(key))
     assert bag(tokenized) == bag([(hmac.new(key, "ssn\0\xe9".encode(), hashlib.sha256).hexdigest()[:32],), (None,)])
+
+
+def test_twelve_rules_cost_two_scans_whatever_the_columns_are_called(spark, crowded, tmp_path):
+    names = [f"id.{place}" for place in range(12)]
+    rows, read = counting_scans(spark.range(60).selectExpr("id AS `a.b`", *[f"string(id % 2) AS `{n}`" for n in names]))
+    run = tokenize_into(rows, [replace(SSN, column=name) for name in names], STAND_IN, tmp_path / "out")
+    assert read.value == 2 * 60
+    assert bag(run.table) == bag((row, *["73"[row % 2]] * 12) for row in range(60))
+    assert tokenize(rows, [replace(SSN, column="id.0")], STAND_IN).where("`a.b` = 1").first()[:3] == (1, "3", "1")
+
+
+def test_stored_answers_are_not_asked_for_again(spark, tmp_path):
+    service = RecordingService(tmp_path / "calls")
+    provider = RememberingProvider(ServiceProvider(service), tmp_path / "answers")
+    for attempt, values in enumerate(["12", "12", "123"]):
+        run = tokenize_into(table(spark, "ssn string", zip(values)), [SSN], provider, tmp_path / f"out-{attempt}")
+    assert service.asked("data") == ["1", "2", "3"]
+    assert sorted(run.table.collect()) == [("1",), ("3",), ("9",)]
+
+
+@pytest.mark.parametrize(("status", "answer"), [("failed", None), (None, None), ("ok", None), ("Succeed", "N/A")])
+def test_only_the_success_status_counts_as_an_answer(status, answer):
+    service = SimpleNamespace(authorize=str, call=lambda *_: (200, json.dumps([{"status": status, "data": "N/A"}])))
+    assert ServiceClient(service, DETOKENIZE, "expired", ok_status="Succeed").ask([{"token": "t"}]) == [answer]
+
+
+def test_mentions_get_the_tokens_of_their_numbers(spark, tmp_path):
+    rule, untouched = replace(SSN, column="note"), "1900123456 90-012-3456 ９００１２３４５６"
+    notes = table(spark, "note string", zip(["900123456\nid:900-12-3456.", "000000001"] * 2 + [untouched, "", None]))
+    expected = [("805193774\nid:805193774.", 2), ("377777777", 1)] * 2 + [(untouched, 0), ("", 0), (None, 0)]
+    assert bag(tokenize_mentions_into(notes, rule, STAND_IN, tmp_path / "out")) == bag(expected)
+
+    vault = table(spark, "tokengroup string, token string, original_value string", [("ssn", "t", "000000001")])
+    with pytest.raises(MentionsWithoutToken, match="^1 values mentioned in note got no token$"):
+        tokenize_mentions_into(notes, rule, VaultProvider(vault), tmp_path / "refused")
+    assert not (tmp_path / "refused").exists()
