@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cloakroom.functions.names import columns_of, quoted
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.tables import sole_per_key
 
@@ -49,7 +50,7 @@ class Comparison:
         vault = vault.drop(*audit_columns)
         if keep_nulls:
             return cls(master.dropna(subset=key), vault.dropna(subset=key), key, excluded)
-        return cls(master.dropna(), vault, key, excluded)
+        return cls(master.dropna(subset=list(map(quoted, master.columns))), vault, key, excluded)
 
     @property
     def same_columns(self) -> bool:
@@ -79,13 +80,25 @@ class Comparison:
             .agg(F.count("*").alias(f"{side}_rows"), F.first(F.struct("*")).alias(side))
             for side in SIDES
         )
+        return self._with_outcomes(master, vault)
+
+    def outline(self) -> DataFrame:
+        """Like :meth:`by_key` with one shuffle per side instead of two, but a key with several rows counts 2."""
+        least, greatest = F.min(F.struct("*")), F.max(F.struct("*"))
+        count = F.when(least == greatest, 1).otherwise(2)
+        master, vault = (
+            self.rows(side).groupBy(self.key).agg(count.alias(f"{side}_rows"), least.alias(side)) for side in SIDES
+        )
+        return self._with_outcomes(master, vault)
+
+    def _with_outcomes(self, master: DataFrame, vault: DataFrame) -> DataFrame:
         outcome = (
             F.when(F.col("vault_rows") == 0, "master_only")
             .when(F.col("master_rows") == 0, "vault_only")
             .when(F.greatest("master_rows", "vault_rows") > 1, "ambiguous")
         )
         if self.same_columns:
-            outcome = outcome.when(self._differing() != "", "different").otherwise("equal")
+            outcome = outcome.when(self.differing() != "", "different").otherwise("equal")
         else:
             outcome = outcome.otherwise("not_compared")
         both = master.join(vault, self.key, "full").fillna(0, ["master_rows", "vault_rows"])
@@ -129,7 +142,7 @@ class Comparison:
         others = [column for column in self.master.columns if column != self.key]
         values = [F.col(side)[column].alias(f"{side}_{column}") for side in ("vault", "master") for column in others]
         rows = self.paired() if paired is None else paired
-        return rows.select(self.key, *values, self._differing().alias("differing")).where(F.col("differing") != "")
+        return rows.select(self.key, *values, self.differing().alias("differing")).where(F.col("differing") != "")
 
     def comparability(self) -> DataFrame:
         """One row that tells whether the shared keys pair one to one and the columns agree."""
@@ -147,16 +160,17 @@ class Comparison:
 
     def _by_presence(self, side: str, how: str) -> DataFrame:
         rows, other = (self.master, self.vault) if side == "master" else (self.vault, self.master)
-        return lookup(rows, other.select(self.key).distinct(), [self.key], how).select(*rows.columns).distinct()
+        return lookup(rows, other.select(self.key).distinct(), [self.key], how).select(*columns_of(rows)).distinct()
 
-    def _differing(self) -> Column:
+    def differing(self) -> Column:
+        """The names of the compared columns in which the structs ``master`` and ``vault`` differ."""
         compared = [column for column in self.master.columns if column not in (self.key, *self.excluded)]
         return F.concat_ws(",", *[F.when(~_matches(column), column) for column in compared])
 
 
 def sole_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys that have exactly one distinct row, with that row as the struct ``name``."""
-    return sole_per_key(rows, keys, F.struct(*rows.columns), name).where(F.col(name).isNotNull())
+    return sole_per_key(rows, keys, F.struct(*columns_of(rows)), name).where(F.col(name).isNotNull())
 
 
 def is_compared() -> Column:

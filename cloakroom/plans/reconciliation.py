@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.times import month_start, second_stamp
+from cloakroom.jobs.promotion import BatchReconciliation
 from cloakroom.jobs.reconcile import reconcile, reconcile_batches
 from cloakroom.jobs.summaries import update_overlap
 from cloakroom.operators.ordering import number_rows
@@ -111,6 +112,18 @@ def rematch_orphans_across_batches(spark: SparkSession, data_dir: str) -> DataFr
     return progress.withColumnRenamed("batch", "batch_month")
 
 
+def compare_promoted_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token compared column by column in the month its second side arrives, and which side had to wait."""
+    master, vault = _sides(spark, data_dir)
+    state = BatchReconciliation(spark, work_folder(spark, "promotion"), master.schema, excluded=EXCLUDED)
+    state.add(
+        master.dropna().withColumn("batch", month_start(F.col("created_on"))),
+        vault.withColumn("batch", month_start(F.col("load_date"))),
+        RUN_TS,
+    )
+    return state.paired.read().select("token", F.col("batch").alias("paired_month"), "waited", "outcome", "differing")
+
+
 def merge_batch_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column statistics of each monthly vault load against the master, added up over the months."""
     master, vault = _sides(spark, data_dir)

@@ -147,3 +147,27 @@ WITH m AS (
 SELECT *, (sum("matched") OVER so_far)::BIGINT AS total_matched, (sum(unmatched) OVER so_far)::BIGINT AS total_unmatched
 FROM stats WINDOW so_far AS (PARTITION BY column_name ORDER BY batch_month)
 """
+
+VERDICTS_WHEN_PAIRED = f"""
+WITH arrivals AS (
+    SELECT {_SIX}, 'master' AS side, date_trunc('month', created_on)::DATE AS month
+    FROM master_tokens WHERE COLUMNS(*) IS NOT NULL
+    UNION ALL
+    SELECT {_SIX}, 'vault', date_trunc('month', load_date)::DATE FROM token_vault WHERE load_date IS NOT NULL
+), firsts AS (
+    SELECT token, min(month) FILTER (side = 'master') AS master_month, min(month) FILTER (side = 'vault') AS vault_month
+    FROM arrivals GROUP BY token HAVING count(DISTINCT side) = 2
+), by_then AS (
+    SELECT DISTINCT {_SIX}, side FROM arrivals JOIN firsts USING (token)
+    WHERE month <= greatest(master_month, vault_month)
+), compared AS (
+    SELECT token, count(*) > 1 AS ambiguous, nullif(min({_DIFFERING}), '') AS names
+    FROM by_then AS m JOIN by_then AS v USING (token) WHERE m.side = 'master' AND v.side = 'vault' GROUP BY token
+)
+SELECT token, greatest(master_month, vault_month) AS paired_month,
+       CASE WHEN master_month < vault_month THEN 'master' WHEN vault_month < master_month THEN 'vault'
+            ELSE 'none' END AS waited,
+       CASE WHEN ambiguous THEN 'ambiguous' WHEN names IS NULL THEN 'equal' ELSE 'different' END AS outcome,
+       if(ambiguous, NULL, names) AS differing
+FROM firsts JOIN compared USING (token)
+"""

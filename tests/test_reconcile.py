@@ -2,10 +2,14 @@
 
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
+from cloakroom.jobs.promotion import BatchReconciliation
 from cloakroom.jobs.reconcile import reconcile, reconcile_batches, reconcile_token_sets
 from cloakroom.jobs.summaries import update_overlap
 from cloakroom.operators.reconcile import Comparison
-from tests.support import bag, content, table
+from tests.support import bag, content, counting_scans, table
 
 RUN_TS = datetime(2026, 1, 5, 2, 3, 4)
 
@@ -78,3 +82,50 @@ def test_later_loads_add_to_the_stored_sketches(spark, tmp_path):
 
     assert update_overlap(load("a", ""), load(), tmp_path, "first").collect() == [("g", 2, 0, 2, 0)]
     assert update_overlap(load("a"), load("", "b"), tmp_path, "second").collect() == [("g", 2, 2, 3, 1)]
+
+
+@pytest.mark.parametrize("width", [36, 200])
+def test_tables_of_any_width(spark, tmp_path, width):
+    rows = spark.range(4).selectExpr("string(id) AS token", *[f"id + {place} AS `c.{place}`" for place in range(width)])
+    vault = rows.where("token > 0").withColumn("c.7", F.when(F.col("token") != "1", F.col("`c.7`")))
+    result = reconcile(Comparison.prepare(rows.where("token < 3"), vault), tmp_path, RUN_TS)
+    assert result.summary().collect() == [("ok", 3, 3, 1, 1, 2, 0, 1)]
+    assert content(result.folder / "mismatches_20260105020304.csv").endswith(",c.7\n")
+    assert content(result.folder / "master_only_20260105020304.csv").endswith(f",{width - 1}\n")
+
+
+def test_keys_with_several_rows_are_counted_and_reported_in_full(spark, tmp_path):
+    master = [(token, issuer) for token in "ab" for issuer in "xyzz"]
+    vault = [("b", "x"), *[(None, issuer) for issuer in "wxyz"]]
+    sides = (table(spark, "token string, issuer string", rows) for rows in (master, vault))
+    result = reconcile(Comparison(*sides), tmp_path, RUN_TS)
+    assert result.summary().collect() == [("ok", 6, 5, 3, 4, 0, 1, 0)]
+    assert content(result.folder / "master_only_20260105020304.csv") == "token,issuer\na,x\na,y\na,z\n"
+
+
+def test_sides_with_one_row_per_key_are_read_once(spark, tmp_path):
+    (master, master_read), (vault, vault_read) = (
+        counting_scans(spark.range(start, start + 50).selectExpr("string(id) AS token", "id")) for start in (0, 5)
+    )
+    reconcile(Comparison.prepare(master, vault), tmp_path, RUN_TS)
+    assert master_read.value == vault_read.value == 50
+
+
+def test_whole_rows_wait_for_their_counterpart_and_are_compared_once(spark, tmp_path):
+    def arrivals(month, *rows):
+        dated = [(*row, "clear", date(2025, month, 1)) for row in rows]
+        return table(spark, "token string, issuer string, original_value string, batch date", dated)
+
+    state = BatchReconciliation(spark, tmp_path, arrivals(1).select("token", "issuer").schema)
+    state.add(arrivals(1, "ax", "bx", "dx"), arrivals(1, "ax", "cx", "cy"), RUN_TS)
+    for _ in ("run", "repeat"):
+        state.add(arrivals(2, "ay", "cx"), arrivals(2, "by"), RUN_TS.replace(day=6))
+    assert sorted(row[:5] for row in state.paired.read().collect()) == [
+        ("a", date(2025, 1, 1), "none", "equal", None),
+        ("b", date(2025, 2, 1), "master", "different", "issuer"),
+        ("c", date(2025, 2, 1), "vault", "ambiguous", None),
+    ]
+    assert state.mismatches.read().collect() == [("b", "y", "x", "issuer")]
+    assert sorted(state.column_stats().collect()) == [("issuer", 1, 1), ("token", 2, 0)]
+    assert content(tmp_path / "master_only_20260106020304.csv") == "token,issuer\nd,x\n"
+    assert "clear" not in str(state.pending.read().collect())
