@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.times import second_stamp, wall_time
+from cloakroom.jobs.tables import RowCountChanged
 from cloakroom.keys import TOKEN_KEY, VALUE_KEY
+from cloakroom.operators.lookup import lookup
+from cloakroom.operators.retention import token_states
 from cloakroom.operators.tables import stack_values, union_batches
 from cloakroom.operators.vault import master_by_token, repair
 from cloakroom.providers.base import TokenProvider
 from cloakroom.providers.vault import tokens_by_value
 from cloakroom.rules import TOKENIZE, Rule, check_rules
 from cloakroom.sinks.tables import StoredTable, publish_table
-from cloakroom.storage import AnyPath, Location, checkpoint, shared_folder
+from cloakroom.storage import AnyPath, Location, checkpoint, observed, shared_folder
 
 
 class TokenCollision(RuntimeError):
@@ -78,3 +81,34 @@ def repair_vault(
         publish_table(by_token.where(F.col("master").isNull()).select("tokengroup", "token"), skipped)
     merged = repair(vault, by_token, attributes, {"load_date": wall_time(run_ts), "source": F.lit("reconcile")})
     return target.merge(merged, f"repaired-{second_stamp(run_ts)}")
+
+
+def retire_entries(
+    vault: StoredTable, used: DataFrame, cutoff: datetime, archive_dir: AnyPath, run_ts: datetime
+) -> DataFrame:
+    """Move the rows of tokens that nothing needs, as :func:`token_states` judges and this returns, to an archive.
+
+    ``<archive_dir>/<yyyyMMddHHmmss>/`` gets those ``rows`` and all ``states`` first. The vault is replaced only once
+    its new version is complete and adds up with the archive. Repeating a stopped run finishes it.
+    """
+    before, name = vault.read(), f"retired-{second_stamp(run_ts)}"
+    archive = Location(before.sparkSession, archive_dir) / second_stamp(run_ts)
+
+    def rows_of_retired(states: DataFrame, how: str) -> DataFrame:
+        retired = states.where(F.col("state") == "retired").select("token")
+        return lookup(before, retired, ["token"], how, max_entries=retired.count()).select(*before.columns)
+
+    if not archive.exists():
+        with shared_folder(archive.spark).staging() as scratch, archive.publishing() as draft:
+            states = publish_table(token_states(before, used, cutoff, scratch), draft / "states")
+            publish_table(rows_of_retired(states, "left_semi"), draft / "rows")
+    states = (archive / "states").read_table("token string, vault_rows bigint, state string")
+    kept, totals = observed(rows_of_retired(states, "left_anti"), F.count("*").alias("rows"))
+
+    def check_complete() -> None:
+        archived, total = (archive / "rows").read_table(before.schema).count(), before.count()
+        if totals.get["rows"] + archived != total:
+            raise RowCountChanged(f"{totals.get['rows']} kept and {archived} archived rows do not add up to {total}")
+
+    vault.replace(kept, name, check_complete)
+    return states

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cloakroom.functions.times import second_stamp
-from cloakroom.jobs.vault import issue_tokens, repair_vault
+from cloakroom.jobs.vault import issue_tokens, repair_vault, retire_entries
 from cloakroom.operators.service_log import answered_entries
+from cloakroom.operators.tables import stack_tokens, union_batches
 from cloakroom.operators.vault import conflicts, merge_answers, search_tokens, unwind_chains
-from cloakroom.plans.common import RULES, RUN_TS, TEST_KEY
+from cloakroom.plans.common import ACCOUNT, DOMAINS, RULES, RUN_TS, TEST_KEY
 from cloakroom.providers import DigestProvider
 from cloakroom.sinks.tables import StoredTable
 from cloakroom.sources.tables import SCHEMAS, load_table
@@ -17,6 +20,8 @@ from cloakroom.storage import work_folder
 # A control character, two capitals before a digit, or a caret before a lower-case letter.
 SUSPICIOUS_TOKEN = r"[\x00-\x1F]|[A-Z]{2}[0-9]|\^[a-z]"
 
+RETENTION_CUTOFF = datetime(2025, 10, 1)
+
 DICTIONARY_SCHEMA = "tokengroup string, token string, original_value string, load_date timestamp_ntz"
 
 
@@ -62,5 +67,15 @@ def repair_vault_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retire_unused_vault_entries(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Archive, from a copy of the vault, the old entries that no table needs; returns why each token stays or goes."""
+    folder = work_folder(spark, "retention")
+    vault = StoredTable(spark, folder / "vault", SCHEMAS["token_vault"])
+    vault.append(_vault(spark, data_dir), "copy")
+    in_history = stack_tokens(load_table(spark, data_dir, "ident_history"), [*DOMAINS, ACCOUNT.column])
+    used = union_batches([load_table(spark, data_dir, "master_tokens"), in_history])
+    return retire_entries(vault, used, cutoff, folder / "archive", RUN_TS)
+
+
 def _vault(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "token_vault")

@@ -62,3 +62,19 @@ UNION ALL
 SELECT *, TIMESTAMP '2026-01-01 02:00:00', 'reconcile', NULL, 'inserted'
 FROM m ANTI JOIN token_vault USING (token, tokengroup)
 """
+
+RETENTION_STATES = """
+WITH RECURSIVE used AS (
+    SELECT token FROM master_tokens UNION SELECT unnest([ssn, licence_no, account_no::TEXT]) FROM ident_history
+), tokens AS (
+    SELECT token, count(*) AS vault_rows,
+           CASE WHEN token IN (FROM used) THEN 'used'
+                WHEN bool_or(load_date IS NULL OR load_date >= '2025-10-01') THEN 'recent' END AS reason
+    FROM token_vault WHERE token IS NOT NULL GROUP BY token
+), needed AS (
+    SELECT token FROM tokens WHERE reason IS NOT NULL
+    UNION
+    SELECT original_value FROM needed JOIN token_vault USING (token)
+)
+SELECT token, vault_rows, coalesce(reason, if(token IN (FROM needed), 'chained', 'retired')) AS state FROM tokens
+"""

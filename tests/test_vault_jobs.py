@@ -1,8 +1,10 @@
 """Jobs that change a vault settle after one run. All tokens, values and keys are made up for the tests."""
 
+from datetime import datetime
+
 import pytest
 
-from cloakroom.jobs.vault import TokenCollision, issue_tokens, repair_vault
+from cloakroom.jobs.vault import TokenCollision, issue_tokens, repair_vault, retire_entries
 from cloakroom.operators.service_log import answered_entries
 from cloakroom.operators.vault import merge_answers
 from cloakroom.plans.common import RUN_TS, SSN
@@ -61,3 +63,18 @@ def test_merging_the_same_calls_again_changes_no_entry(spark, awkward, tmp_path)
     before = bag(dictionary.read())
     again = dictionary.merge(merge_answers(dictionary.read(), answers), "second")
     assert bag(dictionary.read()) == before and {row.action for row in again.collect()} == {"unchanged"}
+
+
+def test_retiring_keeps_whatever_a_needed_token_leads_to(spark, tmp_path):
+    old, cutoff = datetime(2020, 1, 1), datetime(2025, 1, 1)
+    links = [(f"t{depth}", f"t{depth + 1}") for depth in range(40)] + [("t20", "branch"), ("branch", "x"), ("a", "t9")]
+    links += [("loop", "pool"), ("pool", "loop"), (None, "loop"), ("kept", None)]
+    rows = [("ssn", token, value, None, old) for token, value in links] + [("ssn", "new", "kept", None, cutoff)]
+    vault, used = StoredTable(spark, tmp_path / "vault", SCHEMA), table(spark, "token string", [("t0",), (None,)])
+    vault.append(table(spark, SCHEMA, rows), "loaded")
+
+    states = retire_entries(vault, used, cutoff, tmp_path / "archive", RUN_TS).collect()
+    unchained = {"t0": "used", "new": "recent", "a": "retired", "loop": "retired", "pool": "retired"}
+    assert {row.token: row.state for row in states if row.state != "chained"} == unchained
+    archived = spark.read.parquet(str(tmp_path / "archive/20260101020000/rows"))
+    assert archived.count() == 3 and bag(archived) + bag(vault.read()) == bag(rows)
