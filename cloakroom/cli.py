@@ -13,6 +13,7 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloakroom.config import ConfigError, Settings, open_provider, open_source, read_feed_specs, read_rules
 from cloakroom.jobs.deliveries import rebuild_deliveries
@@ -35,13 +36,15 @@ def _check_files(spark: SparkSession, settings: Settings, run_ts: datetime) -> i
     job = settings["tokenize_files"]
     with shared_folder(spark).staging() as scratch:
         feeds = open_landed_files(read_feed_specs(spark, job), job["input_dir"].format(run=run_ts), scratch)
-        files = sorted(feeds.layout.select("file_id", "filename", "status", "rows_in", "rules").collect())
-        problems = sorted(malformed_lines(feeds).groupBy("file_id", "problem").count().collect())
-    for file in files:
-        findings = [f"{lines} {problem}" for file_id, problem, lines in problems if file_id == file.file_id]
-        findings += [f"rule {rule.rule_no} {rule.verdict}" for rule in file.rules if rule.verdict != "ok"]
-        print(", ".join([f"{file.filename}: {file.status}", f"{file.rows_in} rows", *findings]))
-    return 0 if all(file.status == "ok" for file in files) else 1
+        counts = malformed_lines(feeds).groupBy("file_id", "problem").count()
+        problems = counts.groupBy("file_id").agg(F.collect_list(F.struct("problem", "count")).alias("lines"))
+        files, exit_code = feeds.layout.join(problems, "file_id", "left"), 0
+        for file in files.orderBy("file_id").toLocalIterator():
+            findings = [f"{lines} {problem}" for problem, lines in sorted(file.lines or ())]
+            findings += [f"rule {rule.rule_no} {rule.verdict}" for rule in file.rules if rule.verdict != "ok"]
+            print(", ".join([f"{file.filename}: {file.status}", f"{file.rows_in} rows", *findings]))
+            exit_code |= file.status != "ok"
+    return exit_code
 
 
 def _tokenize_files(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
@@ -65,10 +68,12 @@ def _watch_files(spark: SparkSession, settings: Settings, run_ts: datetime) -> i
 
 
 def _print_statuses(report: DataFrame) -> int:
-    files = sorted(report.collect())
-    for file in files:
-        print(f"{file.filename}: {file.status}, {file.rows_in} rows in, {file.rows_out} rows out")
-    return 0 if all(file.status == "ok" for file in files) else 1
+    exit_code = 0
+    for file in report.orderBy("file_id").toLocalIterator():
+        losses = f", {file.emptied} fields emptied for want of a token" if file.emptied else ""
+        print(f"{file.filename}: {file.status}, {file.rows_in} rows in, {file.rows_out} rows out{losses}")
+        exit_code |= file.status != "ok" or bool(file.emptied)
+    return exit_code
 
 
 def _tokenize_table(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
@@ -94,13 +99,16 @@ def _export(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
     for domain, counts in delivery.counts.items():
         print(f"{domain}: " + ", ".join(f"{count} {outcome}" for outcome, count in counts.items()))
     print(f"{delivery.records} pairs in {delivery.pair_file}")
-    return 0
+    return int(any(counts["unresolved"] or counts["unwritable"] for counts in delivery.counts.values()))
 
 
 def _import_ledger(spark: SparkSession, settings: Settings, run_ts: datetime) -> int:
-    """Record old CSV ledgers as delivered."""
+    """Record old CSV ledgers as delivered, and take over the old run history if there is one."""
     job = settings["export"]
-    print(f"{Ledger(spark, job['ledger']).import_csv(job['csv_ledgers'], run_ts).count()} tokens imported")
+    ledger = Ledger(spark, job["ledger"])
+    print(f"{ledger.import_csv(job['csv_ledgers'], run_ts).count()} tokens imported")
+    if "csv_history" in job:
+        print(f"{ledger.import_history(job['csv_history']).count()} runs imported")
     return 0
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cloakroom.providers import (
     CipherProvider,
     HttpsTokenService,
+    RememberingProvider,
     ServiceProvider,
     StandInService,
     TokenProvider,
@@ -21,6 +22,7 @@ from cloakroom.providers import (
 from cloakroom.rules import Rule
 from cloakroom.session import local_table
 from cloakroom.sources.database import Database, Split
+from cloakroom.sources.lines import DETECT
 from cloakroom.sources.tables import SCHEMAS
 from cloakroom.storage import Location
 
@@ -91,7 +93,9 @@ def open_provider(spark: SparkSession, provider: Settings) -> TokenProvider:
         case "service":
             urls = [provider[name] for name in ("auth_url", "tokenize_url", "detokenize_url")]
             service = HttpsTokenService(*urls, dict(provider["auth_headers"]), **provider.given("timeout_seconds"))
-            return ServiceProvider(service, **provider.given("batch_items", "callers", "expired_message"))
+            options = provider.given("batch_items", "callers", "expired_message", "ok_status")
+            asking = ServiceProvider(service, **options)
+            return RememberingProvider(asking, provider["answers_dir"]) if "answers_dir" in provider else asking
         case "vault":
             return VaultProvider(open_source(spark, provider["source"]))
         case "cipher":
@@ -109,7 +113,7 @@ def read_rules(job: Settings) -> list[Rule]:
 
 def read_feed_specs(spark: SparkSession, job: Settings) -> DataFrame:
     """The ``files`` of a job as a table of specs, numbered in the order in which they are listed."""
-    defaults = {"input_path": "", "output_path": "", "encoding": None}
+    defaults = {"input_path": "", "output_path": "", "encoding": job.get("encoding", DETECT)}
     specs = [
         Settings({**defaults, **file, "file_id": file_id}, f"files[{file_id}].")
         for file_id, file in enumerate(job["files"], 1)

@@ -61,6 +61,24 @@ def test_a_missing_file_fails_the_command_until_it_arrives(command, tmp_path, ca
     assert content(tmp_path / "out/20260105/a") == "93\x01x\n"
 
 
+def test_an_undeclared_encoding_is_detected_from_the_whole_file(command, tmp_path):
+    land(tmp_path / "in", {"a": "\n1-2;Zoë\n3;x\n".encode("utf-16-be")})
+    assert command("tokenize-files") == 0
+    assert content(tmp_path / "out/20260105/a") == "93\x01Zoë\n1\x01x\n"
+
+
+def test_a_lost_value_is_never_a_success(spark, command, tmp_path, capsys):
+    vault = table(spark, "tokengroup string, token string, original_value string", [("ssn", "t", "1")])
+    vault.write.parquet(str(tmp_path / "vault"))
+    path, provider = tmp_path / "jobs.toml", f'"vault"\nprovider.source.parquet = "{tmp_path}/vault"'
+    path.write_text(path.read_text().replace('"stand-in"', provider))
+    land(tmp_path / "in", {"a": b"1;x\n2;y\n"})
+    table(spark, "id int, number string", [(1, "t"), (2, "unknown")]).write.parquet(str(tmp_path / "tokenized"))
+    assert command("tokenize-files") == command("export") == 1
+    printed = capsys.readouterr().out
+    assert "1 fields emptied" in printed and "1 unresolved" in printed
+
+
 def test_checking_tells_what_is_wrong_and_writes_nothing(command, tmp_path, capsys):
     land(tmp_path / "in", {"a": b"1;x\n2\n3;x;y\n"})
     assert command("check-files") == 1
