@@ -145,8 +145,11 @@ def test_sensitive_columns_of_held_out_files_are_recognized(spark, data_root, sc
     predictions = {row[:2]: row for row in feeds.learn_sensitive_columns(spark, tables.folder).collect()}
     assert predictions.keys() == {column[:2] for column in columns}
     judged = [predictions[file_id, position] for file_id, position, has_content in columns if has_content]
+    rules = tables.sql("SELECT file_id, unnest(col_position), unnest(tokengroup) FROM feed_specs")
+    groups = {(file_id, position): group for file_id, position, group in reversed(rules)}
+    truths = [(row.predicted, groups.get(row[:2]) or "none") for row in judged]
     for is_sensitive, required in ((True, 0.8), (False, 0.95)):
-        hits = [row.predicted == row.label for row in judged if (row.label != "none") == is_sensitive]
+        hits = [predicted == truth for predicted, truth in truths if (truth != "none") == is_sensitive]
         assert sum(hits) / len(hits) >= required
 
 
