@@ -79,13 +79,15 @@ class Packets:
         table = records.take(np.argsort(digits, kind="stable")).view(np.uint8).reshape(-1, self.dtype.itemsize)
         # Byte by byte rather than record by record, so that the unused high bytes of numbers form runs.
         compress = zstandard.ZstdCompressor(level=1).compress
-        bodies = [compress(table[ends[digit] - counts[digit] : ends[digit]].T.tobytes()) for digit in used]
+        bodies = [compress(table[ends[digit] - counts[digit] : ends[digit]].T.copy()) for digit in used]
         addresses = origin + (used - origin // unit % self.fan_out) * unit
         return pa.record_batch({"address": addresses, "records": pa.array(bodies, pa.binary())})
 
     def _unpack(self, group: pa.Table) -> np.ndarray:
         decompress, width = zstandard.ZstdDecompressor().decompress, self.dtype.itemsize
-        records = bytearray()
-        for body in group["records"]:
-            records += np.frombuffer(decompress(body.as_buffer()), np.uint8).reshape(width, -1).T.tobytes()
-        return np.frombuffer(records, self.dtype)
+        bodies = [body.as_buffer() for body in group["records"]]
+        ends = np.cumsum([zstandard.frame_content_size(body) // width for body in bodies])
+        table = np.empty((ends[-1], width), np.uint8)
+        for body, rows in zip(bodies, np.split(table, ends[:-1])):
+            rows[:] = np.frombuffer(decompress(body), np.uint8).reshape(width, -1).T
+        return table.ravel().view(self.dtype)

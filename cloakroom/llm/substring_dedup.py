@@ -30,7 +30,7 @@ from cloakroom.session import local_table
 from cloakroom.storage import Location, shared_folder
 
 # ``check`` is part of the name of the first half, which makes chance matches of long windows negligible.
-_WINDOW = np.dtype([("name", "u8"), ("check", "u4"), ("doc", "i8"), ("start", "i4"), ("state", "u1")])
+_WINDOW = np.dtype([("name", "u8"), ("doc", "i8"), ("start", "i4"), ("check", "u2"), ("state", "u2")])
 _REPEATED, _SEEN_EARLIER = 1, 2
 _SPANS = "doc_id bigint, spans array<struct<start: int, stop: int>>"
 _WORD_AND_GAP = (WORD + r"[\x20\x09-\x0D]*").encode()
@@ -66,14 +66,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, doubling: Doubli
     docs, packets = _prepare(docs, doubling)
     with shared_folder(spark).staging() as scratch:
         levels = _levels(docs, packets, window, doubling, scratch)
-        repeated = next((windows for length, windows in levels if length == window), None)
-        if repeated is None:
+        candidates = next((windows for length, windows in levels if length == window), None)
+        if candidates is None:
             spans = local_table(spark, [], _SPANS)
         else:
-            spans = store(packets.reduce(repeated, partial(_spans_seen_earlier, length=window), _SPANS))
+            later = packets.regroup(candidates, _only_seen_earlier, _by_document)
+            spans = store(packets.reduce(later, partial(_covered_spans, length=window), _SPANS))
 
     cut = batched(_cut, "text string, n_words bigint, n_removed bigint")(F.col("row.text").cast("binary"), "spans")
-    joined = boxed(docs, doc_id=F.col("doc_id")).join(spans, "doc_id", "left")
+    joined = boxed(docs, doc_id=F.col("doc_id")).join(spans.hint("shuffle_hash"), "doc_id", "left")
     results = F.struct("cut.*", F.coalesce("spans", F.array()).alias("removed_spans"))
     return unboxed(joined.withColumn("cut", cut), results)
 
@@ -88,8 +89,8 @@ def longest_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFra
     docs, packets = _prepare(docs, doubling)
     found = [local_table(spark, [], "doc_id bigint, repeat_words int")]
     with shared_folder(spark).staging() as scratch:
-        for length, windows in _levels(docs, packets, doubling.first_words, doubling, scratch):
-            holders = packets.reduce(windows, lambda own: pa.table({"doc_id": np.unique(own["doc"])}), "doc_id bigint")
+        for length, candidates in _levels(docs, packets, doubling.first_words, doubling, scratch):
+            holders = packets.reduce(candidates, _documents_with_repeats, "doc_id bigint")
             found.append(holders.withColumn("repeat_words", F.lit(length)))
         return store(reduce(DataFrame.union, found).groupBy("doc_id").agg(F.max("repeat_words").alias("repeat_words")))
 
@@ -117,16 +118,16 @@ def _lengths(through: int, first_words: int) -> Iterator[int]:
 def _levels(
     docs: DataFrame, packets: Packets, through: int, doubling: Doubling, scratch: Location
 ) -> Iterator[tuple[int, DataFrame]]:
-    """Each length with its repeated windows, grouped by document, for as long as any survive."""
+    """Each length with the windows that may still repeat, grouped by name, for as long as any survive."""
     lengths = _lengths(through, doubling.first_words)
     length = next(lengths)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     candidates = packets.group(texts, partial(_all_windows, length=length, size=doubling.group_bytes), _by_name)
     for longer in lengths:
+        yield length, candidates
         repeated = store(packets.regroup(candidates, _only_repeated, _by_document), scratch)
         if repeated.isEmpty():
             return
-        yield length, repeated
         candidates = packets.regroup(repeated, partial(_extend, shift=longer - length), _by_name)
         length = longer
 
@@ -152,10 +153,21 @@ def _mark_repeats(windows: np.ndarray) -> None:
     has_namesake[ties] = has_namesake[ties + 1] = True
     places = order[has_namesake]
     namesakes = windows.take(places)
-    rank = np.lexsort([namesakes[field] for field in ("start", "doc", "check", "name")])
-    equals_next = (np.diff(namesakes["name"][rank]) == 0) & (np.diff(namesakes["check"][rank]) == 0)
-    windows["state"][places[rank[:-1][equals_next]]] |= _REPEATED
-    windows["state"][places[rank[1:][equals_next]]] |= _REPEATED | _SEEN_EARLIER
+    if (_changes(namesakes["check"]) & ~_changes(namesakes["name"])).any():
+        places = places[np.lexsort((namesakes["check"], namesakes["name"]))]
+        namesakes = windows.take(places)
+
+    firsts = np.flatnonzero(_changes(namesakes["name"]) | _changes(namesakes["check"]))
+    sizes = np.diff(firsts, append=len(places))
+    in_first_doc = namesakes["doc"] == np.minimum.reduceat(namesakes["doc"], firsts).repeat(sizes)
+    starts = np.where(in_first_doc, namesakes["start"], np.iinfo(np.int32).max)
+    is_later = starts > np.minimum.reduceat(starts, firsts).repeat(sizes)
+    windows["state"][places] = namesakes["state"] | _REPEATED * (sizes > 1).repeat(sizes) | _SEEN_EARLIER * is_later
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it, as the first does."""
+    return np.diff(values, prepend=~values[:1]) != 0
 
 
 def _by_document(windows: np.ndarray) -> np.ndarray:
@@ -170,11 +182,25 @@ def _by_name(windows: np.ndarray) -> np.ndarray:
 
 def _only_repeated(windows: np.ndarray) -> np.ndarray:
     _mark_repeats(windows)
-    return windows.compress(windows["state"] != 0)
+    repeated = windows.compress(windows["state"] != 0)
+    # A field that has served its purpose takes no room in a packet once it is zero.
+    repeated["check"] = 0
+    return repeated
+
+
+def _only_seen_earlier(windows: np.ndarray) -> np.ndarray:
+    repeated = _only_repeated(windows)
+    repeated["name"] = 0
+    return repeated.compress(repeated["state"] & _SEEN_EARLIER)
+
+
+def _documents_with_repeats(windows: np.ndarray) -> pa.Table:
+    return pa.table({"doc_id": np.unique(_only_repeated(windows)["doc"])})
 
 
 def _in_reading_order(windows: np.ndarray) -> np.ndarray:
-    return windows.take(np.lexsort((windows["start"], windows["doc"])))
+    doc_ranks = np.unique(windows["doc"], return_inverse=True)[1]
+    return windows.take(np.argsort(doc_ranks << 32 | windows["start"]))
 
 
 def _extend(windows: np.ndarray, shift: int) -> np.ndarray:
@@ -183,14 +209,14 @@ def _extend(windows: np.ndarray, shift: int) -> np.ndarray:
     heads, tails = windows[:-shift], windows[shift:]
     unbroken = (heads["doc"] == tails["doc"]) & (tails["start"] - heads["start"] == shift)
     longer = heads.compress(unbroken)
-    longer["check"] = longer["name"] >> 32
+    longer["check"] = longer["name"] >> 48
     longer["name"] = chain_hashes(longer["name"], tails["name"][unbroken])
     longer["state"] = 0
     return longer
 
 
-def _spans_seen_earlier(windows: np.ndarray, length: int) -> pa.Table:
-    later = _in_reading_order(windows.compress(windows["state"] & _SEEN_EARLIER))
+def _covered_spans(windows: np.ndarray, length: int) -> pa.Table:
+    later = _in_reading_order(windows)
     opens_span = np.ones(len(later), bool)
     opens_span[1:] = (np.diff(later["doc"]) != 0) | (np.diff(later["start"]) > length)
     bounds = [later["start"][opens_span], later["start"][np.roll(opens_span, -1)] + length]
