@@ -57,6 +57,8 @@ class Encoder:
     def _encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         bounds, data = _unpacked(texts)
         is_cut = np.zeros(len(data) + 1, bool) if self._word_starts is None else _word_cuts(data, self._word_starts)
+        # What follows the last byte of a text is another text, and no reason for a cut.
+        is_cut[bounds[1:] - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         id_bounds, ids = _unpacked(self._recall(packed(cuts, data)))
