@@ -1,13 +1,15 @@
 """Paths on the cluster's file system, and the shared folder for intermediate results.
 
 Nothing here overwrites. An output is built in a hidden staging folder and then renamed into place, so it is
-either absent or complete, and the only folders ever removed are those staging folders.
+either absent or complete, and the only folders ever removed are temporary ones that this process made.
 """
 
 from __future__ import annotations
 
+import atexit
 import copy
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -151,13 +153,14 @@ def strict_reader(spark: SparkSession, schema: StructType | str) -> DataFrameRea
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``; a local session without it gets one for this process."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         path = tempfile.mkdtemp(prefix="cloakroom-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Location(spark, path)
