@@ -11,26 +11,31 @@ import json
 import os
 import string
 from array import array
+from collections.abc import Iterable, Iterator
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from cloakroom.llm.words import slabs
 
 ID_BYTES = 4
 
-_SLAB_BYTES = 8 << 20
+_SLAB_BYTES = 6 << 20
+_JOINED_BYTES = 4 << 10
 _CALL_BYTES = 32 << 10
 _MEMO_BYTES = 48 << 20
 # Byte-level and word-level BPE both split text by this pattern, the first with a leading space on each part.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes with which a white space or control character can start in UTF-8.
 _SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_STOPS = ".,!"
+# A space and then bytes that are most likely letters, and certainly no white space.
+_PLAIN_WORD = r"^ [A-Za-z\xC3-\xE0\xE4-\xEF][A-Za-z\x80-\xBF\xC3-\xE0\xE4-\xEF]*$"
+_BYTE_LEVEL_SPACE = "Ġ"
 
 
 def vocabulary_file(name: str, folder: str | os.PathLike | None = None) -> Path:
@@ -43,45 +48,82 @@ class Encoder:
 
     def __init__(self, spark: SparkSession, vocabulary: str | os.PathLike, end_id: int) -> None:
         definition = Path(vocabulary).read_text(encoding="utf-8")
-        self._word_starts = _safe_word_starts(json.loads(definition))
+        self._cuts = _safe_cuts(json.loads(definition))
         self._end_id = end_id
         # A Python worker keeps a broadcast value between tasks, and with it the memo that it fills.
-        self._shared = spark.sparkContext.broadcast((definition, {}))
-
-    def __call__(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, each text's followed by the end id, and how many each text has."""
-        encoded = [self._encode(texts[rows]) for rows in slabs(texts, _SLAB_BYTES)]
-        ids, counts = zip(*encoded) if encoded else ([np.empty(0, "<u4")], [np.empty(0, np.int32)])
-        return np.concatenate(ids), np.concatenate(counts)
-
-    def _encode(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        bounds, data = _unpacked(texts)
-        is_cut = np.zeros(len(data) + 1, bool) if self._word_starts is None else _word_cuts(data, self._word_starts)
-        # What follows the last byte of a text is another text, and no reason for a cut.
-        is_cut[bounds[1:] - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        id_bounds, ids = _unpacked(self._recall(packed(cuts, data)))
-        ends = id_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
-        return np.insert(ids.view("<u4"), ends[1:], self._end_id), np.diff(ends) + 1
-
-    def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        self._shared = spark.sparkContext.broadcast((definition, []))
+
+    def __call__(self, texts: pa.BinaryArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Stretches of ``texts``, each with its ids in a row, an end id after each text's, and the count per text."""
+        definition, kept = self._shared.value
+        if not kept:
+            kept.append(_Memo(definition, cuts_words=self._cuts is not None))
+        for rows in slabs(texts, _SLAB_BYTES):
+            bounds, data = _unpacked(texts[rows])
+            is_cut = self._cuts.within(data) if self._cuts else np.zeros(len(data) + 1, bool)
+            # What follows the last byte of a text is another text, and no reason for a cut.
+            is_cut[bounds[1:] - 1] = False
+            is_cut[bounds] = True
+            cuts = np.flatnonzero(is_cut).astype(np.int32)
+            id_bounds, ids = _unpacked(kept[0].recall(packed(cuts, data)))
+            ends = id_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
+            yield rows, np.insert(ids.view("<u4"), ends[1:], self._end_id), np.diff(ends) + 1
+
+
+class _Memo:
+    """A tokenizer that remembers the ids of a bounded number of words."""
+
+    def __init__(self, definition: str, cuts_words: bool) -> None:
+        # Spark already runs a task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words = self._ids = pa.array([], pa.binary())
+        self._cuts_words = cuts_words
+        tokens = pa.array([self._tokenizer.id_to_token(at) or "" for at in range(self._tokenizer.get_vocab_size())])
+        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        marks = pc.ends_with(tokens, self._word_end) if self._word_end else pc.starts_with(tokens, _BYTE_LEVEL_SPACE)
+        self._marks_word = marks.to_numpy(zero_copy_only=False)
+
+    def recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
         """The packed ids of each word."""
-        definition, memo = self._shared.value
-        if not memo:
-            tokenizer = Tokenizer.from_str(definition)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            # Spark already runs a task per core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            memo["tokenizer"] = tokenizer
-        known, known_ids = memo.pop("words", [pa.array([], pa.binary())] * 2)
-        numbered = pa.concat_arrays([known, words]).dictionary_encode()
-        new = numbered.dictionary[len(known) :]
-        ids = pa.concat_arrays([known_ids, *[_tokenize(memo["tokenizer"], new[at]) for at in slabs(new, _CALL_BYTES)]])
-        if numbered.dictionary.nbytes + ids.nbytes <= _MEMO_BYTES:
-            memo["words"] = numbered.dictionary, ids
-        return ids.take(numbered.indices[len(known) :])
+        # Frequent words turn up early, so the older half is the one worth keeping.
+        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary
+        matches = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain &= self._cuts_words
+        plain, others = distinct.take(new[is_plain]), distinct.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        ids = [self._together(plain[at]) for at in slabs(plain, _JOINED_BYTES)]
+        ids += [self._one_by_one(others[at]) for at in slabs(others, _CALL_BYTES)]
+        self._words, self._ids = pa.concat_arrays([self._words, plain, others]), pa.concat_arrays([self._ids, *ids])
+        return self._ids.take(places).take(numbered.indices)
+
+    def _together(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Encode plain words as one text, which takes half the time, and divide the ids at the word marks."""
+        [encoding] = self._encode([_unpacked(words)[1].tobytes()])
+        ids = np.array(encoding.ids, "<u4")
+        marks = np.flatnonzero(self._marks_word[ids])
+        # Every word has at least one mark, so equal counts mean that each has exactly one.
+        if len(marks) != len(words):
+            return self._one_by_one(words)
+        return packed((np.append(0, marks + 1) if self._word_end else np.append(marks, len(ids))) * ID_BYTES, ids)
+
+    def _one_by_one(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        encodings = self._encode(texts.to_numpy(zero_copy_only=False))
+        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
+
+    def _encode(self, texts: Iterable[bytes]) -> list[Encoding]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        return self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
 
 
 def packed(bounds: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
@@ -97,34 +139,32 @@ def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
 
 
-def _tokenize(tokenizer: Tokenizer, texts: pa.BinaryArray) -> pa.BinaryArray:
-    decoded = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
-    encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-    return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
-
-
 def _is_among(text: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(text.translate(bytes(value in members for value in range(256))), bool)
 
 
-def _word_cuts(data: np.ndarray, word_starts: bytes) -> np.ndarray:
-    """Where a token is sure to start: at the last white space before a word, and at a stop after a letter."""
-    text = data.tobytes()
-    before_word = _is_among(text, string.whitespace.encode())[:-1] & _is_among(text, word_starts)[1:]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = before_word
-    # Only a plain space becomes part of the word that follows it.
-    is_cut[1:-1] |= before_word & (data[:-1] != ord(" "))
-    is_cut[1:-1] |= _is_among(text, string.ascii_letters.encode())[:-1] & _is_among(text, _STOPS.encode())[1:]
-    return is_cut
+class _WordCuts(NamedTuple):
+    """Where a token is sure to start: at the white space before one of ``starts``, and at ``stops`` after a letter."""
+
+    starts: bytes
+    stops: bytes
+
+    def within(self, data: np.ndarray) -> np.ndarray:
+        text = data.tobytes()
+        before_word = _is_among(text, string.whitespace.encode())[:-1] & _is_among(text, self.starts)[1:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = before_word
+        # Only a plain space becomes part of the word that follows it.
+        is_cut[1:-1] |= before_word & (data[:-1] != ord(" "))
+        is_cut[1:-1] |= _is_among(text, string.ascii_letters.encode())[:-1] & _is_among(text, self.stops)[1:]
+        return is_cut
 
 
-def _safe_word_starts(definition: dict[str, Any]) -> bytes | None:
-    """The bytes before which :func:`_word_cuts` may cut for this tokenizer, or None if it may not cut at all."""
+def _safe_cuts(definition: dict[str, Any]) -> _WordCuts | None:
+    """How texts may be cut for this tokenizer, if at all. No cut may fall inside an added token or just before it."""
     added = definition["added_tokens"]
-    cut_marks = set(string.whitespace + _STOPS)
     stands_alone = all(
-        cut_marks.isdisjoint(token["content"])
+        set(string.whitespace).isdisjoint(token["content"])
         and not any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
         for token in added
     )
@@ -143,7 +183,9 @@ def _safe_word_starts(definition: dict[str, Any]) -> bytes | None:
             splits_words = False
     if not (splits_words and stands_alone):
         return None
-    return bytes(set(range(256)) - set(_SPACE_STARTS) - {token["content"].encode()[0] for token in added})
+    contents = [token["content"].encode() for token in added]
+    starts = set(range(256)) - set(_SPACE_STARTS) - {content[0] for content in contents}
+    return _WordCuts(bytes(starts), bytes(set(string.punctuation.encode()).difference(*contents)))
 
 
 def _steps(component: dict[str, Any] | None, members: str) -> list[dict[str, Any]]:

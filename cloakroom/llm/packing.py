@@ -26,12 +26,10 @@ from pyspark.sql import functions as F
 from cloakroom.llm.columns import text_bytes
 from cloakroom.llm.encoding import ID_BYTES, Encoder, packed
 from cloakroom.llm.scratch import shuffle_width, store
-from cloakroom.llm.words import slabs
 from cloakroom.operators.ordering import number_rows
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PACKINGS = "pool bigint, island int, lengths array<int>, bins array<int>, n_bins bigint, spread bigint"
-_BATCH_BYTES = 8 << 20
 _LOOSE = -1
 
 
@@ -120,8 +118,7 @@ def place_pieces(pieces: DataFrame, capacity: int, evolution: Evolution) -> Data
 
 def _cut_into_pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, capacity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slabs(batch["text"], _BATCH_BYTES):
-            ids, totals = encoder(batch["text"][rows])
+        for rows, ids, totals in encoder(batch["text"]):
             counts = -(-totals.astype(np.int64) // capacity)
             owner = np.repeat(np.arange(len(counts)), counts)
             piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]

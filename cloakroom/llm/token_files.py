@@ -25,13 +25,11 @@ from pyspark.sql.types import StructType
 
 from cloakroom.llm.columns import document_key, named, text_bytes
 from cloakroom.llm.encoding import Encoder
-from cloakroom.llm.words import slabs
 from cloakroom.operators.lookup import lookup
 from cloakroom.storage import AnyPath, Location
 
 _ENCODED = "offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, shard_tokens bigint"
-_BATCH_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -130,8 +128,7 @@ class TokenFiles:
 def _encode_shard(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
     written = 0
     for batch in batches:
-        for rows in slabs(batch["text"], _BATCH_BYTES):
-            ids, counts = encoder(batch["text"][rows])
+        for rows, ids, counts in encoder(batch["text"]):
             bounds = np.append(0, np.cumsum(counts))
             yield (
                 batch[rows]
