@@ -68,7 +68,7 @@ class AdditiveModel:
         coarse = [_edges(column, boosting.pair_bins) for column in values.T]
         pairs = [Term(pair, [coarse[feature] for feature in pair]) for pair in combinations(range(len(coarse)), 2)]
         chances = model.probabilities(values)
-        pairs.sort(key=lambda term: -_tree(_sums(term, term.cells(values), chances, labels), 2, boosting.ridge)[1])
+        pairs.sort(key=lambda term: -_quadrants(_sums(term, term.cells(values), chances, labels), boosting.ridge)[1])
         model._boost(pairs[: boosting.pairs], values, labels, boosting.pair_cycles, boosting)
         return model
 
@@ -78,7 +78,9 @@ class AdditiveModel:
         log_odds, cells = self.log_odds(values), [term.cells(values) for term in terms]
         for _ in range(cycles):
             for term, own in zip(terms, cells):
-                leaves, _ = _tree(_sums(term, own, _sigmoid(log_odds), labels), boosting.depth, boosting.ridge)
+                sums = _sums(term, own, _sigmoid(log_odds), labels)
+                is_pair = len(term.features) == 2
+                leaves = _quadrants(sums, boosting.ridge)[0] if is_pair else _tree(sums, boosting.depth, boosting.ridge)
                 term.table += boosting.step * leaves
                 log_odds += boosting.step * leaves.ravel()[own]
         self.terms += terms
@@ -103,16 +105,32 @@ def _sums(term: Term, cells: np.ndarray, chances: np.ndarray, labels: np.ndarray
     return np.stack(sums, axis=-1).reshape(*term.table.shape, 2)
 
 
-def _tree(sums: np.ndarray, depth: int, ridge: float) -> tuple[np.ndarray, float]:
-    """The Newton step that a greedy tree of this depth gives each cell, and how much likelihood that gains."""
-    gradient, curvature = total = sums.reshape(-1, 2).sum(axis=0)
-    best_gain, best_cut = gradient**2 / (curvature + ridge), None
-    for axis in range(sums.ndim - 1) if depth else ():
-        below = np.moveaxis(sums, axis, 0).reshape(sums.shape[axis], -1, 2).sum(axis=1).cumsum(axis=0)[:-1]
-        gains = sum(side[:, 0] ** 2 / (side[:, 1] + ridge) for side in (below, total - below))
-        if len(gains) and gains.max() > best_gain:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(sums.shape[:-1], gradient / (curvature + ridge)), best_gain
-    steps, gains = zip(*[_tree(side, depth - 1, ridge) for side in np.split(sums, *best_cut)])
-    return np.concatenate(steps, best_cut[1]), sum(gains)
+def _gain(sums: np.ndarray, ridge: float) -> np.ndarray:
+    return sums[..., 0] ** 2 / (sums[..., 1] + ridge)
+
+
+def _newton_step(sums: np.ndarray, ridge: float) -> np.ndarray:
+    return sums[..., 0] / (sums[..., 1] + ridge)
+
+
+def _tree(sums: np.ndarray, depth: int, ridge: float) -> np.ndarray:
+    """The step that a greedy tree of this depth gives each bin of one feature."""
+    total, below = sums.sum(axis=0), sums.cumsum(axis=0)[:-1]
+    if not (depth and len(below)):
+        return np.full(len(sums), _newton_step(total, ridge))
+    cut = np.argmax(_gain(below, ridge) + _gain(total - below, ridge)) + 1
+    return np.concatenate([_tree(side, depth - 1, ridge) for side in (sums[:cut], sums[cut:])])
+
+
+def _quadrants(sums: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
+    """The step that the best tree with one cut in each of two features gives each cell, and its gain.
+
+    Both cuts are chosen together, since a pure interaction gains nothing from either alone.
+    """
+    low = sums.cumsum(axis=0).cumsum(axis=1)
+    first_low, second_low, total = low[:, -1:], low[-1:], low[-1, -1]
+    corners = np.array([[low, first_low - low], [second_low - low, total - first_low - second_low + low]])
+    gains = _gain(corners, ridge).sum(axis=(0, 1))
+    first, second = np.unravel_index(gains.argmax(), gains.shape)
+    rows, columns = np.indices(gains.shape)
+    return _newton_step(corners[1 * (rows > first), 1 * (columns > second), first, second], ridge), gains.max()
