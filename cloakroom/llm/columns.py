@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+
+from cloakroom.functions.names import named
 
 # The same words as ``bytes.split()`` finds.
 WORD = r"[^\x20\x09-\x0D]+"
 
-
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds a dot or a backtick."""
-    return F.col("`" + name.replace("`", "``") + "`")
+_OWN = "own:"
 
 
-def text_bytes(name: str = "text") -> Column:
-    """A text as its UTF-8 bytes, of which a null has none."""
-    return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
+def text_bytes() -> Column:
+    """The text as its UTF-8 bytes, of which a null has none."""
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
 def document_key() -> Column:
@@ -29,34 +23,31 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def batched(function: Callable[..., object], returns: str) -> Callable[..., Column]:
-    """A column function that sends Arrow batches to Python and calls ``function`` on each of their rows."""
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
-
-    def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*[value.as_py() for value in row]) for row in zip(*columns)], arrow_type)
-
-    return F.arrow_udf(over_batch, spark_type)
+def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
+    """The ``working`` columns, beside the rows' own under names that clash with nothing; :func:`own` reaches those."""
+    columns = {_OWN + name: named(name) for name in rows.columns} | working
+    return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 
-def boxed(rows: DataFrame, **working: Column) -> DataFrame:
-    """Each whole row as the struct ``row``, beside working columns whose names then cannot clash with its own."""
-    return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])
+def own(name: str) -> Column:
+    return named(_OWN + name)
 
 
-def unboxed(rows: DataFrame, results: Column) -> DataFrame:
-    """The rows that :func:`boxed` wrapped, followed by the fields of ``results``, which replace any namesakes."""
-    return _extended(rows, {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}, results)
+def restored(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns that were set aside, and the ``results``, each of which takes the place of a namesake."""
+    names = [name.removeprefix(_OWN) for name in rows.columns if name.startswith(_OWN)]
+    columns = {name.lower(): column.alias(name) for name, column in [*zip(names, map(own, names)), *results.items()]}
+    return rows.select(*columns.values())
 
 
 def with_results(rows: DataFrame, results: Column) -> DataFrame:
-    """``rows``, followed by the fields of the struct ``results``, which replace any columns of the same name."""
-    return _extended(rows, {name: named(name) for name in rows.columns}, results)
+    """``rows`` with the fields of the struct ``results``, each of which takes the place of a namesake."""
+    return restored_with(set_aside(rows, results=results), F.col("results"))
 
 
-def _extended(rows: DataFrame, own: dict[str, Column], results: Column) -> DataFrame:
+def restored_with(rows: DataFrame, results: Column) -> DataFrame:
+    """:func:`restored` with the fields of the struct ``results``."""
     # A generator evaluates its struct once per row, even when a later filter tests one of the fields.
     fields = F.inline(F.array(results))
-    taken = {name.lower() for name in rows.select(fields).columns}
-    return rows.select(*[column.alias(name) for name, column in own.items() if name.lower() not in taken], fields)
+    computed = rows.select(*[named(name) for name in rows.columns if name.startswith(_OWN)], fields)
+    return restored(computed, **{name: named(name) for name in rows.select(fields).columns})

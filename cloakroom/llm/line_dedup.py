@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.evaluation import computed_once
-from cloakroom.llm.columns import WORD, boxed, document_key, unboxed
+from cloakroom.llm.columns import WORD, document_key, own, restored, set_aside
 from cloakroom.llm.scratch import store
 from cloakroom.operators.lookup import lookup
 from cloakroom.storage import Location, shared_folder
@@ -51,7 +51,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
             suspects = store(_lines_at(texts, _sharing_a_segment(firsts, scratch)), scratch)
             firsts = firsts.join(_near_an_earlier_line(suspects, max_edits, scratch), "place", "left_anti")
         kept = store(_line_numbers_by_document(firsts))
-    return _keep_lines(boxed(docs, document=document_key()).join(kept, "document", "left"))
+    return _keep_lines(set_aside(docs, document=document_key()).join(kept, "document", "left"))
 
 
 def _first_occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -110,15 +110,24 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int, scratch: Location) -
     whole = lines.select("place", F.col("line").alias("rest"), _block_sizes(F.length("line"), max_edits).alias("block"))
     widths = [block + extra for extra in range(max_edits + 1)]
     coarse = store(_deletions(whole.withColumn("key", block), max_edits, block, widths), scratch)
-    blocks = _with_partner(coarse, scratch).withColumnRenamed("deleted", "rest")
-    variants = _deletions(blocks, max_edits, F.lit(1), [F.lit(0), F.lit(1)]).select("key", "place")
+    blocks = _with_partner(coarse, scratch).withColumnsRenamed({"deleted": "rest", "intact": "common"})
+    variants = _deletions(blocks, max_edits, F.lit(1), [F.lit(0), F.lit(1)]).select("key", "place", "common")
 
     earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"), F.max("place").alias("latest"))
     matches = variants.join(earliest.where(F.col("earlier") != F.col("latest")), "key")
-    pairs = store(matches.where(F.col("place") != F.col("earlier")).select("place", "earlier").distinct(), scratch)
+    matches = matches.where(F.col("place") != F.col("earlier")).groupBy("place", "earlier")
+    pairs = store(matches.agg(F.max("common").alias("common")), scratch)
 
     texts = lookup(pairs, lines.toDF("earlier", "earlier_line"), ["earlier"], "inner").join(lines, "place")
-    return texts.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place")
+    return texts.where(_is_within(max_edits, F.col("line"), F.col("earlier_line"), F.col("common"))).select("place")
+
+
+def _is_within(max_edits: int, one: Column, other: Column, common: Column) -> Column:
+    """Verify an edit distance. That takes quadratic time, so the ends thought to be ``common`` are just compared."""
+    head, tail = common["head"], common["tail"]
+    middles = [F.substring(line, head + 1, F.length(line) - head - tail) for line in (one, other)]
+    same_ends = (F.left(one, head) == F.left(other, head)) & (F.right(one, tail) == F.right(other, tail))
+    return same_ends & (F.levenshtein(*middles, max_edits) >= 0)
 
 
 def _block_sizes(length: Column, max_edits: int) -> Column:
@@ -131,32 +140,28 @@ def _deletions(rows: DataFrame, count: int, stride: Column, widths: Sequence[Col
     """A row for each way to make ``count`` deletions of one of the ``widths`` from ``rest``, ``stride`` apart.
 
     ``key`` is extended by the stretches that remain. ``deleted`` holds the others, each ended by a line feed, which
-    no later deletion may take.
+    no later deletion may take. ``intact`` has the lengths of the first and the last stretch.
     """
-    rows = rows.withColumn("deleted", F.lit(""))
+    rows = rows.withColumns({"deleted": F.lit(""), "head": F.lit(None)})
     for _ in range(count):
         rows = rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("rest"), stride)))
-        rows = rows.withColumns(
-            {"key": F.xxhash64("key", F.left("rest", "at")), "rest": F.substr("rest", F.col("at") + 1)}
-        ).withColumn("width", F.explode(F.array(*widths)))
+        passed = {"key": F.xxhash64("key", F.left("rest", "at")), "rest": F.substr("rest", F.col("at") + 1)}
+        rows = rows.withColumns({**passed, "head": F.coalesce("head", "at")})
+        rows = rows.withColumn("width", F.explode(F.array(*widths)))
         taken = F.left("rest", "width")
         rows = rows.where(~taken.contains(_LINE_END)).withColumns(
             {"deleted": F.concat("deleted", taken, F.lit(_LINE_END)), "rest": F.substr("rest", F.col("width") + 1)}
         )
-    return rows.select("place", F.xxhash64("key", "rest").alias("key"), "deleted")
+    intact = F.struct("head", F.length("rest").alias("tail"))
+    return rows.withColumns({"key": F.xxhash64("key", "rest"), "intact": intact}).drop("rest", "at", "width", "head")
 
 
 def _keep_lines(rows: DataFrame) -> DataFrame:
-    """Reduce each boxed row's text to its ``line_nos`` and its lines without a word."""
-    text = F.col("row.text")
-    rows = rows.select("row", "line_nos", computed_once(F.coalesce(F.split(text, _LINE_END), F.array())).alias("lines"))
+    """Restore rows that were set aside, with each text reduced to its ``line_nos`` and its lines without a word."""
+    rows = rows.withColumn("lines", computed_once(F.coalesce(F.split(own("text"), _LINE_END), F.array())))
     with_words = F.array_compact(F.transform("lines", lambda line, at: F.when(line.rlike(WORD), at)))
     rows = rows.withColumn("removed", computed_once(F.array_except(with_words, F.coalesce("line_nos", F.array()))))
     staying = F.array_except(F.transform("lines", lambda _, at: at), "removed")
     remainder = F.array_join(F.transform(staying, lambda at: F.get("lines", at)), _LINE_END)
-    results = F.struct(
-        F.when(F.size("removed") == 0, text).otherwise(remainder).alias("text"),
-        F.size("lines").alias("n_lines"),
-        F.col("removed").alias("removed_lines"),
-    )
-    return unboxed(rows, results)
+    text = F.when(F.size("removed") == 0, own("text")).otherwise(remainder)
+    return restored(rows, text=text, n_lines=F.size("lines"), removed_lines=F.col("removed"))

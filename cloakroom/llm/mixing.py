@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.llm.columns import WORD, boxed, unboxed
+from cloakroom.llm.columns import WORD, own, restored, set_aside
 from cloakroom.llm.scratch import store
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.ordering import number_rows
@@ -76,11 +76,11 @@ class Mix:
         # Inside a struct, a null source joins like any other.
         key = F.struct("source")
         rates = self.targets(docs).select(key.alias("key"), "source_size", "target", "rate")
-        rated = lookup(boxed(docs, key=key), rates, ["key"], max_entries=rates.count())
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "row.doc_id", "row.text"), 11) / 2.0**53
+        rated = lookup(set_aside(docs, key=key), rates, ["key"], max_entries=rates.count())
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), own("doc_id"), own("text")), 11) / 2.0**53
         copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
-        size = self._size(F.col("row.text")).alias("size")
-        return unboxed(rated, F.struct(size, "source_size", "target", "rate", copies.cast("int").alias("copies")))
+        of_source = {name: F.col(name) for name in ("source_size", "target", "rate")}
+        return restored(rated, size=self._size(own("text")), **of_source, copies=copies.cast("int"))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row of :meth:`plan` as often as it says, numbered from 0 in ``copy``."""

@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.llm.columns import batched, with_results
+from cloakroom.functions.evaluation import batched
+from cloakroom.llm.columns import with_results
 from cloakroom.llm.words import window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.llm.columns import batched, boxed, document_key, text_bytes
+from cloakroom.functions.evaluation import batched
+from cloakroom.llm.columns import document_key, restored, set_aside, text_bytes
 from cloakroom.llm.scratch import store
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.lookup import lookup
@@ -78,8 +79,8 @@ def drop_near_duplicates(
     both, any one stays.
     """
     firsts = _groups(docs, shingle_words, max_distance, parity_bits).where(F.col("document") == F.col("first"))
-    kept = boxed(docs, document=document_key()).join(firsts, "document", "left_semi")
-    return kept.dropDuplicates(["document"]).select("row.*")
+    kept = set_aside(docs, document=document_key()).join(firsts, "document", "left_semi")
+    return restored(kept.dropDuplicates(["document"]))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, parity_bits: int) -> DataFrame:

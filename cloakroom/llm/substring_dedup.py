@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.llm.columns import WORD, batched, boxed, text_bytes, unboxed
+from cloakroom.functions.evaluation import batched
+from cloakroom.llm.columns import WORD, own, restored_with, set_aside, text_bytes
 from cloakroom.llm.packets import Packets
 from cloakroom.llm.scratch import shuffle_width, store
 from cloakroom.llm.words import chain_hashes, scramble, slabs, window_hashes, word_hashes
@@ -73,10 +74,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, doubling: Doubli
             later = packets.regroup(candidates, _only_seen_earlier, _by_document)
             spans = store(packets.reduce(later, partial(_covered_spans, length=window), _SPANS))
 
-    cut = batched(_cut, "text string, n_words bigint, n_removed bigint")(F.col("row.text").cast("binary"), "spans")
-    joined = boxed(docs, doc_id=F.col("doc_id")).join(spans.hint("shuffle_hash"), "doc_id", "left")
+    cut = batched(_cut, "text string, n_words bigint, n_removed bigint")(own("text").cast("binary"), "spans")
+    joined = set_aside(docs, doc_id=F.col("doc_id")).join(spans.hint("shuffle_hash"), "doc_id", "left")
     results = F.struct("cut.*", F.coalesce("spans", F.array()).alias("removed_spans"))
-    return unboxed(joined.withColumn("cut", cut), results)
+    return restored_with(joined.withColumn("cut", cut), results)
 
 
 def longest_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFrame:
@@ -135,7 +136,7 @@ def _levels(
 def _all_windows(batch: pa.RecordBatch, length: int, size: int) -> Iterator[np.ndarray]:
     for rows in slabs(batch["text"], size):
         words = [word_hashes(text.as_py().split()) for text in batch["text"][rows]]
-        counts = np.array([len(own) for own in words])
+        counts = np.array([len(hashes) for hashes in words])
         starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         whole = np.flatnonzero(starts <= np.repeat(counts - length, counts))
         windows = np.zeros(len(whole), _WINDOW)

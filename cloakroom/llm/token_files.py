@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cloakroom.llm.columns import document_key, named, text_bytes
+from cloakroom.functions.names import named
+from cloakroom.llm.columns import document_key, text_bytes
 from cloakroom.llm.encoding import Encoder
 from cloakroom.operators.lookup import lookup
 from cloakroom.storage import AnyPath, Location
