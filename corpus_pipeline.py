@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakroom.llm.columns import boxed
+from cloakroom.llm.columns import own, restored, set_aside
 from cloakroom.llm.language_id import LanguageIdentifier
 from cloakroom.llm.line_dedup import remove_repeated_lines
 from cloakroom.llm.packing import pack_documents
@@ -34,7 +34,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Texts that are null or have no letter go, as do ties between languages. Each row is judged alone.
     """
     identified = LanguageIdentifier.fit(docs).identify(_working_copy(docs, "text"))
-    return _restored(identified.where(~F.col("rejected")), lang=F.coalesce("row.lang", "lang_pred"))
+    return restored(identified.where(~F.col("rejected")), lang=F.coalesce(own("lang"), "lang_pred"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Every row stays, even with no line left. A null text stays null, and repeated rows get equal results.
     """
     cleaned = remove_repeated_lines(_working_copy(docs, "doc_id", "text"), max_edits=1)
-    return _restored(cleaned, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
+    return restored(cleaned, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text weighs nothing, and repeated rows each count.
     """
-    return _restored(SOURCE_MIX.apply(_working_copy(docs, "doc_id", "text", "source")))
+    return restored(SOURCE_MIX.apply(_working_copy(docs, "doc_id", "text", "source")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,10 +88,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
-    """The columns that an operator needs, with the whole row kept where none of its results can replace anything."""
-    return boxed(docs, **{name: F.col(name) for name in names})
-
-
-def _restored(rows: DataFrame, **changes: Column) -> DataFrame:
-    names = rows.schema["row"].dataType.names
-    return rows.select(*[changes.get(name, F.col("row")[name]).alias(name) for name in names])
+    """The columns that an operator needs, with all set aside where none of its results can replace them."""
+    return set_aside(docs, **{name: F.col(name) for name in names})
