@@ -23,6 +23,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def hashed_draw(*seeds: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends on nothing but the ``seeds``."""
+    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / 2.0**53
+
+
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, beside the rows' own under names that clash with nothing; :func:`own` reaches those."""
     columns = {_OWN + name: named(name) for name in rows.columns} | working

@@ -17,7 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakroom.llm.columns import text_bytes, with_results
+from cloakroom.llm.columns import hashed_draw, text_bytes, with_results
+from cloakroom.llm.scratch import store
 
 UNDETERMINED = "und"
 
@@ -25,6 +26,7 @@ UNDETERMINED = "und"
 _STRETCH_BYTES = 1024
 # The compressor seeks no matches in the last bytes of its input, and stores very short input as it is.
 _PADDING = bytes(24)
+_SPARE_EXCERPTS = 50
 _NOT_LETTERS = (string.digits + string.punctuation).encode()
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -49,18 +51,24 @@ class LanguageIdentifier:
         Rows without a language or without a letter teach nothing. More than ``max_languages`` is an error, so the
         three bounds together limit what is collected and broadcast.
         """
-        start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int")
-        excerpt = F.make_valid_utf8(F.substring("text", start + 1, excerpt_chars))
         labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        drawn = labelled.select("lang", F.xxhash64("doc_id", "text").alias("draw"), excerpt.alias("excerpt"))
-        # Spark applies a limit on a row number in every task before the shuffle, so a dominant language is no burden.
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        chosen = drawn.withColumn("rank", rank).where(F.col("rank") <= excerpts)
-        samples = chosen.groupBy("lang").agg(F.array_sort(F.collect_set("excerpt")))
-        languages = samples.limit(max_languages + 1).collect()
-        if len(languages) > max_languages:
+        counts = store(labelled.groupBy("lang").count())
+        if counts.count() > max_languages:
             raise ValueError(f"more than {max_languages} languages")
-        return cls({lang: _normalized(" ".join(texts)) for lang, texts in languages})
+        start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int")
+        excerpt = F.make_valid_utf8(F.substring("text", start + 1, excerpt_chars))
+        samples = (
+            labelled.select("lang", "text", hashed_draw("doc_id", "text").alias("draw"))
+            .join(F.broadcast(counts), "lang")
+            # However large a language is, only about twice the wanted number of its excerpts are shuffled and ranked.
+            .where(F.col("draw") * F.col("count") < 2 * excerpts + _SPARE_EXCERPTS)
+            .select("lang", "draw", excerpt.alias("excerpt"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+            .where(F.col("rank") <= excerpts)
+            .groupBy("lang")
+            .agg(F.array_sort(F.collect_set("excerpt")))
+        )
+        return cls({lang: _normalized(" ".join(texts)) for lang, texts in samples.collect()})
 
     def identify(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """Every row with ``lang_pred``, its margin as ``score``, and ``rejected`` if that is below ``min_margin``.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.llm.columns import WORD, own, restored, set_aside
+from cloakroom.llm.columns import WORD, hashed_draw, own, restored, set_aside
 from cloakroom.llm.scratch import store
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.ordering import number_rows
@@ -77,7 +77,7 @@ class Mix:
         key = F.struct("source")
         rates = self.targets(docs).select(key.alias("key"), "source_size", "target", "rate")
         rated = lookup(set_aside(docs, key=key), rates, ["key"], max_entries=rates.count())
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), own("doc_id"), own("text")), 11) / 2.0**53
+        draw = hashed_draw(F.lit(self.seed), own("doc_id"), own("text"))
         copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")
         of_source = {name: F.col(name) for name in ("source_size", "target", "rate")}
         return restored(rated, size=self._size(own("text")), **of_source, copies=copies.cast("int"))

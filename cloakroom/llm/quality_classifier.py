@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.evaluation import batched
 from cloakroom.llm.additive_model import AdditiveModel, Boosting
-from cloakroom.llm.columns import text_bytes, with_results
+from cloakroom.llm.columns import hashed_draw, text_bytes, with_results
 from cloakroom.llm.quality_rules import SENTENCE_ENDS, count_bytes, measure, worded_lines
 from cloakroom.llm.words import word_hashes
 
@@ -68,7 +68,9 @@ class QualityClassifier:
         """
         usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         marks = usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-        chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        # Thinning first keeps the ranking small however many labels there are.
+        draw = hashed_draw("doc_id")
+        chosen = marks.where(draw * marks.count() < 2 * max_examples).orderBy(draw).limit(max_examples)
         examples = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
