@@ -123,6 +123,8 @@ def _levels(
     lengths = _lengths(through, doubling.first_words)
     length = next(lengths)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
+    # Where a window goes depends on its neighbours, so a task that is run again must see its rows in the same order.
+    texts = texts.sortWithinPartitions("doc_id")
     candidates = packets.group(texts, partial(_all_windows, length=length, size=doubling.group_bytes), _by_name)
     for longer in lengths:
         yield length, candidates
