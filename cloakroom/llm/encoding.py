@@ -165,6 +165,7 @@ def _safe_cuts(definition: dict[str, Any]) -> _WordCuts | None:
     added = definition["added_tokens"]
     stands_alone = all(
         set(string.whitespace).isdisjoint(token["content"])
+        and not set(string.punctuation).isdisjoint(token["content"])
         and not any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
         for token in added
     )
