@@ -45,17 +45,18 @@ class Answers:
         check_rules(rules, rows.columns)
         asked, key_no = F.col(direction.question), F.col("key_no")
         questions = F.posexplode(F.array(*[question(rule, direction) for rule in rules]))
-        counts = rows.select(questions.alias("key_no", direction.question)).groupBy(asked, key_no).count()
-        stacked = counts.withColumn("domain", F.get(F.lit([rule.column for rule in rules]), key_no))
-        answered, totals = observed(
-            resolve_stacked(stacked, rules, provider, direction),
+        counts, totals = observed(
+            rows.select(questions.alias("key_no", direction.question)).groupBy(asked, key_no).count(),
             F.array(*[F.count_if(key_no == number) for number in range(len(rules))]).alias("entries"),
             F.sum("count").alias("values"),
         )
-        stored = scratch.pin(answered)
+        counts = scratch.pin(counts)
         table_rows, limit = (totals.get["values"] or 0) // len(rules), task_rows(rows.sparkSession)
-        hashed = stored.withColumn("hash", F.xxhash64(asked))
+        hashed = counts.withColumn("hash", F.xxhash64(asked))
         hot_keys = heavy_hashes(hashed, len(rules), limit // 2) if table_rows > limit else [()] * len(rules)
+
+        requests = counts.dropna().withColumn("domain", F.get(F.lit([rule.column for rule in rules]), key_no))
+        stored = scratch.pin(resolve_stacked(requests, rules, provider, direction))
         dictionaries = [stored.where(key_no == number).select(asked, direction.answer) for number in range(len(rules))]
         return cls(dictionaries, totals.get["entries"], hot_keys, table_rows)
 

@@ -62,7 +62,7 @@ def test_a_large_delivery_is_written_in_parts_that_keep_the_order(spark, crowded
     rows = spark.range(300).selectExpr("-id AS id", "string(id) AS ssn", "string(id % 100) AS licence_no")
     delivery = replace(export, provider=STAND_IN).run(rows, MONDAY)
     taking_turns = [token for turn in range(300) for token in (99 - turn, 299 - turn) if token >= 0]
-    assert len(delivery.pair_file.parts()) > 1
+    assert len(delivery.pair_file.children()) > 1
     assert [int(line.split("\x01")[1]) for line in content(delivery.pair_file).splitlines()[1:]] == taking_turns
     assert read_delivery(delivery.trigger).count() == 400
 
