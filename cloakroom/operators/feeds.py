@@ -122,14 +122,8 @@ class Feeds:
 
         ``slot`` numbers a file's rules from 0, from left to right.
         """
-        rule = ["slot", "rule.col_position", "rule.tokengroup", "rule.tokentemplate"]
-        return (
-            self.rows()
-            .select(*LINE_KEY, "fields", F.posexplode("rules").alias("slot", "rule"))
-            .withColumn("field", F.get("fields", F.col("rule.col_position") - 1))
-            .select(*LINE_KEY, *rule, computed_once(clean(F.col("field"), F.col("rule.dtype"))).alias("data"))
-            .dropna(subset="data")
-        )
+        ruled = self.rows().select(*LINE_KEY, "fields", F.posexplode("rules").alias("slot", "rule"))
+        return _cleaned(ruled.withColumn("field", F.get("fields", F.col("rule.col_position") - 1)))
 
     def tokenized(self, provider: TokenProvider, slots: int, size: TextSize, scratch: Location) -> DataFrame:
         """The output ``line`` of each row, whether it is ``writable``, and the positions left ``unresolved``.
@@ -139,15 +133,16 @@ class Feeds:
         both brings them their tokens and cuts the result into the ordered parts of the outputs.
         """
         rows = self.rows().withColumn("fields", computed_once(_padded_fields()))
-        apart = scratch.pin(rows.select(*LINE_KEY, "width", _stretches(slots).alias("stretches"), _requests()))
-        values = apart.select(*LINE_KEY, F.inline("requests")).dropna(subset="data")
+        taken_apart = [_stretches(slots).alias("stretches"), _rule_fields(slots).alias("sensitive")]
+        apart = scratch.pin(rows.select(*LINE_KEY, "width", *taken_apart))
+        values = _cleaned(apart.select(*LINE_KEY, F.inline("sensitive")))
         dictionary, entries = scratch.pin_counted(provider.resolve(values.select(*REQUEST_KEY).distinct(), TOKENIZE))
         tokens = lookup(values, dictionary, REQUEST_KEY, max_entries=entries).drop(*REQUEST_KEY)
 
         def by_slot(value: Column) -> Column:
             return F.array(*[F.max(F.when(F.col("slot") == slot, value)) for slot in range(max(slots, 1))])
 
-        pieces = in_parts(union_batches([apart.drop("requests"), tokens]), ["file_id", "line_no"], size)
+        pieces = in_parts(union_batches([apart.drop("sensitive"), tokens]), ["file_id", "line_no"], size)
         whole = pieces.groupBy("file_id", "line_no").agg(
             F.max("width").alias("width"),
             F.max("stretches").alias("stretches"),
@@ -166,6 +161,13 @@ def is_malformed() -> Column:
     return F.col("status").isin("bad_path", "bad_encoding", "unreadable", "undecodable", "too_wide")
 
 
+def _cleaned(fields: DataFrame) -> DataFrame:
+    """The non-empty ``data`` that its ``rule`` makes of each ``field``."""
+    rule = ["slot", "rule.col_position", "rule.tokengroup", "rule.tokentemplate"]
+    data = computed_once(clean(F.col("field"), F.col("rule.dtype")))
+    return fields.select(*LINE_KEY, *rule, data.alias("data")).dropna(subset="data")
+
+
 def _stretches(slots: int) -> Column:
     """The output text before, between and after the ``fields`` that have a rule, separators included."""
     positions = [F.lit(0), *[F.get("rules", slot)["col_position"] for slot in range(slots + 1)]]
@@ -177,14 +179,15 @@ def _stretches(slots: int) -> Column:
     return F.array(*stretches)
 
 
-def _requests() -> Column:
-    """Each rule with its ``slot`` and the cleaned ``data`` of its field."""
-
-    def request(rule: Column, slot: Column) -> Column:
-        data = clean(F.get("fields", rule["col_position"] - 1), rule["dtype"])
-        return rule.dropFields("dtype", "rule_no", "verdict").withField("slot", slot).withField("data", data)
-
-    return F.transform("rules", request).alias("requests")
+def _rule_fields(slots: int) -> Column:
+    """Each ``rule`` with its ``slot`` and its ``field``."""
+    rules = [F.get("rules", slot).alias("rule") for slot in range(max(slots, 1))]
+    return F.array(
+        *[
+            F.struct(F.lit(slot).alias("slot"), rule, F.get("fields", rule["col_position"] - 1).alias("field"))
+            for slot, rule in enumerate(rules)
+        ]
+    )
 
 
 def _content() -> Column:
