@@ -20,7 +20,9 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart and orders them: the id, nulls last, and then a hash of the text."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With the very type that it has once stored, a join on it needs no cast and its partitioning can be reused.
+    return key.cast("struct<no_id: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def hashed_draw(*seeds: Column | str) -> Column:
