@@ -41,7 +41,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in a 20-word passage seen earlier, and a digest of the words that stay."""
     deduplicated = remove_repeated_passages(_texts(spark, data_dir), window=20)
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return deduplicated.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
