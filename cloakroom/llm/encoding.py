@@ -25,7 +25,7 @@ from cloakroom.llm.words import slabs
 
 ID_BYTES = 4
 
-_SLAB_BYTES = 6 << 20
+_SLAB_BYTES = 3 << 20
 _JOINED_BYTES = 4 << 10
 _CALL_BYTES = 32 << 10
 _MEMO_BYTES = 48 << 20
@@ -68,6 +68,7 @@ class Encoder:
             id_bounds, ids = _unpacked(kept[0].recall(packed(cuts, data)))
             ends = id_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
             yield rows, np.insert(ids.view("<u4"), ends[1:], self._end_id), np.diff(ends) + 1
+            pa.default_memory_pool().release_unused()
 
 
 class _Memo:
