@@ -23,17 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.evaluation import batched
-from cloakroom.llm.columns import WORD, own, restored_with, set_aside, text_bytes
+from cloakroom.llm.columns import WORD, document_key, own, restored_with, set_aside, text_bytes
 from cloakroom.llm.packets import Packets
 from cloakroom.llm.scratch import shuffle_width, store
 from cloakroom.llm.words import chain_hashes, scramble, slabs, window_hashes, word_hashes
+from cloakroom.operators.lookup import lookup
+from cloakroom.operators.ordering import number_rows
 from cloakroom.session import local_table
 from cloakroom.storage import Location, shared_folder
 
 # ``check`` is part of the name of the first half, which makes chance matches of long windows negligible.
 _WINDOW = np.dtype([("name", "u8"), ("doc", "i8"), ("start", "i4"), ("check", "u2"), ("state", "u2")])
 _REPEATED, _SEEN_EARLIER = 1, 2
-_SPANS = "doc_id bigint, spans array<struct<start: int, stop: int>>"
+_SPANS = "doc bigint, spans array<struct<start: int, stop: int>>"
 _WORD_AND_GAP = (WORD + r"[\x20\x09-\x0D]*").encode()
 
 
@@ -57,16 +59,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, doubling: Doubli
     what is left. ``text`` loses those words, each with the white space after it; added are ``n_words`` (before the
     cut), ``n_removed`` and ``removed_spans``, the half-open ranges of word numbers.
 
-    A null text stays null and has no words. Texts of any length are searched whole. Rows that share an id are one
-    document and come back as one row, that with the greatest text. Rows without an id take no part and come back
-    whole. An empty table gives an empty one. Other columns are kept, unless they bear the name of an added one.
+    Every row comes back. A null text stays null and, like an empty one, has no words. Texts of any length are searched
+    whole. Rows equal in id and text are one document, and each gets its result. Different texts under one id are
+    ordered by their hash, and rows without an id come last. An empty table gives an empty one. Other columns are
+    kept, unless they bear the name of an added one.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark = docs.sparkSession
-    docs, packets = _prepare(docs, doubling)
+    rows, texts, packets = _prepare(docs, doubling)
     with shared_folder(spark).staging() as scratch:
-        levels = _levels(docs, packets, window, doubling, scratch)
+        levels = _levels(texts, packets, window, doubling, scratch)
         candidates = next((windows for length, windows in levels if length == window), None)
         if candidates is None:
             spans = local_table(spark, [], _SPANS)
@@ -75,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, doubling: Doubli
             spans = store(packets.reduce(later, partial(_covered_spans, length=window), _SPANS))
 
     cut = batched(_cut, "text string, n_words bigint, n_removed bigint")(own("text").cast("binary"), "spans")
-    joined = set_aside(docs, doc_id=F.col("doc_id")).join(spans.hint("shuffle_hash"), "doc_id", "left")
+    joined = rows.join(spans.hint("shuffle_hash"), "doc", "left")
     results = F.struct("cut.*", F.coalesce("spans", F.array()).alias("removed_spans"))
     return restored_with(joined.withColumn("cut", cut), results)
 
@@ -87,25 +90,34 @@ def longest_repeats(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFra
     :func:`remove_repeated_passages`.
     """
     spark = docs.sparkSession
-    docs, packets = _prepare(docs, doubling)
-    found = [local_table(spark, [], "doc_id bigint, repeat_words int")]
+    _, texts, packets = _prepare(docs, doubling)
+    found = [local_table(spark, [], "doc bigint, repeat_words int")]
     with shared_folder(spark).staging() as scratch:
-        for length, candidates in _levels(docs, packets, doubling.first_words, doubling, scratch):
-            holders = packets.reduce(candidates, _documents_with_repeats, "doc_id bigint")
+        for length, candidates in _levels(texts, packets, doubling.first_words, doubling, scratch):
+            holders = packets.reduce(candidates, _documents_with_repeats, "doc bigint")
             found.append(holders.withColumn("repeat_words", F.lit(length)))
-        return store(reduce(DataFrame.union, found).groupBy("doc_id").agg(F.max("repeat_words").alias("repeat_words")))
+        identified = reduce(DataFrame.union, found).join(texts, "doc")
+        return store(identified.groupBy("doc_id").agg(F.max("repeat_words").alias("repeat_words")))
 
 
-def _prepare(docs: DataFrame, doubling: Doubling) -> tuple[DataFrame, Packets]:
-    """One row per id, and enough groups for the size of the corpus."""
-    identified = docs.where(F.col("doc_id").isNotNull())
-    per_id = identified.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("size"))
-    repeated_ids, size = per_id.agg(F.count_if(F.col("rows") > 1), F.sum("size")).first()
-    if repeated_ids:
-        chosen = identified.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
-        docs = chosen.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+def _prepare(docs: DataFrame, doubling: Doubling) -> tuple[DataFrame, DataFrame, Packets]:
+    """The rows set aside, each document's id and text once, and enough groups for the size of the corpus.
+
+    Both tables have ``doc``, a number that orders the documents. Where ids tell all rows apart, the id serves as that.
+    """
+    per_id = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size"))
+    unfit_ids, size = per_id.agg(F.count_if((F.col("rows") > 1) | F.col("doc_id").isNull()), F.sum("size")).first()
+    rows = _numbered(docs) if unfit_ids else set_aside(docs, doc=F.col("doc_id").cast("bigint"))
+    texts = rows.select("doc", own("doc_id").alias("doc_id"), own("text").alias("text"))
     groups = max(shuffle_width(docs), (size or 0) // doubling.group_bytes)
-    return docs, Packets.for_groups(_WINDOW, groups, doubling.fan_out)
+    packets = Packets.for_groups(_WINDOW, groups, doubling.fan_out)
+    return rows, texts.dropDuplicates(["doc"]) if unfit_ids else texts, packets
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    rows = set_aside(docs, document=document_key())
+    numbers = number_rows(rows.select("document").distinct(), ["document"], "doc", store=store)
+    return lookup(rows, numbers, ["document"], "inner")
 
 
 def _lengths(through: int, first_words: int) -> Iterator[int]:
@@ -117,14 +129,13 @@ def _lengths(through: int, first_words: int) -> Iterator[int]:
 
 
 def _levels(
-    docs: DataFrame, packets: Packets, through: int, doubling: Doubling, scratch: Location
+    texts: DataFrame, packets: Packets, through: int, doubling: Doubling, scratch: Location
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each length with the windows that may still repeat, grouped by name, for as long as any survive."""
     lengths = _lengths(through, doubling.first_words)
     length = next(lengths)
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     # Where a window goes depends on its neighbours, so a task that is run again must see its rows in the same order.
-    texts = texts.sortWithinPartitions("doc_id")
+    texts = texts.select("doc", text_bytes().alias("text")).sortWithinPartitions("doc")
     candidates = packets.group(texts, partial(_all_windows, length=length, size=doubling.group_bytes), _by_name)
     for longer in lengths:
         yield length, candidates
@@ -143,7 +154,7 @@ def _all_windows(batch: pa.RecordBatch, length: int, size: int) -> Iterator[np.n
         whole = np.flatnonzero(starts <= np.repeat(counts - length, counts))
         windows = np.zeros(len(whole), _WINDOW)
         windows["name"] = window_hashes(np.concatenate(words), length)[whole]
-        windows["doc"] = np.repeat(batch["doc_id"][rows].to_numpy(), np.maximum(counts - length + 1, 0))
+        windows["doc"] = np.repeat(batch["doc"][rows].to_numpy(), np.maximum(counts - length + 1, 0))
         windows["start"] = starts[whole]
         yield windows
 
@@ -198,7 +209,7 @@ def _only_seen_earlier(windows: np.ndarray) -> np.ndarray:
 
 
 def _documents_with_repeats(windows: np.ndarray) -> pa.Table:
-    return pa.table({"doc_id": np.unique(_only_repeated(windows)["doc"])})
+    return pa.table({"doc": np.unique(_only_repeated(windows)["doc"])})
 
 
 def _in_reading_order(windows: np.ndarray) -> np.ndarray:
@@ -223,9 +234,9 @@ def _covered_spans(windows: np.ndarray, length: int) -> pa.Table:
     opens_span = np.ones(len(later), bool)
     opens_span[1:] = (np.diff(later["doc"]) != 0) | (np.diff(later["start"]) > length)
     bounds = [later["start"][opens_span], later["start"][np.roll(opens_span, -1)] + length]
-    doc_ids, firsts = np.unique(later["doc"][opens_span], return_index=True)
+    holders, firsts = np.unique(later["doc"][opens_span], return_index=True)
     spans = pa.StructArray.from_arrays(bounds, ["start", "stop"])
-    return pa.table({"doc_id": doc_ids, "spans": pa.ListArray.from_arrays(np.append(firsts, len(spans)), spans)})
+    return pa.table({"doc": holders, "spans": pa.ListArray.from_arrays(np.append(firsts, len(spans)), spans)})
 
 
 def _cut(text: bytes | None, spans: list[dict[str, int]] | None) -> tuple[str | None, int, int]:

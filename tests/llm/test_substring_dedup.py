@@ -59,18 +59,27 @@ def test_odd_rows(spark):
     assert keeps_clashes(result)
     assert bag((row.doc_id, row.text, row.n_words, row.n_removed) for row in result) == bag(
         [
+            (1, passage, 20, 0),
             (1, passage, 20, 0),
             (2, " first\nlast\n", 22, 20),
             (3, None, 0, 0),
             (4, "", 0, 0),
+            (5, "a", 1, 0),
             (5, "b", 1, 0),
-            (None, passage, 20, 0),
+            (None, "", 20, 20),
             (6, f"{long} ", 400_000, 200_000),
             (7, "ha ", 50, 49),
         ]
     )
 
 
+def test_texts_that_share_an_id_or_have_none_are_compared(spark, crowded):
+    one, other, copied = prose(1, 20), prose(2, 20), prose(3, 30)
+    rows = [(1, f"a {one}"), (1, f"b {one}"), (None, f"c {other}"), (None, f"d {other}"), *[(2, copied)] * 50]
+    result = remove_repeated_passages(documents(spark, rows)).select("doc_id", "n_removed")
+    assert bag(result) == bag([(1, 0), (1, 20), (None, 0), (None, 20), *[(2, 0)] * 50])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 30)), (2, prose(2, 30))]])
 def test_nothing_repeats(spark, rows):
     assert bag(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")) == bag(rows)
