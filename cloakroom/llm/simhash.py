@@ -32,8 +32,11 @@ from cloakroom.session import local_table
 _BITS = 64
 _HASH_SEED = 42
 _COVERING_RADIUS = 1
+_PARITY_BITS = range(2, 7)
 # The most bit patterns that may be broadcast.
 _MAX_BALL = 1_000_000
+# Sending a fingerprint to an anchor is taken to cost as much as this many comparisons there.
+_VISIT_COST = 50
 _HASHES_AT_ONCE = 60_000
 
 
@@ -53,13 +56,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int = 5
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int | None = None
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named after the smallest
     id that links reach. ``parity_bits`` picks the code and never changes a result. With 5 there are 2^26 anchors, of
-    which a fingerprint visits 156 at distance 2; with 6, for upwards of 10^10 distinct texts, 2^57 and 652.
+    which a fingerprint visits 156 at distance 2; with 6, 2^57 and 652. By default :func:`cheapest_code` decides.
 
     Null and empty texts have the fingerprint zero and are linked like any other; long texts are hashed whole. Rows
     that repeat, or share an id, are judged each by its own text. A row without an id joins its component but cannot
@@ -71,7 +74,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int = 5
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, parity_bits: int | None = None
 ) -> DataFrame:
     """Exactly one row, with all its columns, from each component of :func:`near_duplicate_groups`.
 
@@ -83,20 +86,38 @@ def drop_near_duplicates(
     return restored(kept.dropDuplicates(["document"]))
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, parity_bits: int) -> DataFrame:
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, parity_bits: int | None) -> DataFrame:
     """Each row's ``document`` key and ``fingerprint``, with the ``first`` document of its component."""
-    if shingle_words < 1 or max_distance < 0 or not 2 <= parity_bits <= 6:
+    if shingle_words < 1 or max_distance < 0 or parity_bits not in (None, *_PARITY_BITS):
         raise ValueError("shingle_words must be positive, max_distance not negative and parity_bits from 2 to 6")
     hashed = batched(partial(fingerprint, shingle_words=shingle_words), "bigint")(text_bytes())
     members = store(docs.select(document_key().alias("document"), hashed.alias("fingerprint")))
     distinct = store(members.groupBy("fingerprint").agg(F.min("document").alias("first")))
+    distinct_count = distinct.count()
+    parity_bits = parity_bits or cheapest_code(distinct_count, max_distance)
 
     links = hamming_links(distinct.select("fingerprint"), max_distance, parity_bits)
     linked = store(connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(linked, leaders, ["component"], max_entries=linked.count()).select("fingerprint", "leader")
     firsts = distinct.join(led, "fingerprint", "left").withColumn("first", F.coalesce("leader", "first")).drop("leader")
-    return lookup(members, firsts, ["fingerprint"], max_entries=distinct.count())
+    return lookup(members, firsts, ["fingerprint"], max_entries=distinct_count)
+
+
+def cheapest_code(fingerprints: int, max_distance: int) -> int:
+    """The ``parity_bits`` that take least work for so many distinct ``fingerprints``.
+
+    A longer code has emptier anchors, but each fingerprint visits more of them. Only the two longest codes that
+    allow the distance compete, as real fingerprints cluster and would crowd the few anchors of a shorter one.
+    """
+    radius = _COVERING_RADIUS + max_distance
+
+    def work(parity_bits: int) -> float:
+        visits = _ball_size(parity_bits, radius) / 2**parity_bits
+        anchors = 2 ** (2**parity_bits - 1 - parity_bits)
+        return visits * (_VISIT_COST + fingerprints / anchors)
+
+    return min([bits for bits in _PARITY_BITS if _ball_size(bits, radius) <= _MAX_BALL][-2:], key=work)
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, parity_bits: int = 5) -> DataFrame:
@@ -131,10 +152,14 @@ def _syndrome(word: Column, parity_bits: int) -> Column:
     return sum(F.shiftleft(F.bit_count(word.bitwiseAND(check)) % 2, bit) for bit, check in enumerate(checks))
 
 
+def _ball_size(parity_bits: int, radius: int) -> int:
+    return sum(math.comb(2**parity_bits - 1, count) for count in range(radius + 1))
+
+
 def _ball(spark: SparkSession, parity_bits: int, radius: int) -> DataFrame:
     """Every way to flip at most ``radius`` bits of a word, with its syndrome."""
     positions = range(1, 2**parity_bits)
-    if sum(math.comb(len(positions), count) for count in range(radius + 1)) > _MAX_BALL:
+    if _ball_size(parity_bits, radius) > _MAX_BALL:
         raise ValueError("this distance needs a code with fewer parity_bits")
     patterns = [
         {"syndrome": reduce(operator.xor, chosen, 0), "flips": sum(1 << (at - 1) for at in chosen)}

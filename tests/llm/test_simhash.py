@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from cloakroom.llm import queries
-from cloakroom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from cloakroom.llm.simhash import cheapest_code, drop_near_duplicates, hamming_links, near_duplicate_groups
 from tests.llm.corpus import documents, keeps_clashes, prose, with_clashes, words_of
 from tests.support import bag, table
 
@@ -44,6 +44,11 @@ def test_anchors_find_every_link_once(spark, distance, parity_bits):
     assert bag(hamming_links(fingerprints, distance, parity_bits)) == bag(expected)
 
 
+def test_the_code_grows_with_the_corpus_and_shrinks_with_the_distance():
+    assert [cheapest_code(count, 2) for count in (0, 10**6, 10**9, 3 * 10**10)] == [5, 5, 5, 6]
+    assert [cheapest_code(10**12, distance) for distance in (3, 5, 8)] == [6, 5, 4]
+
+
 def test_near_copies_and_odd_rows(spark, crowded):
     text, long = prose(1, 1500), prose(2, 150_000)
     near = [(100 + number, f"{text} {prose(number, 15)}") for number in range(40)]
