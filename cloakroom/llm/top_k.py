@@ -29,15 +29,19 @@ _NO_SCORE = np.iinfo(np.int64).min
 _MAX_SQUARED_LENGTH = 9e18
 # Relative to the squared lengths, far more than floating-point bounds can be off by.
 _ROUNDING = 1e-9
+_QUERIES_AT_ONCE = 2048
 _CANDIDATES_AT_ONCE = 512
 _PAIRS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """How many queries and candidates a task holds at a time, on average."""
+    """How many queries and candidates a task holds at a time, on average.
 
-    queries: int = 2048
+    Each side is copied once per block of the other, so blocks of equal size shuffle least for the memory they take.
+    """
+
+    queries: int = 16384
     candidates: int = 16384
 
 
@@ -126,7 +130,12 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.T
     if not (len(query_rows) and len(candidate_rows)):
         return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.empty(0, np.int64)))
     dimensions = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (query_rows, candidate_rows))
-    queries, candidates = Vectors(query_rows, dimensions), Vectors(candidate_rows, dimensions)
+    candidates = Vectors(candidate_rows, dimensions)
+    shares = (query_rows.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(query_rows), _QUERIES_AT_ONCE))
+    return pa.concat_tables([_best_matches(Vectors(share, dimensions), candidates, k) for share in shares])
+
+
+def _best_matches(queries: Vectors, candidates: Vectors, k: int) -> pa.Table:
     count, k = len(queries.ids), min(k, len(candidates.ids))
     # Three rows, query, candidate and score, with k columns per query, best first.
     best = np.stack([np.arange(count).repeat(k), np.zeros(count * k, np.int64), np.full(count * k, _NO_SCORE)])

@@ -30,6 +30,14 @@ def test_equals_brute_force_across_blocks(spark, dimensions, low, high):
     assert bag(found) == bag(expected)
 
 
+def test_a_block_of_many_queries(spark):
+    values = np.random.default_rng(0).integers(-50, 50, (5020, 6))
+    scores = values[20:] @ values[:20].T
+    vectors = table(spark, "vec_id bigint, vector array<bigint>", enumerate(values.tolist()))
+    found = top_matches(vectors.where("vec_id >= 20"), vectors.where("vec_id < 20"), 1).drop("rank")
+    assert bag(found) == bag(zip(range(20, 5020), scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()))
+
+
 def test_bounds_spare_most_exact_scores():
     values = np.random.default_rng(0).normal(0, 128, (2000, 64)).astype(np.int64)
     vectors = Vectors(pa.table({"vec_id": np.arange(2000), "vector": list(values)}), 64)
