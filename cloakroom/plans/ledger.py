@@ -9,6 +9,7 @@ from cloakroom.jobs.summaries import DeliveredFilter
 from cloakroom.operators.ledger import audit_runs, delivered_tokens, missed_by_windows
 from cloakroom.operators.tables import distinct_tokens, stack_tokens, symmetric_difference
 from cloakroom.plans.common import DOMAINS, RUN_TS, ledger_tables
+from cloakroom.session import local_table
 from cloakroom.sources.tables import load_table
 from cloakroom.storage import work_folder
 
@@ -32,10 +33,10 @@ def ledger_symmetric_difference(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rows_missed_by_run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and undated history rows that exports of only the changes would never have seen."""
-    # The schedule has one row per run, however much the runs exported.
-    run_times = [run.run_ts for run in load_table(spark, data_dir, "export_runs").select("run_ts").collect()]
+    coming = local_table(spark, [{"run_ts": RUN_TS}], "run_ts timestamp_ntz")
+    runs = load_table(spark, data_dir, "export_runs").select("run_ts").union(coming)
     history = load_table(spark, data_dir, "ident_history")
-    missed = missed_by_windows(history, [*run_times, RUN_TS], changed="updated_at", loaded="loaded_at")
+    missed = missed_by_windows(history, runs, changed="updated_at", loaded="loaded_at")
     return missed.select("hist_id", "party_id", "reason", "due_run_ts")
 
 
