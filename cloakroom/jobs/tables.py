@@ -150,7 +150,7 @@ def _translate_into(
             answered, rows_in = attach_answers(rows, rules, provider, direction, suffix), rows.count()
         else:
             answers = Answers.gather(rows, rules, provider, direction, scratch)
-            answered, rows_in = answers.attach(rows, rules, direction, suffix), answers.table_rows
+            answered, rows_in = answers.attach(rows, suffix), answers.table_rows
         result, totals = observed(answered, F.count("*").alias("_rows"), *coverage(rules, direction, suffix))
         if misses_as:
             result = result.withColumn(misses_as, unanswered(rules, direction, suffix))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,58 +28,105 @@ def question(rule: Rule, direction: Direction) -> Column:
     return clean(value, rule.dtype) if direction == TOKENIZE else token_text(value)
 
 
+@dataclass(frozen=True)
+class Dictionary:
+    """The answers for some ``rules``. The first column of ``entries`` matches a row's ``key``; one per rule follows."""
+
+    rules: Sequence[Rule]
+    key: Column
+    entries: DataFrame
+    size: int | None = None
+    hot_keys: Sequence[int] = ()
+
+
 @dataclass(frozen=True)
 class Answers:
-    """A provider's answers for a table: per rule a dictionary, its number of entries and its heavy keys."""
+    """A provider's answers for a table."""
 
-    dictionaries: Sequence[DataFrame]
-    entries: Sequence[int | None]
-    hot_keys: Sequence[Sequence[int]]
+    dictionaries: Sequence[Dictionary]
     table_rows: int | None = None
 
     @classmethod
     def gather(
         cls, rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider, direction: Direction, scratch: Location
     ) -> Answers:
-        """Ask about all columns after one scan, which also counts the rows and finds the heavy keys exactly."""
+        """Ask about all columns after one scan, which also counts the rows and finds the heavy keys exactly.
+
+        Attaching these answers shuffles the table at most once: if several rules have too many to broadcast, they
+        are put together beforehand for each combination of values that occurs in a row.
+        """
         check_rules(rules, rows.columns)
-        asked, key_no = F.col(direction.question), F.col("key_no")
-        questions = F.posexplode(F.array(*[question(rule, direction) for rule in rules]))
-        counts, totals = observed(
-            rows.select(questions.alias("key_no", direction.question)).groupBy(asked, key_no).count(),
-            F.array(*[F.count_if(key_no == number) for number in range(len(rules))]).alias("entries"),
-            F.sum("count").alias("values"),
-        )
-        counts = scratch.pin(counts)
-        table_rows, limit = (totals.get["values"] or 0) // len(rules), task_rows(rows.sparkSession)
-        hashed = counts.withColumn("hash", F.xxhash64(asked))
-        hot_keys = heavy_hashes(hashed, len(rules), limit // 2) if table_rows > limit else [()] * len(rules)
-
-        requests = counts.dropna().withColumn("domain", F.get(F.lit([rule.column for rule in rules]), key_no))
-        stored = scratch.pin(resolve_stacked(requests, rules, provider, direction))
-        dictionaries = [stored.where(key_no == number).select(asked, direction.answer) for number in range(len(rules))]
-        return cls(dictionaries, totals.get["entries"], hot_keys, table_rows)
+        questions = [question(rule, direction) for rule in rules]
+        counts = rows.select(computed_once(F.array(*questions)).alias("questions")).groupBy("questions").count()
+        counts, totals = observed(counts, F.sum("count").alias("rows"))
+        combinations = scratch.pin(counts.withColumn("combination", F.monotonically_increasing_id()))
+        table_rows, limit = totals.get["rows"] or 0, task_rows(rows.sparkSession)
+
+        cells = combinations.select("combination", "count", F.posexplode("questions").alias("key_no", "question"))
+        answers, sizes = _ask(cells, rules, provider, direction, scratch)
+        large = sum(size > limit for size in sizes)
+        if large > 1:
+            weights = combinations.withColumns({"key_no": F.lit(0), "hash": F.xxhash64("questions")})
+            [hot_keys] = heavy_hashes(weights, 1, limit // 2)
+            entries = _by_combination(cells, answers, len(rules))
+            return cls([Dictionary(rules, F.array(*questions), entries, hot_keys=hot_keys)], table_rows)
+
+        dictionaries = [
+            Dictionary([rule], asked, answers.where(F.col("key_no") == number).drop("key_no"), size)
+            for number, (rule, asked, size) in enumerate(zip(rules, questions, sizes))
+        ]
+        if large:
+            weights = cells.groupBy("key_no", F.xxhash64("question").alias("hash")).agg(F.sum("count").alias("count"))
+            heavy = heavy_hashes(weights, len(rules), limit // 2)
+            dictionaries = [replace(dictionary, hot_keys=hot_keys) for dictionary, hot_keys in zip(dictionaries, heavy)]
+        return cls(dictionaries, table_rows)
 
     @classmethod
     def planned(cls, rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider, direction: Direction) -> Answers:
         """Dictionaries that are part of the plan, so that no clear value is stored; a service costs a scan per rule."""
         questions = [question(rule, direction) for rule in rules]
-        dictionaries = [
-            provider.dictionary(rows.select(computed_once(asked).alias(direction.question)), rule, direction)
-            for rule, asked in zip(rules, questions)
-        ]
-        return cls(dictionaries, [None] * len(rules), find_hot_keys(probe(rows), *[[asked] for asked in questions]))
-
-    def attach(self, rows: DataFrame, rules: Sequence[Rule], direction: Direction, suffix: str) -> DataFrame:
+        heavy = find_hot_keys(probe(rows), *[[asked] for asked in questions])
+        dictionaries = []
+        for rule, asked, hot_keys in zip(rules, questions, heavy):
+            entries = provider.dictionary(rows.select(computed_once(asked).alias(direction.question)), rule, direction)
+            dictionaries.append(Dictionary([rule], asked, entries, hot_keys=hot_keys))
+        return cls(dictionaries)
+
+    def attach(self, rows: DataFrame, suffix: str) -> DataFrame:
+        """Add the answer for each rule as ``<column><suffix>``."""
+        rules = [rule for dictionary in self.dictionaries for rule in dictionary.rules]
         _check_names_free(rows, rules, suffix)
         result = rows
-        for rule, dictionary, entries, hot in zip(rules, self.dictionaries, self.entries, self.hot_keys):
-            keyed = result.withColumn("_question", question(rule, direction))
-            dictionary = dictionary.toDF("_question", rule.column + suffix)
-            result = lookup(keyed, dictionary, ["_question"], hot_keys=hot, max_entries=entries)
+        for dictionary in self.dictionaries:
+            keyed = result.withColumn("_question", dictionary.key)
+            entries = dictionary.entries.toDF("_question", *[rule.column + suffix for rule in dictionary.rules])
+            result = lookup(keyed, entries, ["_question"], hot_keys=dictionary.hot_keys, max_entries=dictionary.size)
         return result.select(*columns_of(rows), *[named(rule.column + suffix) for rule in rules])
 
 
+def _ask(
+    cells: DataFrame, rules: Sequence[Rule], provider: TokenProvider, direction: Direction, scratch: Location
+) -> tuple[DataFrame, list[int]]:
+    """The stored ``answer`` to each distinct ``question`` under the rule ``key_no``, and their number per rule."""
+    key_no = F.col("key_no")
+    distinct = cells.select(key_no, F.col("question").alias(direction.question)).dropna().distinct()
+    requests = distinct.withColumn("domain", F.get(F.lit([rule.column for rule in rules]), key_no))
+    resolved = resolve_stacked(requests, rules, provider, direction).drop("domain").toDF("key_no", "question", "answer")
+    sizes = F.array(*[F.count_if(key_no == number) for number in range(len(rules))])
+    answers, totals = observed(resolved, sizes.alias("sizes"))
+    return scratch.pin(answers), totals.get["sizes"]
+
+
+def _by_combination(cells: DataFrame, answers: DataFrame, rule_count: int) -> DataFrame:
+    """A row per combination of values, unless all are null: its questions as an array, and then each one's answer."""
+
+    def per_rule(column: str) -> list[Column]:
+        return [F.max(F.when(F.col("key_no") == number, F.col(column))) for number in range(rule_count)]
+
+    answered = lookup(cells.dropna(subset="question"), answers, ["key_no", "question"])
+    return answered.groupBy("combination").agg(F.array(*per_rule("question")), *per_rule("answer")).drop("combination")
+
+
 def attach_answers(
     rows: DataFrame, rules: Sequence[Rule], provider: TokenProvider, direction: Direction, suffix: str
 ) -> DataFrame:
@@ -89,7 +136,7 @@ def attach_answers(
     """
     check_rules(rules, rows.columns)
     if not provider.answers_in_place:
-        return Answers.planned(rows, rules, provider, direction).attach(rows, rules, direction, suffix)
+        return Answers.planned(rows, rules, provider, direction).attach(rows, suffix)
     _check_names_free(rows, rules, suffix)
     for rule in rules:
         rows = _answer_in_place(rows, rule, provider, direction).toDF(*rows.columns, rule.column + suffix)
