@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.names import named
+from cloakroom.operators.lookup import find_hot_keys, probe
 
 # The same words as ``bytes.split()`` finds.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,6 +26,12 @@ def document_key() -> Column:
     return key.cast("struct<no_id: boolean, doc_id: bigint, text_hash: bigint>")
 
 
+def heavy_documents(docs: DataFrame) -> list[int]:
+    """The hot keys for a lookup on :func:`document_key`. Texts are read only if an id, or the null id, is heavy."""
+    [heavy_ids] = find_hot_keys(probe(docs), ["doc_id"])
+    return find_hot_keys(probe(docs), [document_key()])[0] if heavy_ids else []
+
+
 def hashed_draw(*seeds: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends on nothing but the ``seeds``."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / 2.0**53

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.evaluation import computed_once
-from cloakroom.llm.columns import WORD, document_key, own, restored, set_aside
+from cloakroom.llm.columns import WORD, document_key, heavy_documents, own, restored, set_aside
 from cloakroom.llm.scratch import store
 from cloakroom.operators.lookup import lookup
 from cloakroom.storage import Location, shared_folder
@@ -44,14 +44,14 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    texts = docs.select(document_key().alias("document"), "text")
+    texts, heavy = docs.select(document_key().alias("document"), "text"), heavy_documents(docs)
     with shared_folder(docs.sparkSession).staging() as scratch:
         firsts = store(_first_occurrences(texts, max_edits), scratch)
         if max_edits:
-            suspects = store(_lines_at(texts, _sharing_a_segment(firsts, scratch)), scratch)
+            suspects = store(_lines_at(texts, _sharing_a_segment(firsts, scratch), heavy), scratch)
             firsts = firsts.join(_near_an_earlier_line(suspects, max_edits, scratch), "place", "left_anti")
         kept = store(_line_numbers_by_document(firsts))
-    return _keep_lines(set_aside(docs, document=document_key()).join(kept, "document", "left"))
+    return _keep_lines(lookup(set_aside(docs, document=document_key()), kept, ["document"], hot_keys=heavy))
 
 
 def _first_occurrences(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -97,11 +97,13 @@ def _line_numbers_by_document(places: DataFrame) -> DataFrame:
     return places.select("place.*").groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
 
 
-def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    wanted = texts.join(_line_numbers_by_document(places), "document")
+def _lines_at(texts: DataFrame, places: DataFrame, heavy: Sequence[int]) -> DataFrame:
+    """The ``line`` at each ``place``, once, however often its row is repeated."""
+    wanted = lookup(texts, _line_numbers_by_document(places), ["document"], "inner", hot_keys=heavy)
     split = wanted.select("document", "line_nos", computed_once(F.split("text", _LINE_END)).alias("lines"))
     picked = F.transform("line_nos", lambda at: F.struct(at.alias("line_no"), F.get("lines", at).alias("line")))
-    return split.select("document", F.inline(picked)).select(F.struct("document", "line_no").alias("place"), "line")
+    once = split.select("document", picked.alias("picked")).dropDuplicates(["document"])
+    return once.select("document", F.inline("picked")).select(F.struct("document", "line_no").alias("place"), "line")
 
 
 def _near_an_earlier_line(lines: DataFrame, max_edits: int, scratch: Location) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.functions.evaluation import batched
-from cloakroom.llm.columns import document_key, restored, set_aside, text_bytes
+from cloakroom.llm.columns import document_key, heavy_documents, restored, set_aside, text_bytes
 from cloakroom.llm.scratch import store
 from cloakroom.operators.components import connected_components
 from cloakroom.operators.lookup import lookup
@@ -69,8 +69,9 @@ def near_duplicate_groups(
     name it, so a component of such rows alone has a null id. An empty table gives an empty one. Other columns are
     ignored.
     """
-    groups = _groups(docs, shingle_words, max_distance, parity_bits)
-    return groups.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    members, leaders, count = _groups(docs, shingle_words, max_distance, parity_bits)
+    groups = lookup(members, leaders.drop("first"), ["fingerprint"], max_entries=count)
+    return groups.select("document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -81,13 +82,20 @@ def drop_near_duplicates(
     It is the row with the smallest id, nulls last. Among equal ids a hash of the text decides, and of rows equal in
     both, any one stays.
     """
-    firsts = _groups(docs, shingle_words, max_distance, parity_bits).where(F.col("document") == F.col("first"))
-    kept = set_aside(docs, document=document_key()).join(firsts, "document", "left_semi")
+    _, leaders, _ = _groups(docs, shingle_words, max_distance, parity_bits)
+    staying = leaders.where(F.col("first") == F.col("leader")).select(F.col("first").alias("document"))
+    rows = set_aside(docs, document=document_key())
+    kept = lookup(rows, staying, ["document"], "left_semi", hot_keys=heavy_documents(docs))
     return restored(kept.dropDuplicates(["document"]))
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, parity_bits: int | None) -> DataFrame:
-    """Each row's ``document`` key and ``fingerprint``, with the ``first`` document of its component."""
+def _groups(
+    docs: DataFrame, shingle_words: int, max_distance: int, parity_bits: int | None
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each row's ``document`` key and ``fingerprint``, the distinct fingerprints, and the number of those.
+
+    A distinct fingerprint comes with its own ``first`` document and the ``leader``, the first of its component.
+    """
     if shingle_words < 1 or max_distance < 0 or parity_bits not in (None, *_PARITY_BITS):
         raise ValueError("shingle_words must be positive, max_distance not negative and parity_bits from 2 to 6")
     hashed = batched(partial(fingerprint, shingle_words=shingle_words), "bigint")(text_bytes())
@@ -100,8 +108,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, parity_bits:
     linked = store(connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(linked, leaders, ["component"], max_entries=linked.count()).select("fingerprint", "leader")
-    firsts = distinct.join(led, "fingerprint", "left").withColumn("first", F.coalesce("leader", "first")).drop("leader")
-    return lookup(members, firsts, ["fingerprint"], max_entries=distinct_count)
+    all_led = distinct.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
+    return members, all_led, distinct_count
 
 
 def cheapest_code(fingerprints: int, max_distance: int) -> int:

@@ -78,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, doubling: Doubli
             spans = store(packets.reduce(later, partial(_covered_spans, length=window), _SPANS))
 
     cut = batched(_cut, "text string, n_words bigint, n_removed bigint")(own("text").cast("binary"), "spans")
-    joined = rows.join(spans.hint("shuffle_hash"), "doc", "left")
+    joined = lookup(rows, spans.hint("shuffle_hash"), ["doc"])
     results = F.struct("cut.*", F.coalesce("spans", F.array()).alias("removed_spans"))
     return restored_with(joined.withColumn("cut", cut), results)
 

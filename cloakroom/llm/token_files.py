@@ -79,8 +79,10 @@ class TokenFiles:
         """
         extras = [F.struct(*map(named, metadata)).alias("metadata")] if metadata else []
         keyed = docs.select(document_key().alias("key"), text_bytes().alias("text"), *extras).select("key.*", "*")
-        order = [F.asc_nulls_last("doc_id"), "text_hash"]
-        texts = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop("key", "no_id", "text_hash")
+        # The input partition comes last, so that even the repeats of one row can be divided among shards.
+        order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
+        ordered = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order)
+        texts = ordered.sortWithinPartitions(*order).drop("key", "no_id", "text_hash", "origin")
         schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(_ENCODED)])
         encoded = texts.mapInArrow(partial(_encode_shard, encoder=encoder), schema)
         encoded = encoded.withColumn("shard", F.spark_partition_id())
