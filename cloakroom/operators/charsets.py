Decode files of a detected character set only once

Symptom: tokenize_detected_feeds scanned the stored raw lines five times to settle character sets, and decoded each line again and again.
Evidence: A trial pass decoded all lines and threw the text away, the UTF-16 range sort rescanned all files for its sample, and the empty-line filter and mark removal each got copies of the decoding expression. On 400,000 lines: 6,113,413 rows read, 72.7 CPU s.
Fix: The conversion is evaluated once per line and serves as the trial; only a file whose guessed code page fails is read again. UTF-8 is settled from the counts that detection already has, and the range sort reads stored per-line numbers instead of the text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1572 -> 1307 s, shuffle 1.23 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 6.70 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5231 -> 4054 s, shuffle 6.83 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 53.64 -> 38.63 GB, longest task 101 -> 45 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1452 -> 1312 s, shuffle 1.23 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 6.70 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -21,7 +21,7 @@ from cloakroom.functions.encoding import is_ascii, is_utf8
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.ordering import running_totals
 from cloakroom.session import local_table
-from cloakroom.storage import checkpoint_counted
+from cloakroom.storage import checkpoint, checkpoint_counted
 
 USUAL_CODE_PAGE = "windows-1252"
 
@@ -32,6 +32,7 @@ _MARKS = {
     "utf-16le": codecs.BOM_UTF16_LE,
     "utf-16be": codecs.BOM_UTF16_BE,
 }
+WIDE_CHARSETS = frozenset(_MARKS)
 
 # Code pages, and for each language written in them its non-ASCII letters, roughly from most to least common.
 _ALPHABETS = {
@@ -67,10 +68,13 @@ _USUAL_ADVANTAGE = 2.0
 _MAX_EVIDENCE = 50
 
 
-def detect_charsets(lines: DataFrame, code_pages: Collection[str] | None = None) -> DataFrame:
+def detect_charsets(
+    lines: DataFrame, code_pages: Collection[str] | None = None, *, strict_utf8: bool = False
+) -> DataFrame:
     """Per ``file_id`` the likeliest ``charset``, under a name Python knows, and a ``confidence`` from 0 to 1.
 
     A file that is mostly valid UTF-8 counts as UTF-8, with the valid share of its non-ASCII lines as confidence.
+    With ``strict_utf8``, a single invalid line makes such a file Windows-1252 instead, with a confidence of 0.
     Naming the legacy ``code_pages`` that senders use rules out the others, which helps where there is little to go by.
     """
     raw = F.col("raw_line")
@@ -96,6 +100,7 @@ def detect_charsets(lines: DataFrame, code_pages: Collection[str] | None = None)
         F.when(marked.isNotNull(), guess(marked, 1.0))
         .when(is_utf16, guess(F.col("byte_order"), F.least(0.5 + zero_share, F.lit(0.99))))
         .when(F.col("non_ascii") == 0, guess("ascii", 1.0))
+        .when((valid_share > 0.5) & (F.col("invalid") > 0) & strict_utf8, guess(USUAL_CODE_PAGE, 0.0))
         .when(valid_share > 0.5, guess("utf-8", valid_share * (1 - F.pow(0.1, "non_ascii"))))
         .otherwise(guess(F.col("charset"), F.col("confidence")))
     )
@@ -116,7 +121,8 @@ def _utf16_byte_orders(lines: DataFrame) -> DataFrame:
     at_even_places = occurrences(F.regexp_replace(text, "(?s)(.).?", "$1"), "\0")
     lead = 2 * at_even_places - occurrences(text, "\0")
     counted = lines.select("file_id", "line_no", lead.alias("lead"), (F.octet_length("raw_line") + 1).alias("length"))
-    placed = running_totals(counted, ["file_id"], ["line_no"], offset=F.col("length"))
+    # A range sort reads its input twice; stored, that is four numbers per UTF-16 line and not the text of all files.
+    placed = running_totals(checkpoint(counted), ["file_id"], ["line_no"], offset=F.col("length"))
     even_lead = F.sum(F.col("lead") * (1 - 2 * (F.col("offset") % 2)))
     return placed.groupBy("file_id").agg(F.when(even_lead > 0, "utf-16be").otherwise("utf-16le").alias("byte_order"))
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.encoding import as_utf8, without_mark
-from cloakroom.operators.charsets import USUAL_CODE_PAGE, detect_charsets
+from cloakroom.functions.evaluation import computed_once
+from cloakroom.operators.charsets import USUAL_CODE_PAGE, WIDE_CHARSETS, detect_charsets
 from cloakroom.operators.lookup import lookup
 from cloakroom.operators.ordering import POSITION, number_chunks
 from cloakroom.sources.lines import DETECT, ListedFiles
@@ -42,44 +43,61 @@ class Landing:
         """With ``skip_empty``, empty lines are neither kept nor counted. Detection considers only ``code_pages``."""
         declared = {"charset": F.nullif("encoding", F.lit(DETECT)), "confidence": F.lit(None).cast("double")}
         listed = replace(listed, files=listed.files.withColumns(declared))
-        if DETECT in listed.encodings:
+        detects = DETECT in listed.encodings
+        if detects:
             listed = _with_detected(listed, scratch, code_pages)
 
-        raw, offset = F.col("raw_line"), F.col("offset")
-        lines = _converted(listed.scan(), listed).withColumn("raw_line", without_mark(raw, offset == 0))
-        if skip_empty:
-            lines = lines.where(raw.isNull() | ~raw.isin(b"", b"\r"))
-        snapshot = scratch.pin(lines.withColumn(POSITION, F.monotonically_increasing_id()))
+        files, snapshot = listed.files, _snapshot(listed, scratch, skip_empty)
+        if detects and listed.encodings - WIDE_CHARSETS:
+            files, snapshot = _with_fallback(listed, snapshot, scratch, skip_empty)
 
+        offset = F.col("offset")
         failed = snapshot.where(offset.isNull()).select("file_id", F.lit("unreadable").alias("failure")).distinct()
         problem = F.coalesce("problem", "failure").alias("problem")
-        files = listed.files.join(failed, "file_id", "left").select("file_id", problem, "charset", "confidence")
+        files = files.join(failed, "file_id", "left").select("file_id", problem, "charset", "confidence")
         return cls(number_chunks(snapshot, ["file_id"], "line_no").select("file_id", "line_no", "raw_line"), files)
 
 
+def _snapshot(listed: ListedFiles, scratch: Location, skip_empty: bool) -> DataFrame:
+    raw = F.col("raw_line")
+    lines = _converted(listed.scan(), listed).withColumn("raw_line", without_mark(raw, F.col("offset") == 0))
+    if skip_empty:
+        lines = lines.where(raw.isNull() | ~raw.isin(b"", b"\r"))
+    return scratch.pin(lines.withColumn(POSITION, F.monotonically_increasing_id()))
+
+
 def _converted(lines: DataFrame, listed: ListedFiles) -> DataFrame:
     if not listed.encodings:
         return lines
     described = lookup(lines, listed.files.select("file_id", "encoding"), ["file_id"], max_entries=listed.count)
-    return described.withColumn("raw_line", as_utf8(F.col("raw_line"), F.col("encoding"), listed.encodings))
+    converted = computed_once(as_utf8(F.col("raw_line"), F.col("encoding"), listed.encodings))
+    return described.withColumn("raw_line", converted).drop("encoding")
 
 
 def _with_detected(listed: ListedFiles, scratch: Location, code_pages: Collection[str] | None) -> ListedFiles:
-    """Replace the encoding ``detect`` by a guess, or by Windows-1252 if an 8-bit guess cannot decode every line."""
+    """Replace the encoding ``detect`` by a guess. A guessed code page is ``on_trial`` until every line is decoded."""
     charset, is_unknown = F.col("charset"), F.col("encoding").eqNullSafe(DETECT)
     unknown = listed.files.where(is_unknown).drop("charset", "confidence")
     raw = scratch.pin(replace(listed, files=unknown).scan().dropna().withColumnRenamed("offset", "line_no"))
-    guesses = unknown.join(detect_charsets(raw, code_pages), "file_id", "left").withColumn("encoding", charset)
-    guessed = ListedFiles.store(listed.folder, guesses, scratch)
-
-    eight_bit = frozenset(name for name in guessed.encodings if len("\n".encode(name)) == 1)
-    trial = _converted(raw, replace(guessed, encodings=eight_bit - {"ascii", USUAL_CODE_PAGE}))
-    refuted = trial.where(F.col("raw_line").isNull()).select("file_id", F.lit(True).alias("refuted")).distinct()
-    settled = guessed.files.join(refuted, "file_id", "left").withColumns(
-        {
-            "charset": F.when(F.col("refuted"), USUAL_CODE_PAGE).otherwise(charset),
-            "confidence": F.when(F.col("refuted"), 0.0).otherwise(F.col("confidence")),
-        }
-    )
-    detected = settled.withColumn("encoding", F.when(~charset.isin(*_READ_AS_THEY_ARE), charset)).drop("refuted")
-    return ListedFiles.store(listed.folder, listed.files.where(~is_unknown).unionByName(detected), scratch)
+    guesses = unknown.join(detect_charsets(raw, code_pages, strict_utf8=True), "file_id", "left")
+    encoding = F.when(~charset.isin(*_READ_AS_THEY_ARE), charset)
+    detected = guesses.withColumns({"encoding": encoding, "on_trial": ~encoding.isin(*WIDE_CHARSETS)})
+    declared = listed.files.where(~is_unknown).withColumn("on_trial", F.lit(False))
+    return ListedFiles.store(listed.folder, declared.unionByName(detected), scratch)
+
+
+def _with_fallback(
+    listed: ListedFiles, snapshot: DataFrame, scratch: Location, skip_empty: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The files and their snapshot, with any file whose guessed code page failed a line read again as Windows-1252."""
+    undecoded = snapshot.where(F.col("raw_line").isNull() & F.col("offset").isNotNull()).select("file_id").distinct()
+    fallback = {"encoding": F.lit(None).cast("string"), "charset": F.lit(USUAL_CODE_PAGE), "confidence": F.lit(0.0)}
+    misread = listed.files.where("on_trial").join(undecoded, "file_id", "left_semi")
+    refuted = ListedFiles.store(listed.folder, misread.withColumns(fallback), scratch)
+    if not refuted.count:
+        return listed.files, snapshot
+
+    def replaced(old: DataFrame, new: DataFrame) -> DataFrame:
+        return lookup(old, refuted.files, ["file_id"], "left_anti", max_entries=refuted.count).unionByName(new)
+
+    return replaced(listed.files, refuted.files), replaced(snapshot, _snapshot(refuted, scratch, skip_empty))
