@@ -80,13 +80,15 @@ def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider, *
     run_folder = output / "_runs" / f"{run_number:06d}"
 
     with shared_folder(spark).staging() as scratch, output.staging() as staging:
-        files, slots, size = _plan_outputs(feeds.layout, output, scratch)
-        with cached(replace(feeds, layout=files.where("pending")).tokenized(provider, slots, size, scratch)) as rows:
+        files, slots, size, max_pieces = _plan_outputs(feeds.layout, output, scratch)
+        pending = replace(feeds, layout=files.where("pending"))
+        with cached(pending.tokenized(provider, slots, size, scratch, max_pieces)) as rows:
             lines = rows.where("writable").select("file_id", "line_no", "line")
-            kept, *_ = concurrently(
+            # This write fills the cache. Others that started with it would each compute the rows again.
+            stage_parts(lines, staging, "file_id", ["line_no"])
+            kept, _ = concurrently(
                 spark,
                 lambda: work_folder(spark, "tokenized-lines").pin(lines) if keep_lines else None,
-                lambda: stage_parts(lines, staging, "file_id", ["line_no"]),
                 lambda: _store_exceptions(rows, run_folder),
             )
             report = publish_table(_publish_complete(files, rows, staging), run_folder / "report")
@@ -101,8 +103,8 @@ def tokenize_feeds(feeds: Feeds, output_dir: AnyPath, provider: TokenProvider, *
     return FeedRun(report, failed, emptied, kept)
 
 
-def _plan_outputs(layout: DataFrame, output: Location, scratch: Location) -> tuple[DataFrame, int, TextSize]:
-    """Add each file's output ``name`` and whether it is ``pending``; also the most rules and the size of those.
+def _plan_outputs(layout: DataFrame, output: Location, scratch: Location) -> tuple[DataFrame, int, TextSize, float]:
+    """Add each file's output ``name`` and whether it is ``pending``; also the most rules, size and pieces of those.
 
     Where several specs name the same output, all but the first get their ``file_id`` appended.
     """
@@ -120,10 +122,10 @@ def _plan_outputs(layout: DataFrame, output: Location, scratch: Location) -> tup
     )
     figures = [(F.max, F.size("rules")), (F.sum, F.col("rows_in")), (F.sum, F.col("byte_count"))]
     work = F.array(*[total(F.when(pending, amount)) for total, amount in figures])
-    files, totals = observed(files, work.alias("work"))
+    files, totals = observed(files, work.alias("work"), F.sum(F.when(pending, F.col("max_pieces"))).alias("pieces"))
     stored = scratch.pin(files)
     slots, *size = (figure or 0 for figure in totals.get["work"])
-    return stored, slots, TextSize(*size)
+    return stored, slots, TextSize(*size), totals.get["pieces"] or 0
 
 
 def _store_exceptions(rows: DataFrame, folder: Location) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.cleaning import clean
@@ -18,17 +18,19 @@ from cloakroom.functions.delimited import SEPARATOR, delimiter_pattern, field_co
 from cloakroom.functions.encoding import decode_line, decode_windows_1252, is_ascii, is_utf8, line_content
 from cloakroom.functions.evaluation import computed_once
 from cloakroom.keys import LINE_KEY, REQUEST_KEY
-from cloakroom.operators.lookup import lookup
+from cloakroom.operators.lookup import heavy_hashes, lookup
 from cloakroom.operators.tables import union_batches
 from cloakroom.providers.base import TokenProvider
 from cloakroom.rules import TOKENIZE
-from cloakroom.session import local_table
-from cloakroom.sinks.text_files import TextSize, in_parts
-from cloakroom.storage import Location, checkpoint, checkpoint_counted
+from cloakroom.session import local_table, task_rows
+from cloakroom.sinks.text_files import PART, TextSize, in_parts
+from cloakroom.storage import Location, checkpoint, checkpoint_counted, observed
 
 RULE_LISTS = ("col_position", "tokengroup", "tokentemplate", "dtype")
 
 _AS_READ = "file_id bigint, problem string, charset string, confidence double"
+# How many times an even share a part may hold. Spark's sampled ranges, from 100 rows each, are about as uneven.
+_MAX_UNEVEN = 1.2
 
 
 def profile_encodings(lines: DataFrame) -> DataFrame:
@@ -59,6 +61,7 @@ class Feeds:
 
     The layout has one row per spec. To the spec's columns it adds ``rows_in``, ``width``, ``too_wide``, the
     bound ``rules``, a ``checksum`` of the content, and the ``status`` that decides whether it can be tokenized.
+    Tokenizing takes a file apart into at most ``max_pieces``: for each line number, the line and a value per rule.
     """
 
     lines: DataFrame
@@ -93,6 +96,7 @@ class Feeds:
             .join(as_read, "file_id", "left")
             .withColumns({"rules": _bound_rules(), "pattern": delimiter_pattern(F.col("delimiter"))})
             .withColumns({"status": F.coalesce("problem", status), "rows_in": F.coalesce("rows_in", F.lit(0))})
+            .withColumn("max_pieces", F.greatest("span", "rows_in") * F.greatest(F.size("rules") + 1, F.lit(1)))
         )
         return cls(lines, checkpoint(layout.drop("problem")), file_count)
 
@@ -125,25 +129,35 @@ class Feeds:
         ruled = self.rows().select(*LINE_KEY, "fields", F.posexplode("rules").alias("slot", "rule"))
         return _cleaned(ruled.withColumn("field", F.get("fields", F.col("rule.col_position") - 1)))
 
-    def tokenized(self, provider: TokenProvider, slots: int, size: TextSize, scratch: Location) -> DataFrame:
+    def tokenized(
+        self, provider: TokenProvider, slots: int, size: TextSize, scratch: Location, max_pieces: float | None = None
+    ) -> DataFrame:
         """The output ``line`` of each row, whether it is ``writable``, and the positions left ``unresolved``.
 
         ``slots`` is the most rules that any file has, and ``size`` that of all files. Lines are taken apart once,
         into ``scratch``, and only their sensitive values travel to the provider. The one shuffle of the lines
         both brings them their tokens and cuts the result into the ordered parts of the outputs.
+
+        ``max_pieces`` is the layout's total. If there are nearly that many lines and tokens, then line numbers tell
+        where to cut; if many numbers are unused or many values blank, the cuts take a sample.
         """
         rows = self.rows().withColumn("fields", computed_once(_padded_fields()))
         taken_apart = [_stretches(slots).alias("stretches"), _rule_fields(slots).alias("sensitive")]
         apart = scratch.pin(rows.select(*LINE_KEY, "width", *taken_apart))
         values = _cleaned(apart.select(*LINE_KEY, F.inline("sensitive")))
-        dictionary, entries = scratch.pin_counted(provider.resolve(values.select(*REQUEST_KEY).distinct(), TOKENIZE))
-        tokens = lookup(values, dictionary, REQUEST_KEY, max_entries=entries).drop(*REQUEST_KEY)
+        tokens, token_count = _tokens(values, provider, scratch)
+
+        pieces, order = union_batches([apart.drop("sensitive"), tokens]), ["file_id", "line_no"]
+        is_dense = max_pieces is not None and max_pieces <= _MAX_UNEVEN * (size.lines + token_count)
+        if is_dense and self.file_count <= task_rows(pieces.sparkSession):
+            by_line = in_parts(self._with_progress(pieces), order, size, progress="progress").groupBy(*order, PART)
+        else:
+            by_line = in_parts(pieces, order, size).groupBy(*order)
 
         def by_slot(value: Column) -> Column:
             return F.array(*[F.max(F.when(F.col("slot") == slot, value)) for slot in range(max(slots, 1))])
 
-        pieces = in_parts(union_batches([apart.drop("sensitive"), tokens]), ["file_id", "line_no"], size)
-        whole = pieces.groupBy("file_id", "line_no").agg(
+        whole = by_line.agg(
             F.max("width").alias("width"),
             F.max("stretches").alias("stretches"),
             by_slot(F.col("token")).alias("tokens"),
@@ -155,6 +169,17 @@ class Feeds:
         spliced = whole.withColumn("line", F.concat_ws("", *in_turn))
         return spliced.select("file_id", "line_no", "line", writable.alias("writable"), "unresolved")
 
+    def _with_progress(self, pieces: DataFrame) -> DataFrame:
+        """Add as ``progress`` the share of ``max_pieces`` that falls to earlier files and earlier line numbers."""
+        # The list of files is short enough for one task, where neither grouping nor windows need a shuffle.
+        figures = [F.max(name).alias(name) for name in ("first_row_no", "span", "max_pieces")]
+        files, own = self.layout.coalesce(1).groupBy("file_id").agg(*figures), F.col("max_pieces")
+        earlier, total = F.sum(own).over(Window.orderBy("file_id")) - own, F.sum(own).over(Window.partitionBy())
+        shares = files.withColumns({"start": earlier / total, "share": own / total})
+        progress = F.col("start") + F.col("share") * (F.col("line_no") - F.col("first_row_no")) / F.col("span")
+        placed = lookup(pieces, shares, ["file_id"], max_entries=self.file_count)
+        return placed.select(*pieces.columns, F.coalesce(progress, F.lit(0)).alias("progress"))
+
 
 def is_malformed() -> Column:
     """Whether a file of the layout cannot be read as a table, whatever its rules."""
@@ -168,6 +193,22 @@ def _cleaned(fields: DataFrame) -> DataFrame:
     return fields.select(*LINE_KEY, *rule, data.alias("data")).dropna(subset="data")
 
 
+def _tokens(values: DataFrame, provider: TokenProvider, scratch: Location) -> tuple[DataFrame, int]:
+    """``values`` with a ``token`` in place of their request, and their number.
+
+    Repeats are counted as they are removed, so finding the heavy requests takes no further pass over the values.
+    """
+    answers = provider.resolve(values.groupBy(*REQUEST_KEY).count(), TOKENIZE)
+    answers, uses = observed(answers, F.sum("count").alias("all"), F.max("count").alias("most"))
+    dictionary, entries = scratch.pin_counted(answers)
+    limit, hot_keys = task_rows(values.sparkSession), []
+    if entries > limit and uses.get["most"] > limit // 2:
+        weights = dictionary.withColumns({"key_no": F.lit(0), "hash": F.xxhash64(*REQUEST_KEY)})
+        [hot_keys] = heavy_hashes(weights, 1, limit // 2)
+    tokens = lookup(values, dictionary.drop("count"), REQUEST_KEY, hot_keys=hot_keys, max_entries=entries)
+    return tokens.drop(*REQUEST_KEY), uses.get["all"] or 0
+
+
 def _stretches(slots: int) -> Column:
     """The output text before, between and after the ``fields`` that have a rule, separators included."""
     positions = [F.lit(0), *[F.get("rules", slot)["col_position"] for slot in range(slots + 1)]]
@@ -207,7 +248,7 @@ def _padded_fields() -> Column:
 
 
 def _shapes(lines: DataFrame) -> DataFrame:
-    """Per file with lines: its encoding, number of rows, width and checksum.
+    """Per file with lines: its encoding, number of rows, width, checksum, and the ``span`` of its rows' numbers.
 
     The encoding is known only once all lines are seen, so fields are counted under both. The counts can differ
     only for a delimiter outside ASCII, and only then is the second one really taken.
@@ -228,6 +269,8 @@ def _shapes(lines: DataFrame) -> DataFrame:
         _needs_fallback(),
         F.bool_or(F.col("raw_line").isNull()).alias("undecodable"),
         F.count("as_utf8").alias("rows_in"),
+        F.min(row_no).alias("first_row_no"),
+        (F.max(row_no).cast("decimal(20)") - F.min(row_no) + 1).cast("double").alias("span"),
         F.sum(F.octet_length("raw_line")).alias("byte_count"),
         F.bit_xor(F.xxhash64("line_no", "raw_line")).alias("checksum"),
         *[

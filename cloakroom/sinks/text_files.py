@@ -20,6 +20,8 @@ from cloakroom.session import local_table
 from cloakroom.storage import Location
 from cloakroom.task_files import TaskFolder, spread
 
+PART = "_part"
+
 _MAX_PART_BYTES = 128 << 20
 _MIN_PART_LINES = 100
 # Spark numbers its part files with five digits, so only this many sort correctly by name.
@@ -38,11 +40,21 @@ def text_size(line: Column) -> Column:
     return F.struct(F.count(line).alias("lines"), total.alias("bytes"))
 
 
-def in_parts(rows: DataFrame, order_by: Sequence[Column | str], size: TextSize | None = None) -> DataFrame:
-    """``rows`` in consecutive ranges of a part's size. Unless given, the ``size`` costs a pass over ``line``."""
+def in_parts(
+    rows: DataFrame, order_by: Sequence[Column | str], size: TextSize | None = None, *, progress: str | None = None
+) -> DataFrame:
+    """``rows`` in consecutive ranges of a part's size. Unless given, the ``size`` costs a pass over ``line``.
+
+    Spark computes all rows an extra time to sample the ranges' bounds. That is spared if a column ``progress`` tells
+    how far along the order each row lies, evenly from 0 to 1. It is then replaced by the number of the ``PART``.
+    """
     size = size or TextSize(*rows.agg(text_size(F.col("line"))).first()[0])
     busy = min(rows.sparkSession.sparkContext.defaultParallelism, size.lines // _MIN_PART_LINES + 1)
-    return rows.repartitionByRange(min(max(math.ceil(size.bytes / _MAX_PART_BYTES), busy), _MAX_PARTS), *order_by)
+    parts = min(max(math.ceil(size.bytes / _MAX_PART_BYTES), busy), _MAX_PARTS)
+    if progress is None:
+        return rows.repartitionByRange(parts, *order_by)
+    part = F.least((F.col(progress) * parts).cast("int"), F.lit(parts - 1))
+    return rows.withColumn(PART, part).drop(progress).repartitionById(parts, PART)
 
 
 def write_text_file(

@@ -5,12 +5,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cloakroom.jobs.feeds import open_landed_files
+from cloakroom.jobs.feeds import open_landed_files, tokenize_feeds, tokenize_landed_files
+from cloakroom.operators.feeds import Feeds
+from cloakroom.session import TASK_ROWS, session_settings
+from cloakroom.sources.tables import SCHEMAS
 from cloakroom.storage import Location
-from tests.support import bag, counting_scans, feed_specs, land, plan
+from tests.support import STAND_IN, bag, content, counting_scans, failures, feed_specs, land, plan, table
 
 GREEK = "Ελένη Παπαδάκη, η αίτηση παραλήφθηκε και περιμένει έλεγχο|1"
 JAPANESE = "山田花子、申請を受け付けました。ただいま確認しています|1"
+STAND_IN_DIGITS = str.maketrans("0123456789", "7391508264")
 
 
 @pytest.fixture
@@ -27,6 +31,19 @@ def stored(monkeypatch):
     return lambda *columns: [entry for names, entries in tables.items() if names >= {*columns} for entry in entries]
 
 
+@pytest.fixture
+def tokenizing_plans(monkeypatch):
+    tokenized, plans = Feeds.tokenized, []
+
+    def recording(*arguments):
+        rows = tokenized(*arguments)
+        plans.append(plan(rows))
+        return rows
+
+    monkeypatch.setattr(Feeds, "tokenized", recording)
+    return plans
+
+
 def test_detection_reads_lines_three_times_and_converts_them_once(spark, tmp_path, stored):
     charsets = ["cp1253", "utf-16-be", "utf-8"]
     land(tmp_path / "in", {name: f"{GREEK}\n".encode(name) * 10 for name in charsets})
@@ -73,3 +90,43 @@ def test_only_a_guessed_code_page_gives_way_to_windows_1252(spark, tmp_path, req
     )
     lines = [line.raw_line for line in sorted(feeds.lines.where("file_id <= 1").collect())]
     assert lines == [f"{GREEK}\r".encode()] * 3 + [f"{GREEK}\r".encode("cp1253")] * 3 + [b"\xd2|2"]
+
+
+def test_values_are_looked_up_once_and_a_heavy_one_is_spread(spark, tmp_path, stored, tokenizing_plans):
+    values = [str(row if row % 3 else 0) for row in range(300)]
+    land(tmp_path / "in", {"a": "".join(f"{row}|{value}\n" for row, value in enumerate(values)).encode()})
+    with session_settings(spark, {TASK_ROWS: "50"}):
+        tokenize_landed_files(feed_specs(spark, "a"), tmp_path / "in", tmp_path / "out", STAND_IN)
+
+    tokens = [value[::-1].translate(STAND_IN_DIGITS) for value in values]
+    assert content(tmp_path / "out/a") == "".join(f"{row}\x01{token}\n" for row, token in enumerate(tokens))
+    # The values are read to be asked for and to be looked up, and the rest of each line once.
+    [(_, read)] = stored("stretches", "sensitive")
+    assert read.value == 3 * 300
+    assert "_salt" in tokenizing_plans[0]
+    part_lines = [content(part).count("\n") for part in tmp_path.glob("out/a/part-*")]
+    assert len(part_lines) > 1 and max(part_lines) - min(part_lines) <= 2
+
+
+@pytest.mark.parametrize("far_apart", [False, True])
+def test_odd_line_numbers_and_repeated_specs_leave_outputs_in_order(spark, tmp_path, tokenizing_plans, far_apart):
+    ends = [-(2**63), 2**63 - 1] if far_apart else [-151, 150]
+    numbers = [None, ends[0], *range(-150, 150), ends[1]]
+    lines = [(0, number, b"%d|1" % row) for row, number in enumerate(numbers)]
+    lines += [(1, 1, b"a|1"), (1, 1, b"b|2"), (2, 1, None), (3, None, b"c| "), (None, 1, b"d|1")]
+    lines += [(4, 1, b""), (4, 2, b"e|2"), (4, 3, b"f"), (5, 1, b"g|1")]
+    specs = feed_specs(spark, "abcdef")
+    feeds = Feeds.measure(specs.union(specs.where("file_id = 5")), table(spark, SCHEMAS["feed_lines"], lines[::-1]))
+    run = tokenize_feeds(feeds, tmp_path, STAND_IN)
+
+    assert failures(run) == {1: "row_count_mismatch", 2: "undecodable", 3: "bad_rule", 5: "row_count_mismatch"}
+    assert content(tmp_path / "a") == "".join(f"{row}\x013\n" for row in range(len(numbers)))
+    assert content(tmp_path / "e") == "e\x019\nf\x01\n"
+    assert ("rangepartitioning" in tokenizing_plans[0]) == far_apart
+
+
+def test_parts_are_cut_by_a_sample_where_many_values_are_blank(spark, tmp_path, tokenizing_plans):
+    land(tmp_path / "in", {"a": b"x|\n" * 200})
+    tokenize_landed_files(feed_specs(spark, "a"), tmp_path / "in", tmp_path / "out", STAND_IN)
+    assert content(tmp_path / "out/a") == "x\x01\n" * 200
+    assert "rangepartitioning" in tokenizing_plans[0]
