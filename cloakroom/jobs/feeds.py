@@ -54,14 +54,21 @@ class FeedsFailed(RuntimeError):
 
 
 def tokenize_landed_files(
-    specs: DataFrame, input_dir: AnyPath, output_dir: AnyPath, provider: TokenProvider, *, check: bool = True
+    specs: DataFrame,
+    input_dir: AnyPath,
+    output_dir: AnyPath,
+    provider: TokenProvider,
+    *,
+    check: bool = True,
+    listed: ListedFiles | None = None,
 ) -> FeedRun:
     """Tokenize the files that ``specs`` name under ``input_dir``, as :func:`tokenize_feeds` describes.
 
     With ``check``, :class:`FeedsFailed` is raised at the end unless every file is ``ok`` and every value got a token.
+    ``listed`` is as for :func:`open_landed_files`.
     """
     with shared_folder(specs.sparkSession).staging() as scratch:
-        run = tokenize_feeds(open_landed_files(specs, input_dir, scratch), output_dir, provider)
+        run = tokenize_feeds(open_landed_files(specs, input_dir, scratch, listed=listed), output_dir, provider)
     if check and (run.failed or run.emptied):
         raise FeedsFailed(run)
     return run
@@ -172,14 +179,16 @@ def open_landed_files(
     *,
     skip_empty: bool = False,
     code_pages: Collection[str] | None = None,
+    listed: ListedFiles | None = None,
 ) -> Feeds:
     """The files that ``specs`` name, by way of a snapshot in ``scratch``; the options are those of :class:`Landing`.
 
     A file that is neither UTF-8 nor Windows-1252 needs an ``encoding`` in its spec: a name, or ``detect``.
+    A caller that already has the :func:`landed_files` of just these specs passes them as ``listed``.
     """
-    listed = landed_files(specs, input_dir, scratch)
+    listed = listed or landed_files(specs, input_dir, scratch)
     landing = Landing.read(listed, scratch, skip_empty=skip_empty, code_pages=code_pages)
-    return Feeds.measure(specs, landing.lines, as_read=landing.files)
+    return Feeds.measure(specs, landing.lines, as_read=landing.files, file_count=listed.count)
 
 
 def load_landed_files(specs: DataFrame, input_dir: AnyPath, output_dir: AnyPath) -> DataFrame:

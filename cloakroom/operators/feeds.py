@@ -69,13 +69,16 @@ class Feeds:
     file_count: int
 
     @classmethod
-    def measure(cls, specs: DataFrame, lines: DataFrame, *, as_read: DataFrame | None = None) -> Feeds:
+    def measure(
+        cls, specs: DataFrame, lines: DataFrame, *, as_read: DataFrame | None = None, file_count: int | None = None
+    ) -> Feeds:
         """Work out the layout in one pass over the bytes.
 
         ``as_read`` is what a reader, which also dropped byte-order marks, says of each file: its ``problem``, its
-        ``charset`` and the ``confidence`` in that.
+        ``charset`` and the ``confidence`` in that. A caller that has counted the specs passes ``file_count``.
         """
-        file_count = specs.count()
+        if file_count is None:
+            file_count = specs.count()
         if as_read is None:
             files = specs.join(lines.groupBy("file_id").agg(F.min("line_no").alias("first_line_no")), "file_id", "left")
             as_read = local_table(specs.sparkSession, [], _AS_READ)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.jobs.feeds import landed_files, tokenize_landed_files
@@ -34,10 +33,11 @@ def watch_landing(
             return
         awaited = specs.join(statuses.read(), "file_id", "left_anti")
         with shared_folder(spark).staging() as scratch:
-            present = landed_files(awaited, input_dir, scratch).files.where(~F.col("problem").eqNullSafe("missing"))
-            if not present.isEmpty():
-                arrived = specs.join(present, "file_id", "left_semi")
-                run = tokenize_landed_files(arrived, input_dir, output_dir, provider, check=False)
+            listed = landed_files(awaited, input_dir, scratch)
+            if listed.missing < listed.count:
+                present = listed.present(scratch)
+                arrived = specs.join(present.files, "file_id", "left_semi")
+                run = tokenize_landed_files(arrived, input_dir, output_dir, provider, check=False, listed=present)
                 statuses.append(run.report, name)
 
     return runner.start(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1), write)

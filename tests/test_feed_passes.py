@@ -5,11 +5,14 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cloakroom.jobs.feeds import open_landed_files, tokenize_feeds, tokenize_landed_files
+from cloakroom.jobs.feeds import REPORT_SCHEMA, open_landed_files, tokenize_feeds, tokenize_landed_files
 from cloakroom.operators.feeds import Feeds
 from cloakroom.session import TASK_ROWS, session_settings
+from cloakroom.sinks.tables import StoredTable
 from cloakroom.sources.tables import SCHEMAS
 from cloakroom.storage import Location
+from cloakroom.streaming.feeds import watch_landing
+from cloakroom.streaming.runner import Runner
 from tests.support import STAND_IN, bag, content, counting_scans, failures, feed_specs, land, plan, table
 
 GREEK = "Ελένη Παπαδάκη, η αίτηση παραλήφθηκε και περιμένει έλεγχο|1"
@@ -130,3 +133,19 @@ def test_parts_are_cut_by_a_sample_where_many_values_are_blank(spark, tmp_path,
     tokenize_landed_files(feed_specs(spark, "a"), tmp_path / "in", tmp_path / "out", STAND_IN)
     assert content(tmp_path / "out/a") == "x\x01\n" * 200
     assert "rangepartitioning" in tokenizing_plans[0]
+
+
+def test_an_increment_looks_for_its_files_once(spark, tmp_path):
+    land(tmp_path / "in", {"a": b"x|1\n", "empty": b"", "twin": b"x|2\n", "no_id": b"x|3\n"})
+    file_id = F.expr("CASE filename WHEN 'late_twin' THEN 2 WHEN 'no_id' THEN NULL ELSE file_id END")
+    names = ["a", "empty", "twin", "late_twin", "no_id", "late"]
+    specs, read = counting_scans(feed_specs(spark, names).withColumn("file_id", file_id))
+    statuses = StoredTable(spark, tmp_path / "statuses", REPORT_SCHEMA)
+    runner = Runner(tmp_path / "checkpoint")
+    watch_landing(specs, tmp_path / "in", tmp_path / "out", STAND_IN, statuses, runner).awaitTermination()
+
+    twins = [(name, status) for name in ("twin", "late_twin") for status in ("missing", "row_count_mismatch")]
+    assert bag(statuses.read().select("filename", "status")) == bag([("a", "ok"), ("empty", "missing"), *twins])
+    assert {path.name: content(path) for path in tmp_path.glob("out/[a-z]*")} == {"a": "x\x013\n"}
+    # The specs are read to look for the files, to measure their lines, and to bind their rules.
+    assert read.value == 3 * len(names)
